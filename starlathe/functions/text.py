@@ -22,11 +22,6 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def blank_to_null(text: Column) -> Column:
-    """Null for text that is empty or only spaces; other text keeps its spaces."""
-    return F.when(F.trim(text) != "", text)
-
-
 def full_name(first_name: str, last_name: str) -> Column:
     """Both names with a space between them; null if either is."""
     return F.concat(first_name, F.lit(" "), last_name)

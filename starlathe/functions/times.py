@@ -35,7 +35,9 @@ def from_epoch_millis(millis: Column, floor_to: int = 1) -> Column:
 
 
 def floor_to_second(time: Column) -> Column:
-    return time - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), time) % 1)
+    """A time without its fraction of a second. Spark's ``date_trunc`` would pass it through the session's zone."""
+    origin = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", F.timestamp_diff("SECOND", origin, time), origin)
 
 
 def parse_zoned_time(text: Column, pattern: str) -> Column:

@@ -8,16 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlathe.operators.rows import with_column_once
 from starlathe.operators.sampling import sample_rows
+from starlathe.schemas import quoted
 from starlathe.session import shuffle_partitions
 
+RANGE = "_range"
+
 _RANGES_PER_TASK = 4
 _MAX_DEPTH = 16
 _SAMPLE_ROWS_PER_RANGE = 16
 
 # The types whose values survive a trip through text, which is how range bounds enter a plan.
-_BOUND_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "decimal", "string", "date",
-                "timestamp_ntz")
+_BOUND_TYPES = "boolean tinyint smallint int bigint float double decimal string date timestamp_ntz".split()
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,7 @@ def sort_keys(order: Order) -> list[SortKey]:
 
 def constant_array(values: Sequence[object], element_type: str) -> Column:
     """An array literal, handed to Spark in one piece instead of one call per element."""
-    text = json.dumps([None if value is None else str(value) for value in values])
-    return F.from_json(F.lit(text), "array<string>").cast(f"array<{element_type}>")
+    return F.expr(_array_sql(values, element_type))
 
 
 class SortRanges:
@@ -60,41 +62,60 @@ class SortRanges:
 
     def __init__(self, rows: DataFrame, order: Order):
         self.keys = sort_keys(order)
-        self.types = {name: kind for name, kind in rows.dtypes if name in {key.name for key in self.keys}}
-        if unfit := [name for name, kind in self.types.items() if kind.partition("(")[0] not in _BOUND_TYPES]:
+        self._types = dict(rows.select(*(key.name for key in self.keys)).dtypes)
+        if unfit := [name for name, kind in self._types.items() if kind.partition("(")[0] not in _BOUND_TYPES]:
             raise TypeError(f"Cannot cut ranges on {', '.join(unfit)}; use one of {', '.join(_BOUND_TYPES)}.")
 
         depth = min(_MAX_DEPTH, math.ceil(math.log2(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession))))
-        count = 2**depth
-        sample = sample_rows(rows.select(*self.types), _SAMPLE_ROWS_PER_RANGE * count)
-        as_text = [F.col(name).cast("string") for name in self.types]
-        ordered = sample.orderBy(*(key.column for key in self.keys)).select(*as_text).collect()
-        self.depth = depth if ordered else 0
-        self.bounds = [ordered[len(ordered) * cut // count].asDict() for cut in range(1, 2**self.depth)]
-
-    def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's range number, found by bisection."""
-        rows = rows.withColumn(name, F.lit(0))
-        for level in range(self.depth):
-            stride = 2 ** (self.depth - level)
-            middles = self.bounds[stride // 2 - 1 :: stride]
-            rows = rows.withColumn(name, 2 * F.col(name) + self._is_after(middles, F.col(name)).cast("int"))
+        sample = sample_rows(rows.select(*self._types), _SAMPLE_ROWS_PER_RANGE * 2**depth)
+        ordered = sample.orderBy(*(key.column for key in self.keys)).select(*map(self._as_text, self._types)).collect()
+        self._depth = depth if ordered else 0
+        self.bounds = [ordered[len(ordered) * cut // 2**depth].asDict() for cut in range(1, 2**self._depth)]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's range number, found by bisection, as the column ``RANGE``.
+
+        Each step is fenced off from the next. Fused, they would make one generated method too long for the JVM to
+        compile, which is several times slower.
+        """
+        rows = rows.withColumn(RANGE, F.lit(0))
+        for level in range(self._depth):
+            stride = 2 ** (self._depth - level)
+            is_after = self._is_after(self.bounds[stride // 2 - 1 :: stride])
+            rows = with_column_once(rows, RANGE, F.expr(f"2 * {RANGE} + CAST({is_after} AS int)"))
         return rows
 
-    def equals_bound(self, index: Column, names: Sequence[str]) -> Column:
-        """Whether a row has the values of ``bounds[index]`` in the named columns."""
-        equal = F.lit(True)
-        for name in names:
-            equal &= F.col(name).eqNullSafe(self._value(self.bounds, index, name))
-        return equal
+    def at_lower_bound(self, names: Sequence[str]) -> Column:
+        """Whether a row equals, in the named columns, the bound after which its range starts."""
+        return self._equals_bound(f"{RANGE} - 1", names)
+
+    def at_upper_bound(self, names: Sequence[str]) -> Column:
+        """Whether a row equals, in the named columns, the bound at which its range ends."""
+        return self._equals_bound(RANGE, names)
+
+    def _equals_bound(self, index: str, names: Sequence[str]) -> Column:
+        equal = (f"{quoted(name)} <=> {self._value(self.bounds, index, name)}" for name in names)
+        return F.expr(" AND ".join([f"{index} >= 0 AND {index} < {len(self.bounds)}", *equal]))
 
-    def _is_after(self, bounds: Sequence[dict], index: Column) -> Column:
-        later, earlier = [], []
+    def _is_after(self, bounds: Sequence[dict]) -> str:
+        """The first key in which a row differs from its bound decides."""
+        cases = []
         for key in self.keys:
-            own, bound = F.col(key.name), self._value(bounds, index, key.name).alias(key.name)
-            later.append(bound if key.descending else own)
-            earlier.append(own if key.descending else bound)
-        return F.struct(*later) > F.struct(*earlier)
+            own, bound = quoted(key.name), self._value(bounds, RANGE, key.name)
+            high, low = (bound, own) if key.descending else (own, bound)
+            cases.append(f"WHEN NOT {high} <=> {low} THEN coalesce({high} > {low}, {low} IS NULL)")
+        return f"CASE {' '.join(cases)} ELSE false END"
 
-    def _value(self, bounds: Sequence[dict], index: Column, name: str) -> Column:
-        return F.get(constant_array([bound[name] for bound in bounds], self.types[name]), index)
+    def _value(self, bounds: Sequence[dict], index: str, name: str) -> str:
+        return f"get({_array_sql([bound[name] for bound in bounds], self._types[name])}, {index})"
+
+    def _as_text(self, name: str) -> Column:
+        """Equal values must give equal text; adding zero turns -0.0 into 0.0."""
+        value = F.col(name) + 0 if self._types[name] in ("float", "double") else F.col(name)
+        return value.cast("string").alias(name)
+
+
+def _array_sql(values: Sequence[object], element_type: str) -> str:
+    """The values travel as a binary literal, in which no character needs escaping."""
+    text = json.dumps([None if value is None else str(value) for value in values])
+    return f"CAST(from_json(CAST(X'{text.encode().hex()}' AS string), 'array<string>') AS array<{element_type}>)"

@@ -1,19 +1,19 @@
 """Running sums and ranks over groups of any size.
 
 A plain window sends each group to one task, which fails when a shared account holds a third of the events. Here the
-sort order is cut into ranges, so a large group spans many tasks. A first pass totals what each range hands on to the
-next, one number per range; the rows are then shuffled once and summed within their range.
+sort order is cut into ranges, so a large group spans many tasks. A first scan finds the sum that is reached at each
+range's bound; the rows are then shuffled once and summed onward from there within their range.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starlathe.operators.ordering import Order, SortRanges, constant_array, sort_keys
-from starlathe.operators.rows import scatter, stack
+from starlathe.operators.ordering import RANGE, Order, SortRanges, constant_array, sort_keys
+from starlathe.operators.rows import scatter
 
-_TIE_SPREAD = 1 << 30
+_SALTS = 1 << 30
 
 
 def running_sum_rows(
@@ -24,9 +24,13 @@ def running_sum_rows(
     A null value counts as zero. Rows that tie in ``order_by`` are summed in any order, by one task, so end the
     order with a column that tells rows apart.
     """
-    weighted = rows.withColumn("_weight", F.coalesce(value, F.lit(0)))
+    weight = F.coalesce(value, F.lit(0))
     ranges = SortRanges(rows, [*partition_by, *order_by])
-    return _accumulate(weighted, weighted, ranges, partition_by, name).select(*rows.columns, name)
+    _, through = _sums_at_bounds(rows, weight, ranges, partition_by, order_by)
+
+    carried = F.when(ranges.at_lower_bound(partition_by), through[F.col(RANGE) - 1]).otherwise(0)
+    so_far = _within_range(partition_by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.assign(rows).select(*rows.columns, (carried + F.sum(weight).over(so_far)).alias(name))
 
 
 def running_sum_range(
@@ -40,17 +44,27 @@ def running_sum_range(
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's rows that sort before or tie with each row: a ``RANGE`` frame.
 
-    Without ``include_ties``, only rows strictly before count. A null value counts as zero. Ties may be of any size:
-    their values are added up first into one step, which is placed ahead of or behind the tied rows. Those then weigh
-    nothing and can be scattered over many ranges.
+    Without ``include_ties``, only rows strictly before count. A null value counts as zero. Ties may be of any size,
+    since a salt lets them span ranges. Only rows that tie with a bound can do so, and they take that bound's sum.
     """
-    position = [*partition_by, *(key.name for key in sort_keys(order_by))]
-    steps = rows.where(value != 0).groupBy(*position).agg(F.sum(value).alias("_weight"), F.lit(0).alias("_turn"))
-    side = 1 if include_ties else -1
-    readers = rows.withColumn("_turn", side * (1 + scatter(rows, F.lit(_TIE_SPREAD))))
-    ranges = SortRanges(readers, [*partition_by, *order_by, "_turn"])
-    totals = _accumulate(stack([readers.withColumn("_weight", F.lit(0)), steps]), steps, ranges, partition_by, name)
-    return totals.where(F.col("_turn") != 0).select(*rows.columns, name)
+    weight, number = F.coalesce(value, F.lit(0)), F.col(RANGE)
+    salted = rows.withColumn("_salt", scatter(rows, F.lit(_SALTS)))
+    ranges = SortRanges(salted, [*partition_by, *order_by, "_salt"])
+    # Below every salt, a tie is counted whole at the first bound that it reaches, however its rows are scattered.
+    before, through = _sums_at_bounds(rows.withColumn("_salt", F.lit(-1)), weight, ranges, partition_by, order_by)
+
+    position = _position(partition_by, order_by)
+    ties_below, ties_above = ranges.at_lower_bound(position), ranges.at_upper_bound(position)
+    carried = F.when(ranges.at_lower_bound(partition_by), through[number - 1]).otherwise(0)
+    window = _within_range(partition_by, order_by)
+    onward = F.sum("_weight").over(window.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    if not include_ties:
+        onward -= F.sum("_weight").over(window.rangeBetween(Window.currentRow, Window.currentRow))
+
+    at_bound = through if include_ties else before
+    total = F.when(ties_above, at_bound[number]).when(ties_below, at_bound[number - 1]).otherwise(carried + onward)
+    placed = ranges.assign(salted).withColumn("_weight", F.when(ties_below, 0).otherwise(weight))
+    return placed.select(*rows.columns, total.alias(name))
 
 
 def with_rank(rows: DataFrame, name: str, order_by: Order, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -59,27 +73,41 @@ def with_rank(rows: DataFrame, name: str, order_by: Order, partition_by: Sequenc
     return earlier.withColumn(name, F.col(name) + 1)
 
 
-def _accumulate(
-    rows: DataFrame, weighted: DataFrame, ranges: SortRanges, partition_by: Sequence[str], name: str
-) -> DataFrame:
-    """Sum ``_weight`` along the ranges' order. ``weighted`` is the part of ``rows`` that can weigh anything."""
-    number = F.col("_range")
-    order = [key.column for key in ranges.keys[len(partition_by) :]]
-    within_range = Window.partitionBy(number, *partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    continues_group = ranges.equals_bound(number - 1, partition_by)
-    carried = F.when(continues_group, _carried_into(weighted, ranges, partition_by)[number]).otherwise(0)
-    return ranges.assign(rows, "_range").withColumn(name, carried + F.sum("_weight").over(within_range))
-
-
-def _carried_into(weighted: DataFrame, ranges: SortRanges, partition_by: Sequence[str]) -> Column:
-    """For each range, the sum that its first group reached in earlier ranges. Only a bound's group can cross it."""
-    reaches_end = ranges.equals_bound(F.col("_range"), partition_by)
-    tails = ranges.assign(weighted, "_range").groupBy("_range").agg(F.sum(F.when(reaches_end, F.col("_weight"))))
-    tail_of_range = dict(tails.collect())
-
-    carried, open_group = [0], None
-    for number, bound in enumerate(ranges.bounds):
-        group = [bound[column] for column in partition_by]
-        carried.append((carried[-1] if group == open_group else 0) + (tail_of_range.get(number) or 0))
-        open_group = group
-    return constant_array(carried, tails.dtypes[1][1])
+def _position(partition_by: Sequence[str], order_by: Order) -> list[str]:
+    return [*partition_by, *(key.name for key in sort_keys(order_by))]
+
+
+def _within_range(partition_by: Sequence[str], order_by: Order) -> WindowSpec:
+    return Window.partitionBy(RANGE, *partition_by).orderBy(*(key.column for key in sort_keys(order_by)))
+
+
+def _sums_at_bounds(
+    rows: DataFrame, weight: Column, ranges: SortRanges, partition_by: Sequence[str], order_by: Order
+) -> tuple[Column, Column]:
+    """Two arrays with each bound's sum over its group: of the rows before it, and of those and its ties.
+
+    Tasks reduce their rows to two numbers per range, so that is all that is shuffled and collected.
+    """
+    position = _position(partition_by, order_by)
+    in_group, ties = ranges.at_upper_bound(partition_by), ranges.at_upper_bound(position)
+    per_range = (
+        ranges.assign(rows.where(weight != 0))
+        .groupBy(RANGE)
+        .agg(
+            F.sum(F.when(in_group & ~ties, weight).otherwise(0)).alias("earlier"),
+            F.sum(F.when(ties, weight).otherwise(0)).alias("tied"),
+        )
+    )
+    added = {number: (earlier, tied) for number, earlier, tied in per_range.collect()}
+
+    def repeats(number: int, names: Sequence[str]) -> bool:
+        return number > 0 and all(ranges.bounds[number][name] == ranges.bounds[number - 1][name] for name in names)
+
+    before, through = [], []
+    for number in range(len(ranges.bounds)):
+        earlier, tied = added.get(number, (0, 0))
+        carried = through[-1] if repeats(number, partition_by) else 0
+        before.append(before[-1] if repeats(number, position) else carried + earlier)
+        through.append(carried + earlier + tied)
+    _, sum_type = per_range.dtypes[1]
+    return constant_array(before, sum_type), constant_array(through, sum_type)

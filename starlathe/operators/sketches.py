@@ -24,7 +24,8 @@ def frequent_values(rows: DataFrame, column: str, share: float, count_name: str)
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)))
         .agg(F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input; Spark fails on combining no sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("rows")
     )
     top = merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(reported))), "rows")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.joins import Dimension, join_dimensions
 from starlathe.operators.rows import stack
+from starlathe.operators.sampling import with_true_size
 
 Grouping = Sequence[str]
 
@@ -20,24 +21,25 @@ class Star:
     Apart from keys, each attribute lives in one table. A dimension's key is a column of the facts or, as in a
     normalised schema, an attribute of another dimension. A report therefore reads the same on a stored star and on
     the tables that it was built from. ``required`` names the dimensions in which a fact must have a partner even
-    when no attribute of theirs is asked for.
+    when no attribute of theirs is asked for, and ``filtered`` those that a condition has narrowed.
     """
 
     facts: DataFrame
     dimensions: Mapping[str, Dimension]
     required: tuple[str, ...] = ()
+    filtered: tuple[str, ...] = ()
 
     def require(self, *dimensions: str) -> "Star":
         """Keep the facts that have a partner in the named dimensions."""
         return replace(self, required=(*self.required, *dimensions))
 
     def where(self, attribute: str, condition: Column) -> "Star":
-        """Filter the table that holds ``attribute``. Filtered dimensions are joined first, as they shrink the facts."""
+        """Keep the facts that meet a condition on the table that holds ``attribute``."""
         name = self._dimension_of(attribute)
         if name is None:
             return replace(self, facts=self.facts.where(condition))
         narrowed = Dimension(self.dimensions[name].rows.where(condition), self.dimensions[name].key)
-        return Star(self.facts, {**self.dimensions, name: narrowed}, (name, *self.required))
+        return replace(self, dimensions={**self.dimensions, name: narrowed}, filtered=(*self.filtered, name))
 
     def slice(self, attribute: str, member: object) -> "Star":
         """Fix one attribute at one value."""
@@ -51,15 +53,20 @@ class Star:
         return star
 
     def select(self, *attributes: str) -> DataFrame:
-        """One row per fact with the given attributes. Only the dimensions and columns that are needed are read."""
-        wanted = [*self.required, *(self._dimension_of(attribute) for attribute in attributes)]
-        needed = [self.dimensions[step] for step in dict.fromkeys(step for name in wanted for step in self._path(name))]
-        used = {*attributes, *(dimension.key for dimension in needed)}
+        """One row per fact with the given attributes. Only the dimensions and columns that are needed are read.
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows.select(*(column for column in rows.columns if column in used))
+        Filtered dimensions are joined first, in the order of their filters, since they shrink the facts. They are
+        measured too: what is left of a large dimension often fits a broadcast, which spares the facts a shuffle.
+        """
+        wanted = [*self.filtered, *self.required, *map(self._dimension_of, attributes)]
+        needed = {step: self.dimensions[step] for name in wanted for step in self._path(name)}
+        used = {*attributes, *(dimension.key for dimension in needed.values())}
 
-        dimensions = [replace(dimension, rows=narrow(dimension.rows)) for dimension in needed]
+        def narrow(rows: DataFrame, name: str | None = None) -> DataFrame:
+            narrowed = rows.select(*(column for column in rows.columns if column in used))
+            return with_true_size(narrowed) if name in self.filtered else narrowed
+
+        dimensions = [replace(dimension, rows=narrow(dimension.rows, name)) for name, dimension in needed.items()]
         return join_dimensions(narrow(self.facts), dimensions).select(*attributes)
 
     def _dimension_of(self, attribute: str) -> str | None:

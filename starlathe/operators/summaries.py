@@ -1,9 +1,25 @@
 """Summary statistics of tables and groups."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from starlathe.operators.rows import stack
+from starlathe.schemas import no_rows
+
+PROFILE_COLUMNS = {
+    "column_name": "string",
+    "value_count": "bigint",
+    "mean": "double",
+    "stddev": "double",
+    "min_number": "double",
+    "max_number": "double",
+    "min_text": "string",
+    "max_text": "string",
+}
+
 
 def group_facts(rows: DataFrame, group: str, fact: str) -> DataFrame:
     """Per group: ``max_<fact>``, ``min_<fact>`` and the unrounded ``average_<fact>``."""
@@ -15,23 +31,27 @@ def group_facts(rows: DataFrame, group: str, fact: str) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Describe every column from one scan, ignoring nulls.
+    """Describe every column, ignoring nulls. Each column is read once.
 
     Numbers get their count, mean, sample standard deviation and extremes; other columns their count and extremes.
     """
 
-    def describe(name: str, is_number: bool) -> Column:
-        number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            (F.avg(name).cast("double") if is_number else number).alias("mean"),
-            (F.stddev_samp(name) if is_number else number).alias("stddev"),
-            (F.min(name).cast("double") if is_number else number).alias("min_number"),
-            (F.max(name).cast("double") if is_number else number).alias("max_number"),
-            (text if is_number else F.min(name).cast("string")).alias("min_text"),
-            (text if is_number else F.max(name).cast("string")).alias("max_text"),
+    def describe_number(name: str) -> list[Column]:
+        statistics = {"mean": F.avg, "stddev": F.stddev_samp, "min_number": F.min, "max_number": F.max}
+        return [statistic(name).cast("double").alias(label) for label, statistic in statistics.items()]
+
+    def describe_other(name: str) -> list[Column]:
+        return [F.min(name).cast("string").alias("min_text"), F.max(name).cast("string").alias("max_text")]
+
+    def report(names: Sequence[str], describe: Callable[[str], list[Column]]) -> DataFrame:
+        described = (
+            F.struct(F.lit(name).alias("column_name"), F.count(name).alias("value_count"), *describe(name))
+            for name in names
         )
+        return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
 
-    columns = [describe(field.name, isinstance(field.dataType, NumericType)) for field in rows.schema]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    # Spark compiles an aggregation only if it keeps no text, so the numbers go separately.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    others = [name for name in rows.columns if name not in numbers]
+    reports = [report(*part) for part in ((numbers, describe_number), (others, describe_other)) if part[0]]
+    return stack([no_rows(rows.sparkSession, PROFILE_COLUMNS), *reports])

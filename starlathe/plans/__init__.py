@@ -3,3 +3,22 @@
 In each package, ``queries`` runs the reports on a folder of source tables, and ``sql`` states the same results in
 DuckDB SQL, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable, Iterable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUBJECTS = ("audits", "clickstream", "landing", "orders", "plays", "rentals", "reviews", "trips", "weblogs")
+QUERY_MODULES = tuple(f"{__name__}.{subject}.queries" for subject in SUBJECTS)
+
+
+def named_queries(modules: Iterable[str] = QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules by name. Each takes a session and a folder of source tables."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

@@ -22,15 +22,15 @@ def small_discounts(star: Star, year: int) -> DataFrame:
 
 def brand_revenue(star: Star, category: str, supplier_region: str) -> DataFrame:
     """Revenue by year and brand for one product category and supplier region."""
-    lines = star.slice("p_type", category).slice("s_region", supplier_region).select("d_year", "p_brand", "lo_revenue")
+    lines = star.slice("s_region", supplier_region).slice("p_type", category).select("d_year", "p_brand", "lo_revenue")
     return lines.groupBy("d_year", "p_brand").agg(F.sum("lo_revenue")).toDF("year", "brand", "revenue")
 
 
 def trade_between(star: Star, nations: Collection[str], month: date) -> DataFrame:
     """Revenue in the month of a date between customers and suppliers of a few nations."""
     last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
-    chosen = star.dice({"c_nation": nations, "s_nation": nations})
-    chosen = chosen.where("d_date", F.col("d_date").between(month.replace(day=1), last_day))
+    in_month = F.col("d_date").between(month.replace(day=1), last_day)
+    chosen = star.dice({"s_nation": nations}).where("d_date", in_month).dice({"c_nation": nations})
     levels = ["c_nation", "s_nation", "d_year"]
     totals = chosen.select(*levels, "lo_revenue").groupBy(*levels).agg(F.sum("lo_revenue"))
     return totals.toDF("customer_nation", "supplier_nation", "year", "revenue")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starlathe.functions.times import from_epoch_millis
 from starlathe.operators.rejects import accepted
 from starlathe.plans.plays.model import with_numeric_user
-from starlathe.session import run_together
+from starlathe.session import run_together, sql_settings
 from starlathe.sinks.warehouse import Table, Warehouse
 from starlathe.sources.archives import read_zipped_lines
 from starlathe.sources.datasets import EVENT_COLUMNS, RECORD_COLUMNS
@@ -31,6 +31,9 @@ _STAGED_TYPES = {**EVENT_COLUMNS, "registration": "bigint", "ts": "timestamp_ntz
 STAGING_EVENTS = Table("staging_events", dict(sorted(_STAGED_TYPES.items())), screened=True)
 STAGING_SONGS = Table("staging_songs", {"file_path": "string", **RECORD_COLUMNS}, screened=True)
 
+# Spark counts each file as at least 4 MB when it fills a task, which would make one task of every 32 song records.
+_TINY_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all JSON files under a folder. An unreadable line gives a row of nulls, which is no play."""
@@ -86,7 +89,8 @@ def stage_songs(folder: str, warehouse: Warehouse) -> DataFrame:
     """
     records = parse_json_lines(read_lines(warehouse.spark, folder), RECORD_COLUMNS)
     located = records.withColumn("file_path", relative_path(warehouse.spark, F.col("file_path"), folder))
-    return warehouse.replace(STAGING_SONGS, located.hint("rebalance"))
+    with sql_settings(warehouse.spark, _TINY_FILES):
+        return warehouse.replace(STAGING_SONGS, located.hint("rebalance"))
 
 
 def stage_inputs(

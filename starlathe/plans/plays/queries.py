@@ -35,6 +35,7 @@ def songs_missing_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_upsert_level(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the plays into the user dimension, one month of deliveries at a time."""
     warehouse = warehouse or Warehouse.scratch(spark, "plays")
+    warehouse.create(merges.CURRENT_USERS)
     for batch in monthly_batches(_events(spark, data_dir), "file_date"):
         merges.merge_users(batch, warehouse)
     return model.user_rows(warehouse.read(merges.CURRENT_USERS))
@@ -53,6 +54,7 @@ def artists_insert_ignore(
 def session_playlists_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the plays into the table of session playlists, one month of deliveries at a time."""
     warehouse = warehouse or Warehouse.scratch(spark, "plays")
+    warehouse.create(merges.SESSION_PLAYLISTS)
     for batch in monthly_batches(_events(spark, data_dir), "file_date"):
         merges.merge_playlists(batch, warehouse)
     return warehouse.read(merges.SESSION_PLAYLISTS)

@@ -28,10 +28,8 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     and length in whole seconds, or one row with null ids. ``playid`` hashes session and second, so it can repeat.
     """
     seconds = round_half_up(F.col("length")).alias("seconds")
-    start_time = floor_to_second(F.col("ts"))
     plays = screen_required(model.plays_of(events), ["ts", "session_id", "user_id"]).select(
-        hash_key(F.col("session_id"), start_time).alias("playid"),
-        start_time.alias("start_time"),
+        floor_to_second(F.col("ts")).alias("start_time"),
         *model.PLAY_DETAILS,
         # A play that is set aside must match nothing, or it would be reported once per match.
         F.when(~is_rejected(), F.col("song")).alias("song"),
@@ -42,7 +40,8 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     records = model.as_played(catalog).select("song", "artist", seconds, "song_id", "artist_id")
     matchable = records.dropna(subset=["song", "artist", "seconds"])
     pairs = join_balanced(plays, matchable, ["song", "artist", "seconds"], "left", many_to_many=True)
-    return pairs.select(*SONGPLAYS.columns, *REJECT_COLUMNS)
+    playid = hash_key(F.col("session_id"), F.col("start_time")).alias("playid")
+    return pairs.select(playid, *model.SONGPLAY_COLUMNS, *REJECT_COLUMNS)
 
 
 def users(events: DataFrame) -> DataFrame:

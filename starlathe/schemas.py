@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Columns = Mapping[str, str]
 
@@ -22,6 +22,10 @@ def pick(columns: Columns, *names: str) -> dict[str, str]:
     return {name: columns[name] for name in names}
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items()))
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Select the declared columns in their order, cast to their types."""
     return rows.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()))

@@ -32,4 +32,6 @@ def write_parquet(
 
 def write_csv(rows: DataFrame, folder: str, *, quote_all: bool = False) -> None:
     """Overwrite a folder with CSV files that each start with a header."""
+    # Unquoted, a null in the only column would be a blank line, which readers skip.
+    quote_all = quote_all or len(rows.columns) == 1
     rows.write.mode("overwrite").options(**LOSSLESS_CSV).csv(folder, header=True, quoteAll=quote_all)

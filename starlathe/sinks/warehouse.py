@@ -24,7 +24,7 @@ from starlathe import folders
 from starlathe.operators.merge import upsert_rows
 from starlathe.operators.quality import require_rows
 from starlathe.operators.rejects import REJECT_COLUMNS, is_rejected, screen_required
-from starlathe.schemas import Columns, conform, ddl, quoted
+from starlathe.schemas import Columns, conform, ddl, no_rows, quoted
 from starlathe.session import run_together, shuffle_partitions
 
 
@@ -101,10 +101,14 @@ class Warehouse:
         """Leave the table existing and empty."""
         self._publish(table, self._next(table))
 
-    def reset(self, tables: Iterable[Table]) -> None:
-        """Drop the database from the catalog, then create it and the given tables anew, empty."""
-        self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
+    def drop(self) -> None:
+        """Drop the database and its tables from the catalog. Their files stay."""
+        self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.name)} CASCADE")
         self._registered.clear()
+
+    def reset(self, tables: Iterable[Table]) -> None:
+        """Drop the database, then create it and the given tables anew, empty."""
+        self.drop()
         self._create_database()
         run_together(self.spark, *(partial(self.truncate, table) for table in tables))
 
@@ -140,11 +144,12 @@ class Warehouse:
         ``changes`` holds one row per key. The table is rewritten, so a failed merge leaves the previous one readable.
         """
         changes = conform(changes, table.columns)
-        if self._current(table) is None:
+        stored = self.read(table) if self._current(table) else None
+        if stored is None or not stored.inputFiles():
             return self.replace(table, changes)
         # Stored once, the changes are not computed twice, and Spark can tell whether their keys fit a broadcast.
         with folders.materialized(changes) as stored_changes:
-            return self.replace(table, upsert_rows(self.read(table), stored_changes, table.key))
+            return self.replace(table, upsert_rows(stored, stored_changes, table.key))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without touching its files."""
@@ -160,8 +165,8 @@ class Warehouse:
         """Leave one partition empty."""
         subfolder = "/".join(f"{name}={partition[name]:d}" for name in table.partition_by)
         folder = self._folder(table, self._existing(table), "accepted")
-        no_rows = self.spark.createDataFrame([], ddl(table.columns)).drop(*table.partition_by)
-        no_rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{subfolder}")
+        nothing = no_rows(self.spark, table.columns).drop(*table.partition_by)
+        nothing.write.mode("overwrite").parquet(f"{folder}/{subfolder}")
         self.spark.catalog.refreshTable(self._qualified(table.name))
 
     def read(self, table: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlathe import folders
 from starlathe.schemas import Columns, ddl
 
 # One request to the music service. Times are epoch milliseconds; user_id is empty for anonymous visitors.
@@ -163,3 +164,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The raw lines of one feed, from the table that indexes the landing folder."""
     return read_table(spark, data_dir, "landing_lines").where(F.col("feed") == feed)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Offer each source table in a folder to ``spark.sql`` under its name, and return the names."""
+    present = [name for name in SOURCE_TABLES if folders.exists(spark, f"{data_dir}/{name}.parquet")]
+    for name in present:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return present

@@ -60,18 +60,25 @@ class RecordLayout:
         return {field.name: field.data_type for field in self.fields}
 
     def split(self, line: Column) -> Column:
-        """The raw fields of a line, quotes included. A field whose quote never closes ends with the delimiter."""
+        """The texts of a line's fields, unquoted. A last field whose quote never closes is null."""
         delimiter = rf"\x{{{ord(self.delimiter):x}}}"
         if not self.quoting:
             return F.split(line, delimiter)
+
+        def unquote(raw: Column) -> Column:
+            inside, after = (F.regexp_extract(raw, rf'(?s)"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+            text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+            return F.when(~raw.startswith('"'), raw).when(~raw.endswith(self.delimiter), text)
+
+        # With a delimiter appended, every field is followed by one, except an open one, which swallows it.
         field = f'"{_QUOTED_TEXT}(?:"[^{delimiter}]*+)?+|[^{delimiter}]*+'
-        terminated = F.concat(line, F.lit(self.delimiter))
-        return F.regexp_extract_all(terminated, F.lit(rf"\G(?!\z)({field})(?:{delimiter}|\z)"), 1)
+        pattern = F.lit(rf"\G(?!\z)({field})(?:{delimiter}|\z)")
+        return F.transform(F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), pattern, 1), unquote)
 
-    def shape_problem(self, raw_fields: Column) -> Column:
+    def shape_problem(self, texts: Column) -> Column:
         """'open_quote' or 'field_count' if the split line is no record of this layout; otherwise null."""
-        is_open = F.element_at(raw_fields, -1).endswith(self.delimiter)
-        return F.when(is_open, "open_quote").when(F.size(raw_fields) != len(self.fields), "field_count")
+        is_open = F.element_at(texts, -1).isNull()
+        return F.when(is_open, "open_quote").when(F.size(texts) != len(self.fields), "field_count")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
@@ -100,19 +107,11 @@ def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     A line is set aside for its shape, as ``missing:<field>`` for an empty required field, or as ``bad_value:<field>``
     for a value that doesn't fit. Spark's CSV reader isn't used, as it accepts an unclosed quote and drops empty lines.
     """
-    raw_fields = F.col("_fields")
-
-    def text_of(index: int) -> Column:
-        raw = F.get(raw_fields, index)
-        unquoted = F.replace(F.regexp_replace(raw, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(raw.startswith('"'), unquoted).otherwise(raw) if layout.quoting else raw
-
-    split = with_column_once(lines, "_fields", layout.split(F.col("line")))
-    texts = split.withColumns({f"_text_{index}": text_of(index) for index in range(len(layout.fields))})
+    texts = with_column_once(lines, "_texts", layout.split(F.col("line")))
 
-    values, problems = {}, [layout.shape_problem(raw_fields)]
+    values, problems = {}, [layout.shape_problem(F.col("_texts"))]
     for index, field in enumerate(layout.fields):
-        text = F.col(f"_text_{index}")
+        text = F.get("_texts", index)
         value = parse_value(empty_to_null(text), field.data_type, field.written_form)
         values[field.name] = value if field.width is None else F.when(F.length(text) <= field.width, value)
         if field.required:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.functions.text import blank_to_null
 from starlathe.operators.rejects import reject_columns
 from starlathe.operators.rows import with_column_once
 from starlathe.schemas import Columns, ddl
@@ -31,8 +30,10 @@ class TextCleaning:
     width: int | None = None
 
     def apply(self, text: Column) -> Column:
-        text = blank_to_null(text) if self.blanks_as_null else text
-        return text if self.width is None else F.substring(text, 1, self.width)
+        cleaned = text
+        if self.width is not None:
+            cleaned = F.when(F.octet_length(text) > self.width, F.substring(text, 1, self.width)).otherwise(text)
+        return F.when(F.trim(text) != "", cleaned) if self.blanks_as_null else cleaned
 
 
 def read_json(spark: SparkSession, path: str, columns: Columns | None = None) -> DataFrame:
@@ -158,8 +159,8 @@ def _as_text(value: Column) -> Column:
 
 def _path_steps(path: str) -> Steps:
     found = list(_PATH_STEP.finditer(path))
-    if not found or "$" + "".join(step[0] for step in found) != path:
-        raise ValueError(f"Not a JSON path: {path!r}")
+    if not found or found[0]["index"] or "$" + "".join(step[0] for step in found) != path:
+        raise ValueError(f"Not a JSON path into an object: {path!r}")
     return [int(step["index"]) if step["index"] else step["key"] or step["quoted_key"] for step in found]
 
 

@@ -34,12 +34,16 @@ _MAX_LISTED_PERIODS = 1000
 
 
 def keep_songplays(events: FileStream, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep the play fact current. While the catalogue stays the same, it has the rows of a full refresh."""
+    """Keep the play fact current. While the catalogue stays the same, it has the rows of a full refresh.
+
+    Unreadable lines and plays that lack a required value are set aside.
+    """
     with materialized(catalog.select("title", "artist_name", "duration", "song_id", "artist_id")) as records:
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            fact = refresh.songplays(accepted(parse_events(batch)), records)
-            warehouse.replace_partitions(LIVE_SONGPLAYS, fact.withColumn("batch_id", F.lit(batch_id)))
+            with materialized(parse_events(batch).drop("file_path")) as screened:
+                rows = stack([refresh.songplays(accepted(screened), records), rejected(screened)])
+                warehouse.replace_partitions(LIVE_SONGPLAYS, rows.withColumn("batch_id", F.lit(batch_id)))
 
         warehouse.create(LIVE_SONGPLAYS)
         return events.run(events.lines(warehouse.spark), warehouse, LIVE_SONGPLAYS, append).drop("batch_id")
