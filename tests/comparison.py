@@ -1,11 +1,15 @@
 """Comparing results: rows in any order, doubles up to the noise of summing in another order."""
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starlathe.sources.datasets import SOURCE_TABLES
 
@@ -45,6 +49,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, free_keys: Se
     assert_rows(*([[row[index] for index in fixed] for row in rows] for rows in sides))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with each operator's details."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
 
