@@ -27,8 +27,8 @@ def full_name(first_name: str, last_name: str) -> Column:
     return F.concat(first_name, F.lit(" "), last_name)
 
 
-def numeric_id(text: Column) -> Column:
-    """An id of 1 to 18 ASCII digits as a number; null for anything else."""
+def parse_digits(text: Column) -> Column:
+    """Text of 1 to 18 ASCII digits as a number; null for anything else."""
     return F.when(matches(text, "[0-9]{1,18}"), text.try_cast("bigint"))
 
 

@@ -1,9 +1,9 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
-Nothing here forces a broadcast: Spark broadcasts a side only after checking its size. When a join has to shuffle,
-the keys that would overload a task are found in a sample and salted: their rows are scattered over several tasks,
-and their partners on the other side are copied to each. Unlike adaptive skew handling, this also works when a side
-comes straight from an aggregation or a bucketed table.
+The right side is broadcast only if the files that it comes from are within Spark's broadcast threshold. Beyond it the
+join shuffles, and the keys that would overload a task are found in a sample and salted: their rows are scattered over
+several tasks, and their partners on the other side are copied to each. Unlike adaptive skew handling, this also works
+when a side comes straight from an aggregation or a bucketed table.
 """
 
 import math
@@ -50,7 +50,8 @@ def join_balanced(
 ) -> DataFrame:
     """The same rows as ``left.join(right, on, how)``, with hot keys split over several tasks.
 
-    Hot keys are looked for on the left. Pass ``many_to_many`` if the right side may repeat a key very often too.
+    Hot keys are looked for on the left. Pass ``many_to_many`` if the right side may repeat a key very often too. A
+    right side with many more rows than its files hold should be materialized first, so that its size is known.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}.")
@@ -98,8 +99,11 @@ def _join(
     if unequal := [name for name in on if left_types[name] != right_types[name]]:
         raise TypeError(f"Join keys must have the same type on both sides: {', '.join(unequal)}")
 
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on), how)
+
     salts = []
-    if not fits_broadcast(right) and (hot_on_left := _hot_keys(sample_left(), on)):
+    if hot_on_left := _hot_keys(sample_left(), on):
         left, right = _salt(left, right, _salt_count(on, hot_on_left), "_left_salt")
         salts.append("_left_salt")
     if hot_on_right:

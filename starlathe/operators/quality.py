@@ -29,7 +29,7 @@ def require_rows(tables: Mapping[str, DataFrame]) -> None:
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Report each ``key_value`` (its parts joined by '/') with several ``occurrences``. Keys with a null are skipped."""
+    """Report each ``key_value``, parts joined by '/', with several ``occurrences``. Keys with a null are skipped."""
     counts = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("occurrences"))
     key_value = F.concat_ws("/", *(F.col(name).cast("string") for name in key))
     return counts.where(F.col("occurrences") > 1).select(key_value.alias("key_value"), "occurrences")

@@ -31,7 +31,7 @@ class RowRule:
         arrow_type = to_arrow_type(data_type)
 
         def evaluate(*columns: pa.Array) -> pa.Array:
-            results = map(function, *(column.to_pylist() for column in columns))
+            results = map(function, *map(_python_values, columns))
             return pa.array(map(_as_text, results) if arrow_type == pa.string() else results, arrow_type)
 
         evaluate.__name__ = self.name
@@ -61,5 +61,14 @@ def parse_with(lines: DataFrame, parser: LineParser, fields: Sequence[str]) -> D
     return parsed.withColumns({name: F.col("_fields")[name] for name in fields}).drop("_fields")
 
 
+def _python_values(column: pa.Array) -> list:
+    """The same as ``column.to_pylist()``, by a route that is several times faster for the commonest types."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type):
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_pylist()
+
+
 def _as_text(value: object) -> str | None:
     return None if value is None else str(value)

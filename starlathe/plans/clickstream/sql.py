@@ -27,7 +27,9 @@ SELECT user_id, first_name, ts, page, level, song, rank() OVER (ORDER BY ts NULL
 FROM listen_events WHERE user_id = '1046'
 """
 
-PLAYS_BY_HOUR = f"SELECT hour(epoch_ms(ts))::INT AS hour, count(*) AS plays FROM {_PLAYS} AND ts IS NOT NULL GROUP BY ALL"
+PLAYS_BY_HOUR = f"""
+SELECT hour(epoch_ms(ts))::INT AS hour, count(*) AS plays FROM {_PLAYS} AND ts IS NOT NULL GROUP BY ALL
+"""
 
 SONG_TITLE_COUNTS = f"""
 SELECT song AS title, lower(song) AS title_lower, count(*) AS plays FROM {_PLAYS} AND song IS NOT NULL GROUP BY ALL
@@ -64,7 +66,8 @@ WHERE page = 'NextSong' GROUP BY ALL
 
 PLAYS_BETWEEN_HOME_VISITS = """
 WITH numbered AS (
-    SELECT user_id, page, count(*) FILTER (page = 'Home') OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST) AS stretch
+    SELECT user_id, page,
+           count(*) FILTER (page = 'Home') OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST) AS stretch
     FROM listen_events WHERE page IN ('NextSong', 'Home'))
 SELECT count(*) AS stretches, coalesce(sum(songs), 0)::BIGINT AS plays, avg(songs) AS average_plays
 FROM (SELECT count(*) AS songs FROM numbered WHERE page = 'NextSong' GROUP BY user_id, stretch)

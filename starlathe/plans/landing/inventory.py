@@ -47,7 +47,7 @@ def manifest(lines: DataFrame) -> DataFrame:
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines whose shape doesn't fit their feed, with the ``reason``, from one scan. Values are not judged."""
+    """The lines whose shape doesn't fit their feed, with the ``reason``, from one scan. Values are not checked."""
     feed, line = F.col("feed"), F.col("line")
     is_header = feed.isin(*FEEDS_WITH_HEADER) & (F.col("line_no") == 1)
     records = lines.where(feed.isin(*JSON_FEEDS, *DELIMITED_FEEDS) & ~is_header)
@@ -57,5 +57,5 @@ def broken_lines(lines: DataFrame) -> DataFrame:
         F.when(feed.isin(*JSON_FEEDS) & (line != "") & ~is_json_object(line), "bad_json"),
         *(F.when(feed == name, layout.shape_problem(F.col("fields"))) for name, layout in DELIMITED_FEEDS.items()),
     )
-    judged = with_column_once(with_column_once(records, "fields", fields), "reason", reason)
-    return judged.dropna(subset="reason").select(*LOAD_ERRORS.columns)
+    checked = with_column_once(with_column_once(records, "fields", fields), "reason", reason)
+    return checked.dropna(subset="reason").select(*LOAD_ERRORS.columns)

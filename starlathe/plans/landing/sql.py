@@ -14,7 +14,8 @@ FROM landing_lines GROUP BY feed, file_path
 
 REJECTED_LINES = f"""
 SELECT file_path, line_no, feed,
-       CASE WHEN feed IN ('log_data', 'song_data') THEN CASE WHEN line <> '' AND NOT {IS_JSON_OBJECT} THEN 'bad_json' END
+       CASE WHEN feed IN ('log_data', 'song_data')
+                THEN CASE WHEN line <> '' AND NOT {IS_JSON_OBJECT} THEN 'bad_json' END
             WHEN feed = 'tickets' THEN CASE WHEN len(string_split(line, ';')) <> 9 THEN 'field_count' END
             WHEN feed NOT IN ('event_data', 'reviews') OR (feed = 'event_data' AND line_no = 1) THEN NULL
             WHEN NOT {HAS_CLOSED_QUOTES} THEN 'open_quote'

@@ -96,8 +96,8 @@ def source_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def stored_star(warehouse: Warehouse, layout: Layout) -> Star:
     """The star as stored in a warehouse, with the dimensions that ``layout`` holds."""
-    dimensions = {name: _dimension(name, warehouse.read(table)) for name, table in layout.items() if name != "lineorder"}
-    return Star(warehouse.read(layout["lineorder"]), dimensions)
+    stored = {name: warehouse.read(table) for name, table in layout.items()}
+    return Star(stored.pop("lineorder"), {name: _dimension(name, rows) for name, rows in stored.items()})
 
 
 def _dimension(name: str, rows: DataFrame) -> Dimension:

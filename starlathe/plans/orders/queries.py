@@ -33,5 +33,5 @@ def ssb_drill(
 def ssb_same_dist(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store order lines and parts bucketed alike, and sum price times discount per order date from them."""
     warehouse = warehouse or Warehouse.scratch(spark, "orders")
-    stored = jobs.colocate_with_parts(source_star(spark, data_dir), source_dimension(spark, data_dir, "part"), warehouse)
-    return reports.daily_discounts(stored)
+    parts = source_dimension(spark, data_dir, "part")
+    return reports.daily_discounts(jobs.colocate_with_parts(source_star(spark, data_dir), parts, warehouse))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.functions.numbers import round_half_up
-from starlathe.functions.text import numeric_id
+from starlathe.functions.text import parse_digits
 from starlathe.functions.times import Weekdays, calendar_fields, weekday_number
 
 PLAY_PAGE = "NextSong"
@@ -21,7 +21,13 @@ SONGPLAY_COLUMNS = {
     "location": "string",
     "user_agent": "string",
 }
-USER_COLUMNS = {"user_id": "bigint", "first_name": "string", "last_name": "string", "gender": "string", "level": "string"}
+USER_COLUMNS = {
+    "user_id": "bigint",
+    "first_name": "string",
+    "last_name": "string",
+    "gender": "string",
+    "level": "string",
+}
 SONG_COLUMNS = {"song_id": "string", "title": "string", "artist_id": "string", "year": "int", "duration": "double"}
 ARTIST_COLUMNS = {
     "artist_id": "string",
@@ -43,7 +49,7 @@ def plays_of(events: DataFrame) -> DataFrame:
 
 def with_numeric_user(events: DataFrame) -> DataFrame:
     """Turn ``user_id`` into a number, which is null for anonymous visitors and for ids that are no numbers."""
-    return events.withColumn("user_id", numeric_id(F.col("user_id")))
+    return events.withColumn("user_id", parse_digits(F.col("user_id")))
 
 
 def as_played(catalog: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def lake_songs_partitioned(
 ) -> DataFrame:
     """Write the songs to the lake by year and artist, so that readers of one year or artist skip the rest."""
     folder = output_folder or f"{scratch_folder(spark, 'lake')}/songs"
-    return lake.write_songs(lake.distinct_records(_catalog(spark, data_dir)), folder, folder_per_artist=folder_per_artist)
+    records = lake.distinct_records(_catalog(spark, data_dir))
+    return lake.write_songs(records, folder, folder_per_artist=folder_per_artist)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ counts AS (
            count(*) AS plays, count(DISTINCT nullif(user_id, '')) AS listeners
     FROM listen_events JOIN ids USING (song, artist)
     WHERE page = 'NextSong' AND ts IS NOT NULL AND level IS NOT NULL GROUP BY ALL)
-SELECT year, month, level, row_number() OVER (PARTITION BY year, month, level ORDER BY plays DESC, song_id)::INT AS place,
+SELECT year, month, level,
+       row_number() OVER (PARTITION BY year, month, level ORDER BY plays DESC, song_id)::INT AS place,
        song_id, plays, listeners
 FROM counts QUALIFY place <= 10
 """

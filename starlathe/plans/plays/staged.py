@@ -1,4 +1,4 @@
-"""The bulk load: both inputs go to staging tables, from which a star is filled that is laid out for joins on the song."""
+"""The bulk load: both inputs go to staging tables, which fill a star that is laid out for joins on the song."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

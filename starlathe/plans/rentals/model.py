@@ -167,8 +167,8 @@ def _source_dimension(tables: RentalTables, name: str) -> Dimension:
         case "store":
             return _store_places(with_true_size(store_dimension(tables)))
         case "payer":
-            payer = F.col("customer_id").alias("customer_key"), full_name("first_name", "last_name").alias("customer_name")
-            return Dimension(tables.customers.select(*payer, "active"), "customer_key")
+            payers = tables.customers.select("customer_id", full_name("first_name", "last_name"), "active")
+            return Dimension(payers.toDF("customer_key", "customer_name", "active"), "customer_key")
         case "cashier":
             cashier_name = full_name("manager_first_name", "manager_last_name").alias("cashier_name")
             return Dimension(tables.stores.select(store_key, cashier_name), "store_key")

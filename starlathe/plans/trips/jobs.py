@@ -46,7 +46,7 @@ def load_station_traffic(
 
 
 def store_facts(warehouse: Warehouse, source: Table, destination: str, group: str, fact: str) -> DataFrame:
-    """Replace the table ``destination`` by the greatest, least and mean ``fact`` of each ``group`` in a stored table."""
+    """Replace ``destination`` by the greatest, least and mean ``fact`` of each ``group`` in a stored table."""
     facts = group_facts(warehouse.read(source), group, fact)
     return warehouse.replace(Table(destination, dict(facts.dtypes), key=[group]), facts)
 

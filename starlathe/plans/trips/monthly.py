@@ -39,7 +39,9 @@ def with_month(trips: DataFrame) -> DataFrame:
     return trips.select(*calendar_fields(F.col("start_time"), "year", "month"), "*")
 
 
-def load_month(template: str, logical_date: date, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
+def load_month(
+    template: str, logical_date: date, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Replace the month of a date by its delivery, which must exist, and return the whole table."""
     warehouse.create(MONTHLY_TRIPS)
     _replace_months(template, [logical_date], warehouse, csv_format)

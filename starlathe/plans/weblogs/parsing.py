@@ -1,11 +1,12 @@
 """The Common Log Format, parsed with native expressions, and an example of a parser written in Python."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.functions.text import numeric_id
+from starlathe.functions.text import parse_digits
 from starlathe.functions.times import parse_zoned_time
 from starlathe.operators.rows import with_column_once
 from starlathe.sources.lines import read_lines
@@ -34,27 +35,20 @@ def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     return parse_access_log(read_lines(spark, path))
 
 
-def parse_access_log(lines: DataFrame) -> DataFrame:
+def parse_access_log(lines: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
     """One typed row per ``line``. A line that is no request stays, with ``is_valid`` false and nulls.
 
-    An impossible time or an unreadable size is null and leaves the line valid.
+    ``date_time`` becomes ``request_time``, in UTC. An impossible time or an unreadable size is null and leaves the
+    line valid. Asking for fewer ``fields`` is faster.
     """
-    # Spark extracts one group per match. Rewriting the line as its groups, one per row, gets all nine from one match.
-    groups = "\n".join(f"${number}" for number, _ in enumerate(REQUEST_FIELDS, 1))
+    # Spark extracts one group per match. Rewriting the line as a list of its groups gets them all from one match.
+    groups = "\n".join(f"${REQUEST_FIELDS.index(name) + 1}" for name in ("response_code", *fields))
     rewritten = F.regexp_replace("line", rf"(?s)\A(?:{REQUEST_PATTERN})?.*", groups)
     split = with_column_once(lines, "_groups", F.split(rewritten, "\n"))
 
     is_valid = F.col("_groups")[0] != ""
-    text = {name: F.when(is_valid, F.col("_groups")[index]) for index, name in enumerate(REQUEST_FIELDS)}
-    size = text["content_size"]
-    typed = {
-        **text,
-        "date_time": parse_zoned_time(text["date_time"], TIME_FORMAT),
-        "response_code": text["response_code"].cast("int"),
-        "content_size": F.when(size == NO_CONTENT, 0).otherwise(numeric_id(size)),
-    }
-    parsed = split.select(is_valid.alias("is_valid"), *(value.alias(name) for name, value in typed.items()))
-    return parsed.withColumnRenamed("date_time", "request_time")
+    values = (_typed(name, F.when(is_valid, F.col("_groups")[index])) for index, name in enumerate(fields, 1))
+    return split.select(is_valid.alias("is_valid"), *values)
 
 
 def example_parser(line: str) -> dict[str, str] | None:
@@ -64,3 +58,14 @@ def example_parser(line: str) -> dict[str, str] | None:
         return None
     fields = dict(zip(REQUEST_FIELDS, request.groups()))
     return fields | {"content_size": "0"} if fields["content_size"] == NO_CONTENT else fields
+
+
+def _typed(name: str, text: Column) -> Column:
+    match name:
+        case "date_time":
+            return parse_zoned_time(text, TIME_FORMAT).alias("request_time")
+        case "response_code":
+            return text.cast("int").alias(name)
+        case "content_size":
+            return F.when(text == NO_CONTENT, 0).otherwise(parse_digits(text)).alias(name)
+    return text.alias(name)

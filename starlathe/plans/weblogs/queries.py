@@ -15,22 +15,22 @@ EXAMPLE_FIELDS = ("host", "date_time", "endpoint", "response_code", "content_siz
 
 def top_hosts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The hosts that send most requests."""
-    return reports.most_requests(_log(spark, data_dir), "host", k)
+    return reports.most_requests(_log(spark, data_dir, "host"), "host", k)
 
 
 def top_endpoints(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most requested paths."""
-    return reports.most_requests(_log(spark, data_dir), "endpoint", k)
+    return reports.most_requests(_log(spark, data_dir, "endpoint"), "endpoint", k)
 
 
 def largest_responses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The largest responses."""
-    return reports.largest_responses(_log(spark, data_dir), k)
+    return reports.largest_responses(_log(spark, data_dir, "endpoint", "content_size"), k)
 
 
 def frequent_endpoints_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The paths that take at least a share of all requests, with estimated counts."""
-    return reports.frequent_endpoints(_log(spark, data_dir), share)
+    return reports.frequent_endpoints(_log(spark, data_dir, "endpoint"), share)
 
 
 def custom_log_parser(
@@ -41,5 +41,5 @@ def custom_log_parser(
     return parsed.select(F.size(F.split("line", " ")).alias("token_count"), *fields)
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_access_log(read_feed(spark, data_dir, "access"))
+def _log(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return parse_access_log(read_feed(spark, data_dir, "access"), fields)

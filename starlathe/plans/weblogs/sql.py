@@ -7,7 +7,8 @@ _FIELDS = ", ".join(
     for number, name in enumerate(REQUEST_FIELDS, 1)
 )
 LOG_LINES = f"""
-(SELECT line, regexp_matches(line, '^{REQUEST_PATTERN}') AS is_valid, {_FIELDS} FROM landing_lines WHERE feed = 'access')
+(SELECT line, regexp_matches(line, '^{REQUEST_PATTERN}') AS is_valid, {_FIELDS}
+ FROM landing_lines WHERE feed = 'access')
 """
 NUMERIC_SIZE = """
 CASE WHEN content_size = '-' THEN 0 WHEN regexp_full_match(content_size, '[0-9]{1,18}') THEN content_size::BIGINT END

@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every expression takes most of the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default of 100, and would compile them anew in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

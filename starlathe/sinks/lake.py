@@ -1,8 +1,13 @@
-"""Plain folders of Parquet or CSV files, for readers that know nothing of a warehouse."""
+"""Plain folders of Parquet or CSV files, for readers that know nothing of a warehouse.
+
+A folder is overwritten only if all that it holds is earlier output, so a mistyped path destroys nothing.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from starlathe.folders import list_names
 
 # Spark's defaults escape quotes with a backslash, trim outer spaces and cut times to milliseconds.
 LOSSLESS_CSV = {
@@ -25,8 +30,7 @@ def write_parquet(
         laid_out = rows.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
     else:
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+    _overwriter(laid_out, folder, partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -34,4 +38,11 @@ def write_csv(rows: DataFrame, folder: str, *, quote_all: bool = False) -> None:
     """Overwrite a folder with CSV files that each start with a header."""
     # Unquoted, a null in the only column would be a blank line, which readers skip.
     quote_all = quote_all or len(rows.columns) == 1
-    rows.write.mode("overwrite").options(**LOSSLESS_CSV).csv(folder, header=True, quoteAll=quote_all)
+    _overwriter(rows, folder).options(**LOSSLESS_CSV).csv(folder, header=True, quoteAll=quote_all)
+
+
+def _overwriter(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    own = ("part-", "_SUCCESS", "_temporary", *(f"{name}=" for name in partition_by))
+    if foreign := [name for name in list_names(rows.sparkSession, folder) if not name.startswith(own)]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not earlier output; choose another folder.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

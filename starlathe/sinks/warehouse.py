@@ -102,8 +102,15 @@ class Warehouse:
         self._publish(table, self._next(table))
 
     def drop(self) -> None:
-        """Drop the database and its tables from the catalog. Their files stay."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.name)} CASCADE")
+        """Drop the warehouse's tables and its database from the catalog. Their files stay.
+
+        Raises if the database holds a table that someone else created, whose data would go with it.
+        """
+        own = {name + suffix for name in folders.list_names(self.spark, self.root) for suffix in ("", "_rejects")}
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").where("NOT isTemporary").collect()
+        if foreign := sorted({row.tableName for row in listed} - set(map(str.lower, own))):
+            raise ValueError(f"Database {self.name} also holds tables of others: {', '.join(foreign)}")
+        self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
         self._registered.clear()
 
     def reset(self, tables: Iterable[Table]) -> None:

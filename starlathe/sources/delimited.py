@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlathe.functions.text import empty_to_null, parse_value
 from starlathe.operators.rejects import reject_columns
-from starlathe.operators.rows import stack, with_column_once
+from starlathe.operators.rows import with_column_once
 from starlathe.schemas import Columns, ddl
 from starlathe.sources.lines import read_numbered_lines
 
@@ -119,6 +119,6 @@ def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
         if field.data_type != "string" or field.width is not None or field.written_form:
             problems.append(F.when((text != "") & F.col(field.name).isNull(), f"bad_value:{field.name}"))
 
-    judged = with_column_once(texts.withColumns(values), "_problem", F.coalesce(*problems))
+    checked = with_column_once(texts.withColumns(values), "_problem", F.coalesce(*problems))
     others = [name for name in lines.columns if name != "line"]
-    return judged.select(*others, *values, *reject_columns(F.col("_problem"), F.col("line"), F.col("file_path")))
+    return checked.select(*others, *values, *reject_columns(F.col("_problem"), F.col("line"), F.col("file_path")))

@@ -116,7 +116,8 @@ def flatten_json_lines(lines: DataFrame) -> DataFrame:
     found = objects.select(F.explode(F.map_keys("_record"))).distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The records have more than {MAX_COLUMNS} distinct keys, too many for a flat table.")
-    return objects.select(*(_as_text(F.col("_record")[key]).alias(key) for (key,) in sorted(found)))
+    texts = with_column_once(objects, "_texts", F.transform_values("_record", lambda _, value: _as_text(value)))
+    return texts.select(*(F.col("_texts")[key].alias(key) for (key,) in sorted(found)))
 
 
 def _parse(line: Column, record_type: str) -> Column:
@@ -152,9 +153,11 @@ def _objects(lines: DataFrame) -> DataFrame:
 
 
 def _as_text(value: Column) -> Column:
-    number = value.try_cast("double")
-    is_whole_double = (F.schema_of_variant(value) == "DOUBLE") & (number == F.rint(number))
-    return F.coalesce(F.when(is_whole_double, number.try_cast("decimal(38,0)").cast("string")), value.cast("string"))
+    """Only a number that was written with an exponent is a double, and would not come out in plain digits."""
+    text, number = value.cast("string"), value.try_cast("double")
+    is_double = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE")
+    digits = F.when(is_double & (number == F.rint(number)), number.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(digits, text)
 
 
 def _path_steps(path: str) -> Steps:

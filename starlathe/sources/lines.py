@@ -28,8 +28,8 @@ def read_lines(spark: SparkSession, path: str, *, header: bool = False) -> DataF
     """
     reader = spark.read.option("recursiveFileLookup", True)
     raw = reader.csv(path, "value string", _NO_DELIMITER, quote="", header=True) if header else reader.text(path)
-    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    return raw.select("_metadata.file_path", position.alias("position"), F.col("value").alias("line"))
+    block, row = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    return raw.select("_metadata.file_path", F.struct(block, row).alias("position"), F.col("value").alias("line"))
 
 
 def read_lines_balanced(spark: SparkSession, path: str) -> DataFrame:

@@ -27,7 +27,7 @@ CLEAN_EVENTS = Table(
     screened=True,
 )
 
-# Clean events are stored by the week of their time, counted from 1970. Events without a time have a period of their own.
+# Clean events are stored by the week of their time, counted from 1970. Events without a time go to week -1.
 _PERIOD_MILLIS = 7 * 24 * HOUR_MILLIS
 _UNTIMED_PERIOD = -1
 _MAX_LISTED_PERIODS = 1000
@@ -41,12 +41,12 @@ def keep_songplays(events: FileStream, catalog: DataFrame, warehouse: Warehouse)
     with materialized(catalog.select("title", "artist_name", "duration", "song_id", "artist_id")) as records:
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            with materialized(parse_events(batch).drop("file_path")) as screened:
+            with materialized(batch) as screened:
                 rows = stack([refresh.songplays(accepted(screened), records), rejected(screened)])
                 warehouse.replace_partitions(LIVE_SONGPLAYS, rows.withColumn("batch_id", F.lit(batch_id)))
 
-        warehouse.create(LIVE_SONGPLAYS)
-        return events.run(events.lines(warehouse.spark), warehouse, LIVE_SONGPLAYS, append).drop("batch_id")
+        parsed = parse_events(events.lines(warehouse.spark)).drop("file_path")
+        return events.run(parsed, warehouse, LIVE_SONGPLAYS, append).drop("batch_id")
 
 
 def keep_clean_events(events: FileStream, warehouse: Warehouse) -> DataFrame:
@@ -58,7 +58,7 @@ def keep_clean_events(events: FileStream, warehouse: Warehouse) -> DataFrame:
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with materialized(parse_json_lines(batch, EVENT_COLUMNS, EVENT_PATHS).drop("file_path")) as screened:
+        with materialized(batch) as screened:
             period = F.coalesce(F.expr(f"ts div {_PERIOD_MILLIS}"), F.lit(_UNTIMED_PERIOD))
             arrived = accepted(screened).withColumn("period", period)
             seen = warehouse.read(CLEAN_EVENTS).where(F.col("batch_id") < batch_id)
@@ -71,5 +71,5 @@ def keep_clean_events(events: FileStream, warehouse: Warehouse) -> DataFrame:
             rows = stack([unseen.hint("rebalance", "period"), rejected(screened)])
             warehouse.replace_partitions(CLEAN_EVENTS, rows.withColumn("batch_id", F.lit(batch_id)))
 
-    warehouse.create(CLEAN_EVENTS)
-    return events.run(events.lines(warehouse.spark), warehouse, CLEAN_EVENTS, append).select(*EVENT_COLUMNS)
+    parsed = parse_json_lines(events.lines(warehouse.spark), EVENT_COLUMNS, EVENT_PATHS).drop("file_path")
+    return events.run(parsed, warehouse, CLEAN_EVENTS, append).select(*EVENT_COLUMNS)

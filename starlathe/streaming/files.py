@@ -1,6 +1,6 @@
 """Reading a folder as a stream, and running it into a warehouse table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starlathe.schemas import Columns, ddl
+from starlathe.session import sql_settings
 from starlathe.sinks.warehouse import Table, Warehouse
 from starlathe.sources.delimited import CsvFormat
 
@@ -35,31 +36,29 @@ class FileStream:
         return self._reader(spark).text(self.folder).select("_metadata.file_path", F.col("value").alias("line"))
 
     def run(
-        self, rows: DataFrame, warehouse: Warehouse, table: Table, store: Callable[[DataFrame, int], object]
+        self,
+        rows: DataFrame,
+        warehouse: Warehouse,
+        table: Table,
+        store: Callable[[DataFrame, int], object],
+        settings: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Hand each batch's new or changed rows and its number to ``store``, then return the table.
 
         After a stop, Spark runs the unfinished batch again with the same files and number. So ``store`` must leave
-        the same table when it is called twice for a batch.
+        the same table when it is called twice for a batch. ``settings`` apply to this stream alone.
         """
+        warehouse.create(table)
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        query = writer.start(checkpointLocation=warehouse.checkpoint_folder(table))
+        with sql_settings(warehouse.spark, settings or {}):
+            query = writer.start(checkpointLocation=warehouse.checkpoint_folder(table))
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        warehouse.create(table)
         return warehouse.read(table)
 
-    def keep_totals(self, totals: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-        """Keep a table equal to a streaming aggregation by its key.
-
-        Each batch yields the new totals of the keys that it touched, and writing a total twice is harmless. There is
-        no watermark, so a row counts however late it is; the state holds one row per key.
-        """
-        return self.run(totals, warehouse, table, lambda changed, _: warehouse.upsert(table, changed))
-
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default, Spark ignores a new file whose time stamp is a week older than the newest that it has seen.
         reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

@@ -1,4 +1,10 @@
-"""Running totals per user, hour and station. How files are ordered or cut into batches doesn't change them."""
+"""Running totals per user, hour and station.
+
+There is no watermark, so a row counts however late it is, and how files are ordered or cut into batches doesn't
+matter. The state holds one row per key, and rows are reduced in each task before they are shuffled to it.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +14,6 @@ from starlathe.plans.plays.inputs import LOGGED_COLUMNS
 from starlathe.plans.plays.model import plays_of, with_numeric_user
 from starlathe.plans.trips.jobs import TRIPS
 from starlathe.plans.trips.reports import departures_and_arrivals
-from starlathe.session import sql_settings
 from starlathe.sinks.warehouse import Table, Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
 from starlathe.sources.delimited import CsvFormat
@@ -34,6 +39,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Hours and stations are few. A state store per shuffle task would mostly write empty files, in every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def keep_user_levels(events: FileStream, warehouse: Warehouse) -> DataFrame:
     """Keep each user's plays and the level of their latest play. A late old play counts but changes no level."""
@@ -44,21 +52,28 @@ def keep_user_levels(events: FileStream, warehouse: Warehouse) -> DataFrame:
         from_epoch_millis(latest["ts"]).alias("last_play_time"),
         F.count("*").alias("plays"),
     )
-    with sql_settings(warehouse.spark, _STATE_ON_DISK):
-        return events.keep_totals(totals, warehouse, USER_LEVELS)
+    return _keep(totals, events, warehouse, USER_LEVELS, _STATE_ON_DISK)
 
 
 def keep_hourly_plays(events: FileStream, warehouse: Warehouse) -> DataFrame:
     """Keep the plays of each clock hour, correcting past hours when their events arrive late."""
     hour_start = from_epoch_millis(F.col("ts"), floor_to=HOUR_MILLIS).alias("hour_start")
     counts = F.count("*").alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays")
-    return events.keep_totals(_timed_plays(events, warehouse).groupBy(hour_start).agg(*counts), warehouse, HOURLY_PLAYS)
+    totals = _timed_plays(events, warehouse).groupBy(hour_start).agg(*counts)
+    return _keep(totals, events, warehouse, HOURLY_PLAYS, _SMALL_STATE)
 
 
 def keep_station_totals(trips: FileStream, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Keep each station's departures and arrivals, without counting earlier trip files again."""
-    arriving = trips.csv(warehouse.spark, TRIPS.columns, csv_format)
-    return trips.keep_totals(departures_and_arrivals(arriving), warehouse, STATION_TOTALS)
+    totals = departures_and_arrivals(trips.csv(warehouse.spark, TRIPS.columns, csv_format))
+    return _keep(totals, trips, warehouse, STATION_TOTALS, _SMALL_STATE)
+
+
+def _keep(
+    totals: DataFrame, files: FileStream, warehouse: Warehouse, table: Table, settings: Mapping[str, str]
+) -> DataFrame:
+    """Each batch yields the new totals of the keys that it touched, and writing a total twice is harmless."""
+    return files.run(totals, warehouse, table, lambda changed, _: warehouse.upsert(table, changed), settings)
 
 
 def _timed_plays(events: FileStream, warehouse: Warehouse) -> DataFrame:

@@ -39,7 +39,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, free_keys: Se
         expected = tables.sql(sql)
         assert result.columns == expected.columns
         for (name, found), wanted in zip(result.dtypes, map(str, expected.types)):
-            assert found == _SPARK_TYPES.get(wanted, wanted.lower()) or wanted.startswith("STRUCT"), (name, found, wanted)
+            assert found == _SPARK_TYPES.get(wanted, wanted.lower()) or wanted.startswith("STRUCT"), name
         sides = result.collect(), expected.fetchall()
 
     for index in map(result.columns.index, free_keys):

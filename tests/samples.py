@@ -34,5 +34,7 @@ def record(**fields: object) -> str:
     return json.dumps(song | fields)
 
 
-def trip(trip_id: int, start: str = "2018-06-03", origin: int = 1, to: int = 2, name: str = "Quay", seconds: int = 60) -> str:
+def trip(
+    trip_id: int, start: str = "2018-06-03", origin: int = 1, to: int = 2, name: str = "Quay", seconds: int = 60
+) -> str:
     return f"{trip_id},{start} 10:00:00,{start} 11:00:00,5,{seconds},{origin},{name},{to},Pier,Subscriber,,1990"

@@ -16,7 +16,8 @@ def starlathe(spark):
 
 def test_sql_and_a_named_query_agree(spark, starlathe, data_dir, tmp_path):
     starlathe(f"query customer_spend --data {data_dir} --save {tmp_path}/named")
-    starlathe(f"sql 'SELECT customer_id, sum(amount) s FROM film_payments GROUP BY 1' --data {data_dir} --save {tmp_path}/sql")
+    statement = "SELECT customer_id, sum(amount) AS spent FROM film_payments GROUP BY 1"
+    starlathe(f"sql '{statement}' --data {data_dir} --save {tmp_path}/sql")
     assert_rows(spark.read.parquet(f"{tmp_path}/named"), spark.read.parquet(f"{tmp_path}/sql"))
 
 

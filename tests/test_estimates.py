@@ -91,7 +91,7 @@ def test_risk_ignores_the_future_and_the_labels_of_test_users(spark):
 
 
 def test_risk_without_anything_to_learn_from(spark):
-    rows = [("1", 0, None, None), ("10", 0, "Help", "paid"), ("x", 0, "Help", "paid"), ("2", CUTOFF_MILLIS, "Home", None)]
+    rows = [("1", 0, None, None), ("10", 0, "Help", "paid"), ("x", 0, "Help", "paid"), ("2", CUTOFF_MILLIS, "", "")]
     scored = score_users(spark.createDataFrame(rows, EVENT_SCHEMA), CUTOFF)
     assert_rows(scored.select("user_id", "label", "is_test", "risk"), [("1", 0, False, 0.0), ("10", 0, True, 0.0)])
     assert held_out_quality(scored).auc is None

@@ -51,9 +51,9 @@ def test_round_half_up_equals_round(evaluate):
     assert evaluate(numbers.round_half_up, "double", values) == evaluate(F.round, "double", values)
 
 
-def test_numeric_id_takes_only_ascii_digits(evaluate):
+def test_only_ascii_digits_are_a_number(evaluate):
     refused = ["", " 7", "7\n", "-7", "7.0", "٧", "9" * 19, None]
-    assert evaluate(text.numeric_id, "string", ["007", "9" * 18, *refused]) == [7, 10**18 - 1, *[None] * len(refused)]
+    assert evaluate(text.parse_digits, "string", ["007", "9" * 18, *refused]) == [7, 10**18 - 1, *[None] * len(refused)]
 
 
 def test_hash_key_joins_parts_without_a_separator(evaluate):

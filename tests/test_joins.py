@@ -62,7 +62,7 @@ def test_one_dimension_in_two_roles(spark):
 
 def test_lookup_first_neither_drops_nor_repeats(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
-    candidates = spark.createDataFrame([("a", 2, "late"), ("a", 1, None), (None, 0, "x")], "key string, n int, v string")
+    candidates = spark.createDataFrame([("a", 2, "y"), ("a", 1, None), (None, 0, "x")], "key string, n int, v string")
     found = lookup_first(rows, candidates, ["key"], ["n"])
     assert_rows(found, [("a", 1, None), ("a", 1, None), ("b", None, None), (None, None, None)])
 

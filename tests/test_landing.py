@@ -1,7 +1,6 @@
 """Loads and conversions of raw feeds. The broken lines here are made up for the tests."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 from starlathe.plans.landing import event_csv, inventory, json_export, tickets
 from starlathe.plans.reviews import jobs as review_jobs
@@ -18,8 +17,8 @@ def listen(**fields):
 
 def test_consolidation_keeps_text_and_sets_broken_lines_aside(spark, land, tmp_path):
     quoted = listen(song='" The ""Tide"", Live"')
-    folder = land("events", {"1.csv": [EVENT_HEADER, quoted, quoted, listen(artist=""), "cut,short"], "2.csv": [EVENT_HEADER]})
-    listens = event_csv.consolidate(spark, folder, str(tmp_path / "out"))
+    files = {"1.csv": [EVENT_HEADER, quoted, quoted, listen(artist=""), "cut,short"], "2.csv": [EVENT_HEADER]}
+    listens = event_csv.consolidate(spark, land("events", files), str(tmp_path / "out"))
 
     assert_rows(listens.select("song", "level", "user_id"), [(' The "Tide", Live', None, "10")] * 2)
     assert any('"Anvils","","","0"' in file.read_text() for file in (tmp_path / "out/listens").glob("*.csv"))
@@ -37,7 +36,8 @@ def test_last_record_of_a_key_wins_in_each_query_table(land, warehouse):
     assert_rows(event_csv.song_listeners(warehouse, "First"), [("First", 1, 0, "Z M")])
 
     event_csv.load_query_tables(land("later", {"0.csv": [EVENT_HEADER, listen(song="Third", length=1.5)]}), warehouse)
-    assert_rows(event_csv.session_playlist(warehouse, 10, 1).select("item_in_session", "song"), [(0, "Third"), (1, "Tide")])
+    playlist = event_csv.session_playlist(warehouse, 10, 1)
+    assert_rows(playlist.select("item_in_session", "song"), [(0, "Third"), (1, "Tide")])
 
 
 def test_json_export_keeps_keys_that_differ_only_in_case(spark, land, tmp_path):
@@ -63,8 +63,9 @@ def test_json_export_keeps_rows_whose_only_column_is_empty(spark, land, tmp_path
 def test_tickets_load_alike_from_split_files_and_from_one(land, warehouse):
     good = ['1;2;3;4; "A;B;C;;9.995', "1.5;2;3;0;A;B;C;7;1"]
     bad = ["1;2;3;04;A;B;C;;1", "1;;3;4;A;B;C;;1", "1;2;3;4;A;B;C;;1000000", f"1;2;3;4;{'A' * 16};B;C;;1", "1;2", ""]
-    folder = land("tickets", {"split/part-0.gz": good, "split/part-1.gz": bad, "split/other.gz": good, "full.gz": good + bad})
-    expected = [(1.0, 2.0, 3.0, 4, ' "A', "B", "C", None, Decimal(10)), (1.5, 2.0, 3.0, 0, "A", "B", "C", 7.0, Decimal(1))]
+    files = {"split/part-0.gz": good, "split/part-1.gz": bad, "split/other.gz": good, "full.gz": good + bad}
+    folder = land("tickets", files)
+    expected = [(1.0, 2.0, 3.0, 4, ' "A', "B", "C", None, 10), (1.5, 2.0, 3.0, 0, "A", "B", "C", 7.0, 1)]
 
     assert_rows(tickets.load_tickets(f"{folder}/split/part-", warehouse), expected)
     assert_rows(tickets.load_tickets(f"{folder}/full.gz", warehouse, "tickets_full"), expected)
@@ -108,7 +109,8 @@ def test_inventory_of_a_real_landing_folder(spark, land):
     folder = land("landing", files)
     lines = inventory.index_lines(spark, folder)
 
-    expected = [("event_data/1.csv", 3, "open_quote"), ("log_data/2018/1.json", 3, "bad_json"), ("tickets/a.gz", 1, "field_count")]
+    expected = [("event_data/1.csv", 3, "open_quote"), ("log_data/2018/1.json", 3, "bad_json")]
+    expected += [("tickets/a.gz", 1, "field_count")]
     assert_rows(inventory.broken_lines(lines).select("file_path", "line_no", "reason"), expected)
     ticket_files = inventory.manifest(lines).where("feed = 'tickets'").drop("feed")
     assert_rows(ticket_files, [("tickets/a.gz", 1, 3, 2), ("tickets/b.csv", 1, 9, 2)])

@@ -55,7 +55,8 @@ def test_ranking_and_ties(spark):
 def test_subtotals_tell_a_real_null_from_a_total(spark, summarise):
     levels = ["day", "rating"]
     cells = spark.createDataFrame([(1, None, 5), (1, "G", 7)], "day int, rating string, n bigint")
-    cube = [(0, 1, None, 5), (0, 1, "G", 7), (1, 1, None, 12), (2, None, None, 5), (2, None, "G", 7), (3, None, None, 12)]
+    cube = [(0, 1, None, 5), (0, 1, "G", 7), (1, 1, None, 12)]
+    cube += [(2, None, None, 5), (2, None, "G", 7), (3, None, None, 12)]
     assert_rows(summarise(cells, levels, "n", all_groupings(levels)), cube)
     assert_rows(summarise(cells, levels, "n", [["rating"], [], ["rating"]]), cube[3:])
     assert summarise(cells.where("n < 0"), levels, "n", all_groupings(levels)).isEmpty()
@@ -111,7 +112,11 @@ def test_constraint_reports(spark):
 def test_summaries_of_sparse_columns(spark):
     rows = spark.createDataFrame([(4, None, ""), (None, None, "é")], "one int, none double, text string")
     nothing = [None] * 4
-    expected = [("one", 1, 4.0, None, 4.0, 4.0, None, None), ("none", 0, *nothing, None, None), ("text", 2, *nothing, "", "é")]
+    expected = [
+        ("one", 1, 4.0, None, 4.0, 4.0, None, None),
+        ("none", 0, *nothing, None, None),
+        ("text", 2, *nothing, "", "é"),
+    ]
     assert_rows(profile(rows), expected)
     assert_rows(group_facts(rows, "text", "one"), [("", 4, 4, 4.0), ("é", None, None, None)])
 

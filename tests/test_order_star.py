@@ -23,7 +23,8 @@ def test_both_layouts_give_the_same_answers(spark, land, warehouse, tmp_path, no
     for star in (plain, tuned):
         assert_rows(reports.small_discounts(star, 1997), [(300.0,)])
         assert_rows(reports.brand_revenue(star, "PROMO", "AMERICA"), [(1997, "B1", 293.0), (None, None, 297.0)])
-        assert_rows(reports.trade_between(star, ["North", "South"], date(1997, 12, 9)), [("South", "North", 1997, 97.0)])
+        trade = reports.trade_between(star, ["North", "South"], date(1997, 12, 9))
+        assert_rows(trade, [("South", "North", 1997, 97.0)])
         assert_rows(reports.daily_discounts(star), [(19971231, 300.0), (19971201, 400.0), (None, 300.0)])
 
     assert "hashpartitioning(lo_partkey" in plan_of(reports.daily_discounts(plain))

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import zipfile
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -94,9 +94,9 @@ def test_refresh_matches_whole_seconds_and_keeps_unmatched_plays(events, songs,
     unmatched = fact.where("song_id IS NULL").select("playid", "start_time", "location")
     assert_rows(unmatched, [(hashlib.md5(b"32018-12-30 12:00:00").hexdigest(), SUNDAY.replace(microsecond=0), None)])
 
-    set_aside = {row.reject_reason: json.loads(row.reject_record) for row in warehouse.rejects(refresh.SONGPLAYS).collect()}
-    assert {reason: play["session_id"] for reason, play in set_aside.items()} == {"missing:user_id": 4, "missing:ts": 5}
-    assert warehouse.rejects(refresh.SONGPLAYS).count() == 2
+    rejects = warehouse.rejects(refresh.SONGPLAYS).collect()
+    set_aside = [(row.reject_reason, json.loads(row.reject_record)["session_id"]) for row in rejects]
+    assert_rows(set_aside, [("missing:user_id", 4), ("missing:ts", 5)])
     assert_rows(warehouse.read(refresh.USERS).select("user_id"), [(7,), (7,), (8,)])
     assert_rows(warehouse.read(refresh.ARTISTS).select("latitude"), [(Decimal(11),), (None,), (None,)])
     assert_rows(warehouse.read(refresh.TIME).select("weekday"), [(0,), (1,)])
@@ -135,7 +135,7 @@ def test_zipped_catalog_skips_members_that_are_no_records(spark, tmp_path):
 @pytest.fixture
 def plays(spark):
     def build(*changes):
-        play = {"user_id": "7", "session_id": 1, "item_in_session": 0, "page": "NextSong", "file_date": date(2018, 11, 1)}
+        play = {"user_id": "7", "session_id": 1, "item_in_session": 0, "page": "NextSong", "file_date": SUNDAY.date()}
         return spark.createDataFrame([play | change for change in changes], ddl(SOURCE_TABLES["listen_events"]))
 
     return build

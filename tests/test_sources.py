@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from starlathe.operators.rejects import accepted, rejected
+from starlathe.schemas import ddl
 from starlathe.session import sql_settings
 from starlathe.sinks.lake import write_csv
 from starlathe.sources import json_lines
@@ -95,7 +96,8 @@ def test_json_types_follow_from_all_values(as_lines):
 
 def test_fields_are_split_as_the_csv_module_does(as_lines):
     draw = random.Random(11)
-    lines = {"".join(draw.choices('a",, é\\', k=draw.randrange(1, 10))) for _ in range(3000)} | {'"' + 'a""' * 20_000 + '"'}
+    lines = {"".join(draw.choices('a",, é\\', k=draw.randrange(1, 10))) for _ in range(3000)}
+    lines.add('"' + 'a""' * 20_000 + '"')
     for line, fields in as_lines(lines).select("line", RecordLayout([]).split(F.col("line"))).collect():
         expected = next(csv.reader(io.StringIO(line + "\n")))
         assert fields == [None if field.endswith("\n") else field for field in expected], line
@@ -114,7 +116,7 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     columns = {"text": "string", "time": "timestamp_ntz", "amount": "decimal(5,2)"}
     texts = [None, "", " padded ", 'a "quote", and \\', "two\nlines", "🎵"]
     rows = [(text, datetime(2019, 3, 10, 2, 30, 0, 123_456), Decimal("-0.10")) for text in texts]
-    write_csv(spark.createDataFrame(rows, "text string, time timestamp_ntz, amount decimal(5,2)"), str(tmp_path / "out"))
+    write_csv(spark.createDataFrame(rows, ddl(columns)), str(tmp_path / "out"))
     assert_rows(read_csv(spark, str(tmp_path / "out"), columns, CsvFormat(line_breaks=True)), rows)
 
 

@@ -17,12 +17,12 @@ from tests.samples import DAY, HOUR, NOON, TRIP_HEADER, event, record, trip
 
 
 class CrashingStream(FileStream):
-    def run(self, rows, warehouse, table, store):
+    def run(self, rows, warehouse, table, store, settings=None):
         def store_and_crash(batch, batch_id):
             store(batch, batch_id)
             raise OSError("made-up crash")
 
-        return super().run(rows, warehouse, table, store_and_crash)
+        return super().run(rows, warehouse, table, store_and_crash, settings)
 
 
 @pytest.fixture
@@ -49,7 +49,8 @@ def test_songplays_equal_a_full_refresh(spark, survive, land, warehouse):
 
     assert fact.count() == 5
     assert_rows(fact, refresh.load(land("arrivals", {}), songs, warehouse))
-    assert_rows(warehouse.rejects(appends.LIVE_SONGPLAYS).select("reject_reason"), [("missing:user_id",), ("bad_json",)])
+    reasons = warehouse.rejects(appends.LIVE_SONGPLAYS).select("reject_reason")
+    assert_rows(reasons, [("missing:user_id",), ("bad_json",)])
 
 
 def test_no_copy_gets_through_and_no_event_is_lost(survive):
@@ -70,7 +71,8 @@ def test_late_play_counts_but_keeps_the_level(survive):
 def test_late_plays_correct_past_hours(survive):
     first = [event(), event(ts=NOON + 30 * DAY), event(page="Home")]
     late = [event(level="paid", userId=""), event(ts=NOON - 250 + HOUR, level=None)]
-    expected = [(datetime(2018, 12, 30, 12), 2, 1), (datetime(2018, 12, 30, 13), 1, 0), (datetime(2019, 1, 29, 12), 1, 0)]
+    expected = [(datetime(2018, 12, 30, 12), 2, 1), (datetime(2018, 12, 30, 13), 1, 0)]
+    expected += [(datetime(2019, 1, 29, 12), 1, 0)]
     assert_rows(survive(totals.keep_hourly_plays, first, late), expected)
 
 

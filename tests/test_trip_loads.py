@@ -47,7 +47,8 @@ def test_cohort_bounds_and_an_empty_cohort(spark, warehouse):
     years = [None, 0, 1900, 1945, 1946, 2000, 2001, 2003]
     trips = spark.createDataFrame([{"birthyear": year} for year in years], ddl(jobs.TRIPS.columns))
     older = [("older", 1900, 1900), ("older", 1945, 1900)]
-    for condition, expected in (("true", [*older, ("younger", 2001, 2003), ("younger", 2003, 2003)]), ("birthyear < 2001", older)):
+    younger = [("younger", 2001, 2003), ("younger", 2003, 2003)]
+    for condition, expected in (("true", older + younger), ("birthyear < 2001", older)):
         jobs.store_rider_cohorts(trips.where(condition), warehouse)
         assert_rows(jobs.read_rider_cohorts(warehouse).select("cohort", "birthyear", "extreme_birthyear"), expected)
 

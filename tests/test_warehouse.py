@@ -118,6 +118,15 @@ def test_lake_folder_is_overwritten_whole_and_pruned_on_read(rows_of, tmp_path):
     assert "PartitionFilters: [isnotnull(id" in plan_of(stored.where("id = 0"))
 
 
+def test_data_of_others_is_never_overwritten_or_dropped(warehouse, rows_of, land):
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_parquet(rows_of(), land("precious", {"notes.txt": ["keep"]}))
+    rows_of((1, "a")).write.saveAsTable(f"{warehouse.name}.analysis")
+    with pytest.raises(ValueError, match="analysis"):
+        warehouse.reset([PLAIN])
+    assert_rows(in_sql(warehouse, "analysis"), [(1, "a")])
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
     with folders.temporary_folder(spark, "test") as folder:
         assert folder.startswith(folders.shared_root(spark)) and folders.exists(spark, folder)
