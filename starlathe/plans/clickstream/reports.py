@@ -42,9 +42,10 @@ def title_counts(events: DataFrame) -> DataFrame:
     return titles.select("title", F.lower("title").alias("title_lower"), "plays")
 
 
-def top_artists(events: DataFrame) -> DataFrame:
-    """The most played artist, or all that tie for it."""
-    return rows_at_maximum(plays_of(events).dropna(subset="artist").groupBy("artist").agg(_plays()), "plays")
+def top_artists(events: DataFrame, with_ties: bool = True) -> DataFrame:
+    """The most played artist: all that tie for it, or else the first of them by name."""
+    best = rows_at_maximum(plays_of(events).dropna(subset="artist").groupBy("artist").agg(_plays()), "plays")
+    return best if with_ties else best.orderBy("artist").limit(1)
 
 
 def pages_not_visited(events: DataFrame, user_id: str) -> DataFrame:

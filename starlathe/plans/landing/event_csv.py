@@ -12,7 +12,8 @@ from starlathe.operators.rejects import REJECT_COLUMNS, accepted, rejected
 from starlathe.schemas import pick
 from starlathe.session import run_together
 from starlathe.sinks.lake import write_csv
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
 from starlathe.sources.delimited import Field, RecordLayout, parse_records, read_csv_as_text
 from starlathe.sources.lines import plain_path, read_lines

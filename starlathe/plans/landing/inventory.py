@@ -10,7 +10,7 @@ from starlathe.operators.sampling import with_true_size
 from starlathe.plans.landing.event_csv import EVENT_LINE
 from starlathe.plans.landing.tickets import TICKET_LINE
 from starlathe.plans.reviews.jobs import REVIEW_LINE
-from starlathe.sinks.warehouse import Table
+from starlathe.sinks.table import Table
 from starlathe.sources.json_lines import is_json_object
 from starlathe.sources.lines import list_files, read_numbered_lines, relative_path
 

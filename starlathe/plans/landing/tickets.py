@@ -4,7 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.delimited import Field, RecordLayout, parse_records
 from starlathe.sources.lines import read_lines_balanced
 

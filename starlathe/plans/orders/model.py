@@ -10,7 +10,8 @@ from starlathe.functions.numbers import round_half_up
 from starlathe.functions.times import date_key
 from starlathe.operators.joins import Dimension, join_balanced
 from starlathe.operators.star import Star
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import SOURCE_TABLES, read_table
 
 Layout = Mapping[str, Table]

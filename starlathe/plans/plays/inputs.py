@@ -9,7 +9,8 @@ from starlathe.functions.times import from_epoch_millis
 from starlathe.operators.rejects import accepted
 from starlathe.plans.plays.model import with_numeric_user
 from starlathe.session import run_together, sql_settings
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.archives import read_zipped_lines
 from starlathe.sources.datasets import EVENT_COLUMNS, RECORD_COLUMNS
 from starlathe.sources.json_lines import TextCleaning, parse_json_lines, read_json

@@ -7,7 +7,8 @@ from starlathe.functions.text import full_name
 from starlathe.operators.merge import last_per_key, rows_to_insert, upsert_columns
 from starlathe.plans.plays import model
 from starlathe.plans.plays.upsert import ARTISTS
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 
 # The two times say which plays a row's values come from, so that a late old play cannot undo a newer level.
 CURRENT_USERS = Table(

@@ -12,7 +12,8 @@ from starlathe.operators.rejects import REJECT_COLUMNS, is_rejected, screen_requ
 from starlathe.plans.plays import model, staged
 from starlathe.plans.plays.inputs import EVENT_CLEANING, stage_inputs
 from starlathe.session import run_together
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 
 SONGPLAYS = Table("songplays", {"playid": "string", **model.SONGPLAY_COLUMNS}, screened=True)
 USERS = Table("users", model.USER_COLUMNS)

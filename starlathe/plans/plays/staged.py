@@ -10,7 +10,8 @@ from starlathe.operators.rows import stack
 from starlathe.plans.plays import model
 from starlathe.plans.plays.inputs import stage_inputs
 from starlathe.session import run_together
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.json_lines import TextCleaning
 
 SONGPLAYS = Table(

@@ -13,7 +13,8 @@ from starlathe.operators.keys import with_dense_key
 from starlathe.operators.sampling import with_true_size
 from starlathe.operators.star import Star
 from starlathe.schemas import conform, pick
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import SOURCE_TABLES, read_table
 
 _PLACE = pick(SOURCE_TABLES["film_addresses"], "address", "address2", "district", "city", "country", "postal_code")

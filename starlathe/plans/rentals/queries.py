@@ -177,9 +177,9 @@ def olap_dice(spark: SparkSession, data_dir: str, members: Mapping[str, Sequence
 
 
 def revenue_month_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by month and store country, without subtotals."""
+    """Revenue by month and store country, in that order, without subtotals."""
     cells = reports.revenue_by(_sales(spark, data_dir, "movie", "store"), "month", "store_country")
-    return cells.withColumnRenamed("store_country", "country")
+    return cells.withColumnRenamed("store_country", "country").orderBy("month", "country")
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

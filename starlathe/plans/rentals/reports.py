@@ -86,16 +86,15 @@ def big_spenders(tables: RentalTables, above: Decimal) -> DataFrame:
 
     Titles belong to the customer, not to the payment, so a payment gives up to one row per film on offer.
     """
-    is_big = F.col("sales_amount") > above
-    payments = sales(tables, "store", "payer").where("sales_amount", is_big)
-    payers = with_true_size(payments.facts.select("customer_key").distinct())
+    big_sales = sales(tables, "store", "payer").where("sales_amount", F.col("sales_amount") > above)
+    details = ["customer_name", "active", "store_key", "store_district"]
+    spent = with_true_size(big_sales.select("payment_id", "customer_key", *details))
+    payers = with_true_size(big_sales.facts.select("customer_key").distinct())
 
     rentals = tables.rentals.select(F.col("customer_id").alias("customer_key"), "film_id")
     their_rentals = join_balanced(rentals, payers, ["customer_key"], "left_semi")
     titles = tables.films.select("film_id", F.col("title").alias("item_name"))
     items = join_balanced(their_rentals, titles, ["film_id"]).select("customer_key", "item_name").distinct()
 
-    spent = payments.select("payment_id", "customer_key", "customer_name", "active", "store_key", "store_district")
-    return join_balanced(spent, items, ["customer_key"]).select(
-        "payment_id", "item_name", "customer_name", "active", F.col("store_key").alias("store_id"), "store_district"
-    )
+    pairs = join_balanced(spent, items, ["customer_key"]).select("payment_id", "item_name", *details)
+    return pairs.withColumnRenamed("store_key", "store_id")

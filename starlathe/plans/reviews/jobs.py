@@ -1,11 +1,14 @@
 """Jobs that store reviews: as one compressed columnar table, or as four normalised ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from starlathe.operators.joins import join_balanced
 from starlathe.operators.normalize import POSITION, join_list, split_list, split_lookup
 from starlathe.schemas import pick
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import SOURCE_TABLES
 from starlathe.sources.delimited import Field, RecordLayout, parse_records
 from starlathe.sources.lines import read_lines
@@ -19,7 +22,7 @@ _SIMILAR = {"list_column": "similar_product_ids", "element": "similar_product_id
 # A line of the headerless yearly files. Dates are written yyyy-MM-dd and lists {a,b}.
 REVIEW_LINE = RecordLayout([Field(name, data_type) for name, data_type in _WIDE.items()])
 
-PRODUCT_REVIEWS = Table("product_reviews", _WIDE, screened=True, compression="zstd")
+PRODUCT_REVIEWS = Table("product_reviews", _WIDE, screened=True)
 
 CATEGORIES = Table("categories", {"category_key": "bigint", **_CATEGORY}, key=["category_key"])
 PRODUCTS = Table(
@@ -33,9 +36,10 @@ LINKS = Table(
 REVIEWS = Table("reviews", {**_REVIEW, "product_key": "bigint"})
 
 
-def load_reviews(folder: str, warehouse: Warehouse) -> DataFrame:
+def load_reviews(folder: str, warehouse: Warehouse, compression: str = "zstd") -> DataFrame:
     """Replace the columnar review table from the CSV files under a folder. Every line is stored or set aside."""
-    return warehouse.replace(PRODUCT_REVIEWS, parse_records(read_lines(warehouse.spark, folder), REVIEW_LINE))
+    screened = parse_records(read_lines(warehouse.spark, folder), REVIEW_LINE)
+    return warehouse.replace(replace(PRODUCT_REVIEWS, compression=compression), screened)
 
 
 def normalize(wide: DataFrame, warehouse: Warehouse) -> None:

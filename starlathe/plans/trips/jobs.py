@@ -7,7 +7,8 @@ from starlathe.operators.rows import stack_labelled
 from starlathe.operators.summaries import group_facts
 from starlathe.plans.trips import reports
 from starlathe.session import run_together
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import SOURCE_TABLES
 from starlathe.sources.delimited import CsvFormat, read_csv
 

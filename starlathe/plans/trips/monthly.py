@@ -17,7 +17,8 @@ from starlathe.operators.quality import require_rows
 from starlathe.operators.rows import stack
 from starlathe.plans.trips.jobs import STATIONS, TRIPS, load_csv
 from starlathe.session import run_together
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.delimited import CsvFormat, read_csv
 
 log = logging.getLogger(__name__)

@@ -13,44 +13,20 @@ have one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe import folders
 from starlathe.operators.merge import upsert_rows
 from starlathe.operators.quality import require_rows
-from starlathe.operators.rejects import REJECT_COLUMNS, is_rejected, screen_required
-from starlathe.schemas import Columns, conform, ddl, no_rows, quoted
+from starlathe.schemas import conform, ddl, no_rows
 from starlathe.session import run_together, shuffle_partitions
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A table's name, schema and layout.
-
-    ``partition_by`` makes subfolders. ``bucket_by`` groups rows by a hash, so that tables bucketed alike join without
-    a shuffle and a lookup reads one bucket. ``sort_by`` orders each file. A table that is ``screened`` takes rows
-    that carry reject columns; one with ``required`` columns screens its rows for nulls itself. Both keep the rows set
-    aside in ``<name>_rejects``.
-    """
-
-    name: str
-    columns: Columns
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    bucket_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-    required: Sequence[str] = ()
-    screened: bool = False
-    compression: str = "snappy"
-
-    @property
-    def keeps_rejects(self) -> bool:
-        return self.screened or bool(self.required)
+from starlathe.sinks.namespace import Namespace
+from starlathe.sinks.table import ACCEPTED, REJECTED, Table
 
 
 @dataclass(frozen=True)
@@ -81,8 +57,8 @@ class Warehouse:
         self.name = name
         self.root = folders.qualify(spark, root)
         self.buckets = buckets or shuffle_partitions(spark)
-        self._registered: dict[str, _Version] = {}
-        self._create_database()
+        self._namespace = Namespace(spark, name, self.root)
+        self._namespace.create()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -102,37 +78,26 @@ class Warehouse:
         self._publish(table, self._next(table))
 
     def drop(self) -> None:
-        """Drop the warehouse's tables and its database from the catalog. Their files stay.
-
-        Raises if the database holds a table that someone else created, whose data would go with it.
-        """
-        own = {name + suffix for name in folders.list_names(self.spark, self.root) for suffix in ("", "_rejects")}
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").where("NOT isTemporary").collect()
-        if foreign := sorted({row.tableName for row in listed} - set(map(str.lower, own))):
-            raise ValueError(f"Database {self.name} also holds tables of others: {', '.join(foreign)}")
-        self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
-        self._registered.clear()
+        """Drop the database and its tables from the catalog. Their files stay."""
+        self._namespace.drop()
 
     def reset(self, tables: Iterable[Table]) -> None:
         """Drop the database, then create it and the given tables anew, empty."""
-        self.drop()
-        self._create_database()
+        self._namespace.drop()
+        self._namespace.create()
         run_together(self.spark, *(partial(self.truncate, table) for table in tables))
 
     def replace(self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Replace all rows of a table, and return it as stored. ``rows`` may read the table itself.
+        """Create a table anew with the given rows, and return it as stored. ``rows`` may read the table itself.
 
         ``audit`` sees the written rows before anyone else does, and keeps the old ones in place by raising.
         """
         version = self._next(table)
-        writer = self._writer(table, rows, version).option("path", self._folder(table, version))
+        writer = table.writer(rows, version.buckets)
         if table.bucket_by:
-            # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
-            draft = self._qualified(f"{table.name}_{version.attempt}")
-            writer.saveAsTable(draft)
-            self.spark.sql(f"DROP TABLE {draft}")
+            self._namespace.save_bucketed(writer, table, self._folder(table, version))
         else:
-            writer.save()
+            writer.save(self._folder(table, version))
         self._publish(table, version, audit)
         return self._read(table, version)
 
@@ -150,12 +115,11 @@ class Warehouse:
 
         ``changes`` holds one row per key. The table is rewritten, so a failed merge leaves the previous one readable.
         """
-        changes = conform(changes, table.columns)
         stored = self.read(table) if self._current(table) else None
         if stored is None or not stored.inputFiles():
             return self.replace(table, changes)
         # Stored once, the changes are not computed twice, and Spark can tell whether their keys fit a broadcast.
-        with folders.materialized(changes) as stored_changes:
+        with folders.materialized(conform(changes, table.columns)) as stored_changes:
             return self.replace(table, upsert_rows(stored, stored_changes, table.key))
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -170,19 +134,22 @@ class Warehouse:
 
     def truncate_partition(self, table: Table, **partition: int) -> None:
         """Leave one partition empty."""
+        version = self._existing(table)
         subfolder = "/".join(f"{name}={partition[name]:d}" for name in table.partition_by)
-        folder = self._folder(table, self._existing(table), "accepted")
         nothing = no_rows(self.spark, table.columns).drop(*table.partition_by)
-        nothing.write.mode("overwrite").parquet(f"{folder}/{subfolder}")
-        self.spark.catalog.refreshTable(self._qualified(table.name))
+        nothing.write.mode("overwrite").parquet(f"{self._rows_folder(table, version)}/{subfolder}")
+        self._register(table, version)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. The result keeps reading that version after the table is replaced."""
-        return self._read(table, self._existing(table))
+        version = self._existing(table)
+        if table.bucket_by:
+            self._register(table, version)
+        return self._read(table, version)
 
     def rejects(self, table: Table) -> DataFrame:
         """The rows that were set aside when the table was loaded."""
-        return self._read_files(self._folder(table, self._existing(table), "rejected"), REJECT_COLUMNS)
+        return self._read_files(table.rejects, f"{self._folder(table, self._existing(table))}/{REJECTED}")
 
     def lookup(self, table: Table, **key: object) -> DataFrame:
         """The rows of a bucketed table with the given values, which must include all of ``bucket_by``.
@@ -198,7 +165,7 @@ class Warehouse:
         wanted = F.col("_metadata.file_name").contains(F.format_string("_%05d.", bucket))
         for name, value in values.items():
             wanted &= F.col(name) == value
-        return self._read_files(self._folder(table, version, "accepted"), table.columns).where(wanted)
+        return self._read_files(table, self._rows_folder(table, version)).where(wanted)
 
     def checkpoint_folder(self, table: Table) -> str:
         """Where a stream that fills the table records its progress, so that both move and restart together."""
@@ -211,55 +178,34 @@ class Warehouse:
         versions = [_Version.parse(name) for name in names if name.startswith("v")]
         return [self._folder(table, old) for old in versions if old.number <= current.number and old != current]
 
-    def _writer(self, table: Table, rows: DataFrame, version: _Version) -> DataFrameWriter:
-        """Cast, screen and lay out rows. Rebalancing lets Spark split an oversized bucket or partition."""
-        rows = conform(rows, {**table.columns, **REJECT_COLUMNS} if table.screened else table.columns)
-        if table.required:
-            rows = screen_required(rows, table.required)
-        subfolders = list(table.partition_by)
-        if table.keeps_rejects:
-            rows = rows.withColumn("verdict", F.when(is_rejected(), "rejected").otherwise("accepted"))
-            subfolders.insert(0, "verdict")
-
-        if table.bucket_by and version.buckets == shuffle_partitions(rows.sparkSession):
-            rows = rows.hint("rebalance", *table.bucket_by)
-        elif table.bucket_by:
-            bucket = F.pmod(F.hash(*table.bucket_by), F.lit(version.buckets))
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-        elif table.sort_by:
-            rows = rows.sortWithinPartitions(*subfolders, *table.sort_by)
-
-        writer = rows.write.format("parquet").option("compression", table.compression).partitionBy(*subfolders)
-        if table.bucket_by:
-            writer = writer.bucketBy(version.buckets, *table.bucket_by).sortBy(*(table.sort_by or table.bucket_by))
-        return writer
-
     def _change_in_place(self, table: Table, rows: DataFrame, mode: str) -> None:
         if table.bucket_by:
             raise ValueError(f"Table {table.name} is bucketed and can only be replaced whole.")
         version = self._existing(table)
-        writer = self._writer(table, rows, version).mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = table.writer(rows, version.buckets).mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.save(self._folder(table, version))
         self._register(table, version)
-        for name in self._catalog_entries(table):
-            self._refresh(table, name)
 
     def _publish(self, table: Table, version: _Version, audit: Callable[[DataFrame], None] | None = None) -> None:
-        for verdict, _ in self._catalog_entries(table).values():
-            folders.make_folder(self.spark, self._folder(table, version, verdict))
+        for folder in self._parts(table, version).values():
+            folders.make_folder(self.spark, folder)
         if audit:
-            audit(self._read_files(self._folder(table, version, "accepted"), table.columns))
+            audit(self._read_files(table, self._rows_folder(table, version)))
         folders.make_marker(self.spark, f"{self.root}/{table.name}/_published/{version}")
         self._register(table, version)
 
+    def _register(self, table: Table, version: _Version) -> None:
+        for part, folder in self._parts(table, version).items():
+            self._namespace.point(part, folder, version.buckets)
+
     def _read(self, table: Table, version: _Version) -> DataFrame:
-        if not table.bucket_by:
-            return self._read_files(self._folder(table, version, "accepted"), table.columns)
-        self._register(table, version)
-        return self.spark.table(self._qualified(table.name)).select(*table.columns)
+        """Spark knows of buckets only through the catalog."""
+        if table.bucket_by:
+            return self._namespace.read(table)
+        return self._read_files(table, self._rows_folder(table, version))
 
-    def _read_files(self, folder: str, columns: Columns) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(folder).select(*columns)
+    def _read_files(self, table: Table, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(table.columns)).parquet(folder).select(*table.columns)
 
     def _current(self, table: Table) -> _Version | None:
         published = folders.list_names(self.spark, f"{self.root}/{table.name}/_published")
@@ -274,60 +220,15 @@ class Warehouse:
         current = self._current(table)
         return _Version(current.number + 1 if current else 1, self.buckets, uuid.uuid4().hex[:8])
 
-    def _folder(self, table: Table, version: _Version, verdict: str | None = None) -> str:
-        folder = f"{self.root}/{table.name}/{version}"
-        return f"{folder}/verdict={verdict}" if verdict and table.keeps_rejects else folder
-
-    def _qualified(self, table_name: str) -> str:
-        return f"{quoted(self.name)}.{quoted(table_name)}"
-
-    def _create_database(self) -> None:
-        """The database has a folder of its own that holds no data, so dropping it removes none."""
-        comment = f"starlathe warehouse at {self.root}"
-        if not self.spark.catalog.databaseExists(self.name):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} "
-                f"COMMENT {_literal(comment)} LOCATION {_literal(f'{self.root}/_catalog')}"
-            )
-        elif self.spark.catalog.getDatabase(self.name).description != comment:
-            raise ValueError(f"Database {self.name} exists and is not the warehouse at {self.root}.")
-
-    def _catalog_entries(self, table: Table) -> dict[str, tuple[str, Columns]]:
-        entries = {table.name: ("accepted", table.columns)}
-        if table.keeps_rejects:
-            partitions = {name: table.columns[name] for name in table.partition_by}
-            entries[f"{table.name}_rejects"] = ("rejected", {**REJECT_COLUMNS, **partitions})
-        return entries
-
-    def _register(self, table: Table, version: _Version) -> None:
-        if self._registered.get(table.name) == version:
-            return
-        for name, (verdict, columns) in self._catalog_entries(table).items():
-            layout = f"PARTITIONED BY ({_names(table.partition_by)}) " if table.partition_by else ""
-            if table.bucket_by and verdict == "accepted":
-                layout += (
-                    f"CLUSTERED BY ({_names(table.bucket_by)}) SORTED BY ({_names(table.sort_by or table.bucket_by)}) "
-                    f"INTO {version.buckets} BUCKETS "
-                )
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-            self.spark.sql(
-                f"CREATE TABLE {self._qualified(name)} ({ddl(columns)}) USING parquet {layout}"
-                f"LOCATION {_literal(self._folder(table, version, verdict))}"
-            )
-            if table.partition_by:
-                self._refresh(table, name)
-        self._registered[table.name] = version
-
-    def _refresh(self, table: Table, name: str) -> None:
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self._qualified(name))
-        else:
-            self.spark.catalog.refreshTable(self._qualified(name))
+    def _folder(self, table: Table, version: _Version) -> str:
+        return f"{self.root}/{table.name}/{version}"
 
+    def _rows_folder(self, table: Table, version: _Version) -> str:
+        return self._parts(table, version)[table]
 
-def _names(columns: Sequence[str]) -> str:
-    return ", ".join(map(quoted, columns))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _parts(self, table: Table, version: _Version) -> dict[Table, str]:
+        """The table and, if it keeps them, its rejects, each with its folder."""
+        folder = self._folder(table, version)
+        if table.keeps_rejects:
+            return {table: f"{folder}/{ACCEPTED}", table.rejects: f"{folder}/{REJECTED}"}
+        return {table: folder}

@@ -12,7 +12,8 @@ from starlathe.operators.rejects import accepted, rejected
 from starlathe.operators.rows import stack
 from starlathe.plans.plays import refresh
 from starlathe.plans.plays.inputs import EVENT_PATHS, parse_events
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
 from starlathe.sources.json_lines import parse_json_lines
 from starlathe.streaming.files import FileStream

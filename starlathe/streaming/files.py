@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starlathe.schemas import Columns, ddl
 from starlathe.session import sql_settings
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.delimited import CsvFormat
 
 

@@ -14,7 +14,8 @@ from starlathe.plans.plays.inputs import LOGGED_COLUMNS
 from starlathe.plans.plays.model import plays_of, with_numeric_user
 from starlathe.plans.trips.jobs import TRIPS
 from starlathe.plans.trips.reports import departures_and_arrivals
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
 from starlathe.sources.delimited import CsvFormat
 from starlathe.streaming.files import FileStream

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from starlathe import folders
 from starlathe.operators.quality import EmptyTableError
 from starlathe.sinks.lake import write_parquet
-from starlathe.sinks.warehouse import Table, Warehouse
+from starlathe.sinks.table import Table
+from starlathe.sinks.warehouse import Warehouse
 from tests.comparison import assert_rows, plan_of
 
 COLUMNS = {"id": "bigint", "name": "string"}
