@@ -1,4 +1,4 @@
-"""Small steps on whole rows: stacking, fencing and scattering."""
+"""Small steps on whole rows: stacking, fencing, scattering and gathering."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starlathe.schemas import quoted
 
+_WRITERS_PER_DESTINATION = 8
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
@@ -35,3 +37,13 @@ def scatter(rows: DataFrame, ways: Column) -> Column:
     """
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways).cast("int")
+
+
+def gather(rows: DataFrame, *destination: Column | str) -> DataFrame:
+    """Bring the rows of each output folder or bucket together, or every task would write a file to every one.
+
+    A destination is salted over a few tasks, so that a hot one doesn't hold up the write. Rebalancing then merges
+    what is small, and splits what is still large into as many tasks as its size calls for.
+    """
+    salt = F.spark_partition_id() % _WRITERS_PER_DESTINATION
+    return rows.withColumn("_writer", F.hash(*destination, salt)).hint("rebalance", "_writer").drop("_writer")

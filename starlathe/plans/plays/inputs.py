@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from starlathe.functions.times import from_epoch_millis
 from starlathe.operators.rejects import accepted
 from starlathe.plans.plays.model import with_numeric_user
-from starlathe.session import run_together, sql_settings
+from starlathe.session import run_together
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.archives import read_zipped_lines
 from starlathe.sources.datasets import EVENT_COLUMNS, RECORD_COLUMNS
 from starlathe.sources.json_lines import TextCleaning, parse_json_lines, read_json
-from starlathe.sources.lines import plain_path, read_lines, relative_path
+from starlathe.sources.lines import plain_path, read_lines, read_tiny_files, relative_path
 
 
 def _camel_case(name: str) -> str:
@@ -32,9 +32,6 @@ _STAGED_TYPES = {**EVENT_COLUMNS, "registration": "bigint", "ts": "timestamp_ntz
 STAGING_EVENTS = Table("staging_events", dict(sorted(_STAGED_TYPES.items())), screened=True)
 STAGING_SONGS = Table("staging_songs", {"file_path": "string", **RECORD_COLUMNS}, screened=True)
 
-# Spark counts each file as at least 4 MB when it fills a task, which would make one task of every 32 song records.
-_TINY_FILES = {"spark.sql.files.openCostInBytes": "128k"}
-
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all JSON files under a folder. An unreadable line gives a row of nulls, which is no play."""
@@ -47,9 +44,9 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     That is the path of the record's file. Where tiny files have been bundled into larger ones, each record can carry
     its original path under the key ``file_path`` instead.
     """
-    records = read_json(spark, folder, STAGING_SONGS.columns)
-    file_path = F.coalesce("file_path", plain_path(F.col("_metadata.file_path")))
-    return records.withColumn("file_path", file_path).dropna("all", subset=list(RECORD_COLUMNS))
+    columns, paths = {"origin": "string", **RECORD_COLUMNS}, {"origin": "$.file_path"}
+    records = accepted(parse_json_lines(read_tiny_files(spark, folder), columns, paths))
+    return records.select(F.coalesce("origin", plain_path(F.col("file_path"))).alias("file_path"), *RECORD_COLUMNS)
 
 
 def read_zipped_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,14 +81,10 @@ def stage_events(
 
 
 def stage_songs(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Empty and reload ``staging_songs`` from the JSON files under a folder, keeping unreadable lines as rejects.
-
-    Tiny files make many tasks with few rows each, so the rows are gathered into files of a normal size.
-    """
-    records = parse_json_lines(read_lines(warehouse.spark, folder), RECORD_COLUMNS)
-    located = records.withColumn("file_path", relative_path(warehouse.spark, F.col("file_path"), folder))
-    with sql_settings(warehouse.spark, _TINY_FILES):
-        return warehouse.replace(STAGING_SONGS, located.hint("rebalance"))
+    """Empty and reload ``staging_songs`` from the JSON files under a folder, keeping unreadable lines as rejects."""
+    records = parse_json_lines(read_tiny_files(warehouse.spark, folder), RECORD_COLUMNS)
+    file_path = relative_path(warehouse.spark, F.col("file_path"), folder)
+    return warehouse.replace(STAGING_SONGS, records.withColumn("file_path", file_path))
 
 
 def stage_inputs(

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starlathe.folders import list_names
+from starlathe.operators.rows import gather
 
 # Spark's defaults escape quotes with a backslash, trim outer spaces and cut times to milliseconds.
 LOSSLESS_CSV = {
@@ -24,12 +25,12 @@ def write_parquet(
     """Overwrite a Parquet folder and return it as read back.
 
     Readers skip whole subfolders by ``partition_by``, and files and row groups by ``cluster_by``, along which each
-    subfolder is sorted. Small partitions get one file each, and a large one is written by many tasks.
+    subfolder is sorted. A small partition gets few files, and a large one is written by many tasks.
     """
     if cluster_by:
         laid_out = rows.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
     else:
-        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        laid_out = gather(rows, *partition_by) if partition_by else rows
     _overwriter(laid_out, folder, partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 

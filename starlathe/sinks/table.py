@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starlathe.operators.rejects import REJECT_COLUMNS, is_rejected, screen_required
+from starlathe.operators.rows import gather
 from starlathe.schemas import Columns, conform, ddl, pick, quoted
-from starlathe.session import shuffle_partitions
 
 # The two subfolders that one write fills for a table that keeps rejects.
 ACCEPTED, REJECTED = "verdict=accepted", "verdict=rejected"
@@ -64,21 +64,16 @@ class Table:
             subfolders.insert(0, "verdict")
 
         if self.bucket_by:
-            writer = self._gather_buckets(rows, buckets).write.bucketBy(buckets, *self.bucket_by)
-            writer = writer.sortBy(*(self.sort_by or self.bucket_by))
+            gathered = gather(rows, bucket_number(self.bucket_by, buckets))
+            writer = gathered.write.bucketBy(buckets, *self.bucket_by).sortBy(*(self.sort_by or self.bucket_by))
         else:
             writer = (rows.sortWithinPartitions(*subfolders, *self.sort_by) if self.sort_by else rows).write
         return writer.format("parquet").option("compression", self.compression).partitionBy(*subfolders)
 
-    def _gather_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """Bring each bucket's rows together, or every task would write a file for every bucket.
 
-        Unlike ``repartition``, rebalancing splits the bucket of a hot key over as many tasks as its size calls for.
-        """
-        if buckets == shuffle_partitions(rows.sparkSession):
-            return rows.hint("rebalance", *self.bucket_by)
-        bucket = F.pmod(F.hash(*self.bucket_by), F.lit(buckets))
-        return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+def bucket_number(values: Sequence[Column | str], buckets: int) -> Column:
+    """The bucket in which Spark stores a row with these values."""
+    return F.pmod(F.hash(*values), F.lit(buckets))
 
 
 def _names(columns: Sequence[str]) -> str:

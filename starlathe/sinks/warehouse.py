@@ -26,7 +26,7 @@ from starlathe.operators.quality import require_rows
 from starlathe.schemas import conform, ddl, no_rows
 from starlathe.session import run_together, shuffle_partitions
 from starlathe.sinks.namespace import Namespace
-from starlathe.sinks.table import ACCEPTED, REJECTED, Table
+from starlathe.sinks.table import ACCEPTED, REJECTED, Table, bucket_number
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ class Warehouse:
             raise ValueError(f"A lookup in {table.name} needs a value for {', '.join(missing)}.")
         version = self._existing(table)
         values = {name: F.lit(value).cast(table.columns[name]) for name, value in key.items()}
-        bucket = F.pmod(F.hash(*(values[name] for name in table.bucket_by)), F.lit(version.buckets))
+        bucket = bucket_number([values[name] for name in table.bucket_by], version.buckets)
         wanted = F.col("_metadata.file_name").contains(F.format_string("_%05d.", bucket))
         for name, value in values.items():
             wanted &= F.col(name) == value

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from starlathe.folders import materialize, qualify
 from starlathe.operators.joins import join_balanced
+from starlathe.session import shuffle_partitions
 
 # Hadoop reads a file with one of these endings from start to end, in a single task.
 _UNSPLITTABLE = r"\.(gz|deflate|zst|zstd|lz4|snappy)\z"
+_COMPRESSED = rf"{_UNSPLITTABLE}|\.bz2\z"
+
+_LINE_END = r"\r\n|\r|\n"
+_TINY_FILE_BYTES = 64 << 10
 
 # A delimiter that text doesn't hold turns the CSV reader into a line reader that can skip a header.
 _NO_DELIMITER = "\x1f\x1e\x1d\x1c"
@@ -45,6 +50,25 @@ def read_lines_balanced(spark: SparkSession, path: str) -> DataFrame:
     return lines.hint("rebalance") if largest and largest > 2 * total / spark.sparkContext.defaultParallelism else lines
 
 
+def read_tiny_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``line`` of :func:`read_lines`, for trees in which most files hold a record or two.
+
+    Spark's text reader spends far longer setting up for such a file than reading it, and gives a task only a few
+    dozen. So tiny files are read as bytes, by as many tasks as a shuffle has. Any others are read as usual.
+    """
+    size = F.col("_metadata.file_size")
+    is_tiny = (size <= _TINY_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+    text = F.regexp_replace(F.col("content").cast("string"), rf"\A\uFEFF|(?:{_LINE_END})\z", "")
+    tiny = files.where(is_tiny & (size > 0)).select("_metadata.file_path", F.explode(F.split(text, _LINE_END)))
+    lines = tiny.coalesce(shuffle_partitions(spark))
+    if not files.where(~is_tiny).isEmpty():
+        others = spark.read.text(path, recursiveFileLookup=True).where(~is_tiny)
+        lines = lines.union(others.select("_metadata.file_path", "value"))
+    return lines.toDF("file_path", "line")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line``, with its ``file_path`` and its ``line_no`` from 1.
 

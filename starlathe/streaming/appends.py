@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starlathe.folders import materialized
 from starlathe.functions.times import HOUR_MILLIS
+from starlathe.operators.merge import first_per_key
 from starlathe.operators.rejects import accepted, rejected
-from starlathe.operators.rows import stack
+from starlathe.operators.rows import gather, stack
 from starlathe.plans.plays import refresh
 from starlathe.plans.plays.inputs import EVENT_PATHS, parse_events
 from starlathe.sinks.table import Table
@@ -60,17 +61,23 @@ def keep_clean_events(events: FileStream, warehouse: Warehouse) -> DataFrame:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as screened:
-            period = F.coalesce(F.expr(f"ts div {_PERIOD_MILLIS}"), F.lit(_UNTIMED_PERIOD))
-            arrived = accepted(screened).withColumn("period", period)
-            seen = warehouse.read(CLEAN_EVENTS).where(F.col("batch_id") < batch_id)
-            periods = [number for (number,) in arrived.select("period").distinct().take(_MAX_LISTED_PERIODS)]
-            if len(periods) < _MAX_LISTED_PERIODS:
-                seen = seen.where(F.col("period").isin(periods))
-
-            fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
-            unseen = arrived.distinct().withColumn("fingerprint", fingerprint).join(seen, "fingerprint", "left_anti")
-            rows = stack([unseen.hint("rebalance", "period"), rejected(screened)])
+            stored = warehouse.read(CLEAN_EVENTS).where(F.col("batch_id") < batch_id)
+            rows = stack([gather(_unseen(accepted(screened), stored), "period"), rejected(screened)])
             warehouse.replace_partitions(CLEAN_EVENTS, rows.withColumn("batch_id", F.lit(batch_id)))
 
     parsed = parse_json_lines(events.lines(warehouse.spark), EVENT_COLUMNS, EVENT_PATHS).drop("file_path")
     return events.run(parsed, warehouse, CLEAN_EVENTS, append).select(*EVENT_COLUMNS)
+
+
+def _unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """One of each event that isn't stored yet, with its period and fingerprint."""
+    arrived = events.withColumns(
+        {
+            "period": F.coalesce(F.expr(f"ts div {_PERIOD_MILLIS}"), F.lit(_UNTIMED_PERIOD)),
+            "fingerprint": F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256)),
+        }
+    )
+    periods = [period for (period,) in arrived.select("period").distinct().take(_MAX_LISTED_PERIODS + 1)]
+    # A batch that touches too many periods to list is compared with the whole table.
+    comparable = stored.where(F.col("period").isin(periods)) if len(periods) <= _MAX_LISTED_PERIODS else stored
+    return first_per_key(arrived, ["fingerprint"]).join(comparable, "fingerprint", "left_anti")

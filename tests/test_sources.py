@@ -20,7 +20,7 @@ from starlathe.sources import json_lines
 from starlathe.sources.archives import read_zipped_lines
 from starlathe.sources.delimited import CsvFormat, Field, RecordLayout, parse_records, read_csv
 from starlathe.sources.jdbc import Database
-from starlathe.sources.lines import read_lines, read_lines_balanced, read_numbered_lines, relative_path
+from starlathe.sources.lines import read_lines, read_lines_balanced, read_numbered_lines, read_tiny_files, relative_path
 from tests.comparison import assert_rows, plan_of
 
 NO_OBJECTS = ['{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},{}]', "{'a':1}", '{"a":NaN}']
@@ -47,6 +47,12 @@ def test_header_is_skipped_by_position_and_lines_stay_raw(spark, land):
     assert [row.line for row in read_lines(spark, folder, header=True).orderBy("position").collect()] == lines
 
 
+def test_tiny_files_give_the_lines_of_the_text_reader(spark, land):
+    files = {"a/1": ["\ufeffmarked", "", "é\r", "x\ry", ""], "a/b/2": [""], "3": []}
+    folder = land("input", files | {"4.gz": ["zipped"], "5": ["long"] * 20_000})
+    assert_rows(read_tiny_files(spark, folder), read_lines(spark, folder).drop("position"))
+
+
 def test_only_an_outsized_gzip_file_is_spread(spark, land):
     split = land("split", {f"part-{number}.gz": ["x"] for number in range(8)})
     single = land("single", {"all.gz": ["x"] * 8})
