@@ -1,9 +1,12 @@
 """The command line: one command per job, for ``python -m starlathe``, ``spark-submit`` or a scheduler."""
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,10 +46,21 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01"[:10])
 
 
+# How the text of a query parameter is read, by the parameter's type. Any other type is read as JSON.
+_PARAMETER_READERS = {
+    str: str,
+    str | None: str,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[date]: lambda text: [date.fromisoformat(day) for day in json.loads(text)],
+}
+
 _OPTIONS = {
     "load": {"choices": PLAY_LOADS, "help": "which kind of load"},
     "table": {"choices": EVENT_STREAMS, "help": "which table to keep current"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "parameters": {"nargs": "*", "metavar": "PARAMETER=VALUE", "help": "lists and mappings are written as JSON"},
     "statement": {"help": "a Spark SQL query"},
     "--data": {"required": True, "help": "the folder of source tables"},
     "--input": {"required": True, "help": "the raw files"},
@@ -87,10 +101,22 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("name", "--data", "--save")
+@command("name", "parameters", "--data", "--save")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on the source tables."""
-    return named_queries()[args.name](spark, args.data)
+    function = named_queries()[args.name]
+    if "warehouse" in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.name} stores tables; run it with the store command.")
+    return function(spark, args.data, **_parameters(function, args.parameters))
+
+
+@command("name", "parameters", "--data", *_WAREHOUSE)
+def store(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a named query that stores tables in a warehouse."""
+    function = named_queries()[args.name]
+    if "warehouse" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.name} stores no tables; run it with the query command.")
+    return function(spark, args.data, warehouse=_warehouse(spark, args), **_parameters(function, args.parameters))
 
 
 @command("statement", "--data", "--save")
@@ -279,6 +305,21 @@ def main() -> None:
         run(spark, args)
 
 
+def _parameters(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    optional = {
+        name: _PARAMETER_READERS.get(parameter.annotation, json.loads)
+        for name, parameter in inspect.signature(function).parameters.items()
+        if parameter.default is not parameter.empty and name != "warehouse"
+    }
+    values = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in optional:
+            raise SystemExit(f"{function.__name__} has no parameter {name}; it has {', '.join(optional) or 'none'}.")
+        values[name] = optional[name](text)
+    return values
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse, args.buckets)
 

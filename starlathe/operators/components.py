@@ -51,12 +51,14 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _choose_leaders(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame:
     """Give every linked ``node`` one ``leader`` in its component.
 
-    Any subset of the links yields valid leaders, so Spark is free to split a hub's links over many tasks.
+    Any subset of the links yields valid leaders, so Spark is free to split a hub's links over many tasks. They are
+    sorted so that a task that is run again cuts the same chunks and gives the same answer.
     """
     forward = F.struct("node", "neighbor")
     backward = F.struct(F.col("neighbor").alias("node"), F.col("node").alias("neighbor"))
     by_node = links.select(F.inline(F.array(forward, backward))).hint("rebalance", "node")
-    ranked = by_node.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbor")})
+    in_order = by_node.sortWithinPartitions("node", "neighbor")
+    ranked = in_order.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbor")})
 
     def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, links_in_memory):

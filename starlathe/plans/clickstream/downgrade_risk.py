@@ -1,18 +1,16 @@
 """Who will submit a downgrade: a logistic regression on what each user did before a cutoff."""
 
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.folders import materialize
 from starlathe.functions.text import matches
+from starlathe.operators.running import running_sum_rows
 from starlathe.plans.clickstream.reports import DOWNGRADE_PAGE
-from starlathe.session import run_together
 
 # Pages that show a user in trouble or in doubt.
 FRICTION_PAGES = ("Downgrade", "Help", "Error")
@@ -21,21 +19,6 @@ FRICTION_PAGES = ("Downgrade", "Help", "Error")
 TEST_DIGITS = ("0", "5")
 
 
-@dataclass(frozen=True)
-class Quality:
-    """How well the held-out users are scored.
-
-    ``auc`` is the area under the ROC curve, and ``baseline_auc`` that of simply counting friction pages; both are
-    ``None`` unless both labels occur. ``brier`` is the mean squared error of the risks.
-    """
-
-    users: int
-    downgraders: int
-    brier: float | None
-    auc: float | None = None
-    baseline_auc: float | None = None
-
-
 def user_histories(events: DataFrame, cutoff: datetime) -> DataFrame:
     """One row per user who was active before the cutoff, a UTC time: counts up to it, and the ``label`` after it."""
     page = F.col("page")
@@ -66,20 +49,26 @@ def score_users(events: DataFrame, cutoff: datetime) -> DataFrame:
     return model.transform(described).select(*histories.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
-def held_out_quality(scored: DataFrame) -> Quality:
-    """Measure the result of :func:`score_users` on its test users."""
+def held_out_quality(scored: DataFrame) -> DataFrame:
+    """How well the model's ``risk`` ranks the test users, next to simply counting their ``friction`` pages.
+
+    ``auc`` is the exact area under the ROC curve: the chance that a user who downgrades scores above one who stays,
+    ties counting half. It is null unless there are users of both kinds.
+    """
     test = scored.where("is_test").select("label", "risk", F.col("friction").cast("double"))
-    error = F.col("risk") - F.col("label")
-    users, downgraders, brier = test.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg(error * error)).first()
-    if not 0 < downgraders < users:
-        return Quality(users, downgraders, brier)
-
-    auc, baseline_auc = run_together(
-        scored.sparkSession,
-        lambda: BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(test),
-        lambda: BinaryClassificationEvaluator(rawPredictionCol="friction").evaluate(test),
+    leaving, staying = F.col("leaving"), F.col("staying")
+    scores = (
+        test.unpivot("label", ["risk", "friction"], "ranked_by", "score")
+        .groupBy("ranked_by", "score")
+        .agg(F.sum("label").alias("leaving"), F.sum(1 - F.col("label")).alias("staying"))
+    )
+    ranked = running_sum_rows(scores, "staying_so_far", staying, ["score"], ["ranked_by"])
+    outranked = F.sum(leaving * (F.col("staying_so_far") - staying / 2))
+    return ranked.groupBy("ranked_by").agg(
+        F.sum(leaving + staying).alias("users"),
+        F.sum(leaving).alias("downgraders"),
+        F.try_divide(outranked, F.sum(leaving).cast("double") * F.sum(staying)).alias("auc"),
     )
-    return Quality(users, downgraders, brier, auc, baseline_auc)
 
 
 def _features() -> list[Column]:

@@ -14,6 +14,8 @@ from starlathe.sources.datasets import EVENT_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
 
+CUTOFF = datetime(2019, 1, 1)
+
 
 def event_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, standard deviation, minimum and maximum of every field of the event log."""
@@ -81,12 +83,18 @@ def custom_event_columns(spark: SparkSession, data_dir: str, rules: Sequence[Row
     return apply_rules(_events(spark, data_dir), rules).select("ts", "page", "song", *(rule.name for rule in rules))
 
 
-def downgrade_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2019, 1, 1)) -> DataFrame:
+def downgrade_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Every user's learned risk of a downgrade after the cutoff. The quality on held-out users is logged."""
     scored = downgrade_risk.score_users(_events(spark, data_dir), cutoff)
-    log.info("Downgrade risk on held-out users: %s", downgrade_risk.held_out_quality(scored))
+    for quality in downgrade_risk.held_out_quality(scored).collect():
+        log.info("Ranked by %s: %d held-out users, %d of whom downgrade; area under the ROC curve %s.", *quality)
     return scored.select("user_id", "label", "is_test", "risk")
 
 
+def downgrade_risk_quality(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """How well the learned risk ranks held-out users, next to a simple count of their visits to friction pages."""
+    return downgrade_risk.held_out_quality(downgrade_risk.score_users(_events(spark, data_dir), cutoff))
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listen_events")

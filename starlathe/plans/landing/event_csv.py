@@ -1,5 +1,7 @@
 """The daily CSV files of events: merging them into one data set, and loading one keyed table per question."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from starlathe.folders import materialized
 from starlathe.functions.text import full_name, parse_value
 from starlathe.operators.merge import last_per_key
-from starlathe.operators.rejects import REJECT_COLUMNS, accepted, rejected
+from starlathe.operators.rejects import accepted, rejected
 from starlathe.schemas import pick
 from starlathe.session import run_together
 from starlathe.sinks.lake import write_csv
@@ -16,7 +18,7 @@ from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
 from starlathe.sources.delimited import Field, RecordLayout, parse_records, read_csv_as_text
-from starlathe.sources.lines import plain_path, read_lines
+from starlathe.sources.lines import plain_path, read_lines, without_headers
 
 # The files hold every field of an event but the user agent, in alphabetical order, under a header.
 EVENT_LINE = RecordLayout([Field(name) for name in sorted(EVENT_COLUMNS) if name != "user_agent"])
@@ -44,10 +46,11 @@ def consolidate(spark: SparkSession, folder: str, output_folder: str) -> DataFra
     It goes to ``listens`` under the output folder, with every field quoted; broken lines go to ``rejects``.
     """
     listens_folder = f"{output_folder}/listens"
-    with materialized(_read(spark, folder).select(*LISTEN_FIELDS, *REJECT_COLUMNS)) as screened:
+    with _parsed(spark, folder) as screened:
+        listens = accepted(screened).select(*LISTEN_FIELDS).dropna(subset="artist")
         run_together(
             spark,
-            lambda: write_csv(accepted(screened).dropna(subset="artist"), listens_folder, quote_all=True),
+            lambda: write_csv(listens, listens_folder, quote_all=True),
             lambda: write_csv(rejected(screened), f"{output_folder}/rejects"),
         )
     return read_csv_as_text(spark, listens_folder, LISTEN_FIELDS)
@@ -58,22 +61,14 @@ def load_query_tables(folder: str, warehouse: Warehouse) -> None:
 
     The last record of a key, by file and line, replaces the stored row. The files' times are too coarse to order by.
     """
-    ids = {name: parse_value(F.col(name), _TYPES[name]) for name in BY_USER.key}
-    listens = accepted(_read(warehouse.spark, folder)).select(
-        *(value.alias(name) for name, value in ids.items()),
-        "artist",
-        "song",
-        parse_value(F.col("length"), "double", _ANY_NUMBER).alias("length"),
-        full_name("first_name", "last_name").alias("user_name"),
-        F.struct(plain_path(F.col("file_path")).alias("file"), "position").alias("arrival"),
-    )
-
-    def write(records: DataFrame, table: Table) -> None:
-        keyed = records.select(*table.columns, "arrival").dropna(subset=table.key)
+
+    def write(listens: DataFrame, table: Table) -> None:
+        keyed = listens.select(*table.columns, "arrival").dropna(subset=table.key)
         warehouse.upsert(table, last_per_key(keyed, table.key, ["arrival"]))
 
-    with materialized(listens.dropna(subset=["artist", *ids])) as parsed:
-        run_together(warehouse.spark, *(partial(write, parsed, table) for table in (BY_SESSION, BY_USER, BY_SONG)))
+    with _parsed(warehouse.spark, folder) as screened:
+        listens = _typed_listens(accepted(screened))
+        run_together(warehouse.spark, *(partial(write, listens, table) for table in (BY_SESSION, BY_USER, BY_SONG)))
 
 
 def song_in_session(warehouse: Warehouse, session_id: int, item_in_session: int) -> DataFrame:
@@ -91,5 +86,19 @@ def song_listeners(warehouse: Warehouse, song: str) -> DataFrame:
     return warehouse.lookup(BY_SONG, song=song)
 
 
-def _read(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_records(read_lines(spark, folder, header=True), EVENT_LINE)
+@contextmanager
+def _parsed(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The screened records of the daily files, parsed once for the several outputs that they feed."""
+    with materialized(parse_records(read_lines(spark, folder), EVENT_LINE).drop(*_REQUEST_FIELDS)) as stored:
+        yield without_headers(stored)
+
+
+def _typed_listens(records: DataFrame) -> DataFrame:
+    """The records with an artist and whole-number ids, and the order of their ``arrival``."""
+    ids = {name: parse_value(F.col(name), _TYPES[name]) for name in BY_USER.key}
+    others = {
+        "length": parse_value(F.col("length"), "double", _ANY_NUMBER),
+        "user_name": full_name("first_name", "last_name"),
+        "arrival": F.struct(plain_path(F.col("file_path")).alias("file"), "position"),
+    }
+    return records.withColumns(ids | others).dropna(subset=["artist", *ids])

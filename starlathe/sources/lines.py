@@ -1,24 +1,23 @@
 """Raw text files, plain or compressed, as rows of lines. A path may be a file, a folder tree or a wildcard."""
 
-from urllib.parse import quote, unquote, urlsplit
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlathe.folders import materialize, qualify
 from starlathe.operators.joins import join_balanced
+from starlathe.operators.sampling import with_true_size
 from starlathe.session import shuffle_partitions
 
 # Hadoop reads a file with one of these endings from start to end, in a single task.
 _UNSPLITTABLE = r"\.(gz|deflate|zst|zstd|lz4|snappy)\z"
 _COMPRESSED = rf"{_UNSPLITTABLE}|\.bz2\z"
 
+_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 _LINE_END = r"\r\n|\r|\n"
 _TINY_FILE_BYTES = 64 << 10
 
-# A delimiter that text doesn't hold turns the CSV reader into a line reader that can skip a header.
-_NO_DELIMITER = "\x1f\x1e\x1d\x1c"
-
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file with its ``file_path`` and stored ``size_bytes``. No file is opened."""
@@ -26,17 +25,23 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path"), F.col("length").alias("size_bytes"))
 
 
-def read_lines(spark: SparkSession, path: str, *, header: bool = False) -> DataFrame:
-    """One row per ``line``, with its ``file_path`` (a URI) and a ``position`` that orders the lines of a file.
-
-    With ``header``, the first line of each file and all blank lines are skipped.
-    """
-    reader = spark.read.option("recursiveFileLookup", True)
-    raw = reader.csv(path, "value string", _NO_DELIMITER, quote="", header=True) if header else reader.text(path)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``line``, with its ``file_path`` (a URI) and a ``position`` that orders the lines of a file."""
+    raw = spark.read.text(path, recursiveFileLookup=True)
     block, row = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
     return raw.select("_metadata.file_path", F.struct(block, row).alias("position"), F.col("value").alias("line"))
 
 
+def without_headers(stored: DataFrame) -> DataFrame:
+    """Drop each file's first line from the rows of :func:`read_lines`, parsed or not.
+
+    They must have been materialized, since a second scan of the files may give other positions.
+    """
+    row = F.col("position.row")
+    headers = stored.where(F.col("position.block") == 0).groupBy("file_path").agg(F.min(row).alias("header_row"))
+    return stored.join(with_true_size(headers.select("header_row")), row == F.col("header_row"), "left_anti")
+
+
 def read_lines_balanced(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` and ``line`` of :func:`read_lines`, for compressed files of any size.
 
@@ -85,11 +90,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def plain_path(uri: Column) -> Column:
     """A file's URI as a path without scheme, host and percent escapes."""
-    path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
     """The path of a file below ``folder``, from its URI."""
-    prefix = unquote(urlsplit(quote(qualify(spark, folder), safe=":/@")).path).rstrip("/") + "/"
+    prefix = re.sub(_SCHEME_AND_HOST, "", qualify(spark, folder)).rstrip("/") + "/"
     return F.substr(plain_path(uri), F.lit(len(prefix) + 1))

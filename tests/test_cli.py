@@ -1,24 +1,67 @@
 import shlex
+import zipfile
 
 import pytest
 
 from starlathe import cli
 from starlathe.operators.quality import EmptyTableError
 from starlathe.sources.datasets import read_table
+from starlathe.sources.jdbc import Database
 from tests.comparison import assert_rows
-from tests.samples import STATION_FILE, TRIP_HEADER, event, record, trip
+from tests.samples import ORDER_FILES, STATION_FILE, TRIP_HEADER, event, record, trip
+
+# One good record of every kind.
+LANDING = {
+    "events/1.json": [event()],
+    "songs/1.json": [record()],
+    "trips/2018/6/1.csv": [TRIP_HEADER, trip(1, to=1)],
+    "stations/1.csv": STATION_FILE,
+    "reviews/1.csv": ["," * 11],
+    "tickets/1.gz": ["1;2;3;4;A;B;C;;9"],
+    "daily/1.csv": ["header", "Anvils,,,,0,,,,,,,,1,Tide,,,7"],
+    "access/1.log": ['a.example - - [01/Jan/2019:00:00:00 +0000] "GET /" 200 1'],
+}
 
 
 @pytest.fixture
-def starlathe(spark):
-    return lambda line: cli.run(spark, cli.parse_arguments(shlex.split(line)))
+def starlathe(spark, land, data_dir, tmp_path):
+    """Run a command line, in which <in> is a landing folder, <data> the source tables and <out> a new folder."""
+    places = {"<in>": land("landing", LANDING), "<data>": data_dir, "<out>": str(tmp_path / "out")}
+
+    def run(line):
+        for name, folder in places.items():
+            line = line.replace(name, folder)
+        cli.run(spark, cli.parse_arguments(shlex.split(line)))
+        return places["<out>"]
+
+    return run
+
+
+def test_named_query_takes_parameters_and_agrees_with_sql(spark, starlathe):
+    statement = "SELECT ts, page FROM listen_events WHERE user_id = '10'"
+    starlathe("query user_activity user_id=10 --data <data> --save <out>/named")
+    out = starlathe(f'sql "{statement}" --data <data> --save <out>/sql')
+    assert_rows(spark.read.parquet(f"{out}/named").select("ts", "page"), spark.read.parquet(f"{out}/sql"))
 
 
-def test_sql_and_a_named_query_agree(spark, starlathe, data_dir, tmp_path):
-    starlathe(f"query customer_spend --data {data_dir} --save {tmp_path}/named")
-    statement = "SELECT customer_id, sum(amount) AS spent FROM film_payments GROUP BY 1"
-    starlathe(f"sql '{statement}' --data {data_dir} --save {tmp_path}/sql")
-    assert_rows(spark.read.parquet(f"{tmp_path}/named"), spark.read.parquet(f"{tmp_path}/sql"))
+def test_parameters_are_read_by_their_type(spark, starlathe):
+    out = starlathe("query dim_store load_date=2020-02-29 --data <data> --save <out>")
+    assert str(spark.read.parquet(out).first().start_date) == "2020-02-29"
+    starlathe("""query olap_dice k=2 'members={"rating": ["G"]}' --data <data> --save <out>""")
+    assert_rows(spark.read.parquet(out).select("place", "rating"), [(1, "G"), (2, "G")])
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("query top_hosts size=3 --data <data>", "it has k"),
+        ("query lifetime_rides --data <data>", "store command"),
+        ("store top_hosts --data <data> --warehouse <out>", "query command"),
+    ],
+)
+def test_mistakes_are_explained(starlathe, line, message):
+    with pytest.raises(SystemExit, match=message):
+        starlathe(line)
 
 
 def test_gate_fails_on_an_empty_table(spark, starlathe, data_dir, tmp_path):
@@ -30,23 +73,53 @@ def test_gate_fails_on_an_empty_table(spark, starlathe, data_dir, tmp_path):
 @pytest.mark.parametrize(
     ("line", "table"),
     [
-        ("load-plays upsert --events IN/events --songs IN/songs", "songplays"),
-        ("stage-songs --songs IN/songs", "staging_songs"),
-        ("load-trip-month --template IN/trips/{year}/{month} --month 2018-06-17", "monthly_trips"),
+        ("store lifetime_rides --data <data>", ".lifetime_rides"),
+        ("build-rental-star --data <data>", ".fact_sales"),
+        ("load-plays upsert --events <in>/events --songs <in>/songs", ".songplays"),
+        ("stage-events --events <in>/events", ".staging_events"),
+        ("stage-songs --songs <in>/songs", ".staging_songs"),
+        ("load-order-star --input <in>/orders --buckets 2", "_tuned.lineorder"),
+        ("load-station-traffic --trips <in>/trips --stations <in>/stations", ".station_traffic"),
+        ("load-trip-facts --trips <in>/trips", ".trip_facts"),
+        ("load-trip-month --template <in>/trips/{year}/{month} --month 2018-06-17", ".monthly_trips"),
         (
-            "backfill-trips --template IN/trips/{year}/{month} --stations IN/stations "
+            "backfill-trips --template <in>/trips/{year}/{month} --stations <in>/stations "
             "--first-month 2018-01 --last-month 2018-12",
-            "monthly_trips",
+            ".monthly_trips",
         ),
-        ("stream-events hourly-plays --events IN/events --files-per-batch 1", "hourly_plays"),
+        ("load-reviews --input <in>/reviews", ".product_reviews"),
+        ("load-tickets --input <in>/tickets", ".tickets"),
+        ("load-listen-tables --input <in>/daily", ".listens_by_song"),
+        ("stream-songplays --events <in>/events --songs <in>/songs", ".live_songplays"),
+        ("stream-events hourly-plays --events <in>/events --files-per-batch 1", ".hourly_plays"),
+        ("stream-trips --trips <in>/trips", ".station_totals"),
     ],
 )
 def test_jobs_fill_a_database_that_sql_can_read(spark, starlathe, land, warehouse, line, table):
-    files = {
-        "events/1.json": [event()],
-        "songs/1.json": [record()],
-        "trips/2018/6/1.csv": [TRIP_HEADER, trip(1)],
-        "stations/1.csv": STATION_FILE,
-    }
-    starlathe(f"{line.replace('IN', land('landing', files))} --warehouse {warehouse.root} --database {warehouse.name}")
-    assert spark.table(f"{warehouse.name}.{table}").count() == 1
+    land("landing/orders", ORDER_FILES)
+    starlathe(f"{line} --warehouse {warehouse.root} --database {warehouse.name}")
+    assert not spark.table(warehouse.name + table).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("line", "folder", "file_format"),
+    [
+        ("load-play-lake --events <in>/events --songs <in>/songs --output <out>", "songplays", "parquet"),
+        ("consolidate-events --input <in>/daily --output <out>", "listens", "csv"),
+        ("json-to-csv --input <in>/events --output <out>", "", "csv"),
+        ("parse-access-log --input <in>/access --save <out>", "", "parquet"),
+        ("read-song-archives --input <in> --save <out>", "", "parquet"),
+        ("list-landing --input <in>/access --save <out>", "", "parquet"),
+        ("index-landing --input <in>/access --save <out>", "", "parquet"),
+    ],
+)
+def test_jobs_write_a_folder(spark, starlathe, tmp_path, line, folder, file_format):
+    with zipfile.ZipFile(tmp_path / "landing/songs.zip", "w") as archive:
+        archive.writestr("1.json", record())
+    assert spark.read.load(f"{starlathe(line)}/{folder}", file_format, header=True).count() == 1
+
+
+def test_payments_are_copied_to_the_given_address(spark, starlathe, data_dir):
+    database = Database.embedded(spark, "command_line")
+    starlathe(f"copy-payments --data <data> --url '{database.url}'")
+    assert_rows(database.read_table("payments", "payment_id"), read_table(spark, data_dir, "film_payments"))

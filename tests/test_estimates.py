@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.sketches import frequent_values, rolling_distinct
 from starlathe.plans.clickstream.downgrade_risk import held_out_quality, score_users
-from starlathe.plans.clickstream.queries import active_users_approx
+from starlathe.plans.clickstream.queries import active_users_approx, downgrade_risk_model, downgrade_risk_quality
 from starlathe.plans.clickstream.sql import EXACT_ACTIVE_USERS
 from starlathe.plans.trips.queries import trip_duration_quantiles_approx
 from starlathe.plans.weblogs.queries import frequent_endpoints_approx
@@ -73,9 +73,17 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(spark, larger_dat
 def test_risk_is_calibrated_and_ranks_held_out_users(spark, larger_data):
     scored = score_users(read_table(spark, larger_data, "listen_events"), CUTOFF)
     mean_risk, mean_label = scored.where("NOT is_test").agg(F.avg("risk"), F.avg("label")).first()
-    quality = held_out_quality(scored)
+    auc = dict(held_out_quality(scored).select("ranked_by", "auc").collect())
     assert mean_risk == pytest.approx(mean_label, abs=0.005)
-    assert quality.auc > max(0.5, quality.baseline_auc - 0.05)
+    assert auc["risk"] > max(0.5, auc["friction"] - 0.05)
+
+
+def test_reported_quality_equals_counting_all_pairs(spark, data_dir):
+    users = downgrade_risk_model(spark, data_dir).where("is_test").collect()
+    leaving, staying = ([user.risk for user in users if user.label == label] for label in (1, 0))
+    won = sum((one > other) + (one == other) / 2 for one in leaving for other in staying)
+    expected = [("risk", len(users), len(leaving), won / len(leaving) / len(staying))]
+    assert_rows(downgrade_risk_quality(spark, data_dir).where("ranked_by = 'risk'"), expected)
 
 
 def test_risk_ignores_the_future_and_the_labels_of_test_users(spark):
@@ -94,4 +102,4 @@ def test_risk_without_anything_to_learn_from(spark):
     rows = [("1", 0, None, None), ("10", 0, "Help", "paid"), ("x", 0, "Help", "paid"), ("2", CUTOFF_MILLIS, "", "")]
     scored = score_users(spark.createDataFrame(rows, EVENT_SCHEMA), CUTOFF)
     assert_rows(scored.select("user_id", "label", "is_test", "risk"), [("1", 0, False, 0.0), ("10", 0, True, 0.0)])
-    assert held_out_quality(scored).auc is None
+    assert_rows(held_out_quality(scored), [("risk", 1, 0, None), ("friction", 1, 0, None)])

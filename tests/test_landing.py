@@ -17,13 +17,13 @@ def listen(**fields):
 
 def test_consolidation_keeps_text_and_sets_broken_lines_aside(spark, land, tmp_path):
     quoted = listen(song='" The ""Tide"", Live"')
-    files = {"1.csv": [EVENT_HEADER, quoted, quoted, listen(artist=""), "cut,short"], "2.csv": [EVENT_HEADER]}
+    files = {"1.csv": [EVENT_HEADER, quoted, quoted, listen(artist=""), "cut,short", ""], "2.csv": [EVENT_HEADER]}
     listens = event_csv.consolidate(spark, land("events", files), str(tmp_path / "out"))
 
     assert_rows(listens.select("song", "level", "user_id"), [(' The "Tide", Live', None, "10")] * 2)
     assert any('"Anvils","","","0"' in file.read_text() for file in (tmp_path / "out/listens").glob("*.csv"))
     rejects = spark.read.csv(str(tmp_path / "out/rejects"), header=True)
-    assert_rows(rejects.drop("reject_file"), [("field_count", "cut,short")])
+    assert_rows(rejects.drop("reject_file"), [("field_count", "cut,short"), ("field_count", None)])
 
 
 def test_last_record_of_a_key_wins_in_each_query_table(land, warehouse):

@@ -1,23 +1,16 @@
 from datetime import date
 
-from starlathe.plans.orders import jobs, reports
+from starlathe.plans.orders import jobs, queries, reports
 from starlathe.plans.orders.model import PLAIN, stored_star
 from starlathe.sinks.warehouse import Warehouse
+from starlathe.sources.datasets import register_views
 from tests.comparison import assert_rows, plan_of
-
-FILES = {
-    "lineorder/0.gz": ["1|1|1|1|1|19971231|23|100|3|97", "2|1|2|2|1|19971201|24|200|2|196"],
-    "lineorder/1.gz": ["3|1|1|3|1||1|300|1|297", "4|1|1|9|2|19971201|1|400|4|384"],
-    "part/0.gz": ["1|anvil|B1|PROMO|1", "2|bolt|B1|PROMO|1", "3|gear||PROMO|1"],
-    "supplier/0.gz": ["1|one|North|AMERICA", "2|two|East|ASIA"],
-    "customer/0.gz": ["1|one|South|AMERICA|", "2|two|West|EUROPE|"],
-    "dates/0.gz": ["19971201|1997-12-01|1997|12", "19971231|1997-12-31|1997|12"],
-}
+from tests.samples import ORDER_FILES
 
 
 def test_both_layouts_give_the_same_answers(spark, land, warehouse, tmp_path, no_broadcast):
     tuned_warehouse = Warehouse(spark, f"{warehouse.name}_tuned", str(tmp_path / "tuned"), buckets=4)
-    tuned = jobs.load_star(land("orders", FILES), warehouse, tuned_warehouse)
+    tuned = jobs.load_star(land("orders", ORDER_FILES), warehouse, tuned_warehouse)
     plain = stored_star(warehouse, PLAIN)
 
     for star in (plain, tuned):
@@ -29,3 +22,15 @@ def test_both_layouts_give_the_same_answers(spark, land, warehouse, tmp_path, no
 
     assert "hashpartitioning(lo_partkey" in plan_of(reports.daily_discounts(plain))
     assert "hashpartitioning(lo_partkey" not in plan_of(reports.daily_discounts(tuned))
+
+
+def test_comma_joins_over_views_give_the_same_report(spark, data_dir):
+    register_views(spark, data_dir)
+    by_hand = spark.sql("""
+        SELECT year(o_orderdate), p_brand, sum(l_extendedprice * (100 - round(l_discount * 100)) / 100)
+        FROM lineitem, orders, part, supplier, nation, region
+        WHERE l_orderkey = o_orderkey AND l_partkey = p_partkey AND l_suppkey = s_suppkey
+          AND s_nationkey = n_nationkey AND n_regionkey = r_regionkey AND p_type = 'PROMO' AND r_name = 'AMERICA'
+        GROUP BY 1, 2
+    """)
+    assert_rows(queries.ssb_two_dim(spark, data_dir), by_hand)

@@ -12,6 +12,7 @@ FREE_KEYS = {"rental_star_build": ["sales_key"], "normalize_reviews": ["product_
 TESTED_BY_PROPERTIES = {
     "active_users_approx",
     "downgrade_risk_model",
+    "downgrade_risk_quality",
     "frequent_endpoints_approx",
     "similar_product_groups",
     "trip_duration_quantiles_approx",

@@ -12,6 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from starlathe.folders import materialize
 from starlathe.operators.rejects import accepted, rejected
 from starlathe.schemas import ddl
 from starlathe.session import sql_settings
@@ -20,7 +21,14 @@ from starlathe.sources import json_lines
 from starlathe.sources.archives import read_zipped_lines
 from starlathe.sources.delimited import CsvFormat, Field, RecordLayout, parse_records, read_csv
 from starlathe.sources.jdbc import Database
-from starlathe.sources.lines import read_lines, read_lines_balanced, read_numbered_lines, read_tiny_files, relative_path
+from starlathe.sources.lines import (
+    read_lines,
+    read_lines_balanced,
+    read_numbered_lines,
+    read_tiny_files,
+    relative_path,
+    without_headers,
+)
 from tests.comparison import assert_rows, plan_of
 
 NO_OBJECTS = ['{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},{}]', "{'a':1}", '{"a":NaN}']
@@ -41,10 +49,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, land, no_broadcas
     assert_rows(lines.withColumn("file_path", relative_path(spark, F.col("file_path"), folder)), expected)
 
 
-def test_header_is_skipped_by_position_and_lines_stay_raw(spark, land):
-    lines = ["a,b", ' "open, \\" ', "#kept", '""']
-    folder = land("input", {"one.csv": ["a,b", *lines], "header-only.csv": ["a,b"]})
-    assert [row.line for row in read_lines(spark, folder, header=True).orderBy("position").collect()] == lines
+def test_header_is_dropped_by_position_in_files_of_many_blocks(spark, land):
+    lines = ["a,b", "", *map(str, range(200))]
+    folder = land("input", {"one.csv": ["a,b", *lines], "blank-header.csv": ["", "kept"], "header-only.csv": ["a,b"]})
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        stored = materialize(read_lines(spark, folder))
+    assert [row.line for row in without_headers(stored).orderBy("file_path", "position").collect()] == ["kept", *lines]
 
 
 def test_tiny_files_give_the_lines_of_the_text_reader(spark, land):

@@ -1,6 +1,8 @@
 """Each stream is stopped after a batch was stored but not recorded, restarted, and then given late files."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
@@ -83,3 +85,19 @@ def test_station_totals_count_each_trip_once(survive):
 
 def test_stream_without_files_gives_an_empty_table(land, warehouse):
     assert totals.keep_hourly_plays(FileStream(land("nothing", {})), warehouse).isEmpty()
+
+
+def test_polling_stream_runs_until_it_is_stopped(spark, land, warehouse):
+    folder = land("arrivals", {"first": [event()]})
+    with ThreadPoolExecutor() as pool:
+        kept = pool.submit(totals.keep_hourly_plays, FileStream(folder, poll_every="100 milliseconds"), warehouse)
+        while not (kept.done() or spark.streams.active):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            os.rename(land("elsewhere", {"second": [event()]}) + "/second", f"{folder}/second")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(kept.result().select("plays"), [(2,)])
