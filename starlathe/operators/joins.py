@@ -1,22 +1,26 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
-The right side is broadcast only if the files that it comes from are within Spark's broadcast threshold. Beyond it the
-join shuffles, and the keys that would overload a task are found in a sample and salted: their rows are scattered over
-several tasks, and their partners on the other side are copied to each. Unlike adaptive skew handling, this also works
-when a side comes straight from an aggregation or a bucketed table.
+The size of the files that the right side comes from picks the method. Within Spark's broadcast threshold, it is
+broadcast. If each task's share is within it, both sides are shuffled and the share is hashed, which spares sorting the
+left. Beyond that, Spark sorts and merges, spilling as needed.
+
+When a join shuffles, the keys that would overload a task are found in a sample and salted: their rows are scattered
+over several tasks, and their partners on the other side are copied to each. Unlike adaptive skew handling, this also
+works when a side comes straight from an aggregation or a bucketed table.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.operators.merge import first_per_key
 from starlathe.operators.rows import scatter, stack
-from starlathe.operators.sampling import fits_broadcast, sample_rows
+from starlathe.operators.sampling import fits_broadcast, fits_in_tasks, sample_rows
 from starlathe.schemas import quoted
 from starlathe.session import shuffle_partitions
 
@@ -78,7 +82,7 @@ def join_dimensions(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFr
 
     joined = facts
     for position, dimension in enumerate(dimensions):
-        joined = _join(joined, dimension.rows, [dimension.key], dimension.join_type, lambda: sample_of_key(position))
+        joined = _join(joined, dimension.rows, [dimension.key], dimension.join_type, partial(sample_of_key, position))
     return joined
 
 
@@ -109,6 +113,8 @@ def _join(
     if hot_on_right:
         right, left = _salt(right, left, _salt_count(on, hot_on_right), "_right_salt")
         salts.append("_right_salt")
+    elif fits_in_tasks(right, shuffle_partitions(right.sparkSession)):
+        right = right.hint("shuffle_hash")
     return left.join(right, [*on, *salts], how).drop(*salts)
 
 

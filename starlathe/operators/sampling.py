@@ -17,7 +17,12 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' input is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return fits_in_tasks(rows, 1)
+
+
+def fits_in_tasks(rows: DataFrame, tasks: int) -> bool:
+    """Whether each of so many tasks gets no more of the rows' input than could be broadcast to it."""
+    return input_bytes(rows) <= tasks * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_true_size(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.joins import Dimension, join_balanced, join_dimensions, lookup_first
 from starlathe.operators.rows import scatter
+from starlathe.session import sql_settings
 from tests.comparison import assert_rows, largest_task_share, plan_of
 
 
@@ -36,9 +37,15 @@ def test_hot_key_is_spread_over_tasks(facts, names, no_broadcast):
     assert largest_task_share(join_balanced(facts, names, ["key"])) < 0.3
 
 
-def test_small_side_is_left_to_a_broadcast(facts, names):
-    plan = plan_of(join_balanced(facts, names, ["key"]))
-    assert "BroadcastHashJoin" in plan and "salt" not in plan
+@pytest.mark.parametrize(
+    ("threshold", "method"), [("1000", "BroadcastHashJoin"), ("100", "ShuffledHashJoin"), ("10", "SortMergeJoin")]
+)
+def test_size_of_the_right_side_picks_the_method(spark, facts, names, threshold, method):
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = join_balanced(facts, names, ["key"], "left")
+        assert method in plan_of(joined)
+        assert ("salt" in plan_of(joined)) == (method != "BroadcastHashJoin")
+        assert_rows(joined, facts.join(names, "key", "left"))
 
 
 def test_even_and_empty_inputs_need_no_salt(facts, names, no_broadcast):
