@@ -84,21 +84,19 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute rows once into shared Parquet files and read them from there.
 
-    This cuts the lineage, survives the loss of any executor, and gives later steps true sizes and column pruning.
+    This cuts the lineage, survives the loss of any executor, and gives later steps true sizes and column pruning. The
+    files last as long as the folder ``scratch``, by default until the application ends.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+    folder = f"{scratch or scratch_folder(rows.sparkSession, 'rows')}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files last only until the ``with`` block ends."""
-    with temporary_folder(rows.sparkSession, "rows") as folder:
-        yield _store(rows, folder)
+    with temporary_folder(rows.sparkSession, "rows") as scratch:
+        yield materialize(rows, scratch)

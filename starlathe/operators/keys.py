@@ -19,13 +19,13 @@ def with_sequence_key(rows: DataFrame, name: str, order_by: Order, start: int =
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
-def with_dense_key(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def with_dense_key(rows: DataFrame, name: str, start: int = 1, scratch: str | None = None) -> DataFrame:
     """Number the rows from ``start`` in any order, without a sort or a shuffle of the rows.
 
-    Each task numbers its own rows, which are then stored. So the keys stay the same however often the result is
-    used, and whichever executors are lost.
+    Each task numbers its own rows, which are then materialized in ``scratch``. So the keys stay the same however often
+    the result is used, and whichever executors are lost.
     """
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()), scratch)
     task = F.shiftright(name, _ROW_BITS).cast("int")
     rows_of_task = dict(stored.groupBy(task).count().collect())
     sizes = (rows_of_task.get(number, 0) for number in range(max(rows_of_task, default=0)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.folders import materialize
+from starlathe.folders import materialize, temporary_folder
 from starlathe.functions.times import SECOND_MILLIS, Weekdays, calendar_fields, from_epoch_millis
 from starlathe.operators.joins import join_balanced
 from starlathe.plans.plays import model
@@ -52,18 +52,19 @@ def write_songs(records: DataFrame, folder: str, *, folder_per_artist: bool = Fa
 
 def load(spark: SparkSession, events_folder: str, songs_folder: str, output_folder: str) -> DataFrame:
     """Overwrite the star's five folders under ``output_folder`` from JSON files, and return the written fact."""
-    # Each input feeds three outputs, so it is parsed and deduplicated once into scratch space.
-    plays, records = run_together(
-        spark,
-        lambda: materialize(distinct_plays(read_events(spark, events_folder))),
-        lambda: materialize(distinct_records(read_catalog(spark, songs_folder))),
-    )
-    fact, *_ = run_together(
-        spark,
-        lambda: write_parquet(songplays(plays, records), f"{output_folder}/songplays", _BY_MONTH),
-        lambda: write_songs(records, f"{output_folder}/songs"),
-        lambda: write_parquet(model.artist_rows(records), f"{output_folder}/artists"),
-        lambda: write_parquet(model.user_rows(plays), f"{output_folder}/users"),
-        lambda: write_parquet(time(plays), f"{output_folder}/time", _BY_MONTH),
-    )
+    with temporary_folder(spark, "load") as scratch:
+        # Each input feeds three outputs, so it is parsed and deduplicated once.
+        plays, records = run_together(
+            spark,
+            lambda: materialize(distinct_plays(read_events(spark, events_folder)), scratch),
+            lambda: materialize(distinct_records(read_catalog(spark, songs_folder)), scratch),
+        )
+        fact, *_ = run_together(
+            spark,
+            lambda: write_parquet(songplays(plays, records), f"{output_folder}/songplays", _BY_MONTH),
+            lambda: write_songs(records, f"{output_folder}/songs"),
+            lambda: write_parquet(model.artist_rows(records), f"{output_folder}/artists"),
+            lambda: write_parquet(model.user_rows(plays), f"{output_folder}/users"),
+            lambda: write_parquet(time(plays), f"{output_folder}/time", _BY_MONTH),
+        )
     return fact

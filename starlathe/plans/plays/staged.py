@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlathe.folders import temporary_folder
 from starlathe.functions.times import Weekdays
 from starlathe.operators.joins import join_balanced
 from starlathe.operators.keys import with_dense_key
@@ -53,7 +54,7 @@ def time(events: DataFrame) -> DataFrame:
     return model.time_rows(events.select(F.col("ts").alias("start_time")).dropna().distinct(), Weekdays.SUNDAY_0)
 
 
-def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def songplays(events: DataFrame, catalog: DataFrame, scratch: str | None = None) -> DataFrame:
     """One row per play of a known user and record with its title and artist.
 
     The rows are numbered from 0, except for those that the table will set aside, so that stored keys have no gaps.
@@ -66,16 +67,18 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     complete, incomplete = (
         join_balanced(plays.where(chosen), records, match, many_to_many=True) for chosen in (is_complete, ~is_complete)
     )
-    return stack([with_dense_key(complete.drop(*match), "songplay_id", start=0), incomplete.drop(*match)])
+    numbered = with_dense_key(complete.drop(*match), "songplay_id", start=0, scratch=scratch)
+    return stack([numbered, incomplete.drop(*match)])
 
 
 def load(events_folder: str, songs_folder: str, warehouse: Warehouse) -> DataFrame:
     """Create and fill two staging and five star tables anew from JSON files, and return the stored fact."""
     events, catalog = stage_inputs(events_folder, songs_folder, warehouse, TextCleaning())
     dimensions = {USERS: users(events), SONGS: songs(catalog), ARTISTS: artists(catalog), TIME: time(events)}
-    fact, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(SONGPLAYS, songplays(events, catalog)),
-        lambda: warehouse.replace_all(dimensions),
-    )
+    with temporary_folder(warehouse.spark, "load") as scratch:
+        fact, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(SONGPLAYS, songplays(events, catalog, scratch)),
+            lambda: warehouse.replace_all(dimensions),
+        )
     return fact

@@ -119,9 +119,10 @@ def store_dimension(tables: RentalTables, load_date: date | None = None) -> Data
     return conform(located.withColumns({"store_key": "store_id", **_validity(load_date)}), DIM_STORE.columns)
 
 
-def sales_fact(tables: RentalTables) -> DataFrame:
+def sales_fact(tables: RentalTables, scratch: str | None = None) -> DataFrame:
     """One row per payment for a known rental. Dimension keys are the natural ids, so no dimension is joined."""
-    return with_dense_key(sales(tables).select(*list(FACT_SALES.columns)[1:]), "sales_key")
+    key, *columns = FACT_SALES.columns
+    return with_dense_key(sales(tables).select(*columns), key, scratch=scratch)
 
 
 def sales(tables: RentalTables, *dimensions: str) -> Star:

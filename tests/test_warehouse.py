@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
@@ -132,3 +133,11 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
     with folders.temporary_folder(spark, "test") as folder:
         assert folder.startswith(folders.shared_root(spark)) and folders.exists(spark, folder)
     assert not folders.exists(spark, folder) and folders.exists(spark, folders.shared_root(spark))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.shared_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch"
+    assert folders.shared_root(cluster) == "hdfs:///scratch"
