@@ -73,7 +73,7 @@ _OPTIONS = {
     "--save": {"help": "overwrite this Parquet folder with the result instead of showing its first rows"},
     "--warehouse": {"required": True, "help": "the warehouse's root folder"},
     "--database": {"default": "starlathe", "help": "the warehouse's name in SQL (default: %(default)s)"},
-    "--buckets": {"type": int, "help": "buckets per bucketed table (default: one per shuffle task)"},
+    "--buckets": {"type": int, "help": "buckets per bucketed table (on a cluster, by default one per shuffle task)"},
     "--load-date": {"type": date.fromisoformat, "help": "yyyy-MM-dd (default: today)"},
     "--month": {"type": month, "required": True, "help": "yyyy-MM, or any day of the month"},
     "--first-month": {"type": month, "required": True, "help": "yyyy-MM"},

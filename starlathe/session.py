@@ -38,6 +38,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_partitions(spark: SparkSession) -> int:
+    """The number of buckets or state stores to create: one per shuffle task, but on one machine at most one per core.
+
+    Spark merges a shuffle's small partitions, but never these, and each costs files in every write.
+    """
+    tasks = shuffle_partitions(spark)
+    return min(tasks, spark.sparkContext.defaultParallelism) if is_local(spark) else tasks
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore the earlier values afterwards."""

@@ -24,7 +24,7 @@ from starlathe import folders
 from starlathe.operators.merge import upsert_rows
 from starlathe.operators.quality import require_rows
 from starlathe.schemas import conform, ddl, no_rows
-from starlathe.session import run_together, shuffle_partitions
+from starlathe.session import run_together, stored_partitions
 from starlathe.sinks.namespace import Namespace
 from starlathe.sinks.table import ACCEPTED, REJECTED, Table, bucket_number
 
@@ -49,14 +49,14 @@ class _Version:
 class Warehouse:
     """The tables under the folder ``root``, offered to SQL as the database ``name``, which is created if absent.
 
-    New bucketed tables get ``buckets`` buckets, by default one per shuffle task.
+    New bucketed tables get ``buckets`` buckets, on a cluster by default one per shuffle task.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, buckets: int | None = None):
         self.spark = spark
         self.name = name
         self.root = folders.qualify(spark, root)
-        self.buckets = buckets or shuffle_partitions(spark)
+        self.buckets = buckets or stored_partitions(spark)
         self._namespace = Namespace(spark, name, self.root)
         self._namespace.create()
 

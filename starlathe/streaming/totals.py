@@ -14,6 +14,7 @@ from starlathe.plans.plays.inputs import LOGGED_COLUMNS
 from starlathe.plans.plays.model import plays_of, with_numeric_user
 from starlathe.plans.trips.jobs import TRIPS
 from starlathe.plans.trips.reports import departures_and_arrivals
+from starlathe.session import stored_partitions
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
@@ -32,6 +33,9 @@ STATION_TOTALS = Table(
     "station_totals", {"station_id": "bigint", "num_departures": "bigint", "num_arrivals": "bigint"}, key=["station_id"]
 )
 
+# A stream has as many state stores as this setting says when it first starts.
+_STATE_STORES = "spark.sql.shuffle.partitions"
+
 # State that grows with the number of users is kept on disk, not on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +45,7 @@ _STATE_ON_DISK = {
 }
 
 # Hours and stations are few. A state store per shuffle task would mostly write empty files, in every batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_SMALL_STATE = {_STATE_STORES: "4"}
 
 
 def keep_user_levels(events: FileStream, warehouse: Warehouse) -> DataFrame:
@@ -53,7 +57,8 @@ def keep_user_levels(events: FileStream, warehouse: Warehouse) -> DataFrame:
         from_epoch_millis(latest["ts"]).alias("last_play_time"),
         F.count("*").alias("plays"),
     )
-    return _keep(totals, events, warehouse, USER_LEVELS, _STATE_ON_DISK)
+    stores = {_STATE_STORES: str(stored_partitions(warehouse.spark))}
+    return _keep(totals, events, warehouse, USER_LEVELS, _STATE_ON_DISK | stores)
 
 
 def keep_hourly_plays(events: FileStream, warehouse: Warehouse) -> DataFrame:
