@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.folders import materialize, materialized
-from starlathe.operators.joins import Dimension, join_balanced, join_dimensions
+from starlathe.operators.joins import join_balanced
 
 LINKS_IN_MEMORY = 2_000_000
 
@@ -26,6 +26,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, links_in_memory: in
     ``links`` joins ``node`` to ``neighbor`` in both directions, and both must be among ``nodes``. A task holds about
     ``links_in_memory`` links at a time, however large a component or a node's neighborhood is.
     """
+    alone = nodes.select("node", F.col("node").alias("leader"))
+    members = materialize(_follow(alone, component_leaders(links, links_in_memory)))
+    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_balanced(members, components, ["leader"]).select("node", "component", "size")
+
+
+def component_leaders(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
+    """Give each ``node`` that has a link to another the same ``leader`` as the rest of its component.
+
+    Both sides of every join here are stored, so Spark splits the partition of a hub or of a popular leader.
+    """
     with ExitStack() as passes:
         merges = []
         remaining = passes.enter_context(materialized(_distinct_links(links)))
@@ -33,14 +44,19 @@ def connected_components(nodes: DataFrame, links: DataFrame, links_in_memory: in
             merges.append(passes.enter_context(materialized(_choose_leaders(remaining, len(merges), links_in_memory))))
             remaining = passes.enter_context(materialized(_contract(remaining, merges[-1])))
 
-        steps = [nodes.select("node", F.col("node").alias("leader")), *merges]
-        members = steps.pop()
-        while steps:
-            followed = _follow(steps.pop(), members)
-            members = passes.enter_context(materialized(followed)) if steps else materialize(followed)
+        members = merges.pop() if merges else remaining.toDF("node", "leader")
+        while merges:
+            members = _follow(merges.pop(), members)
+        return materialize(members)
 
-    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_balanced(members, components, ["leader"]).select("node", "component", "size")
+
+def merge_trees(roots: np.ndarray, nodes: np.ndarray, neighbors: np.ndarray) -> np.ndarray:
+    """Add links to a forest in memory. ``roots`` holds the smallest node of each node's tree, before and after."""
+    while not np.array_equal(one := roots[nodes], other := roots[neighbors]):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+    return roots
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -70,15 +86,14 @@ def _choose_leaders(links: DataFrame, seed: int, links_in_memory: int) -> DataFr
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    of_node = Dimension(leaders.toDF("node", "node_leader"), "node")
-    of_neighbor = Dimension(leaders.toDF("neighbor", "neighbor_leader"), "neighbor")
-    merged = join_dimensions(links, [of_node, of_neighbor]).select("node_leader", "neighbor_leader")
+    of_node, of_neighbor = leaders.toDF("node", "node_leader"), leaders.toDF("neighbor", "neighbor_leader")
+    merged = links.join(of_node, "node").join(of_neighbor, "neighbor").select("node_leader", "neighbor_leader")
     return _distinct_links(merged.toDF("node", "neighbor"))
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each leader by the one that it was merged into later, if any."""
-    followed = join_balanced(earlier, later.toDF("leader", "later_leader"), ["leader"], "left")
+    followed = earlier.join(later.toDF("leader", "later_leader"), "leader", "left")
     return followed.select("node", F.coalesce("later_leader", "leader").alias("leader"))
 
 
@@ -105,13 +120,9 @@ def _local_leaders(links: pa.Table) -> pa.RecordBatch:
     # Work on ranks, so that the best node of a group is its smallest number.
     code_of_rank = np.argsort(priority)
     nodes, neighbors = np.split(np.argsort(code_of_rank)[codes], 2)
-    parent = np.arange(len(priority))
-    while not np.array_equal(one := parent[nodes], other := parent[neighbors]):
-        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
+    roots = merge_trees(np.arange(len(priority)), nodes, neighbors)
 
     own = np.unique(nodes)
-    leaders = code_of_rank[parent[own]]
+    leaders = code_of_rank[roots[own]]
     columns = [ends.dictionary.take(code_of_rank[own]), ends.dictionary.take(leaders), pa.array(priority[leaders])]
     return pa.record_batch(columns, names=["node", "leader", "priority"])
