@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.llm.batches import map_texts
-from starlathe.llm.frames import bounded_sample, column, whole_text, with_fields, workspace
+from starlathe.llm.frames import Store, bounded_sample, column, whole_text, with_fields, workspace
 from starlathe.llm.lexicon import ContextRules, FuzzyLexicon, normal_form, words_of
 
-# The log-odds that a word is abusive before any text is seen: for any word, and for one that the caller names.
-_WORD_PRIOR, _SEED_PRIOR = math.log(1e-3), math.log(100)
+# The log-odds of being abusive before any text is seen: for any word, any stem, and a word that the caller names.
+_WORD_PRIOR, _STEM_PRIOR, _SEED_PRIOR = math.log(1e-3), math.log(1e-5), math.log(100)
+_STEM_CHARS = range(3, 9)
 # The share of toxic texts among those that hold an abusive word.
 _TERM_PRECISION = 0.95
 # Before a term's neighbors are seen, the trust in them is as if so many had been, and this share were abusive.
@@ -75,7 +76,8 @@ def fit_toxicity(
         examples = store(texts.groupBy(whole_text("text").alias("text")).agg(F.max("toxic").alias("toxic")))
         votes = _votes(examples)
         vocabulary = store(_vocabulary(examples, votes))
-        log_odds = _choose_terms(vocabulary, seeds, max_terms)
+        log_odds = _choose_terms(vocabulary, votes, max_terms, store)
+        log_odds |= {seed: max(_SEED_PRIOR, log_odds.get(seed, 0.0)) for seed in seeds}
         model = _with_neighbors(vocabulary, log_odds, _NEIGHBORS_PER_TERM * max_terms, context)
         return replace(model, coefficients=_calibrate(examples, model, votes)) if votes[True] else model
 
@@ -160,10 +162,21 @@ def _vocabulary(examples: DataFrame, votes: Mapping[bool, float]) -> DataFrame:
     return distinct.groupBy("word").agg(F.round(F.sum(vote), 6).alias("votes"))
 
 
-def _choose_terms(vocabulary: DataFrame, seeds: list[str], max_terms: int) -> dict[str, float]:
-    likely = vocabulary.where(F.col("votes") + _WORD_PRIOR > 0).orderBy(F.desc("votes"), "word").limit(max_terms)
-    learned = {word: votes + _WORD_PRIOR for word, votes in likely.collect()}
-    return learned | {seed: max(_SEED_PRIOR, learned.get(seed, 0.0)) for seed in seeds}
+def _choose_terms(vocabulary: DataFrame, votes: Mapping[bool, float], max_terms: int, store: Store) -> dict[str, float]:
+    """The words that are more likely abusive than not, with their log-odds.
+
+    Inflection spreads a term over many rare forms. So each word also votes once for each of its stems, and a word that
+    leans toxic itself can rely on the evidence for a stem.
+    """
+    leans_toxic = F.col("votes") > 0
+    beginnings = (F.when(F.length("word") >= size, F.left("word", F.lit(size))) for size in _STEM_CHARS)
+    stems = vocabulary.withColumn("stem", F.explode(F.array_compact(F.array(*beginnings))))
+    for_stem = F.count_if(leans_toxic) * votes[True] + F.count_if(~leans_toxic) * votes[False] + _STEM_PRIOR
+    abusive = store(stems.groupBy("stem").agg(for_stem.alias("log_odds")).where(F.col("log_odds") > 0))
+    by_stem = stems.where(leans_toxic).join(abusive, "stem").select("word", "log_odds")
+    alone = vocabulary.select("word", (F.col("votes") + _WORD_PRIOR).alias("log_odds")).where(F.col("log_odds") > 0)
+    likely = alone.union(by_stem).groupBy("word").agg(F.max("log_odds").alias("log_odds"))
+    return dict(likely.orderBy(F.desc("log_odds"), "word").limit(max_terms).collect())
 
 
 def _with_neighbors(
