@@ -9,6 +9,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 from re import _parser as syntax
 
@@ -151,11 +152,11 @@ def _determinize(graph: _Graph, finals: dict[int, int]) -> Automaton:
     membership = [[byte in allowed for allowed in byte_sets] for byte in range(256)]
     _, examples, class_of_byte = np.unique(membership, axis=0, return_index=True, return_inverse=True)
 
-    subsets = [graph.closure([0])]
+    subsets, closure = [graph.closure([0])], cache(graph.closure)
     numbers, rows = {subsets[0]: 0}, []
     for subset in subsets:
         moves = [move for node in subset for move in graph.moves[node]]
-        targets = [graph.closure(node for allowed, node in moves if byte in allowed) for byte in examples.tolist()]
+        targets = [closure(frozenset(node for allowed, node in moves if byte in allowed)) for byte in examples.tolist()]
         for target in targets:
             if numbers.setdefault(target, len(subsets)) == len(subsets):
                 subsets.append(target)
