@@ -24,13 +24,15 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _DOTTED_QUAD = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9][0-9]*+(?:[ -][0-9]++)*")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NATIONAL = re.compile(r"[+(]?[0-9][ ()0-9-]+[0-9]")
 
 
 def find_pii(docs: DataFrame, *, transducers: Sequence[Transducer] = DEOBFUSCATION, text_col: str = "text") -> DataFrame:
     """Add ``pii_spans``: each identifier's ``kind``, ``start`` and ``end``, in the order of ``KINDS`` and then by start.
 
     ``base`` is true for a span that needed no normalising. A disguised span covers its whole disguise, and may overlap
-    a base span that is only part of it. A null or empty text has no spans. Each row is scanned on its own.
+    a base span that is only part of it. A disguised phone number needs no country code, as hiding it says enough.
+    A null or empty text has no spans. Each row is scanned on its own.
     """
 
     def scan(texts: pa.Array) -> list[tuple]:
@@ -56,7 +58,8 @@ def pii_spans(text: str, transducers: Sequence[Transducer] = DEOBFUSCATION) -> l
     findings = []
     for kind, detect in _DETECTORS.items():
         plain = set(detect(text))
-        disguised = set(map(to_source, detect(normal))) if normal != text else set()
+        found = [*detect(normal), *(_national_phones(normal) if kind == "phone" else ())] if normal != text else []
+        disguised = {to_source(span) for span in found if text[slice(*to_source(span))] != normal[slice(*span)]}
         findings += (Finding(kind, *span, span in plain) for span in sorted(plain | disguised))
     return findings
 
@@ -89,6 +92,10 @@ def _phones(text: str) -> Iterator[Span]:
     return (match.span() for match in _DIALLED.finditer(text) if 9 <= len(_digits(match)) <= 15)
 
 
+def _national_phones(text: str) -> Iterator[Span]:
+    return (match.span() for match in _NATIONAL.finditer(text) if 9 <= len(_digits(match)) <= 12)
+
+
 def _digits(match: re.Match) -> list[int]:
     return [int(character) for character in match[0] if character.isdigit()]
 

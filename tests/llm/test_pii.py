@@ -58,6 +58,7 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("card", "four one one one 1111 1111 1111"),
         ("card", "４１１１１１１１１１１１１１１１"),
         ("phone", "plus one two-zero-two, five five five zero one four three"),
+        ("phone", "(202) five five five-zero one four three"),
         ("phone", "+١ (202) 555–0143"),
     ],
 )
@@ -66,7 +67,7 @@ def test_a_disguise_maps_back_to_exactly_its_characters(kind, disguise):
     assert [(span.kind, text[span.start : span.end], span.base) for span in pii_spans(text)] == [(kind, disguise, False)]
 
 
-@pytest.mark.parametrize("text", ["we met at noon. at example.org", "one or two dot the i", "a plus one at the dot"])
+@pytest.mark.parametrize("text", ["we met at noon. at example.org", "one or two dot the i", "plus one for 2025550143"])
 def test_everyday_words_are_left_alone(text):
     assert pii_spans(text) == []
 
