@@ -16,17 +16,20 @@ from starlathe.plans.landing import event_csv, inventory, json_export, tickets
 from starlathe.plans.orders import jobs as order_jobs
 from starlathe.plans.plays import inputs, lake, refresh, staged, upsert
 from starlathe.plans.rentals import jobs as rental_jobs
-from starlathe.plans.rentals.model import RentalTables
+from starlathe.plans.rentals.model import RentalTables, stored_sales
+from starlathe.plans.rentals.reports import sales_report
 from starlathe.plans.reviews import jobs as review_jobs
 from starlathe.plans.trips import jobs as trip_jobs
 from starlathe.plans.trips import monthly
 from starlathe.plans.weblogs.parsing import read_access_log
 from starlathe.session import build_session
 from starlathe.sinks.lake import write_parquet
+from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import read_table, register_views
 from starlathe.sources.delimited import CsvFormat
 from starlathe.sources.jdbc import Database
+from starlathe.sources.lines import Files, Source
 from starlathe.streaming import appends, totals
 from starlathe.streaming.files import FileStream
 
@@ -62,7 +65,17 @@ _OPTIONS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "parameters": {"nargs": "*", "metavar": "PARAMETER=VALUE", "help": "lists and mappings are written as JSON"},
     "statement": {"help": "a Spark SQL query"},
+    "stored_table": {"metavar": "TABLE", "help": "the name of a stored table"},
+    "key": {"nargs": "*", "help": "the values of the table's leading key columns"},
+    "levels": {"nargs": "*", "help": "attributes of the star, such as year, rating or store_country"},
     "--data": {"required": True, "help": "the folder of source tables"},
+    "--star": {"help": "the folder of a stored star"},
+    "--pattern": {"action": "append", "help": "read only files with such a name, like '*.json'; may be repeated"},
+    "--zipped": {"action": "store_true", "help": "both folders hold zip archives of the files"},
+    "--members": {"type": json.loads, "help": 'the values that attributes must have, like {"rating": ["G", "PG"]}'},
+    "--subtotals": {"action": "store_true", "help": "add every subtotal and the grand total"},
+    "--limit": {"type": int, "help": "keep only so many rows, those with most revenue"},
+    "--expire": {"action": "store_true", "help": "remove the table versions that this run wrote and has replaced"},
     "--input": {"required": True, "help": "the raw files"},
     "--events": {"required": True, "help": "the folder of JSON event files"},
     "--songs": {"required": True, "help": "the folder of JSON song files"},
@@ -87,24 +100,31 @@ _OPTIONS = {
 }
 _WAREHOUSE = ("--warehouse", "--database", "--buckets")
 _CSV = ("--delimiter", "--header-lines")
-_STREAM = ("--files-per-batch", "--poll-every", *_WAREHOUSE)
-_COMMANDS: dict[Command, Sequence[str]] = {}
+_STREAM = ("--files-per-batch", "--poll-every", "--expire", *_WAREHOUSE)
+_RAW_FILES = ("input", "events", "songs", "trips", "stations", "template")
 
+# A tuple holds options of which exactly one must be given.
+Option = str | tuple[str, ...]
+_COMMANDS: dict[Command, Sequence[Option]] = {}
 
-def command(*options: str) -> Callable[[Command], Command]:
+
+def command(*options: Option) -> Callable[[Command], Command]:
     """Offer a function as a command of the same name, with the given options."""
 
     def register(function: Command) -> Command:
-        _COMMANDS[function] = options
+        reads_files = any(f"--{name}" in options for name in _RAW_FILES)
+        _COMMANDS[function] = (*options, "--pattern") if reads_files else options
         return function
 
     return register
 
 
-@command("name", "parameters", "--data", "--save")
+@command("name", "parameters", ("--data", "--star"), "--save")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a named query on the source tables."""
+    """Run a named query on the source tables, or on a stored star."""
     function = named_queries()[args.name]
+    if args.star:
+        return function(spark, "", **_parameters(function, [*args.parameters, f"star={args.star}"]))
     if "warehouse" in inspect.signature(function).parameters:
         raise SystemExit(f"{args.name} stores tables; run it with the store command.")
     return function(spark, args.data, **_parameters(function, args.parameters))
@@ -119,13 +139,40 @@ def store(spark: SparkSession, args: Arguments) -> DataFrame:
     return function(spark, args.data, warehouse=_warehouse(spark, args), **_parameters(function, args.parameters))
 
 
-@command("statement", "--data", "--save")
+@command("statement", ("--data", "--warehouse"), "--save")
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run SQL on the source tables."""
+    """Run SQL on the source tables, or a query on the tables of a stored warehouse."""
+    if args.warehouse:
+        return Warehouse.open(spark, args.warehouse).sql(args.statement)
     register_views(spark, args.data)
     return spark.sql(args.statement)
 
 
+@command("stored_table", "key", "--warehouse", "--save")
+def lookup(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the rows of a stored table that have some leading key values, in key order."""
+    warehouse, table = _stored_table(spark, args)
+    if len(args.key) > len(table.key):
+        raise SystemExit(f"The key of {table.name} is ({', '.join(table.key)}).")
+    key = dict(zip(table.key, args.key))
+    names_a_bucket = key.keys() >= set(table.bucket_by)
+    return warehouse.lookup(table, **key) if names_a_bucket else table.with_values(warehouse.read(table), key)
+
+
+@command("stored_table", "--warehouse")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the changes that merges have left beside a stored table into it."""
+    warehouse, table = _stored_table(spark, args)
+    warehouse.compact(table)
+
+
+@command("levels", "--warehouse", "--members", "--subtotals", "--limit", "--save")
+def report_sales(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report sales and revenue by any levels from a stored rental star."""
+    star = stored_sales(Warehouse.open(spark, args.warehouse))
+    return sales_report(star, args.levels, args.members, args.subtotals, args.limit)
+
+
 @command("--data", "--tables")
 def require_rows(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fail if any of the source tables is empty."""
@@ -138,10 +185,10 @@ def load_plays(spark: SparkSession, args: Arguments) -> None:
     PLAY_LOADS[args.load](args.events, args.songs, _warehouse(spark, args))
 
 
-@command("--events", "--songs", "--output")
+@command("--events", "--songs", "--output", "--zipped")
 def load_play_lake(spark: SparkSession, args: Arguments) -> None:
     """Write the song-play star as partitioned Parquet folders."""
-    lake.load(spark, args.events, args.songs, args.output)
+    (lake.load_archives if args.zipped else lake.load)(spark, args.events, args.songs, args.output)
 
 
 @command("--events", *_WAREHOUSE)
@@ -283,10 +330,20 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     for function, options in _COMMANDS.items():
         name = function.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        subparser.set_defaults(command=function, save=None)
+        subparser.set_defaults(command=function, save=None, pattern=None, expire=False)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
-    return parser.parse_args(argv)
+            if isinstance(option, str):
+                subparser.add_argument(option, **_OPTIONS[option])
+                continue
+            alternatives = subparser.add_mutually_exclusive_group(required=True)
+            for alternative in option:
+                alternatives.add_argument(alternative, **_OPTIONS[alternative] | {"required": False})
+
+    args = parser.parse_args(argv)
+    for name in _RAW_FILES:
+        if args.pattern and name in args:
+            setattr(args, name, Files(getattr(args, name), args.pattern))
+    return args
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
@@ -321,12 +378,19 @@ def _parameters(function: Callable, assignments: Sequence[str]) -> dict[str, obj
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.database, args.warehouse, args.buckets)
+    return Warehouse(spark, args.database, args.warehouse, args.buckets, args.expire)
+
+
+def _stored_table(spark: SparkSession, args: Arguments) -> tuple[Warehouse, Table]:
+    warehouse = Warehouse.open(spark, args.warehouse)
+    if args.stored_table not in (tables := warehouse.tables()):
+        raise SystemExit(f"The warehouse has no table {args.stored_table}; it has {', '.join(tables) or 'none'}.")
+    return warehouse, tables[args.stored_table]
 
 
 def _csv_format(args: Arguments) -> CsvFormat:
     return CsvFormat(args.delimiter, args.header_lines)
 
 
-def _stream(folder: str, args: Arguments) -> FileStream:
+def _stream(folder: Source, args: Arguments) -> FileStream:
     return FileStream(folder, args.files_per_batch, poll_every=args.poll_every)

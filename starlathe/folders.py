@@ -1,13 +1,14 @@
 """Folders on any file system that Spark can reach, and scratch space that every executor shares.
 
-Scratch space lies under ``spark.checkpoint.dir``. Each use gets a new folder with a random name, and only such
-folders are ever removed.
+Scratch space lies under ``spark.checkpoint.dir``. Each use gets a new folder with a random name. Nothing is ever
+removed that the same run did not make.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +47,53 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         file_system.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It appears in one step, on object stores too."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows in a Parquet file, from its footer."""
+    _, location = _locate(spark, unquote(uri))
+    files = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = files.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as footer:
+        return footer.getRecordCount()
+
+
+class OwnPaths:
+    """Creates files and folders and remembers them, so that it can later remove those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make_folder(self, folder: str) -> None:
+        if exists(self._spark, folder):
+            raise FileExistsError(folder)
+        make_folder(self._spark, folder)
+        self._made.add(folder)
+
+    def make_marker(self, path: str) -> None:
+        """Create an empty file. It appears in one step, on object stores too."""
+        write_text(self._spark, path, "")
+        self._made.add(path)
+
+    def remove(self, path: str) -> None:
+        """Remove a path if this object made it."""
+        if path in self._made:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -22,6 +22,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case by Unicode's rules. Spark's plain ``lower`` can follow the machine's locale, as for a Turkish I."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def full_name(first_name: str, last_name: str) -> Column:
     """Both names with a space between them; null if either is."""
     return F.concat(first_name, F.lit(" "), last_name)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 SECOND_MILLIS = 1000
 HOUR_MILLIS = 3600 * SECOND_MILLIS
 
+# The first and the last millisecond of the years 1 to 9999.
+EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
 _CALENDAR_FIELDS = {
     "hour": F.hour,
     "day": F.dayofmonth,
@@ -28,10 +31,15 @@ class Weekdays(Enum):
 
 
 def from_epoch_millis(millis: Column, floor_to: int = 1) -> Column:
-    """Epoch milliseconds as a time, floored to a multiple of ``floor_to`` milliseconds."""
-    if floor_to > 1:
-        millis = millis - F.pmod(millis, F.lit(floor_to))
-    return F.timestamp_add("MILLISECOND", millis, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    """Epoch milliseconds as a time, floored to a multiple of ``floor_to``; null outside the years 1 to 9999."""
+    floored = millis - F.pmod(millis, F.lit(floor_to)) if floor_to > 1 else millis
+    time = F.timestamp_add("MILLISECOND", floored, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.when(is_epoch_millis(millis), time)
+
+
+def is_epoch_millis(millis: Column) -> Column:
+    """Whether :func:`from_epoch_millis` gives a time. Unlike a test of that time, this filter reaches the scan."""
+    return millis.between(*EPOCH_MILLIS_RANGE)
 
 
 def floor_to_second(time: Column) -> Column:

@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
-The size of the files that the right side comes from picks the method. Within Spark's broadcast threshold, it is
-broadcast. If each task's share is within it, both sides are shuffled and the share is hashed, which spares sorting the
+The right side picks the method. It is broadcast if its files are within Spark's threshold and their footers prove that
+its rows are few. If the files are small but prove nothing, Spark chooses once it knows the true sizes. If each task's
+share of the files is within the threshold, both sides are shuffled and the share is hashed, which spares sorting the
 left. Beyond that, Spark sorts and merges, spilling as needed.
 
 When a join shuffles, the keys that would overload a task are found in a sample and salted: their rows are scattered
@@ -11,16 +12,16 @@ works when a side comes straight from an aggregation or a bucketed table.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.operators.merge import first_per_key
 from starlathe.operators.rows import scatter, stack
-from starlathe.operators.sampling import fits_broadcast, fits_in_tasks, sample_rows
+from starlathe.operators.sampling import fits_broadcast, has_small_input, row_bound, sample_rows
 from starlathe.schemas import quoted
 from starlathe.session import shuffle_partitions
 
@@ -32,13 +33,32 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 HotKeys = dict[int, int]
 
 
+class _Method(Enum):
+    """A way to join: its hint, if any, and whether both sides must be expected to shuffle."""
+
+    BROADCAST = "broadcast", False
+    ADAPTIVE = None, False
+    HASH = "shuffle_hash", True
+    SORT = None, True
+    FORCED_SORT = "merge", True
+
+    def __init__(self, hint: str | None, shuffles: bool):
+        self.hint, self.shuffles = hint, shuffles
+
+
 @dataclass(frozen=True)
 class Dimension:
-    """A table with at most one row per key. Facts without a partner are dropped unless it is ``optional``."""
+    """A table with at most one row per key. Facts without a partner are dropped unless it is ``optional``.
+
+    It is ``selective`` if a filter has narrowed it. ``base`` is a stored table with at least as many rows, such as the
+    stores of a dimension that adds their addresses; it shows that a join of large tables is small.
+    """
 
     rows: DataFrame
     key: str
     optional: bool = False
+    selective: bool = False
+    base: DataFrame | None = None
 
     @property
     def join_type(self) -> str:
@@ -46,7 +66,8 @@ class Dimension:
 
     def in_role(self, prefix: str, optional: bool = False) -> "Dimension":
         """The dimension with every column prefixed, so that one fact can join it in several roles."""
-        return Dimension(self.rows.toDF(*(prefix + name for name in self.rows.columns)), prefix + self.key, optional)
+        prefixed = self.rows.toDF(*(prefix + name for name in self.rows.columns))
+        return replace(self, rows=prefixed, key=prefix + self.key, optional=optional)
 
 
 def join_balanced(
@@ -54,36 +75,48 @@ def join_balanced(
 ) -> DataFrame:
     """The same rows as ``left.join(right, on, how)``, with hot keys split over several tasks.
 
-    Hot keys are looked for on the left. Pass ``many_to_many`` if the right side may repeat a key very often too. A
-    right side with many more rows than its files hold should be materialized first, so that its size is known.
+    Hot keys are looked for on the left. Pass ``many_to_many`` if the right side may repeat a key very often too.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}.")
     if many_to_many and how in ("left_semi", "left_anti"):
         return join_balanced(left, right.select(*on).distinct(), on, how)
 
-    hot_on_right = _hot_keys(_sample(right.select(*on)), on) if many_to_many and not fits_broadcast(right) else {}
+    method = _choose_method(right)
+    if not method.shuffles:
+        return _join(left, right, on, how, method)
+    (hot_on_left,), (hot_on_right,) = _hot_keys(left, [on]), _hot_keys(right, [on]) if many_to_many else [{}]
     if hot_on_right and how == "left":
         # A copied left row would come out unmatched from every salt that holds no partner for it.
-        return stack(join_balanced(left, right, on, part, many_to_many=True) for part in ("inner", "left_anti"))
-    return _join(left, right, on, how, lambda: _sample(left.select(*on)), hot_on_right)
+        unmatched = _join(left, right.select(*on).distinct(), on, "left_anti", method, hot_on_left)
+        return stack([_join(left, right, on, "inner", _Method.SORT, hot_on_left, hot_on_right), unmatched])
+    return _join(left, right, on, how, _Method.SORT if hot_on_right else method, hot_on_left, hot_on_right)
 
 
 def join_dimensions(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Join facts to dimensions in turn. A key may come from the facts or from an earlier dimension."""
+    """Join facts to dimensions in turn. A key may come from the facts or from an earlier dimension.
 
-    def sample_of_key(position: int) -> DataFrame:
-        if dimensions[position].key in facts.columns:
-            return _sample(facts.select(dimensions[position].key))
-        sample = _sample(facts)
-        for earlier in dimensions[:position]:
-            sample = sample.join(earlier.rows, earlier.key, earlier.join_type)
-        return sample
-
-    joined = facts
-    for position, dimension in enumerate(dimensions):
-        joined = _join(joined, dimension.rows, [dimension.key], dimension.join_type, partial(sample_of_key, position))
-    return joined
+    In that case a selective or large dimension is joined to the earlier one first, so that the facts meet fewer rows
+    and are shuffled less often. One sample of the facts gives the hot values of all their keys.
+    """
+    planned, waiting = [], []
+    for dimension in reversed(dimensions):
+        children = [child for child in waiting if child.key in dimension.rows.columns]
+        waiting = [child for child in waiting if child.key not in dimension.rows.columns]
+        whole = _absorb(dimension, children) if children else dimension
+        method = _choose_method(whole.rows, whole.base)
+        if whole.key not in facts.columns and (whole.selective or method.shuffles):
+            waiting.insert(0, whole)
+        else:
+            planned.insert(0, (whole, method))
+    if waiting:
+        raise KeyError(f"Neither the facts nor an earlier dimension has the key {waiting[0].key}.")
+
+    shuffled = [dimension.key for dimension, method in planned if method.shuffles]
+    hot = dict(zip(shuffled, _hot_keys(facts, [[key] for key in shuffled]))) if shuffled else {}
+    for dimension, method in planned:
+        facts = _join(facts, dimension.rows, [dimension.key], dimension.join_type, method, hot.get(dimension.key))
+    return facts
 
 
 def lookup_first(rows: DataFrame, candidates: DataFrame, on: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -91,48 +124,69 @@ def lookup_first(rows: DataFrame, candidates: DataFrame, on: Sequence[str], orde
     return join_balanced(rows, first_per_key(candidates, on, order_by), on, "left")
 
 
+def _choose_method(right: DataFrame, base: DataFrame | None = None) -> _Method:
+    bound = right if base is None else base
+    if not has_small_input(bound):
+        return _Method.HASH if has_small_input(right, shuffle_partitions(right.sparkSession)) else _Method.SORT
+    if (count := row_bound(bound)) is None:
+        return _Method.ADAPTIVE
+    # Files can be tiny only because they compress well, and Spark would then broadcast them by itself.
+    return _Method.BROADCAST if fits_broadcast(right, count) else _Method.FORCED_SORT
+
+
+def _absorb(parent: Dimension, children: Sequence[Dimension]) -> Dimension:
+    family = [parent, *children]
+    return Dimension(
+        join_dimensions(parent.rows, children),
+        parent.key,
+        optional=all(member.optional for member in family),
+        selective=any(member.selective for member in family),
+        base=parent.rows if parent.base is None else parent.base,
+    )
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     how: str,
-    sample_left: Callable[[], DataFrame],
+    method: _Method,
+    hot_on_left: HotKeys | None = None,
     hot_on_right: HotKeys | None = None,
 ) -> DataFrame:
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if unequal := [name for name in on if left_types[name] != right_types[name]]:
         raise TypeError(f"Join keys must have the same type on both sides: {', '.join(unequal)}")
 
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on), how)
-
     salts = []
-    if hot_on_left := _hot_keys(sample_left(), on):
+    if hot_on_left:
         left, right = _salt(left, right, _salt_count(on, hot_on_left), "_left_salt")
         salts.append("_left_salt")
     if hot_on_right:
         right, left = _salt(right, left, _salt_count(on, hot_on_right), "_right_salt")
         salts.append("_right_salt")
-    elif fits_in_tasks(right, shuffle_partitions(right.sparkSession)):
-        right = right.hint("shuffle_hash")
-    return left.join(right, [*on, *salts], how).drop(*salts)
-
-
-def _sample(rows: DataFrame) -> DataFrame:
-    return sample_rows(rows, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    return left.join(right.hint(method.hint) if method.hint else right, [*on, *salts], how).drop(*salts)
 
 
-def _hot_keys(sample: DataFrame, on: Sequence[str]) -> HotKeys:
-    """The keys with more than half of a task's fair share, so fewer than two per task.
+def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """For each key, from one sample: the values with more than half of a task's fair share, so fewer than two per task.
 
     Each gets enough salts to cut it into quarters of a share, rounded up to a power of two.
     """
-    tasks = shuffle_partitions(sample.sparkSession)
-    counts = sample.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(2 * tasks + 1))
-    total = largest.pop(None, 0)
-    shares = {key: count * tasks / total for key, count in largest.items() if count > 1}
-    return {key: 2 ** math.ceil(math.log2(4 * share)) for key, share in shares.items() if share > 0.5}
+    tasks = shuffle_partitions(rows.sparkSession)
+    needed = rows.select(*{name: None for key in keys for name in key})
+    sample = sample_rows(needed, max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_TASK * tasks))
+    # One more key, which all rows share, counts the sample itself.
+    hashes = F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))
+    counts = sample.select(F.posexplode(hashes).alias("key", "value")).groupBy("key", "value").count()
+    largest = counts.orderBy(F.desc("count"), F.desc("key")).take(2 * tasks * len(keys) + 1)
+
+    hot: list[HotKeys] = [{} for _ in keys]
+    for key, value, count in largest[1:]:
+        fair_share = largest[0]["count"] / tasks
+        if count > max(1, fair_share / 2):
+            hot[key][value] = 2 ** math.ceil(math.log2(4 * count / fair_share))
+    return hot
 
 
 def _salt_count(on: Sequence[str], hot_keys: HotKeys) -> Column:

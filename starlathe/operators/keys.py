@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.folders import materialize
@@ -13,21 +13,29 @@ from starlathe.operators.running import running_sum_rows
 _ROW_BITS = 33
 
 
+def is_first_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) == 0
+
+
 def with_sequence_key(rows: DataFrame, name: str, order_by: Order, start: int = 1) -> DataFrame:
     """Number the rows from ``start`` along an order. If the order has no ties, every run gives the same keys."""
     numbered = running_sum_rows(rows, name, F.lit(1), order_by)
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
-def with_dense_key(rows: DataFrame, name: str, start: int = 1, scratch: str | None = None) -> DataFrame:
+def with_dense_key(
+    rows: DataFrame, name: str, start: int = 1, scratch: str | None = None, only: Column | None = None
+) -> DataFrame:
     """Number the rows from ``start`` in any order, without a sort or a shuffle of the rows.
 
     Each task numbers its own rows, which are then materialized in ``scratch``. So the keys stay the same however often
-    the result is used, and whichever executors are lost.
+    the result is used, and whichever executors are lost. With the condition ``only``, all other rows get null.
     """
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()), scratch)
+    counter = F.monotonically_increasing_id()
+    # The counter advances only where it is evaluated, so the rows that are left out leave no gaps.
+    stored = materialize(rows.withColumn(name, counter if only is None else F.when(only, counter)), scratch)
     task = F.shiftright(name, _ROW_BITS).cast("int")
-    rows_of_task = dict(stored.groupBy(task).count().collect())
+    rows_of_task = dict(stored.dropna(subset=name).groupBy(task).count().collect())
     sizes = (rows_of_task.get(number, 0) for number in range(max(rows_of_task, default=0)))
     first_keys = constant_array(list(accumulate(sizes, initial=start)), "bigint")
     return stored.withColumn(name, first_keys[task] + F.col(name).bitwiseAND(2**_ROW_BITS - 1))

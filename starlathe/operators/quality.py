@@ -62,3 +62,15 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: st
     used = children.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_id"))
     known = parents.select(F.col(parent_key).alias("missing_id"))
     return used.agg(F.count("*").alias("orphan_rows")).join(known, "missing_id", "left_anti")
+
+
+def orphans_by_parent(children: DataFrame, parents: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The :func:`orphans` of several whole-number foreign keys, from one scan of the children.
+
+    Each parent is given as its key column, which the children have under the same name. ``label`` holds its name.
+    """
+    keys = (F.struct(F.lit(name), F.col(parent.columns[0]).cast("bigint")) for name, parent in parents.items())
+    used = children.select(F.inline(F.array(*keys)).alias(label, "missing_id")).dropna()
+    known = stack_labelled({name: parent.toDF("missing_id") for name, parent in parents.items()}, label)
+    counts = used.groupBy(label, "missing_id").agg(F.count("*").alias("orphan_rows"))
+    return counts.join(known, [label, "missing_id"], "left_anti")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 REJECT_COLUMNS = {"reject_reason": "string", "reject_file": "string", "reject_record": "string"}
 
+# The reason of an empty line, which is neither loaded nor reported but still counts when lines are numbered.
+BLANK = "blank"
+
 
 def reject_columns(reason: Column, record: Column, file: Column | None = None) -> list[Column]:
     """The three columns that set a row aside where ``reason`` is not null."""
@@ -36,5 +39,9 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(~is_rejected()).drop(*REJECT_COLUMNS)
 
 
+def is_reported() -> Column:
+    return F.col("reject_reason") != BLANK
+
+
 def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where(is_rejected()).select(*REJECT_COLUMNS)
+    return screened.where(is_reported()).select(*REJECT_COLUMNS)

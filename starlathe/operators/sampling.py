@@ -1,12 +1,17 @@
-"""Size estimates and bounded samples. They only steer how work is spread, never what a result holds."""
+"""Size bounds and bounded samples. They only steer how work is spread, never what a result holds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlathe.folders import materialize
+from starlathe.folders import parquet_rows
 
 _SEED = 17
-_FEW_TASKS_BYTES = 1 << 30
+# More than most stored rows take, so that a sample is still full after a filter.
+_ASSUMED_ROW_BYTES = 512
+_UNKNOWN_BYTES = 2**63 - 1
+_MAX_FOOTERS = 32
+# Spark's threshold is meant for compressed files, so rows in memory may take this many times as much.
+_EXPANSION = 4
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -15,24 +20,37 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' input is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return fits_in_tasks(rows, 1)
+def has_small_input(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether each of so many tasks gets no more of the rows' files than ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(rows) <= tasks * _broadcast_threshold(rows)
 
 
-def fits_in_tasks(rows: DataFrame, tasks: int) -> bool:
-    """Whether each of so many tasks gets no more of the rows' input than could be broadcast to it."""
-    return input_bytes(rows) <= tasks * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def row_bound(rows: DataFrame) -> int | None:
+    """The most rows there can be, from the footers of a few Parquet files; None if a step could multiply them."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter", "Aggregate"):
+        step = step.child()
+    files = rows.inputFiles() if step.nodeName() == "LogicalRelation" else []
+    if not 0 < len(files) <= _MAX_FOOTERS or not all(file.endswith(".parquet") for file in files):
+        return None
+    return sum(parquet_rows(rows.sparkSession, file) for file in files)
 
 
-def with_true_size(rows: DataFrame) -> DataFrame:
-    """Store a few rows that come from large inputs, so that Spark sees that they can be broadcast."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+def fits_broadcast(rows: DataFrame, count: int) -> bool:
+    """Whether ``count`` rows with these columns are few enough to copy to every executor."""
+    return count * rows._jdf.schema().defaultSize() <= _EXPANSION * _broadcast_threshold(rows)
 
 
 def sample_rows(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, drawn evenly from all of them."""
-    if input_bytes(rows) > _FEW_TASKS_BYTES:
-        # Thin a large input first, or each of its many tasks would send in a full-size sample.
-        rows = rows.sample(min(1.0, 2 * size / max(rows.count(), 1)), _SEED)
-    return rows.withColumn("_draw", F.rand(_SEED + 1)).orderBy("_draw").limit(size).drop("_draw")
+    """At most ``size`` rows, drawn evenly from all of them in one pass.
+
+    The input is first thinned by what its file sizes suggest, or each of many tasks would send in a full sample.
+    """
+    stored = input_bytes(rows)
+    wanted = size * _ASSUMED_ROW_BYTES
+    thinned = rows.sample(wanted / stored, _SEED) if wanted < stored < _UNKNOWN_BYTES else rows
+    return thinned.withColumn("_draw", F.rand(_SEED + 1)).orderBy("_draw").limit(size).drop("_draw")
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

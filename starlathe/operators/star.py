@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.joins import Dimension, join_dimensions
 from starlathe.operators.rows import stack
-from starlathe.operators.sampling import with_true_size
 
 Grouping = Sequence[str]
 
@@ -38,7 +37,8 @@ class Star:
         name = self._dimension_of(attribute)
         if name is None:
             return replace(self, facts=self.facts.where(condition))
-        narrowed = Dimension(self.dimensions[name].rows.where(condition), self.dimensions[name].key)
+        whole = self.dimensions[name]
+        narrowed = replace(whole, rows=whole.rows.where(condition), optional=False, selective=True)
         return replace(self, dimensions={**self.dimensions, name: narrowed}, filtered=(*self.filtered, name))
 
     def slice(self, attribute: str, member: object) -> "Star":
@@ -55,18 +55,16 @@ class Star:
     def select(self, *attributes: str) -> DataFrame:
         """One row per fact with the given attributes. Only the dimensions and columns that are needed are read.
 
-        Filtered dimensions are joined first, in the order of their filters, since they shrink the facts. They are
-        measured too: what is left of a large dimension often fits a broadcast, which spares the facts a shuffle.
+        Filtered dimensions are joined first, in the order of their filters, since they shrink the facts.
         """
         wanted = [*self.filtered, *self.required, *map(self._dimension_of, attributes)]
         needed = {step: self.dimensions[step] for name in wanted for step in self._path(name)}
         used = {*attributes, *(dimension.key for dimension in needed.values())}
 
-        def narrow(rows: DataFrame, name: str | None = None) -> DataFrame:
-            narrowed = rows.select(*(column for column in rows.columns if column in used))
-            return with_true_size(narrowed) if name in self.filtered else narrowed
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.select(*(column for column in rows.columns if column in used))
 
-        dimensions = [replace(dimension, rows=narrow(dimension.rows, name)) for name, dimension in needed.items()]
+        dimensions = [replace(dimension, rows=narrow(dimension.rows)) for dimension in needed.values()]
         return join_dimensions(narrow(self.facts), dimensions).select(*attributes)
 
     def _dimension_of(self, attribute: str) -> str | None:
@@ -87,17 +85,19 @@ def all_groupings(levels: Sequence[str]) -> list[Grouping]:
     return [grouping for size in range(len(levels) + 1) for grouping in combinations(levels, size)]
 
 
-def subtotals(cells: DataFrame, levels: Sequence[str], measure: str, groupings: Sequence[Grouping]) -> DataFrame:
-    """Sum an additive measure for each grouping, in one pass.
+def subtotals(
+    cells: DataFrame, levels: Sequence[str], measures: str | Sequence[str], groupings: Sequence[Grouping]
+) -> DataFrame:
+    """Sum one or several additive measures for each grouping, in one pass.
 
     Levels outside a grouping are null. ``grouping_level`` has one bit per level, the first level highest, that is
     set when the level is outside; it tells a subtotal from a real null. Pass cells that are already summed by all
     levels: Spark copies each input row once per grouping.
     """
-    sets = _distinct_groupings(levels, groupings)
-    total = F.sum(measure).cast(cells.schema[measure].dataType).alias(measure)
-    summed = cells.groupingSets(sets, *levels).agg(F.grouping_id().cast("int").alias("grouping_level"), total)
-    return summed.select("grouping_level", *levels, measure)
+    sets, names = _distinct_groupings(levels, groupings), [measures] if isinstance(measures, str) else measures
+    totals = (F.sum(name).cast(cells.schema[name].dataType).alias(name) for name in names)
+    summed = cells.groupingSets(sets, *levels).agg(F.grouping_id().cast("int").alias("grouping_level"), *totals)
+    return summed.select("grouping_level", *levels, *names)
 
 
 def stacked_subtotals(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.folders import materialize
-from starlathe.functions.times import from_epoch_millis
+from starlathe.functions.text import lower_case
+from starlathe.functions.times import from_epoch_millis, is_epoch_millis
 from starlathe.operators.ordering import descending
 from starlathe.operators.ranking import rows_at_maximum
 from starlathe.operators.running import running_sum_range, running_sum_rows, with_rank
@@ -33,13 +34,13 @@ def user_activity(events: DataFrame, user_id: str) -> DataFrame:
 
 def plays_by_hour(events: DataFrame) -> DataFrame:
     hour = F.hour(from_epoch_millis(F.col("ts"))).alias("hour")
-    return plays_of(events).dropna(subset="ts").groupBy(hour).agg(_plays())
+    return plays_of(events).where(is_epoch_millis(F.col("ts"))).groupBy(hour).agg(_plays())
 
 
 def title_counts(events: DataFrame) -> DataFrame:
     """The plays of each whole title. It is lower-cased after counting, so variants in case stay apart."""
     titles = plays_of(events).dropna(subset="song").groupBy(F.col("song").alias("title")).agg(_plays())
-    return titles.select("title", F.lower("title").alias("title_lower"), "plays")
+    return titles.select("title", lower_case(F.col("title")).alias("title_lower"), "plays")
 
 
 def top_artists(events: DataFrame, with_ties: bool = True) -> DataFrame:
@@ -83,7 +84,7 @@ def plays_between_home_visits(events: DataFrame) -> DataFrame:
 
 def active_users(events: DataFrame, days: int) -> DataFrame:
     """Per day: the events of known users, and estimates of their distinct ids that day and in the last ``days``."""
-    known = events.where((F.col("user_id") != ANONYMOUS) & F.col("ts").isNotNull())
+    known = events.where((F.col("user_id") != ANONYMOUS) & is_epoch_millis(F.col("ts")))
     dated = known.select(from_epoch_millis(F.col("ts")).cast("date").alias("event_date"), "user_id")
     estimates = rolling_distinct(dated, "event_date", "user_id", days)
     return estimates.toDF("event_date", "events", "daily_users", f"users_{days}_days")

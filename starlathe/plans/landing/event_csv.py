@@ -7,18 +7,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.folders import materialized
+from starlathe.folders import materialize, temporary_folder
 from starlathe.functions.text import full_name, parse_value
 from starlathe.operators.merge import last_per_key
-from starlathe.operators.rejects import accepted, rejected
+from starlathe.operators.rejects import accepted
 from starlathe.schemas import pick
 from starlathe.session import run_together
-from starlathe.sinks.lake import write_csv
+from starlathe.sinks.lake import write_csv, write_parquet
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
 from starlathe.sources.delimited import Field, RecordLayout, parse_records, read_csv_as_text
-from starlathe.sources.lines import plain_path, read_lines, without_headers
+from starlathe.sources.lines import (
+    LOCATED_COLUMNS,
+    Files,
+    Source,
+    locate_rejects,
+    plain_path,
+    read_lines,
+    without_headers,
+)
 
 # The files hold every field of an event but the user agent, in alphabetical order, under a header.
 EVENT_LINE = RecordLayout([Field(name) for name in sorted(EVENT_COLUMNS) if name != "user_agent"])
@@ -38,37 +46,41 @@ def _query_table(name: str, key: list[str], answer: list[str]) -> Table:
 BY_SESSION = _query_table("listens_by_session", ["session_id", "item_in_session"], ["artist", "song", "length"])
 BY_USER = _query_table("listens_by_user", ["user_id", "session_id", "item_in_session"], ["artist", "song", "user_name"])
 BY_SONG = _query_table("listens_by_song", ["song", "session_id", "item_in_session"], ["user_name"])
+# The broken lines of the latest load of those three tables.
+LISTEN_REJECTS = Table("listens_rejects", LOCATED_COLUMNS)
 
 
-def consolidate(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
+def consolidate(spark: SparkSession, source: Source, output_folder: str) -> DataFrame:
     """Merge the daily files into one CSV data set of the events with an artist, and return it as read back.
 
-    It goes to ``listens`` under the output folder, with every field quoted; broken lines go to ``rejects``.
+    It goes to ``listens`` under the output folder, with every field quoted; broken lines go to ``rejects``,
+    as Parquet.
     """
     listens_folder = f"{output_folder}/listens"
-    with _parsed(spark, folder) as screened:
-        listens = accepted(screened).select(*LISTEN_FIELDS).dropna(subset="artist")
+    with _parsed(spark, source) as (records, rejects):
+        listens = records.select(*LISTEN_FIELDS).dropna(subset="artist")
         run_together(
             spark,
             lambda: write_csv(listens, listens_folder, quote_all=True),
-            lambda: write_csv(rejected(screened), f"{output_folder}/rejects"),
+            lambda: write_parquet(rejects, f"{output_folder}/rejects"),
         )
     return read_csv_as_text(spark, listens_folder, LISTEN_FIELDS)
 
 
-def load_query_tables(folder: str, warehouse: Warehouse) -> None:
+def load_query_tables(source: Source, warehouse: Warehouse) -> None:
     """Write the daily files' listens into the three keyed tables, which are created if absent.
 
     The last record of a key, by file and line, replaces the stored row. The files' times are too coarse to order by.
+    A later load writes only its own rows. Broken lines go to ``listens_rejects``.
     """
 
     def write(listens: DataFrame, table: Table) -> None:
         keyed = listens.select(*table.columns, "arrival").dropna(subset=table.key)
         warehouse.upsert(table, last_per_key(keyed, table.key, ["arrival"]))
 
-    with _parsed(warehouse.spark, folder) as screened:
-        listens = _typed_listens(accepted(screened))
-        run_together(warehouse.spark, *(partial(write, listens, table) for table in (BY_SESSION, BY_USER, BY_SONG)))
+    with _parsed(warehouse.spark, source) as (records, rejects):
+        writes = (partial(write, _typed_listens(records), table) for table in (BY_SESSION, BY_USER, BY_SONG))
+        run_together(warehouse.spark, *writes, lambda: warehouse.replace(LISTEN_REJECTS, rejects))
 
 
 def song_in_session(warehouse: Warehouse, session_id: int, item_in_session: int) -> DataFrame:
@@ -87,10 +99,12 @@ def song_listeners(warehouse: Warehouse, song: str) -> DataFrame:
 
 
 @contextmanager
-def _parsed(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """The screened records of the daily files, parsed once for the several outputs that they feed."""
-    with materialized(parse_records(read_lines(spark, folder), EVENT_LINE).drop(*_REQUEST_FIELDS)) as stored:
-        yield without_headers(stored)
+def _parsed(spark: SparkSession, source: Source) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The records and the broken lines of the daily files, parsed once for the several outputs that they feed."""
+    with temporary_folder(spark, "load") as scratch:
+        stored = materialize(parse_records(read_lines(spark, source), EVENT_LINE).drop(*_REQUEST_FIELDS), scratch)
+        with locate_rejects(stored, Files.of(source)) as rejects:
+            yield accepted(without_headers(stored, scratch)), rejects.where(F.col("reject_line") > 1)
 
 
 def _typed_listens(records: DataFrame) -> DataFrame:

@@ -1,18 +1,19 @@
 """What lies in the landing folder before a load: its lines, its files, and the lines that would break the load."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.folders import materialize
 from starlathe.operators.joins import join_balanced
-from starlathe.operators.rows import with_column_once
-from starlathe.operators.sampling import with_true_size
+from starlathe.operators.rows import stack, with_column_once
 from starlathe.plans.landing.event_csv import EVENT_LINE
 from starlathe.plans.landing.tickets import TICKET_LINE
 from starlathe.plans.reviews.jobs import REVIEW_LINE
 from starlathe.sinks.table import Table
 from starlathe.sources.json_lines import is_json_object
-from starlathe.sources.lines import list_files, read_numbered_lines, relative_path
+from starlathe.sources.lines import Files, Source, feed_of, list_files, read_numbered_lines
 
 JSON_FEEDS = ("log_data", "song_data")
 DELIMITED_FEEDS = {"event_data": EVENT_LINE, "reviews": REVIEW_LINE, "tickets": TICKET_LINE}
@@ -25,17 +26,28 @@ LOAD_ERRORS = Table(
 )
 
 
-def index_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A landing folder as the table ``landing_lines``. A file's ``feed`` is the top folder that it lies in."""
-    file_path = relative_path(spark, F.col("file_path"), folder)
-    lines = read_numbered_lines(spark, folder).withColumn("file_path", file_path)
-    return lines.select("file_path", "line_no", F.substring_index("file_path", "/", 1).alias("feed"), "line")
+def index_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The chosen files of a landing folder as the table ``landing_lines``, however large a single file is.
+
+    A line ends at LF, CR LF or CR, and is numbered from 1. A file's ``feed`` is the top folder that it lies in.
+    """
+    file_path = Files.of(source).relative(spark, F.col("file_path"))
+    lines = read_numbered_lines(spark, source).withColumn("file_path", file_path)
+    return lines.select("file_path", "line_no", feed_of(F.col("file_path")).alias("feed"), "line")
 
 
-def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+def stored_files(spark: SparkSession, source: Source) -> DataFrame:
     """The files of a landing folder with their ``feed`` and stored ``size_bytes``, from the listing alone."""
-    files = list_files(spark, folder).withColumn("file_path", relative_path(spark, F.col("file_path"), folder))
-    return files.select(F.substring_index("file_path", "/", 1).alias("feed"), "file_path", "size_bytes")
+    files = list_files(spark, source).withColumn("file_path", Files.of(source).relative(spark, F.col("file_path")))
+    return files.select(feed_of(F.col("file_path")).alias("feed"), "file_path", "size_bytes")
+
+
+def reject_report(outputs: Iterable[DataFrame]) -> DataFrame:
+    """The stored rejects of several file loads as one list. The ``reason`` is the kind of fault, without its field."""
+    fault = F.substring_index("reject_reason", ":", 1)
+    reason = F.when(fault == "missing", "missing_value").otherwise(fault)
+    report = stack(outputs).select("reject_file", "reject_line", "reject_feed", reason, "reject_record")
+    return report.toDF("file_path", "line_no", "feed", "reason", "record")
 
 
 def manifest(lines: DataFrame) -> DataFrame:
@@ -43,7 +55,7 @@ def manifest(lines: DataFrame) -> DataFrame:
     sizes = F.count("*").alias("line_count"), F.sum(F.octet_length("line") + 1).alias("size_bytes")
     files = materialize(lines.groupBy("feed", "file_path").agg(*sizes))
     feeds = files.groupBy("feed").agg(F.count("*").alias("files_in_feed"))
-    return join_balanced(files, with_true_size(feeds), ["feed"])
+    return join_balanced(files, feeds, ["feed"])
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:

@@ -5,20 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.session import sql_settings
-from starlathe.sinks.lake import write_csv
-from starlathe.sources.delimited import CsvFormat, read_csv_as_text
-from starlathe.sources.json_lines import flatten_json_lines
-from starlathe.sources.lines import read_lines
+from starlathe.functions.text import empty_to_null
+from starlathe.sinks.lake import write_csv_fields
+from starlathe.sources.delimited import CsvFormat, read_csv
+from starlathe.sources.json_lines import JSON_FILES, flatten_json_lines
+from starlathe.sources.lines import Files, Source, read_lines
 
 
-def json_to_csv(spark: SparkSession, folder: str, csv_folder: str) -> list[str]:
+def json_to_csv(spark: SparkSession, source: Source, csv_folder: str) -> list[str]:
     """Overwrite a CSV folder with the JSON objects under a folder, and return its header: their top-level keys."""
-    with sql_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        flat = flatten_json_lines(read_lines(spark, folder))
-        # A CSV file needs a column, even if no object has a key.
-        write_csv(flat if flat.columns else flat.select(F.lit("").alias("no_keys")), csv_folder)
-        return flat.columns
+    header, objects = flatten_json_lines(read_lines(spark, Files.of(source, JSON_FILES)))
+    write_csv_fields(objects, F.col("texts"), header, csv_folder)
+    return header
 
 
 def read_exported(spark: SparkSession, csv_folder: str, header: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -27,6 +25,7 @@ def read_exported(spark: SparkSession, csv_folder: str, header: Sequence[str], k
     Columns are found by position, since keys may differ only in case. Decoded JSON text may hold line breaks.
     """
     positions = {key: f"_{index}" for index, key in enumerate(header)}
-    rows = read_csv_as_text(spark, csv_folder, list(positions.values()) or ["_0"], CsvFormat(line_breaks=True))
-    absent = F.lit(None).cast("string")
-    return rows.select(*((F.col(positions[key]) if key in positions else absent).alias(key) for key in keys))
+    columns = dict.fromkeys(positions.values() or ["_0"], "string")
+    rows = read_csv(spark, csv_folder, columns, CsvFormat(line_breaks=True))
+    texts = (F.col(positions[key]) if key in positions else F.lit("") for key in keys)
+    return rows.select(*(empty_to_null(text).alias(key) for text, key in zip(texts, keys)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.delimited import Field, RecordLayout, parse_records
-from starlathe.sources.lines import read_lines_balanced
+from starlathe.sources.lines import Files, Source, read_lines_balanced
 
 # A line of a ticket file. The holder is empty while a ticket is unsold.
 TICKET_LINE = RecordLayout(
@@ -26,13 +26,14 @@ TICKET_LINE = RecordLayout(
     quoting=False,
 )
 
-TICKETS = Table("tickets", TICKET_LINE.columns, screened=True)
+TICKETS = Table("tickets", TICKET_LINE.columns, from_lines=True)
 
 
-def load_tickets(prefix: str, warehouse: Warehouse, table_name: str = TICKETS.name) -> DataFrame:
+def load_tickets(prefix: Source, warehouse: Warehouse, table_name: str = TICKETS.name) -> DataFrame:
     """Replace a ticket table from all files whose path starts with ``prefix``, keeping bad lines as rejects.
 
     Many split files and one large file give the same rows, but only split files are unpacked in parallel.
     """
-    lines = read_lines_balanced(warehouse.spark, f"{prefix}*")
-    return warehouse.replace(replace(TICKETS, name=table_name), parse_records(lines, TICKET_LINE))
+    files = Files.of(prefix).extended("*")
+    screened = parse_records(read_lines_balanced(warehouse.spark, files), TICKET_LINE)
+    return warehouse.replace(replace(TICKETS, name=table_name), screened, files)

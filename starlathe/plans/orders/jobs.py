@@ -9,11 +9,12 @@ from starlathe.plans.orders.model import PLAIN, TUNED, stored_star
 from starlathe.session import run_together
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.delimited import CsvFormat, read_csv
+from starlathe.sources.lines import Files, Source
 
 DELIVERY_FORMAT = CsvFormat(delimiter="|", header_lines=0)
 
 
-def load_star(folder: str, plain: Warehouse, tuned: Warehouse, csv_format: CsvFormat = DELIVERY_FORMAT) -> Star:
+def load_star(folder: Source, plain: Warehouse, tuned: Warehouse, csv_format: CsvFormat = DELIVERY_FORMAT) -> Star:
     """Load the five tables anew into two warehouses, to compare queries with and without a tuned layout.
 
     ``folder`` has a subfolder of delimited gzip files per table. They are unpacked and parsed once: the tuned copy
@@ -21,7 +22,7 @@ def load_star(folder: str, plain: Warehouse, tuned: Warehouse, csv_format: CsvFo
     """
 
     def load(name: str) -> None:
-        delivered = read_csv(plain.spark, f"{folder}/{name}", PLAIN[name].columns, csv_format)
+        delivered = read_csv(plain.spark, Files.of(folder).extended(f"/{name}"), PLAIN[name].columns, csv_format)
         tuned.replace(TUNED[name], plain.replace(PLAIN[name], delivered))
 
     run_together(plain.spark, *(partial(load, name) for name in PLAIN))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlathe.functions.numbers import round_half_up
 from starlathe.functions.times import date_key
-from starlathe.operators.joins import Dimension, join_balanced
+from starlathe.operators.joins import Dimension, join_dimensions
 from starlathe.operators.star import Star
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
@@ -77,7 +77,10 @@ def source_star(spark: SparkSession, data_dir: str, *dimensions: str) -> Star:
         F.year(day).alias("d_year"),
         F.month(day).alias("d_month"),
     )
-    others = {name: _dimension(name, source_dimension(spark, data_dir, name)) for name in dimensions}
+    others = {
+        name: replace(_dimension(name, source_dimension(spark, data_dir, name)), base=read_table(spark, data_dir, name))
+        for name in dimensions
+    }
     return Star(lines, {"orders": Dimension(orders, "lo_orderkey"), **others}, required=("orders",))
 
 
@@ -87,16 +90,15 @@ def source_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     if name == "part":
         return rows
     regions = read_table(spark, data_dir, "region").toDF("n_regionkey", "region")
-    nations = read_table(spark, data_dir, "nation").join(regions, "n_regionkey", "left")
-    prefix = name[0]
-    places = nations.select("n_nationkey", "n_name", "region").toDF(
-        f"{prefix}_nationkey", f"{prefix}_nation", f"{prefix}_region"
-    )
-    return join_balanced(rows, places, [f"{prefix}_nationkey"], "left").select(*_COLUMNS[name])
+    nations = read_table(spark, data_dir, "nation")
+    places = nations.join(regions, "n_regionkey", "left").select("n_nationkey", "n_name", "region")
+    place = Dimension(places.toDF("nationkey", "nation", "region"), "nationkey", base=nations)
+    return join_dimensions(rows, [place.in_role(f"{name[0]}_", optional=True)]).select(*_COLUMNS[name])
 
 
-def stored_star(warehouse: Warehouse, layout: Layout) -> Star:
-    """The star as stored in a warehouse, with the dimensions that ``layout`` holds."""
+def stored_star(warehouse: Warehouse, layout: Layout | None = None) -> Star:
+    """The star as stored in a warehouse, with the dimensions that ``layout`` holds, by default all that are there."""
+    layout = layout or {name: table for name, table in warehouse.tables().items() if name in _COLUMNS}
     stored = {name: warehouse.read(table) for name, table in layout.items()}
     return Star(stored.pop("lineorder"), {name: _dimension(name, rows) for name, rows in stored.items()})
 

@@ -1,23 +1,26 @@
-"""The benchmark queries on a folder of source tables."""
+"""The benchmark queries on a folder of source tables or, given its folder as ``star``, on a stored star alone."""
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlathe.operators.star import Star
 from starlathe.plans.orders import jobs, reports
-from starlathe.plans.orders.model import source_dimension, source_star
+from starlathe.plans.orders.model import source_dimension, source_star, stored_star
 from starlathe.sinks.warehouse import Warehouse
 
 
-def ssb_one_dim(spark: SparkSession, data_dir: str, year: int = 1997) -> DataFrame:
+def ssb_one_dim(spark: SparkSession, data_dir: str, year: int = 1997, star: str | None = None) -> DataFrame:
     """Restricted on one dimension: price times discount for a year's small, lightly discounted order lines."""
-    return reports.small_discounts(source_star(spark, data_dir), year)
+    return reports.small_discounts(_lines(spark, data_dir, star), year)
 
 
-def ssb_two_dim(spark: SparkSession, data_dir: str, category: str = "PROMO", region: str = "AMERICA") -> DataFrame:
+def ssb_two_dim(
+    spark: SparkSession, data_dir: str, category: str = "PROMO", region: str = "AMERICA", star: str | None = None
+) -> DataFrame:
     """Restricted on two dimensions: revenue by year and brand for one product category and supplier region."""
-    return reports.brand_revenue(source_star(spark, data_dir, "part", "supplier"), category, region)
+    return reports.brand_revenue(_lines(spark, data_dir, star, "part", "supplier"), category, region)
 
 
 def ssb_drill(
@@ -25,13 +28,22 @@ def ssb_drill(
     data_dir: str,
     nations: Collection[str] = ("NATION_15", "NATION_20"),
     month: date = date(1997, 12, 1),
+    star: str | None = None,
 ) -> DataFrame:
     """A drill-down: revenue between the customers and suppliers of two nations in one month."""
-    return reports.trade_between(source_star(spark, data_dir, "supplier", "customer"), nations, month)
+    return reports.trade_between(_lines(spark, data_dir, star, "supplier", "customer"), nations, month)
 
 
-def ssb_same_dist(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ssb_same_dist(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, star: str | None = None
+) -> DataFrame:
     """Store order lines and parts bucketed alike, and sum price times discount per order date from them."""
+    if star:
+        return reports.daily_discounts(_lines(spark, data_dir, star))
     warehouse = warehouse or Warehouse.scratch(spark, "orders")
     parts = source_dimension(spark, data_dir, "part")
     return reports.daily_discounts(jobs.colocate_with_parts(source_star(spark, data_dir), parts, warehouse))
+
+
+def _lines(spark: SparkSession, data_dir: str, star: str | None, *dimensions: str) -> Star:
+    return stored_star(Warehouse.open(spark, star)) if star else source_star(spark, data_dir, *dimensions)

@@ -1,20 +1,21 @@
 """Reading and staging the event log and the song catalogue, which arrive as JSON files in nested folders."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.times import from_epoch_millis
-from starlathe.operators.rejects import accepted
+from starlathe.operators.rejects import REJECT_COLUMNS, accepted
 from starlathe.plans.plays.model import with_numeric_user
+from starlathe.schemas import pick
 from starlathe.session import run_together
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
-from starlathe.sources.archives import read_zipped_lines
+from starlathe.sources.archives import read_zipped_lines, whole_object_or_lines
 from starlathe.sources.datasets import EVENT_COLUMNS, RECORD_COLUMNS
-from starlathe.sources.json_lines import TextCleaning, parse_json_lines, read_json
-from starlathe.sources.lines import plain_path, read_lines, read_tiny_files, relative_path
+from starlathe.sources.json_lines import JSON_FILES, TextCleaning, parse_json_lines
+from starlathe.sources.lines import Files, Source, plain_path, read_lines, read_tiny_files
 
 
 def _camel_case(name: str) -> str:
@@ -25,33 +26,51 @@ def _camel_case(name: str) -> str:
 # The log spells each column in camel case, such as itemInSession.
 EVENT_KEYS = {name: _camel_case(name) for name in EVENT_COLUMNS}
 EVENT_PATHS = {name: f"$.{key}" for name, key in EVENT_KEYS.items()}
-LOGGED_COLUMNS = {EVENT_KEYS[name]: data_type for name, data_type in EVENT_COLUMNS.items()}
 EVENT_CLEANING = TextCleaning(blanks_as_null=True, width=256)
 
 _STAGED_TYPES = {**EVENT_COLUMNS, "registration": "bigint", "ts": "timestamp_ntz", "user_id": "bigint"}
-STAGING_EVENTS = Table("staging_events", dict(sorted(_STAGED_TYPES.items())), screened=True)
-STAGING_SONGS = Table("staging_songs", {"file_path": "string", **RECORD_COLUMNS}, screened=True)
+STAGING_EVENTS = Table("staging_events", dict(sorted(_STAGED_TYPES.items())), from_lines=True)
+STAGING_SONGS = Table("staging_songs", {"file_path": "string", **RECORD_COLUMNS}, from_lines=True)
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The events of all JSON files under a folder. An unreadable line gives a row of nulls, which is no play."""
-    return read_json(spark, folder, LOGGED_COLUMNS).toDF(*EVENT_COLUMNS)
+def event_lines(spark: SparkSession, source: Source) -> DataFrame:
+    return read_lines(spark, Files.of(source, JSON_FILES))
 
 
-def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The readable records of all JSON files under a folder, with the ``file_path`` that gives their load order.
+def song_lines(spark: SparkSession, source: Source) -> DataFrame:
+    return read_tiny_files(spark, Files.of(source, JSON_FILES))
+
+
+def screen_events(
+    lines: DataFrame, cleaning: TextCleaning = TextCleaning(), names: Sequence[str] = tuple(EVENT_COLUMNS)
+) -> DataFrame:
+    """Raw log lines as screened events. Every load and stream parses alike, so all accept the same lines."""
+    return parse_json_lines(lines, pick(EVENT_COLUMNS, *names), EVENT_PATHS, cleaning)
+
+
+def screen_records(lines: DataFrame) -> DataFrame:
+    """Raw catalogue lines as screened records, with the ``file_path`` that gives their load order.
 
     That is the path of the record's file. Where tiny files have been bundled into larger ones, each record can carry
     its original path under the key ``file_path`` instead.
     """
-    columns, paths = {"origin": "string", **RECORD_COLUMNS}, {"origin": "$.file_path"}
-    records = accepted(parse_json_lines(read_tiny_files(spark, folder), columns, paths))
-    return records.select(F.coalesce("origin", plain_path(F.col("file_path"))).alias("file_path"), *RECORD_COLUMNS)
+    records = parse_json_lines(lines, {"origin": "string", **RECORD_COLUMNS}, {"origin": "$.file_path"})
+    file_path = F.coalesce("origin", plain_path(F.col("file_path"))).alias("file_path")
+    return records.select(file_path, *RECORD_COLUMNS, *REJECT_COLUMNS)
 
 
-def read_zipped_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The records in the zip archives under a folder, with each member's ``file_name``. Other members are skipped."""
-    records = accepted(parse_json_lines(read_zipped_lines(spark, folder), RECORD_COLUMNS))
+def read_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """The readable records of all JSON files under a folder."""
+    return accepted(screen_records(song_lines(spark, source)))
+
+
+def read_zipped_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """The records in the zip archives under a folder, with each member's ``file_name``.
+
+    A member's content decides, not its name: it is one record, on however many lines, or has one on each line.
+    """
+    members = read_zipped_lines(spark, source, split=whole_object_or_lines)
+    records = accepted(parse_json_lines(members, RECORD_COLUMNS))
     return records.select(F.substring_index("file_path", "/", -1).alias("file_name"), *RECORD_COLUMNS)
 
 
@@ -74,21 +93,25 @@ def parse_events(
 
 
 def stage_events(
-    folder: str, warehouse: Warehouse, paths: Mapping[str, str] = EVENT_PATHS, cleaning: TextCleaning = EVENT_CLEANING
+    source: Source,
+    warehouse: Warehouse,
+    paths: Mapping[str, str] = EVENT_PATHS,
+    cleaning: TextCleaning = EVENT_CLEANING,
 ) -> DataFrame:
     """Empty and reload ``staging_events`` from the JSON files under a folder, keeping unreadable lines as rejects."""
-    return warehouse.replace(STAGING_EVENTS, parse_events(read_lines(warehouse.spark, folder), paths, cleaning))
+    events = parse_events(event_lines(warehouse.spark, source), paths, cleaning)
+    return warehouse.replace(STAGING_EVENTS, events, Files.of(source))
 
 
-def stage_songs(folder: str, warehouse: Warehouse) -> DataFrame:
+def stage_songs(source: Source, warehouse: Warehouse) -> DataFrame:
     """Empty and reload ``staging_songs`` from the JSON files under a folder, keeping unreadable lines as rejects."""
-    records = parse_json_lines(read_tiny_files(warehouse.spark, folder), RECORD_COLUMNS)
-    file_path = relative_path(warehouse.spark, F.col("file_path"), folder)
-    return warehouse.replace(STAGING_SONGS, records.withColumn("file_path", file_path))
+    records = parse_json_lines(song_lines(warehouse.spark, source), RECORD_COLUMNS)
+    file_path = Files.of(source).relative(warehouse.spark, F.col("file_path"))
+    return warehouse.replace(STAGING_SONGS, records.withColumn("file_path", file_path), Files.of(source))
 
 
 def stage_inputs(
-    events_folder: str, songs_folder: str, warehouse: Warehouse, cleaning: TextCleaning
+    events_folder: Source, songs_folder: Source, warehouse: Warehouse, cleaning: TextCleaning
 ) -> list[DataFrame]:
     """Stage events and songs side by side, and return both tables."""
     return run_together(

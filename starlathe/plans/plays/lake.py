@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from starlathe.folders import materialize, temporary_folder
 from starlathe.functions.times import SECOND_MILLIS, Weekdays, calendar_fields, from_epoch_millis
 from starlathe.operators.joins import join_balanced
+from starlathe.operators.rejects import REJECT_COLUMNS, accepted, is_rejected, is_reported
+from starlathe.operators.rows import stack
 from starlathe.plans.plays import model
-from starlathe.plans.plays.inputs import read_catalog, read_events
+from starlathe.plans.plays.inputs import event_lines, screen_events, song_lines
 from starlathe.session import run_together
 from starlathe.sinks.lake import write_parquet
+from starlathe.sources.archives import read_zipped_lines
 from starlathe.sources.datasets import EVENT_COLUMNS, RECORD_COLUMNS
+from starlathe.sources.json_lines import TextCleaning, parse_json_lines
+from starlathe.sources.lines import Source
 
 _MATCH = ["song", "artist"]
 _BY_MONTH = ["year", "month"]
+_AS_TYPED = TextCleaning(only_strings=True)
 
 
 def distinct_records(catalog: DataFrame) -> DataFrame:
@@ -22,9 +28,7 @@ def distinct_records(catalog: DataFrame) -> DataFrame:
 
 def distinct_plays(events: DataFrame) -> DataFrame:
     """The columns that the star needs of each distinct play. The user id stays text, and times are whole seconds."""
-    plays = model.plays_of(events).select(*EVENT_COLUMNS).distinct()
-    start_time = from_epoch_millis(F.col("ts"), floor_to=SECOND_MILLIS).alias("start_time")
-    return plays.select(start_time, *model.PLAY_DETAILS, "first_name", "last_name", "gender", *_MATCH)
+    return _star_columns(model.plays_of(events).select(*EVENT_COLUMNS).distinct())
 
 
 def songplays(plays: DataFrame, records: DataFrame) -> DataFrame:
@@ -50,15 +54,32 @@ def write_songs(records: DataFrame, folder: str, *, folder_per_artist: bool = Fa
     return write_parquet(model.song_rows(records), folder, partition_by=layout[:depth], cluster_by=layout[depth:])
 
 
-def load(spark: SparkSession, events_folder: str, songs_folder: str, output_folder: str) -> DataFrame:
-    """Overwrite the star's five folders under ``output_folder`` from JSON files, and return the written fact."""
+def load(spark: SparkSession, events_folder: Source, songs_folder: Source, output_folder: str) -> DataFrame:
+    """Overwrite the star's five folders under ``output_folder`` from JSON files, and return the written fact.
+
+    A value of the wrong JSON type is null. Lines that are not one JSON object go to the folder ``rejects``.
+    """
+    return _load_lines(event_lines(spark, events_folder), song_lines(spark, songs_folder), output_folder)
+
+
+def load_archives(spark: SparkSession, event_archives: Source, song_archives: Source, output_folder: str) -> DataFrame:
+    """Like :func:`load`, straight from zip archives of those files."""
+    return _load_lines(read_zipped_lines(spark, event_archives), read_zipped_lines(spark, song_archives), output_folder)
+
+
+def _load_lines(events: DataFrame, songs: DataFrame, output_folder: str) -> DataFrame:
+    spark = events.sparkSession
+    wanted = screen_events(events, _AS_TYPED).where((F.col("page") == model.PLAY_PAGE) | is_rejected())
+    catalog = parse_json_lines(songs, RECORD_COLUMNS, cleaning=_AS_TYPED)
     with temporary_folder(spark, "load") as scratch:
-        # Each input feeds three outputs, so it is parsed and deduplicated once.
-        plays, records = run_together(
+        # Each input feeds four outputs, so it is parsed and deduplicated once.
+        counted = run_together(
             spark,
-            lambda: materialize(distinct_plays(read_events(spark, events_folder)), scratch),
-            lambda: materialize(distinct_records(read_catalog(spark, songs_folder)), scratch),
+            lambda: materialize(wanted.groupBy(*EVENT_COLUMNS, *REJECT_COLUMNS).count(), scratch),
+            lambda: materialize(catalog.groupBy(*RECORD_COLUMNS, *REJECT_COLUMNS).count(), scratch),
         )
+        plays, records = _star_columns(accepted(counted[0])), accepted(counted[1])
+        rejects = stack(counted).where(is_reported()).withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         fact, *_ = run_together(
             spark,
             lambda: write_parquet(songplays(plays, records), f"{output_folder}/songplays", _BY_MONTH),
@@ -66,5 +87,11 @@ def load(spark: SparkSession, events_folder: str, songs_folder: str, output_fold
             lambda: write_parquet(model.artist_rows(records), f"{output_folder}/artists"),
             lambda: write_parquet(model.user_rows(plays), f"{output_folder}/users"),
             lambda: write_parquet(time(plays), f"{output_folder}/time", _BY_MONTH),
+            lambda: write_parquet(rejects.select(*REJECT_COLUMNS), f"{output_folder}/rejects"),
         )
     return fact
+
+
+def _star_columns(plays: DataFrame) -> DataFrame:
+    start_time = from_epoch_millis(F.col("ts"), floor_to=SECOND_MILLIS).alias("start_time")
+    return plays.select(start_time, *model.PLAY_DETAILS, "first_name", "last_name", "gender", *_MATCH)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlathe.folders import materialized
 from starlathe.functions.text import full_name
-from starlathe.operators.merge import last_per_key, rows_to_insert, upsert_columns
+from starlathe.operators.merge import first_and_last_per_key, last_per_key, rows_to_insert, upsert_columns
 from starlathe.plans.plays import model
 from starlathe.plans.plays.upsert import ARTISTS
 from starlathe.sinks.table import Table
@@ -34,13 +35,15 @@ def merge_users(events: DataFrame, warehouse: Warehouse) -> None:
     """Insert the new users of a batch of events, and move known ones to their latest level.
 
     Event time decides, not arrival: name and gender are those of the earliest play, the level that of the latest.
+    Only the rows of the batch's users are written.
     """
     plays = model.with_numeric_user(model.plays_of(events)).dropna(subset=["user_id", "ts"])
     batch = plays.select(*model.USER_COLUMNS, F.col("ts").alias("first_play_ts"), F.col("ts").alias("last_play_ts"))
     keep, update = ["first_play_ts", "first_name", "last_name", "gender"], ["last_play_ts", "level"]
     warehouse.create(CURRENT_USERS)
-    merged = upsert_columns(warehouse.read(CURRENT_USERS), batch, CURRENT_USERS.key, keep, update)
-    warehouse.replace(CURRENT_USERS, merged)
+    with materialized(first_and_last_per_key(batch, CURRENT_USERS.key, keep, update)) as arrived:
+        known = warehouse.read(CURRENT_USERS).join(arrived, "user_id", "left_semi")
+        warehouse.upsert(CURRENT_USERS, upsert_columns(known, arrived, CURRENT_USERS.key, keep, update))
 
 
 def insert_artists(records: DataFrame, warehouse: Warehouse) -> None:

@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 
 from starlathe.folders import scratch_folder
 from starlathe.operators.batches import monthly_batches, ordered_batches
-from starlathe.operators.rejects import accepted
-from starlathe.plans.plays import lake, merges, model, refresh, reports, staged, upsert
+from starlathe.plans.plays import history, lake, merges, model, refresh, reports, staged, upsert
 from starlathe.plans.plays.inputs import EVENT_CLEANING, with_staged_types
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import read_table
 
+# An analyst's query on the keyed load's star: its matched plays, labelled from all four dimensions.
+LABELLED_PLAYS = """
+SELECT plays.start_time, time.weekday, plays.user_id, plays.level, users.level AS current_level,
+       plays.song_id, songs.title, artists.name AS artist_name
+FROM songplays AS plays
+JOIN songs ON songs.song_id = plays.song_id
+JOIN artists ON artists.artist_id = plays.artist_id
+LEFT JOIN users ON users.user_id = plays.user_id
+LEFT JOIN time ON time.start_time = plays.start_time
+"""
+
 
 def top_songs_by_month(spark: SparkSession, data_dir: str, k: int = 10, view: str = "matched_plays") -> DataFrame:
     """The songs that free and paid users play most in each month. The matched plays stay open to SQL as ``view``."""
@@ -41,6 +51,24 @@ def users_upsert_level(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return model.user_rows(warehouse.read(merges.CURRENT_USERS))
 
 
+def user_level_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep each user's subscription levels with the periods in which they held, one month of deliveries at a time."""
+    warehouse = warehouse or Warehouse.scratch(spark, "plays")
+    warehouse.create(history.LEVEL_HISTORY)
+    for batch in monthly_batches(_events(spark, data_dir), "file_date"):
+        history.merge_level_history(batch, warehouse)
+    return warehouse.read(history.LEVEL_HISTORY)
+
+
+def stored_warehouse_sql(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, statement: str = LABELLED_PLAYS
+) -> DataFrame:
+    """Store the keyed load's star, then open it by its location alone and answer a SQL query from it."""
+    warehouse = warehouse or Warehouse.scratch(spark, "plays")
+    upsert.load_tables(_events(spark, data_dir), _catalog(spark, data_dir), warehouse)
+    return Warehouse.open(spark, warehouse.root).sql(statement)
+
+
 def artists_insert_ignore(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 3
 ) -> DataFrame:
@@ -57,6 +85,7 @@ def session_playlists_upsert(spark: SparkSession, data_dir: str, warehouse: Ware
     warehouse.create(merges.SESSION_PLAYLISTS)
     for batch in monthly_batches(_events(spark, data_dir), "file_date"):
         merges.merge_playlists(batch, warehouse)
+    warehouse.compact(merges.SESSION_PLAYLISTS)
     return warehouse.read(merges.SESSION_PLAYLISTS)
 
 
@@ -131,7 +160,7 @@ def dim_time_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_users_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh's users: distinct over the cleaned plays."""
-    return refresh.users(_cleaned_events(spark, data_dir))
+    return refresh.users(_cleaned_plays(spark, data_dir))
 
 
 def dim_artists_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +170,7 @@ def dim_artists_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_time_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh's times: each second of its fact once, with Sunday as weekday 0."""
-    return refresh.time(accepted(refresh.songplays(_cleaned_events(spark, data_dir), _catalog(spark, data_dir))))
+    return refresh.time(_cleaned_plays(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +181,8 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_catalog")
 
 
-def _cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _events(spark, data_dir)
+def _cleaned_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays are chosen before they are cleaned, so that the filter reaches the scan."""
+    events = model.plays_of(_events(spark, data_dir))
     cleaned = {name: EVENT_CLEANING.apply(F.col(name)) for name, kind in events.dtypes if kind == "string"}
     return with_staged_types(events.withColumns(cleaned))

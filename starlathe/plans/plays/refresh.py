@@ -7,13 +7,13 @@ from starlathe.functions.numbers import round_half_up
 from starlathe.functions.text import hash_key
 from starlathe.functions.times import Weekdays, floor_to_second
 from starlathe.operators.joins import join_balanced
-from starlathe.operators.quality import require_rows
 from starlathe.operators.rejects import REJECT_COLUMNS, is_rejected, screen_required
 from starlathe.plans.plays import model, staged
 from starlathe.plans.plays.inputs import EVENT_CLEANING, stage_inputs
 from starlathe.session import run_together
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
+from starlathe.sources.lines import Source
 
 SONGPLAYS = Table("songplays", {"playid": "string", **model.SONGPLAY_COLUMNS}, screened=True)
 USERS = Table("users", model.USER_COLUMNS)
@@ -21,6 +21,8 @@ SONGS = Table("songs", {**model.SONG_COLUMNS, "duration": model.WHOLE_NUMBER})
 ARTISTS = Table("artists", {**model.ARTIST_COLUMNS, "latitude": model.WHOLE_NUMBER, "longitude": model.WHOLE_NUMBER})
 TIME = Table("time", model.TIME_COLUMNS, key=["start_time"])
 
+_REQUIRED = ["ts", "session_id", "user_id"]
+
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The screened fact of staged events.
@@ -29,7 +31,7 @@ def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     and length in whole seconds, or one row with null ids. ``playid`` hashes session and second, so it can repeat.
     """
     seconds = round_half_up(F.col("length")).alias("seconds")
-    plays = screen_required(model.plays_of(events), ["ts", "session_id", "user_id"]).select(
+    plays = screen_required(model.plays_of(events), _REQUIRED).select(
         floor_to_second(F.col("ts")).alias("start_time"),
         *model.PLAY_DETAILS,
         # A play that is set aside must match nothing, or it would be reported once per match.
@@ -55,24 +57,24 @@ def artists(catalog: DataFrame) -> DataFrame:
     return model.with_whole_numbers(model.artist_rows(catalog), "latitude", "longitude").distinct()
 
 
-def time(fact: DataFrame) -> DataFrame:
-    return model.time_rows(fact.select("start_time").distinct(), Weekdays.SUNDAY_0)
+def time(events: DataFrame) -> DataFrame:
+    """The distinct times of the fact. Every complete play has a row there, so the catalogue isn't needed."""
+    seconds = model.plays_of(events).dropna(subset=_REQUIRED).select(floor_to_second(F.col("ts")).alias("start_time"))
+    return model.time_rows(seconds.distinct(), Weekdays.SUNDAY_0)
 
 
-def load(events_folder: str, songs_folder: str, warehouse: Warehouse) -> DataFrame:
-    """Do one scheduled run and return the stored fact. Raises if any of the five tables ends up empty.
+def load(events_folder: Source, songs_folder: Source, warehouse: Warehouse) -> DataFrame:
+    """Do one scheduled run and return the stored fact.
 
-    Every table is replaced whole from the files alone, so a run that stopped midway is simply started again.
+    All five tables are written and checked before any is published. If one is empty or cannot be written, the run
+    raises and the previous star stays; it can simply be started again.
     """
     events, catalog = stage_inputs(events_folder, songs_folder, warehouse, EVENT_CLEANING)
-
-    def reload_fact_and_time() -> dict[str, DataFrame]:
-        fact = warehouse.replace(SONGPLAYS, songplays(events, catalog))
-        return {SONGPLAYS.name: fact, TIME.name: warehouse.replace(TIME, time(fact))}
-
-    def reload_other_dimensions() -> dict[str, DataFrame]:
-        return warehouse.replace_all({USERS: users(events), SONGS: staged.songs(catalog), ARTISTS: artists(catalog)})
-
-    timed, others = run_together(warehouse.spark, reload_fact_and_time, reload_other_dimensions)
-    require_rows(timed | others)
-    return timed[SONGPLAYS.name]
+    dimensions = {TIME: time(events), USERS: users(events), SONGS: staged.songs(catalog), ARTISTS: artists(catalog)}
+    fact, others = run_together(
+        warehouse.spark,
+        lambda: warehouse.draft(SONGPLAYS, songplays(events, catalog)),
+        lambda: warehouse.draft_all(dimensions),
+    )
+    warehouse.publish(fact, *others, checked=True)
+    return warehouse.read(SONGPLAYS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starlathe.functions.numbers import round_half_up
 from starlathe.functions.text import empty_to_null
-from starlathe.functions.times import Weekdays, calendar_fields, from_epoch_millis, weekday_number
+from starlathe.functions.times import Weekdays, calendar_fields, from_epoch_millis, is_epoch_millis, weekday_number
 from starlathe.operators.joins import join_balanced
 from starlathe.operators.ranking import top_k_per_group
 from starlathe.plans.plays.model import TIME_FIELDS, as_played, plays_of
@@ -16,7 +16,8 @@ _NAMES = ["song", "artist"]
 def event_times(events: DataFrame) -> DataFrame:
     """Each distinct event time with its calendar fields and its weekday in all four numberings."""
     time = F.col("start_time")
-    times = events.select("ts").dropna().distinct().select(from_epoch_millis(F.col("ts")).alias("start_time"))
+    instants = events.select("ts").where(is_epoch_millis(F.col("ts"))).distinct()
+    times = instants.select(from_epoch_millis(F.col("ts")).alias("start_time"))
     weekdays = (weekday_number(time, numbering).alias(f"weekday_{numbering.value}") for numbering in Weekdays)
     return times.select(time, *calendar_fields(time, *TIME_FIELDS), *weekdays)
 
@@ -63,7 +64,8 @@ def missing_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each play with a time and level whose title and artist are listed, once, with the smallest such ``song_id``."""
     ids = as_played(catalog).groupBy(*_NAMES).agg(F.min("song_id").alias("song_id"))
-    plays = plays_of(events).select(*_NAMES, "ts", "user_id", "level").dropna(subset=[*_NAMES, "ts", "level"])
+    timed = plays_of(events).where(is_epoch_millis(F.col("ts")))
+    plays = timed.select(*_NAMES, "ts", "user_id", "level").dropna(subset=[*_NAMES, "level"])
     time = from_epoch_millis(F.col("ts"))
     return join_balanced(plays, ids, _NAMES).select(
         time.alias("start_time"), *calendar_fields(time, "year", "month"), "user_id", "level", "song_id", *_NAMES

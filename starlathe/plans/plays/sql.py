@@ -135,3 +135,26 @@ DIM_TIME_REFRESH = f"""
 SELECT {_CALENDAR}, dayofweek(start_time)::INT AS weekday
 FROM (SELECT DISTINCT {WHOLE_SECOND} AS start_time FROM {COMPLETE_PLAYS})
 """
+
+FIRST_MATCHES = f"""(
+    SELECT title, name, duration, song_id, artist_id
+    FROM (FROM song_catalog QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_path) = 1)
+    JOIN ({DIM_ARTISTS_UPSERT}) USING (artist_id)
+    QUALIFY row_number() OVER (PARTITION BY title, name, duration ORDER BY file_path) = 1)"""
+
+STORED_WAREHOUSE_SQL = f"""
+SELECT epoch_ms(ts) AS start_time, (isodow(start_time) - 1)::INT AS weekday, user_id, plays.level,
+       users.level AS current_level, song_id, title, name AS artist_name
+FROM {TYPED_PLAYS} plays JOIN {FIRST_MATCHES} ON title = song AND name = artist AND duration = length
+LEFT JOIN ({DIM_USERS_UPSERT}) users USING (user_id)
+"""
+
+USER_LEVEL_HISTORY = f"""
+WITH instants AS (
+    SELECT user_id, ts, max(level) AS level FROM {TYPED_PLAYS}
+    WHERE user_id IS NOT NULL AND level IS NOT NULL AND ts BETWEEN -62135596800000 AND 253402300799999 GROUP BY ALL),
+changes AS (FROM instants QUALIFY level IS DISTINCT FROM lag(level) OVER (PARTITION BY user_id ORDER BY ts))
+SELECT user_id, (row_number() OVER own)::INT AS version, level, epoch_ms(ts) AS valid_from,
+       epoch_ms(lead(ts) OVER own) AS valid_to
+FROM changes WINDOW own AS (PARTITION BY user_id ORDER BY ts)
+"""

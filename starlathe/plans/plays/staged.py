@@ -7,13 +7,13 @@ from starlathe.folders import temporary_folder
 from starlathe.functions.times import Weekdays
 from starlathe.operators.joins import join_balanced
 from starlathe.operators.keys import with_dense_key
-from starlathe.operators.rows import stack
 from starlathe.plans.plays import model
 from starlathe.plans.plays.inputs import stage_inputs
 from starlathe.session import run_together
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.json_lines import TextCleaning
+from starlathe.sources.lines import Source
 
 SONGPLAYS = Table(
     "songplays",
@@ -64,21 +64,19 @@ def songplays(events: DataFrame, catalog: DataFrame, scratch: str | None = None)
     plays = plays.select("start_time", *model.PLAY_DETAILS, *match)
     records = model.as_played(catalog).select(*match, "song_id", "artist_id").dropna()
     is_complete = F.col("start_time").isNotNull() & F.col("session_id").isNotNull()
-    complete, incomplete = (
-        join_balanced(plays.where(chosen), records, match, many_to_many=True) for chosen in (is_complete, ~is_complete)
-    )
-    numbered = with_dense_key(complete.drop(*match), "songplay_id", start=0, scratch=scratch)
-    return stack([numbered, incomplete.drop(*match)])
+    pairs = join_balanced(plays, records, match, many_to_many=True).drop(*match)
+    return with_dense_key(pairs, "songplay_id", start=0, scratch=scratch, only=is_complete)
 
 
-def load(events_folder: str, songs_folder: str, warehouse: Warehouse) -> DataFrame:
+def load(events_folder: Source, songs_folder: Source, warehouse: Warehouse) -> DataFrame:
     """Create and fill two staging and five star tables anew from JSON files, and return the stored fact."""
     events, catalog = stage_inputs(events_folder, songs_folder, warehouse, TextCleaning())
     dimensions = {USERS: users(events), SONGS: songs(catalog), ARTISTS: artists(catalog), TIME: time(events)}
     with temporary_folder(warehouse.spark, "load") as scratch:
-        fact, _ = run_together(
+        fact, others = run_together(
             warehouse.spark,
-            lambda: warehouse.replace(SONGPLAYS, songplays(events, catalog, scratch)),
-            lambda: warehouse.replace_all(dimensions),
+            lambda: warehouse.draft(SONGPLAYS, songplays(events, catalog, scratch)),
+            lambda: warehouse.draft_all(dimensions),
         )
-    return fact
+    warehouse.publish(fact, *others)
+    return warehouse.read(SONGPLAYS)

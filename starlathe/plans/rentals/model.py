@@ -1,6 +1,6 @@
 """The normalised rental tables, the star that is derived from them, and one view of sales over either."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,6 @@ from starlathe.functions.text import full_name
 from starlathe.functions.times import calendar_fields, date_key, is_weekend
 from starlathe.operators.joins import Dimension, join_balanced
 from starlathe.operators.keys import with_dense_key
-from starlathe.operators.sampling import with_true_size
 from starlathe.operators.star import Star
 from starlathe.schemas import conform, pick
 from starlathe.sinks.table import Table
@@ -115,7 +114,7 @@ def movie_dimension(films: DataFrame) -> DataFrame:
 
 def store_dimension(tables: RentalTables, load_date: date | None = None) -> DataFrame:
     """One row per store with a known address."""
-    located = join_balanced(tables.stores, tables.addresses, ["address_id"])
+    located = tables.stores.join(tables.addresses, "address_id")
     return conform(located.withColumns({"store_key": "store_id", **_validity(load_date)}), DIM_STORE.columns)
 
 
@@ -165,9 +164,9 @@ def _source_dimension(tables: RentalTables, name: str) -> Dimension:
         case "movie":
             return Dimension(movie_dimension(tables.films), "movie_key")
         case "customer":
-            return Dimension(customer_dimension(tables), "customer_key")
+            return Dimension(customer_dimension(tables), "customer_key", base=tables.customers)
         case "store":
-            return _store_places(with_true_size(store_dimension(tables)))
+            return replace(_store_places(store_dimension(tables)), base=tables.stores)
         case "payer":
             payers = tables.customers.select("customer_id", full_name("first_name", "last_name"), "active")
             return Dimension(payers.toDF("customer_key", "customer_name", "active"), "customer_key")

@@ -1,4 +1,7 @@
-"""The rental reports and jobs on a folder of source tables. Without a ``warehouse``, results go to scratch space."""
+"""The rental reports and jobs on a folder of source tables. Without a ``warehouse``, results go to scratch space.
+
+A report with the parameter ``star`` can be pointed at the folder of a stored star, and then reads nothing else.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.operators.keys import with_sequence_key
-from starlathe.operators.ordering import Order, descending
+from starlathe.operators.ordering import Order, descending, sort_keys
 from starlathe.operators.ranking import top_k
 from starlathe.operators.star import Grouping, Star, all_groupings, stacked_subtotals
 from starlathe.plans.rentals import jobs, model, reports
@@ -21,6 +24,7 @@ LOAD_DATE = date(2018, 3, 1)
 CUBE_LEVELS = ("day", "rating", "city")
 DICE = {"rating": ("PG", "PG-13"), "city": ("Bellevue", "Lancaster"), "day": (1, 15, 30)}
 PAYMENT_ORDER = ("payment_date", descending("amount"), "payment_id")
+REPORT_LEVELS = ("year", "quarter", "language", "customer_country", "store_country")
 
 
 def rental_star_build(
@@ -40,6 +44,23 @@ def rental_star_missing_keys(spark: SparkSession, data_dir: str, warehouse: Ware
     return warehouse.read(jobs.MISSING_KEYS)
 
 
+def stored_star_report(
+    spark: SparkSession,
+    data_dir: str,
+    levels: Sequence[str] = REPORT_LEVELS,
+    members: Mapping[str, Sequence] | None = None,
+    with_subtotals: bool = False,
+    limit: int | None = None,
+    star: str | None = None,
+) -> DataFrame:
+    """Sales and revenue by any levels and member filters, from a stored star. Without ``star``, one is stored first."""
+    if star is None:
+        warehouse = Warehouse.scratch(spark, "rentals")
+        jobs.build_star(RentalTables.read(spark, data_dir), warehouse)
+        star = warehouse.root
+    return reports.sales_report(_sales(spark, data_dir, star=star), levels, members, with_subtotals, limit)
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: one row per day with payments."""
     return model.date_dimension(read_table(spark, data_dir, "film_payments"))
@@ -68,8 +89,9 @@ def payment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_sequence_keys(
     spark: SparkSession, data_dir: str, order_by: Order = PAYMENT_ORDER, start: int = 1
 ) -> DataFrame:
-    """Each payment with its position in an order: a dense surrogate key that every run repeats."""
-    keyed = with_sequence_key(read_table(spark, data_dir, "film_payments"), "sequence_key", order_by, start)
+    """Each payment with its position in an order, ties by id: a dense surrogate key that every run repeats."""
+    order = order_by if any(key.name == "payment_id" for key in sort_keys(order_by)) else [*order_by, "payment_id"]
+    keyed = with_sequence_key(read_table(spark, data_dir, "film_payments"), "sequence_key", order, start)
     return keyed.select("payment_id", "sequence_key", "payment_date", "amount")
 
 
@@ -125,25 +147,19 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.months_by_revenue(read_table(spark, data_dir, "film_payments"))
 
 
-def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_country(spark: SparkSession, data_dir: str, star: str | None = None) -> DataFrame:
     """Revenue by the customer's country."""
-    return reports.revenue_by(_sales(spark, data_dir, "customer"), "country")
+    return reports.revenue_by(_sales(spark, data_dir, "customer", star=star), "country")
 
 
-def revenue_movie_city_month(spark: SparkSession, data_dir: str, source: str = "normalised") -> DataFrame:
-    """Revenue by film title, customer city and month. The ``source``, "normalised" or "star", doesn't change it."""
-    if source == "normalised":
-        star = _sales(spark, data_dir, "movie", "customer")
-    elif source == "star":
-        star = jobs.build_star(RentalTables.read(spark, data_dir), Warehouse.scratch(spark, "rentals"))
-    else:
-        raise ValueError(f"The source must be 'normalised' or 'star', not {source!r}.")
-    return reports.revenue_by(star, "title", "city", "month")
+def revenue_movie_city_month(spark: SparkSession, data_dir: str, star: str | None = None) -> DataFrame:
+    """Revenue by film title, customer city and month. The normalised tables and a star give the same answer."""
+    return reports.revenue_by(_cube(spark, data_dir, star), "title", "city", "month")
 
 
 def revenue_movie_city_month_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by film title, customer city and month, answered from a newly stored star."""
-    return revenue_movie_city_month(spark, data_dir, source="star")
+    return stored_star_report(spark, data_dir, ["title", "city", "month"]).drop("sales")
 
 
 def revenue_movie_city_first_months(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -151,56 +167,70 @@ def revenue_movie_city_first_months(spark: SparkSession, data_dir: str, k: int =
     return top_k(revenue_movie_city_month(spark, data_dir), ["month", F.desc("revenue"), "title", "city"], k)
 
 
-def olap_base(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def olap_base(spark: SparkSession, data_dir: str, k: int = 20, star: str | None = None) -> DataFrame:
     """The best cells of the revenue cube by day of the month, film rating and customer city."""
-    return reports.best_cells(_sales(spark, data_dir, "movie", "customer"), CUBE_LEVELS, k)
+    return reports.best_cells(_cube(spark, data_dir, star), CUBE_LEVELS, k)
 
 
-def olap_roll_up(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def olap_roll_up(spark: SparkSession, data_dir: str, k: int = 20, star: str | None = None) -> DataFrame:
     """The best cells of the revenue cube, rolled up from city to country."""
-    return reports.best_cells(_sales(spark, data_dir, "movie", "customer"), ["day", "rating", "country"], k)
+    return reports.best_cells(_cube(spark, data_dir, star), ["day", "rating", "country"], k)
 
 
-def olap_drill_down(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def olap_drill_down(spark: SparkSession, data_dir: str, k: int = 20, star: str | None = None) -> DataFrame:
     """The best cells of the revenue cube, drilled down from city to district."""
-    return reports.best_cells(_sales(spark, data_dir, "movie", "customer"), ["day", "rating", "district"], k)
+    return reports.best_cells(_cube(spark, data_dir, star), ["day", "rating", "district"], k)
 
 
-def olap_slice(spark: SparkSession, data_dir: str, rating: str = "PG-13", k: int = 20) -> DataFrame:
+def olap_slice(
+    spark: SparkSession, data_dir: str, rating: str = "PG-13", k: int = 20, star: str | None = None
+) -> DataFrame:
     """The best cells of the revenue cube, sliced at one film rating."""
-    return reports.best_cells(_sales(spark, data_dir, "movie", "customer").slice("rating", rating), CUBE_LEVELS, k)
+    return reports.best_cells(_cube(spark, data_dir, star).slice("rating", rating), CUBE_LEVELS, k)
 
 
-def olap_dice(spark: SparkSession, data_dir: str, members: Mapping[str, Sequence] = DICE, k: int = 20) -> DataFrame:
+def olap_dice(
+    spark: SparkSession, data_dir: str, members: Mapping[str, Sequence] = DICE, k: int = 20, star: str | None = None
+) -> DataFrame:
     """The best cells of the revenue cube, diced to a few ratings, cities and days."""
-    return reports.best_cells(_sales(spark, data_dir, "movie", "customer").dice(members), CUBE_LEVELS, k)
+    return reports.best_cells(_cube(spark, data_dir, star).dice(members), CUBE_LEVELS, k)
 
 
-def revenue_month_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_month_country(spark: SparkSession, data_dir: str, star: str | None = None) -> DataFrame:
     """Revenue by month and store country, in that order, without subtotals."""
-    cells = reports.revenue_by(_sales(spark, data_dir, "movie", "store"), "month", "store_country")
+    cells = reports.revenue_by(_sales(spark, data_dir, "movie", "store", star=star), "month", "store_country")
     return cells.withColumnRenamed("store_country", "country").orderBy("month", "country")
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, star: str | None = None) -> DataFrame:
     """Revenue by month and store country with every subtotal and the grand total."""
-    cube = reports.revenue_subtotals(_sales(spark, data_dir, "movie", "store"), ["month", "store_country"])
+    cube = reports.revenue_subtotals(_sales(spark, data_dir, "movie", "store", star=star), ["month", "store_country"])
     return cube.withColumnRenamed("store_country", "country")
 
 
-def revenue_cube_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube_stacked(spark: SparkSession, data_dir: str, star: str | None = None) -> DataFrame:
     """The rows of the revenue cube, made as four separate reports and stacked."""
     levels = ["month", "country"]
-    return stacked_subtotals(revenue_month_country(spark, data_dir), levels, "revenue", all_groupings(levels))
+    return stacked_subtotals(revenue_month_country(spark, data_dir, star), levels, "revenue", all_groupings(levels))
 
 
 def revenue_grouping_sets(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, groupings: Sequence[Grouping] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    groupings: Sequence[Grouping] | None = None,
+    star: str | None = None,
 ) -> DataFrame:
     """Store revenue for chosen groupings of day, rating and city, so that later reports need not read the fact."""
     warehouse = warehouse or Warehouse.scratch(spark, "rentals")
-    return jobs.store_revenue_summary(_sales(spark, data_dir, "movie", "customer"), warehouse, groupings)
+    return jobs.store_revenue_summary(_cube(spark, data_dir, star), warehouse, groupings)
+
+
+def _cube(spark: SparkSession, data_dir: str, star: str | None) -> Star:
+    return _sales(spark, data_dir, "movie", "customer", star=star)
 
 
-def _sales(spark: SparkSession, data_dir: str, *dimensions: str) -> Star:
+def _sales(spark: SparkSession, data_dir: str, *dimensions: str, star: str | None = None) -> Star:
+    if star:
+        return model.stored_sales(Warehouse.open(spark, star)).require(*dimensions)
     return model.sales(RentalTables.read(spark, data_dir), *dimensions)

@@ -1,18 +1,20 @@
 """Revenue reports. Sums are exact and include refunds; places and titles with equal names merge."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.functions.numbers import money_sum
-from starlathe.operators.joins import join_balanced
+from starlathe.operators.joins import Dimension, join_dimensions
 from starlathe.operators.ranking import top_k
-from starlathe.operators.sampling import with_true_size
 from starlathe.operators.star import Grouping, Star, all_groupings, subtotals
 from starlathe.plans.rentals.model import RentalTables, customer_dimension, sales
 
+_ALIASES = {f"customer_{name}": name for name in ("district", "city", "country", "postal_code")}
+
 
 def revenue_by(star: Star, *levels: str) -> DataFrame:
     """The revenue of each cell. Rolling up and drilling down are this report at a coarser or finer level."""
@@ -29,6 +31,26 @@ def revenue_subtotals(star: Star, levels: Sequence[str], groupings: Sequence[Gro
     return subtotals(revenue_by(star, *levels), levels, "revenue", groupings or all_groupings(levels))
 
 
+def sales_report(
+    star: Star,
+    levels: Sequence[str],
+    members: Mapping[str, Collection[object]] | None = None,
+    with_subtotals: bool = False,
+    limit: int | None = None,
+) -> DataFrame:
+    """The number of ``sales`` and the ``revenue`` by any levels, for the sales whose attributes are among ``members``.
+
+    The customer's place may be prefixed like the store's, as in ``customer_country``. ``with_subtotals`` adds the rest
+    of the cube, told apart by ``grouping_level``. ``limit`` keeps the rows with most revenue.
+    """
+    diced = star.dice({_ALIASES.get(name, name): values for name, values in (members or {}).items()})
+    facts = diced.select(*(_ALIASES.get(name, name) for name in levels), "sales_amount").toDF(*levels, "_amount")
+    cells = facts.groupBy(*levels).agg(F.count("*").alias("sales"), money_sum("_amount").alias("revenue"))
+    if with_subtotals:
+        cells = subtotals(cells, levels, ["sales", "revenue"], all_groupings(levels))
+    return cells if limit is None else cells.orderBy(F.desc("revenue"), *map(F.asc_nulls_last, levels)).limit(limit)
+
+
 def payment_overview(payments: DataFrame) -> DataFrame:
     return payments.agg(
         F.count("*").alias("payments"),
@@ -87,14 +109,14 @@ def big_spenders(tables: RentalTables, above: Decimal) -> DataFrame:
     Titles belong to the customer, not to the payment, so a payment gives up to one row per film on offer.
     """
     big_sales = sales(tables, "store", "payer").where("sales_amount", F.col("sales_amount") > above)
-    details = ["customer_name", "active", "store_key", "store_district"]
-    spent = with_true_size(big_sales.select("payment_id", "customer_key", *details))
-    payers = with_true_size(big_sales.facts.select("customer_key").distinct())
-
+    payers = Dimension(big_sales.facts.select("customer_key").distinct(), "customer_key")
+    titles = Dimension(tables.films.select("film_id", "title"), "film_id")
     rentals = tables.rentals.select(F.col("customer_id").alias("customer_key"), "film_id")
-    their_rentals = join_balanced(rentals, payers, ["customer_key"], "left_semi")
-    titles = tables.films.select("film_id", F.col("title").alias("item_name"))
-    items = join_balanced(their_rentals, titles, ["film_id"]).select("customer_key", "item_name").distinct()
+    their_rentals = join_dimensions(rentals, [payers, titles])
+    rented = their_rentals.groupBy("customer_key").agg(F.collect_set("title").alias("items"))
 
-    pairs = join_balanced(spent, items, ["customer_key"]).select("payment_id", "item_name", *details)
+    details = ["customer_name", "active", "store_key", "store_district"]
+    with_items = replace(big_sales, dimensions={**big_sales.dimensions, "rented": Dimension(rented, "customer_key")})
+    spent = with_items.select("payment_id", "items", *details)
+    pairs = spent.select("payment_id", F.explode("items").alias("item_name"), *details)
     return pairs.withColumnRenamed("store_key", "store_id")

@@ -165,3 +165,9 @@ SELECT grouping(day, rating, city)::INT AS grouping_level, day, rating, city, {_
 FROM (SELECT {_DAY} AS day, f.rating, a.city, p.amount FROM {_SALES} {_FILM} {_HOME}) p
 GROUP BY CUBE (day, rating, city) HAVING count(*) > 0
 """
+
+STORED_STAR_REPORT = f"""
+SELECT year(p.payment_date)::INT AS year, quarter(p.payment_date)::INT AS quarter, f.language_name AS language,
+       a.country AS customer_country, sa.country AS store_country, count(*) AS sales, {_REVENUE} AS revenue
+FROM {_SALES} {_FILM} {_HOME} {_STORE_PLACE} GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import SOURCE_TABLES
 from starlathe.sources.delimited import Field, RecordLayout, parse_records
-from starlathe.sources.lines import read_lines
+from starlathe.sources.lines import Files, Source, read_lines
 
 _WIDE = SOURCE_TABLES["product_reviews"]
 _REVIEW = pick(_WIDE, "customer_id", "review_date", "review_rating", "review_votes", "review_helpful_votes")
@@ -22,7 +22,7 @@ _SIMILAR = {"list_column": "similar_product_ids", "element": "similar_product_id
 # A line of the headerless yearly files. Dates are written yyyy-MM-dd and lists {a,b}.
 REVIEW_LINE = RecordLayout([Field(name, data_type) for name, data_type in _WIDE.items()])
 
-PRODUCT_REVIEWS = Table("product_reviews", _WIDE, screened=True)
+PRODUCT_REVIEWS = Table("product_reviews", _WIDE, from_lines=True)
 
 CATEGORIES = Table("categories", {"category_key": "bigint", **_CATEGORY}, key=["category_key"])
 PRODUCTS = Table(
@@ -36,10 +36,10 @@ LINKS = Table(
 REVIEWS = Table("reviews", {**_REVIEW, "product_key": "bigint"})
 
 
-def load_reviews(folder: str, warehouse: Warehouse, compression: str = "zstd") -> DataFrame:
+def load_reviews(source: Source, warehouse: Warehouse, compression: str = "zstd") -> DataFrame:
     """Replace the columnar review table from the CSV files under a folder. Every line is stored or set aside."""
-    screened = parse_records(read_lines(warehouse.spark, folder), REVIEW_LINE)
-    return warehouse.replace(replace(PRODUCT_REVIEWS, compression=compression), screened)
+    screened = parse_records(read_lines(warehouse.spark, source), REVIEW_LINE)
+    return warehouse.replace(replace(PRODUCT_REVIEWS, compression=compression), screened, Files.of(source))
 
 
 def normalize(wide: DataFrame, warehouse: Warehouse) -> None:

@@ -11,6 +11,7 @@ from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import SOURCE_TABLES
 from starlathe.sources.delimited import CsvFormat, read_csv
+from starlathe.sources.lines import Source
 
 TRIPS = Table("trips", SOURCE_TABLES["bike_trips"])
 STATIONS = Table("stations", SOURCE_TABLES["bike_stations"], key=["station_id"])
@@ -29,13 +30,13 @@ YOUNGER_AFTER = 2000
 OLDER_UP_TO = 1945
 
 
-def load_csv(folder: str, table: Table, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
+def load_csv(folder: Source, table: Table, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Create a table, load it from CSV files and check that it has rows. Returns it as stored."""
     return warehouse.replace_checked(table, read_csv(warehouse.spark, folder, table.columns, csv_format))
 
 
 def load_station_traffic(
-    trips_folder: str, stations_folder: str, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()
+    trips_folder: Source, stations_folder: Source, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Load and check trips and stations, and only then rebuild the table of traffic per station."""
     trips, _ = run_together(
@@ -53,7 +54,7 @@ def store_facts(warehouse: Warehouse, source: Table, destination: str, group: st
 
 
 def load_trip_facts(
-    trips_folder: str,
+    trips_folder: Source,
     warehouse: Warehouse,
     csv_format: CsvFormat = CsvFormat(),
     group: str = "bikeid",

@@ -5,6 +5,7 @@ Deliveries are found through a template such as ``/landing/trips/{year}/{month:0
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -20,6 +21,7 @@ from starlathe.session import run_together
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.delimited import CsvFormat, read_csv
+from starlathe.sources.lines import Files, Source
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ def with_month(trips: DataFrame) -> DataFrame:
 
 
 def load_month(
-    template: str, logical_date: date, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()
+    template: Source, logical_date: date, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Replace the month of a date by its delivery, which must exist, and return the whole table."""
     warehouse.create(MONTHLY_TRIPS)
@@ -50,8 +52,8 @@ def load_month(
 
 
 def backfill(
-    template: str,
-    stations_folder: str,
+    template: Source,
+    stations_folder: Source,
     first_month: date,
     last_month: date,
     warehouse: Warehouse,
@@ -59,7 +61,7 @@ def backfill(
 ) -> DataFrame:
     """Load the stations and every delivered month of a range, and return the trip table. Raises if either is empty."""
     months = months_between(first_month, last_month)
-    delivered = [month for month in months if folders.exists(warehouse.spark, _folder(template, month))]
+    delivered = [month for month in months if folders.exists(warehouse.spark, _delivery(template, month).path)]
     if absent := [f"{month:%Y-%m}" for month in months if month not in delivered]:
         log.warning("No trips were delivered for %s; these months stay as they are.", ", ".join(absent))
 
@@ -73,9 +75,9 @@ def backfill(
     return trips
 
 
-def _replace_months(template: str, months: Sequence[date], warehouse: Warehouse, csv_format: CsvFormat) -> None:
+def _replace_months(template: Source, months: Sequence[date], warehouse: Warehouse, csv_format: CsvFormat) -> None:
     def read(month: date) -> DataFrame | None:
-        trips = read_csv(warehouse.spark, _folder(template, month), TRIPS.columns, csv_format)
+        trips = read_csv(warehouse.spark, _delivery(template, month), TRIPS.columns, csv_format)
         return None if trips.isEmpty() else _confined_to(with_month(trips), month)
 
     deliveries = run_together(warehouse.spark, *(partial(read, month) for month in months))
@@ -93,5 +95,6 @@ def _confined_to(trips: DataFrame, month: date) -> DataFrame:
     return trips.withColumn("month", F.when(belongs, F.col("month")).otherwise(F.raise_error(problem)))
 
 
-def _folder(template: str, month: date) -> str:
-    return template.format(year=month.year, month=month.month)
+def _delivery(template: Source, month: date) -> Files:
+    files = Files.of(template)
+    return replace(files, path=files.path.format(year=month.year, month=month.month))

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlathe.operators.joins import Dimension, join_balanced, join_dimensions
-from starlathe.operators.sampling import with_true_size
+from starlathe.operators.joins import Dimension, join_dimensions
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -12,23 +11,25 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2000
 
 
-def departures_and_arrivals(trips: DataFrame) -> DataFrame:
-    """The trips from and to each station id, from one scan and one aggregation. Works on a stream too."""
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Each trip twice, with the ``station_id`` of its departure and with that of its arrival."""
 
     def end(station_id: str, is_departure: bool) -> Column:
         return F.struct(F.col(station_id).alias("station_id"), F.lit(is_departure).alias("is_departure"))
 
-    ends = trips.select(F.inline(F.array(end("from_station_id", True), end("to_station_id", False))))
-    return ends.groupBy("station_id").agg(
-        F.count_if("is_departure").alias("num_departures"), F.count_if(~F.col("is_departure")).alias("num_arrivals")
-    )
+    return trips.select("*", F.inline(F.array(end("from_station_id", True), end("to_station_id", False))))
+
+
+def traffic_counts() -> tuple[Column, Column]:
+    """The two aggregates of :func:`trip_ends`."""
+    return F.count_if("is_departure").alias("num_departures"), F.count_if(~F.col("is_departure")).alias("num_arrivals")
 
 
 def station_traffic(trips: DataFrame) -> DataFrame:
     """The traffic of stations with both departures and arrivals. A renamed station has its counts under each name."""
     names = trips.select("from_station_id", "from_station_name").distinct().toDF("station_id", "station_name")
-    counts = departures_and_arrivals(trips).where(F.col("num_arrivals") > 0)
-    return join_balanced(names, with_true_size(counts), ["station_id"])
+    counts = trip_ends(trips).groupBy("station_id").agg(*traffic_counts()).where(F.col("num_arrivals") > 0)
+    return names.join(counts, "station_id")
 
 
 def with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:

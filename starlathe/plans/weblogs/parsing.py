@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starlathe.functions.text import parse_digits
 from starlathe.functions.times import parse_zoned_time
 from starlathe.operators.rows import with_column_once
-from starlathe.sources.lines import read_lines
+from starlathe.sources.lines import Source, read_lines
 
 # How a request line starts, the names of the pattern's groups, and how the time is written.
 REQUEST_PATTERN = r'(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)?" (\d{3}) (\S+)'
@@ -30,9 +30,9 @@ NO_CONTENT = "-"
 _REQUEST = re.compile(REQUEST_PATTERN, re.ASCII)
 
 
-def read_access_log(spark: SparkSession, path: str) -> DataFrame:
+def read_access_log(spark: SparkSession, source: Source) -> DataFrame:
     """Parse all log files under a path, plain or gzip."""
-    return parse_access_log(read_lines(spark, path))
+    return parse_access_log(read_lines(spark, source))
 
 
 def parse_access_log(lines: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> DataFrame:

@@ -5,9 +5,12 @@ A folder is overwritten only if all that it holds is earlier output, so a mistyp
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from starlathe.folders import list_names
+from starlathe.operators.keys import is_first_in_task
+from starlathe.operators.ordering import constant_array
 from starlathe.operators.rows import gather
 
 # Spark's defaults escape quotes with a backslash, trim outer spaces and cut times to milliseconds.
@@ -42,6 +45,18 @@ def write_csv(rows: DataFrame, folder: str, *, quote_all: bool = False) -> None:
     _overwriter(rows, folder).options(**LOSSLESS_CSV).csv(folder, header=True, quoteAll=quote_all)
 
 
+def write_csv_fields(rows: DataFrame, fields: Column, header: Sequence[str], folder: str) -> None:
+    """Like :func:`write_csv` with all fields quoted, for an array of texts that may be too wide for columns."""
+
+    def as_line(texts: Column) -> Column:
+        escaped = F.transform(texts, lambda text: F.replace(text, F.lit('"'), F.lit('""')))
+        return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+    opening = F.when(is_first_in_task(), as_line(constant_array(header, "string")))
+    lines = rows.select(F.concat_ws("\n", opening, as_line(fields)))
+    _overwriter(lines, folder).option("maxRecordsPerFile", 0).text(folder)
+
+
 def _overwriter(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     own = ("part-", "_SUCCESS", "_temporary", *(f"{name}=" for name in partition_by))
     if foreign := [name for name in list_names(rows.sparkSession, folder) if not name.startswith(own)]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -14,6 +15,9 @@ from starlathe.sinks.table import Table
 _OWNER = "starlathe"
 _DRAFT = f"{_OWNER}_draft_of_"
 
+# The values of some leading partition columns.
+Partition = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -49,12 +53,11 @@ class Namespace:
         name, definition = self._qualified(table.name), table.definition(buckets)
         # Partitions have locations of their own, so a partitioned table in another folder counts as another table.
         identity = definition + (folder if table.partition_by else "")
-        comment = f"{_OWNER} table {hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-        entry = self._own_entry(table.name)
+        comment, entry = _comment(identity), self._own_entry(table.name)
 
         if entry.get("comment") != comment:
             if entry:
-                self.spark.sql(f"DROP TABLE {name}")
+                self.spark.sql(f"DROP {'VIEW' if entry['type'] == 'VIEW' else 'TABLE'} {name}")
             self.spark.sql(f"CREATE TABLE {name} {definition} COMMENT {_literal(comment)} LOCATION {_literal(folder)}")
         elif folder not in (entry["location"], unquote(entry["location"])):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
@@ -63,6 +66,20 @@ class Namespace:
         elif entry:
             self.spark.catalog.refreshTable(name)
 
+    def define_view(self, table: Table, query: str) -> None:
+        """Make a table's entry stand for a query."""
+        name, comment, entry = self._qualified(table.name), _comment(query), self._own_entry(table.name)
+        if entry and entry["type"] != "VIEW":
+            self.spark.sql(f"DROP TABLE {name}")
+        if entry.get("comment") != comment:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(comment)} AS {query}")
+
+    def add_partitions(self, table: Table, partitions: Sequence[Partition]) -> None:
+        """Tell the catalog of partitions that were just written."""
+        specs = (", ".join(f"{quoted(name)} = {value:d}" for name, value in own.items()) for own in partitions)
+        if clauses := " ".join(f"PARTITION ({spec})" for spec in specs):
+            self.spark.sql(f"ALTER TABLE {self._qualified(table.name)} ADD IF NOT EXISTS {clauses}")
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self._qualified(table.name)).select(*table.columns)
 
@@ -70,7 +87,7 @@ class Namespace:
         """Write bucketed files to a folder. Spark does that only for a table, so a draft entry stands in for one."""
         draft = self._qualified(_DRAFT + table.name)
         self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
-        writer.saveAsTable(draft, path=folder)
+        writer.mode("append").saveAsTable(draft, path=folder)
         self.spark.sql(f"DROP TABLE {draft}")
 
     def _own_entry(self, table_name: str) -> dict:
@@ -87,5 +104,9 @@ class Namespace:
         return f"{quoted(self.name)}.{quoted(table_name)}"
 
 
+def _comment(identity: str) -> str:
+    return f"{_OWNER} table {hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

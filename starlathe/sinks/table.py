@@ -1,17 +1,22 @@
 """How a table is declared, and how its rows are laid out in files."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from starlathe.operators.rejects import REJECT_COLUMNS, is_rejected, screen_required
+from starlathe.operators.rejects import REJECT_COLUMNS, is_rejected, is_reported, screen_required
 from starlathe.operators.rows import gather
 from starlathe.schemas import Columns, conform, ddl, pick, quoted
+from starlathe.sources.lines import LOCATED_COLUMNS, ORIGIN_COLUMNS
 
-# The two subfolders that one write fills for a table that keeps rejects.
-ACCEPTED, REJECTED = "verdict=accepted", "verdict=rejected"
+# The two subfolders that one write fills for a table that keeps rejects, and one for rejects with their line numbers.
+ACCEPTED, REJECTED, LOCATED = "verdict=accepted", "verdict=rejected", "verdict=located"
+
+# The column that marks a key as removed in a set of changes.
+DELETED = "_deleted"
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,7 +26,7 @@ class Table:
     ``partition_by`` makes subfolders. ``bucket_by`` groups rows by a hash, so that tables bucketed alike join without
     a shuffle and a lookup reads one bucket. ``sort_by`` orders each file. A table that is ``screened`` takes rows
     that carry reject columns; one with ``required`` columns screens its rows for nulls itself. Both keep the rows set
-    aside in ``<name>_rejects``.
+    aside in ``<name>_rejects``. If the rows come ``from_lines`` with their position, rejects get their line number.
     """
 
     name: str
@@ -32,15 +37,23 @@ class Table:
     sort_by: Sequence[str] = ()
     required: Sequence[str] = ()
     screened: bool = False
+    from_lines: bool = False
     compression: str = "snappy"
 
+    @classmethod
+    def from_json(cls, text: str) -> "Table":
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     @property
     def keeps_rejects(self) -> bool:
-        return self.screened or bool(self.required)
+        return self.screened or self.from_lines or bool(self.required)
 
     @property
     def rejects(self) -> "Table":
-        columns = {**REJECT_COLUMNS, **pick(self.columns, *self.partition_by)}
+        columns = (LOCATED_COLUMNS if self.from_lines else REJECT_COLUMNS) | pick(self.columns, *self.partition_by)
         return Table(f"{self.name}_rejects", columns, partition_by=self.partition_by)
 
     def definition(self, buckets: int) -> str:
@@ -53,9 +66,31 @@ class Table:
             clauses.append(f"CLUSTERED BY ({_names(self.bucket_by)}) SORTED BY ({order}) INTO {buckets} BUCKETS")
         return " ".join(clauses)
 
+    def merge_query(self, rows_folder: str, changes_glob: str) -> str:
+        """SQL for the stored rows with sets of changes applied. The set whose folder sorts last wins."""
+        key, columns = _names(self.key), _names(list(self.columns))
+        values = _names([DELETED, *(name for name in self.columns if name not in self.key)])
+        changes = f"parquet.{quoted(changes_glob)}"
+        latest = f"SELECT {key}, max_by(struct({values}), _metadata.file_path) AS _row FROM {changes} GROUP BY {key}"
+        return (
+            f"SELECT {columns} FROM parquet.{quoted(rows_folder)} ANTI JOIN {changes} USING ({key}) UNION ALL "
+            f"SELECT {columns} FROM (SELECT {key}, _row.* FROM ({latest})) WHERE NOT {DELETED}"
+        )
+
+    def with_values(self, rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+        """Those of the table's rows that have the given values, in key order."""
+        for name, value in values.items():
+            rows = rows.where(F.col(name) == F.lit(value).cast(self.columns[name]))
+        return rows.orderBy(*self.key) if self.key else rows
+
     def writer(self, rows: DataFrame, buckets: int) -> DataFrameWriter:
         """A writer of the rows, cast to the table's types, screened and laid out."""
-        rows = conform(rows, {**self.columns, **REJECT_COLUMNS} if self.screened else self.columns)
+        if self.from_lines:
+            rows = conform(rows, {**ORIGIN_COLUMNS, **self.columns, **REJECT_COLUMNS})
+        elif self.screened:
+            rows = conform(rows.where(~is_rejected() | is_reported()), {**self.columns, **REJECT_COLUMNS})
+        else:
+            rows = conform(rows, self.columns)
         if self.required:
             rows = screen_required(rows, self.required)
         subfolders = list(self.partition_by)

@@ -1,19 +1,13 @@
-"""A database of Parquet tables that can be replaced without a transaction.
+"""A database of Parquet tables that can be replaced and merged into without a transaction.
 
-Spark's own overwrite removes the old files first, and cannot read the table that it writes. So a replacement goes to
-a new folder, and an empty marker file publishes it once it is complete::
-
-    <root>/<table>/<version>/part-*.parquet
-    <root>/<table>/_published/<version>
-
-A run that fails leaves the previous version in place. The markers are the record, so a new session finds its tables
-again without a metastore; the catalog entries are external tables that point at the current version. Earlier versions
-are never removed here: :meth:`Warehouse.superseded_folders` lists what a retention policy may expire. A table must
-have one writer at a time.
+Each write is a new version of its table; see :mod:`starlathe.sinks.versions`. The catalog entries are external tables
+that point at the current version, or views while merged changes lie beside it.
 """
 
+import hashlib
+import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,40 +17,43 @@ from pyspark.sql import functions as F
 from starlathe import folders
 from starlathe.operators.merge import upsert_rows
 from starlathe.operators.quality import require_rows
-from starlathe.schemas import conform, ddl, no_rows
+from starlathe.operators.rejects import REJECT_COLUMNS
+from starlathe.operators.rows import stack
+from starlathe.schemas import conform, ddl, no_rows, quoted
 from starlathe.session import run_together, stored_partitions
-from starlathe.sinks.namespace import Namespace
-from starlathe.sinks.table import ACCEPTED, REJECTED, Table, bucket_number
+from starlathe.sinks.namespace import Namespace, Partition
+from starlathe.sinks.table import ACCEPTED, DELETED, LOCATED, REJECTED, Table, bucket_number
+from starlathe.sinks.versions import Version, Versions
+from starlathe.sources.lines import ORIGIN_COLUMNS, Files, locate_rejects
 
+# Readers apply at most this many sets of changes before they are folded into the table.
+MAX_PENDING_CHANGES = 32
 
-@dataclass(frozen=True)
-class _Version:
-    """One folder of a table. Its name holds the bucket count, which readers must know to use the buckets."""
+_DEFINITION = "_table.json"
 
-    number: int
-    buckets: int
-    attempt: str
 
-    @classmethod
-    def parse(cls, name: str) -> "_Version":
-        number, buckets, attempt = name.split("-")
-        return cls(int(number.removeprefix("v")), int(buckets.removeprefix("b")), attempt)
+@dataclass(frozen=True)
+class Draft:
+    """A version that is written but that no reader sees yet."""
 
-    def __str__(self) -> str:
-        return f"v{self.number:09d}-b{self.buckets}-{self.attempt}"
+    table: Table
+    version: Version
 
 
 class Warehouse:
     """The tables under the folder ``root``, offered to SQL as the database ``name``, which is created if absent.
 
-    New bucketed tables get ``buckets`` buckets, on a cluster by default one per shuffle task.
+    New bucketed tables get ``buckets`` buckets, on a cluster by default one per shuffle task. Earlier versions stay on
+    disk. With ``expire``, a long-running writer removes those that it wrote itself, one write after they were replaced.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, name: str, root: str, buckets: int | None = None, expire: bool = False):
         self.spark = spark
         self.name = name
         self.root = folders.qualify(spark, root)
         self.buckets = buckets or stored_partitions(spark)
+        self._expire = expire
+        self._versions = Versions(spark, self.root)
         self._namespace = Namespace(spark, name, self.root)
         self._namespace.create()
 
@@ -65,170 +62,260 @@ class Warehouse:
         """A new, empty warehouse in shared scratch space, which lasts until the application ends."""
         return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", folders.scratch_folder(spark, label))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse that an earlier run stored in a folder. Opening it changes no file."""
+        if not folders.exists(spark, root):
+            raise FileNotFoundError(f"There is no warehouse at {root}.")
+        return cls(spark, f"stored_{hashlib.sha256(folders.qualify(spark, root).encode()).hexdigest()[:12]}", root)
+
+    def tables(self) -> dict[str, Table]:
+        """The stored tables by name, as they were declared when they were last written."""
+        current = {name: self._versions.current(name) for name in folders.list_names(self.spark, self.root)}
+        return {
+            name: Table.from_json(folders.read_text(self.spark, f"{self._versions.folder(name, own[0])}/{_DEFINITION}"))
+            for name, own in current.items()
+            if own
+        }
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, empty, and make sure that SQL sees all of them."""
         for table in tables:
-            if version := self._current(table):
-                self._register(table, version)
+            if self._versions.current(table.name):
+                self._register(table)
             else:
                 self.truncate(table)
 
     def truncate(self, table: Table) -> None:
         """Leave the table existing and empty."""
-        self._publish(table, self._next(table))
+        self.publish(self._complete(table, self._versions.begin(table.name, self.buckets)))
 
     def drop(self) -> None:
         """Drop the database and its tables from the catalog. Their files stay."""
         self._namespace.drop()
 
-    def reset(self, tables: Iterable[Table]) -> None:
+    def reset(self, tables: Iterable[Table] = ()) -> None:
         """Drop the database, then create it and the given tables anew, empty."""
         self._namespace.drop()
         self._namespace.create()
-        run_together(self.spark, *(partial(self.truncate, table) for table in tables))
+        for table in tables:
+            self.truncate(table)
 
-    def replace(self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Create a table anew with the given rows, and return it as stored. ``rows`` may read the table itself.
+    def draft(self, table: Table, rows: DataFrame, source: Files | None = None) -> Draft:
+        """Write a table anew without publishing it. ``rows`` may read the table itself.
 
-        ``audit`` sees the written rows before anyone else does, and keeps the old ones in place by raising.
+        A table that is loaded ``from_lines`` needs their ``source``, to name the file of each rejected line.
         """
-        version = self._next(table)
-        writer = table.writer(rows, version.buckets)
+        version = self._versions.begin(table.name, self.buckets)
+        folder, writer = self._versions.folder(table.name, version), table.writer(rows, version.buckets)
         if table.bucket_by:
-            self._namespace.save_bucketed(writer, table, self._folder(table, version))
+            self._namespace.save_bucketed(writer, table, folder)
         else:
-            writer.save(self._folder(table, version))
-        self._publish(table, version, audit)
-        return self._read(table, version)
+            writer.mode("append").save(folder)
+        if table.from_lines and folders.exists(self.spark, f"{folder}/{REJECTED}"):
+            written = self.spark.read.schema(ddl(ORIGIN_COLUMNS | REJECT_COLUMNS)).parquet(folder)
+            with locate_rejects(written, source) as rejects:
+                rejects.write.parquet(f"{folder}/{LOCATED}")
+        return self._complete(table, version)
+
+    def preview(self, draft: Draft) -> DataFrame:
+        """The rows of a draft."""
+        return self._read_files(draft.table, self._rows_folder(draft.table, draft.version))
+
+    def publish(self, *drafts: Draft, checked: bool = False) -> None:
+        """Let readers see the drafts. If they are ``checked`` and any is empty, this raises and publishes none."""
+        if checked:
+            require_rows({draft.table.name: self.preview(draft) for draft in drafts})
+        for draft in drafts:
+            if self._expire:
+                self._versions.expire(draft.table.name)
+            self._versions.publish(draft.table.name, draft.version)
+        run_together(self.spark, *(partial(self._register, draft.table) for draft in drafts))
+
+    def replace(self, table: Table, rows: DataFrame, source: Files | None = None) -> DataFrame:
+        """Write and publish a :meth:`draft`, and return the table as stored."""
+        self.publish(self.draft(table, rows, source))
+        return self._read(table)
 
     def replace_checked(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create, load and check a table as one unit: a load without rows fails and leaves the table as it was."""
-        return self.replace(table, rows, audit=lambda written: require_rows({table.name: written}))
+        self.publish(self.draft(table, rows), checked=True)
+        return self._read(table)
+
+    def draft_all(self, loads: Mapping[Table, DataFrame]) -> list[Draft]:
+        """Write several independent tables side by side."""
+        return run_together(self.spark, *(partial(self.draft, table, rows) for table, rows in loads.items()))
 
-    def replace_all(self, loads: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables side by side, and return them by name."""
-        stored = run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in loads.items()))
-        return {table.name: rows for table, rows in zip(loads, stored)}
+    def replace_all(self, loads: Mapping[Table, DataFrame]) -> None:
+        """Replace several independent tables, or none if any cannot be written."""
+        self.publish(*self.draft_all(loads))
 
-    def upsert(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Replace the stored row of each changed key and add the new keys, creating the table if it is absent.
+    def upsert(self, table: Table, changes: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Replace the row of each changed key, add the new keys and remove the ``deleted`` ones, in one step.
 
-        ``changes`` holds one row per key. The table is rewritten, so a failed merge leaves the previous one readable.
+        No key may occur twice or hold a null. Only the changes are written, and readers apply them until
+        :meth:`compact` folds them in, so a failed merge leaves the previous table readable. A table that is absent or
+        empty is simply replaced, and so is one that has to screen its rows.
         """
-        stored = self.read(table) if self._current(table) else None
-        if stored is None or not stored.inputFiles():
-            return self.replace(table, changes)
-        # Stored once, the changes are not computed twice, and Spark can tell whether their keys fit a broadcast.
-        with folders.materialized(conform(changes, table.columns)) as stored_changes:
-            return self.replace(table, upsert_rows(stored, stored_changes, table.key))
+        versions = self._versions.current(table.name)
+        if not versions or not self._read_files(table, self._rows_folder(table, versions[0])).inputFiles():
+            self.replace(table, changes)
+        elif table.keeps_rejects:
+            merged = upsert_rows(self.read(table), changes, table.key)
+            self.replace(table, merged if deleted is None else merged.join(deleted, list(table.key), "left_anti"))
+        else:
+            parts = [changes.withColumn(DELETED, F.lit(False))]
+            parts += [] if deleted is None else [deleted.select(*table.key, F.lit(True).alias(DELETED))]
+            version = self._versions.begin(table.name, buckets=0)
+            in_order = conform(stack(parts), {**table.columns, DELETED: "boolean"}).sortWithinPartitions(*table.key)
+            in_order.write.mode("append").parquet(self._versions.folder(table.name, version))
+            self.publish(Draft(table, version))
+            if len(versions) >= MAX_PENDING_CHANGES:
+                self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Fold any pending changes into the table, which restores its declared layout."""
+        if len(self._existing(table)) > 1:
+            self.replace(table, self.read(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without touching its files."""
         self._change_in_place(table, rows, "append")
+        self._register(table)
+
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
+        """Replace the partitions in which ``rows`` has any row. Doing so twice changes nothing.
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` has any row. Doing so twice changes nothing."""
+        Naming the ``partitions`` that may be among them spares the catalog a listing of the whole table.
+        """
         if not table.partition_by:
             raise ValueError(f"Table {table.name} has no partitions.")
-        self._change_in_place(table, rows, "overwrite")
+        version = self._change_in_place(table, rows, "overwrite")
+        if partitions is None:
+            self._register(table)
+            return
+        for part, folder in self._parts(table, version).items():
+            written = [own for own in partitions if folders.exists(self.spark, _subfolder(folder, own))]
+            self._namespace.add_partitions(part, written)
 
     def truncate_partition(self, table: Table, **partition: int) -> None:
         """Leave one partition empty."""
-        version = self._existing(table)
-        subfolder = "/".join(f"{name}={partition[name]:d}" for name in table.partition_by)
+        folder = self._rows_folder(table, self._existing(table)[0])
         nothing = no_rows(self.spark, table.columns).drop(*table.partition_by)
-        nothing.write.mode("overwrite").parquet(f"{self._rows_folder(table, version)}/{subfolder}")
-        self._register(table, version)
+        in_order = {name: partition[name] for name in table.partition_by}
+        nothing.write.mode("overwrite").parquet(_subfolder(folder, in_order))
+        self._register(table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. The result keeps reading that version after the table is replaced."""
-        version = self._existing(table)
-        if table.bucket_by:
-            self._register(table, version)
-        return self._read(table, version)
+        if table.bucket_by or len(self._existing(table)) > 1:
+            self._register(table)
+        return self._read(table)
+
+    def read_partitions(self, table: Table, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows under some values of the leading partition columns. No other folder is listed."""
+        folder = self._rows_folder(table, self._existing(table)[0])
+        present = [path for own in partitions if folders.exists(self.spark, path := _subfolder(folder, own))]
+        if not present:
+            return no_rows(self.spark, table.columns)
+        return self.spark.read.schema(ddl(table.columns)).option("basePath", folder).parquet(*present)
 
     def rejects(self, table: Table) -> DataFrame:
         """The rows that were set aside when the table was loaded."""
-        return self._read_files(table.rejects, f"{self._folder(table, self._existing(table))}/{REJECTED}")
+        _, (rejects, folder) = self._parts(table, self._existing(table)[0]).items()
+        return self._read_files(rejects, folder)
 
     def lookup(self, table: Table, **key: object) -> DataFrame:
-        """The rows of a bucketed table with the given values, which must include all of ``bucket_by``.
+        """The rows with the given values, in key order. For a bucketed table they must include all of ``bucket_by``.
 
-        Only the files of one bucket are opened. They are chosen by name, because Spark's own bucket pruning would
-        give the whole bucket to a single task.
+        Only the files of one bucket are opened, unless changes are pending. They are chosen by name, because Spark's
+        own bucket pruning would give the whole bucket to a single task.
         """
         if missing := [name for name in table.bucket_by if name not in key]:
             raise ValueError(f"A lookup in {table.name} needs a value for {', '.join(missing)}.")
-        version = self._existing(table)
-        values = {name: F.lit(value).cast(table.columns[name]) for name, value in key.items()}
-        bucket = bucket_number([values[name] for name in table.bucket_by], version.buckets)
-        wanted = F.col("_metadata.file_name").contains(F.format_string("_%05d.", bucket))
-        for name, value in values.items():
-            wanted &= F.col(name) == value
-        return self._read_files(table, self._rows_folder(table, version)).where(wanted)
+        version, *pending = self._existing(table)
+        if pending or not table.bucket_by:
+            return table.with_values(self.read(table), key)
+        values = [F.lit(key[name]).cast(table.columns[name]) for name in table.bucket_by]
+        bucket = bucket_number(values, version.buckets)
+        in_bucket = F.col("_metadata.file_name").contains(F.format_string("_%05d.", bucket))
+        return table.with_values(self._read_files(table, self._rows_folder(table, version)).where(in_bucket), key)
+
+    def sql(self, query: str) -> DataFrame:
+        """Answer a query that names the stored tables, or their rejects, without a database.
+
+        It runs as a subquery, so no statement can change anything.
+        """
+        words, named = set(re.findall(r"\w+", query.lower())), {}
+        for table in self.tables().values():
+            if table.name.lower() in words:
+                named[table.name] = self.read(table)
+            if table.keeps_rejects and table.rejects.name.lower() in words:
+                named[table.rejects.name] = self.rejects(table)
+        frames = {f"table_{number}": rows for number, rows in enumerate(named.values())}
+        bindings = [f"{quoted(name)} AS (SELECT * FROM {{{frame}}})" for name, frame in zip(named, frames)]
+        body = query.strip().removesuffix(";")
+        if not frames:
+            return self.spark.sql(f"({body}\n)")
+        return self.spark.sql(f"WITH {', '.join(bindings)} ({body.replace('{', '{{').replace('}', '}}')}\n)", **frames)
 
     def checkpoint_folder(self, table: Table) -> str:
         """Where a stream that fills the table records its progress, so that both move and restart together."""
         return f"{self.root}/{table.name}/_checkpoint"
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """The folders of earlier versions and of earlier failed attempts, which no new reader will open."""
-        current = self._existing(table)
-        names = folders.list_names(self.spark, f"{self.root}/{table.name}")
-        versions = [_Version.parse(name) for name in names if name.startswith("v")]
-        return [self._folder(table, old) for old in versions if old.number <= current.number and old != current]
+        """The folders of earlier versions and of earlier failed attempts, for a retention policy to remove."""
+        return [self._versions.folder(table.name, old) for old in self._versions.superseded(table.name)]
 
-    def _change_in_place(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _change_in_place(self, table: Table, rows: DataFrame, mode: str) -> Version:
         if table.bucket_by:
             raise ValueError(f"Table {table.name} is bucketed and can only be replaced whole.")
-        version = self._existing(table)
+        self.compact(table)
+        (version,) = self._existing(table)
         writer = table.writer(rows, version.buckets).mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.save(self._folder(table, version))
-        self._register(table, version)
+        writer.save(self._versions.folder(table.name, version))
+        return version
 
-    def _publish(self, table: Table, version: _Version, audit: Callable[[DataFrame], None] | None = None) -> None:
+    def _complete(self, table: Table, version: Version) -> Draft:
         for folder in self._parts(table, version).values():
             folders.make_folder(self.spark, folder)
-        if audit:
-            audit(self._read_files(table, self._rows_folder(table, version)))
-        folders.make_marker(self.spark, f"{self.root}/{table.name}/_published/{version}")
-        self._register(table, version)
-
-    def _register(self, table: Table, version: _Version) -> None:
+        folders.write_text(self.spark, f"{self._versions.folder(table.name, version)}/{_DEFINITION}", table.to_json())
+        return Draft(table, version)
+
+    def _register(self, table: Table) -> None:
+        version, *pending = self._existing(table)
+        if pending:
+            changes = f"{self.root}/{table.name}/{{{','.join(map(str, pending))}}}"
+            self._namespace.define_view(table, table.merge_query(self._rows_folder(table, version), changes))
+            return
         for part, folder in self._parts(table, version).items():
             self._namespace.point(part, folder, version.buckets)
 
-    def _read(self, table: Table, version: _Version) -> DataFrame:
-        """Spark knows of buckets only through the catalog."""
-        if table.bucket_by:
+    def _read(self, table: Table) -> DataFrame:
+        """Spark knows of buckets and of pending changes only through the catalog."""
+        version, *pending = self._existing(table)
+        if table.bucket_by or pending:
             return self._namespace.read(table)
         return self._read_files(table, self._rows_folder(table, version))
 
     def _read_files(self, table: Table, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(table.columns)).parquet(folder).select(*table.columns)
 
-    def _current(self, table: Table) -> _Version | None:
-        published = folders.list_names(self.spark, f"{self.root}/{table.name}/_published")
-        return _Version.parse(published[-1]) if published else None
-
-    def _existing(self, table: Table) -> _Version:
-        if version := self._current(table):
-            return version
+    def _existing(self, table: Table) -> list[Version]:
+        if versions := self._versions.current(table.name):
+            return versions
         raise LookupError(f"Table {table.name} has not been created under {self.root}.")
 
-    def _next(self, table: Table) -> _Version:
-        current = self._current(table)
-        return _Version(current.number + 1 if current else 1, self.buckets, uuid.uuid4().hex[:8])
-
-    def _folder(self, table: Table, version: _Version) -> str:
-        return f"{self.root}/{table.name}/{version}"
-
-    def _rows_folder(self, table: Table, version: _Version) -> str:
+    def _rows_folder(self, table: Table, version: Version) -> str:
         return self._parts(table, version)[table]
 
-    def _parts(self, table: Table, version: _Version) -> dict[Table, str]:
+    def _parts(self, table: Table, version: Version) -> dict[Table, str]:
         """The table and, if it keeps them, its rejects, each with its folder."""
-        folder = self._folder(table, version)
-        if table.keeps_rejects:
-            return {table: f"{folder}/{ACCEPTED}", table.rejects: f"{folder}/{REJECTED}"}
-        return {table: folder}
+        folder = self._versions.folder(table.name, version)
+        if not table.keeps_rejects:
+            return {table: folder}
+        return {table: f"{folder}/{ACCEPTED}", table.rejects: f"{folder}/{LOCATED if table.from_lines else REJECTED}"}
+
+
+def _subfolder(folder: str, partition: Partition) -> str:
+    return "/".join([folder, *(f"{name}={value:d}" for name, value in partition.items())])

@@ -1,65 +1,93 @@
 """Zip archives, which Spark has no reader for, unpacked inside tasks without touching a local disk."""
 
 import io
+import json
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
-from itertools import islice
+from itertools import chain, islice
+from typing import BinaryIO, TextIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.operators.rows import stack
 from starlathe.session import shuffle_partitions
+from starlathe.sources.lines import Files, Source, list_files
 
 _LINE_SCHEMA = pa.schema([("file_path", pa.string()), ("line", pa.string())])
 _LINES_PER_BATCH = 4096
+_READ_AHEAD_BYTES = 1 << 20
+
+
+def open_with_arrow(uri: str) -> BinaryIO:
+    """Open a file for random access through Arrow's file system for its scheme."""
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return io.BufferedReader(file_system.open_input_file(path), _READ_AHEAD_BYTES)
+
+
+def each_line(member: TextIO) -> Iterable[str]:
+    return (line.removesuffix("\n") for line in member)
+
+
+def whole_object_or_lines(member: TextIO) -> Iterable[str]:
+    """A member that is one JSON object spread over several lines stays in one piece; any other is cut into lines."""
+    lines = each_line(member)
+    first = next((line for line in lines if line.strip()), "")
+    if not first.lstrip().startswith("{") or _is_json(first):
+        return chain([first], lines)
+    whole = "\n".join([first, *lines])
+    return [whole] if _is_json(whole) else whole.split("\n")
 
 
 def read_zipped_lines(
-    spark: SparkSession, folder: str, member_pattern: str = "*", bytes_per_task: int = 64 << 20
+    spark: SparkSession,
+    archives: Source,
+    member_pattern: str = "*",
+    bytes_per_task: int = 64 << 20,
+    *,
+    split: Callable[[TextIO], Iterable[str]] = each_line,
+    open_file: Callable[[str], BinaryIO] = open_with_arrow,
 ) -> DataFrame:
     """One row per ``line`` of every matching member of the zip archives under a folder.
 
-    ``file_path`` is the member's path in its archive. As in Spark's own readers, names that start with a dot are
-    hidden. An archive above ``bytes_per_task`` is never loaded whole: several tasks open it through Arrow's file
-    systems, and each unpacks a share of its members.
+    ``file_path`` is the member's path in its archive. Folder entries and what macOS adds to an archive are skipped.
+    No archive is ever loaded whole. Tasks open it by its URI with ``open_file``, which a store that Arrow doesn't know
+    must replace, and each unpacks a share of the members of about ``bytes_per_task``.
     """
-    archives = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.zip")
-    is_small = F.col("length") <= bytes_per_task
-    small = archives.where(is_small).select("path", "content", F.lit(0).alias("share"), F.lit(1).alias("shares"))
-    large = (
-        archives.where(~is_small)
-        .select(F.col("_metadata.file_path").alias("path"), F.ceil(F.col("length") / bytes_per_task).alias("shares"))
+    shares = (
+        list_files(spark, Files.of(archives, ["*.zip"]))
+        .select("file_path", F.ceil(F.col("size_bytes") / bytes_per_task).alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(shuffle_partitions(spark), "path", "share")
+        .repartition(shuffle_partitions(spark), "file_path", "share")
     )
 
+    def lines_of(file_path: str, share: int, shares: int) -> Iterator[dict]:
+        with open_file(file_path) as file, zipfile.ZipFile(file) as archive:
+            members = archive.infolist()
+            for member in members[len(members) * share // shares : len(members) * (share + 1) // shares]:
+                if _is_content(member) and fnmatchcase(posixpath.basename(member.filename), member_pattern):
+                    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors="replace") as text:
+                        yield from ({"file_path": member.filename, "line": line} for line in split(text))
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for work in batch.to_pylist():
-                lines = _member_lines(member_pattern, **work)
-                while chunk := list(islice(lines, _LINES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(chunk, _LINE_SCHEMA)
+        lines = (line for batch in batches for work in batch.to_pylist() for line in lines_of(**work))
+        while chunk := list(islice(lines, _LINES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, _LINE_SCHEMA)
 
-    return stack([small, large]).mapInArrow(unpack, "file_path string, line string")
+    return shares.mapInArrow(unpack, "file_path string, line string")
 
 
-def _member_lines(pattern: str, path: str, content: bytes | None, share: int, shares: int) -> Iterator[dict]:
-    with _open(path) if content is None else io.BytesIO(content) as file, zipfile.ZipFile(file) as archive:
-        members = archive.infolist()
-        for member in members[len(members) * share // shares : len(members) * (share + 1) // shares]:
-            name = posixpath.basename(member.filename)
-            if member.is_dir() or name.startswith(".") or not fnmatchcase(name, pattern):
-                continue
-            with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", errors="replace") as text:
-                for line in text:
-                    yield {"file_path": member.filename, "line": line.removesuffix("\n")}
+def _is_content(member: zipfile.ZipInfo) -> bool:
+    parts = member.filename.split("/")
+    return not member.is_dir() and parts[-1] != ".DS_Store" and parts[0] != "__MACOSX"
 
 
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return file_system.open_input_file(path)
+def _is_json(text: str) -> bool:
+    try:
+        json.loads(text)
+    except (ValueError, RecursionError):
+        return False
+    return True

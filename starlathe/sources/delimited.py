@@ -10,9 +10,10 @@ from starlathe.functions.text import empty_to_null, parse_value
 from starlathe.operators.rejects import reject_columns
 from starlathe.operators.rows import with_column_once
 from starlathe.schemas import Columns, ddl
-from starlathe.sources.lines import read_numbered_lines
+from starlathe.sources.lines import Files, Source, read_numbered_lines
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_USUAL_MAX_COLUMNS = 20_480
 
 
 @dataclass(frozen=True)
@@ -81,44 +82,48 @@ class RecordLayout:
         return F.when(is_open, "open_quote").when(F.size(texts) != len(self.fields), "field_count")
 
 
-def read_csv(spark: SparkSession, path: str, columns: Columns, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
+def read_csv(spark: SparkSession, source: Source, columns: Columns, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Read all CSV files under a path into the declared columns, by position. A row that doesn't fit fails the job."""
     if csv_format.header_lines <= 1:
-        return spark.read.options(**csv_format.options).csv(path, ddl(columns), recursiveFileLookup=True)
+        files, widest = Files.of(source), max(2 * len(columns), _USUAL_MAX_COLUMNS)
+        reader = spark.read.options(**csv_format.options, **files.options)
+        return reader.csv(files.path, ddl(columns), maxColumns=widest)
 
     if csv_format.line_breaks:
         raise ValueError("Several header lines cannot be combined with line breaks inside fields.")
-    lines = read_numbered_lines(spark, path)
+    lines = read_numbered_lines(spark, source)
     records = lines.where((F.col("line_no") > csv_format.header_lines) & (F.trim("line") != ""))
     return records.select(F.from_csv("line", ddl(columns), csv_format.options).alias("record")).select("record.*")
 
 
 def read_csv_as_text(
-    spark: SparkSession, path: str, names: Sequence[str], csv_format: CsvFormat = CsvFormat()
+    spark: SparkSession, source: Source, names: Sequence[str], csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Like :func:`read_csv` with text columns only, where an empty field is null whether quoted or not."""
-    rows = read_csv(spark, path, dict.fromkeys(names, "string"), csv_format)
+    rows = read_csv(spark, source, dict.fromkeys(names, "string"), csv_format)
     return rows.replace("", None)
 
 
 def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Turn each ``line`` into typed, screened columns; the lines' other columns stay. An empty field is null.
 
-    A line is set aside for its shape, as ``missing:<field>`` for an empty required field, or as ``bad_value:<field>``
-    for a value that doesn't fit. Spark's CSV reader isn't used, as it accepts an unclosed quote and drops empty lines.
+    A line is set aside for its shape, else as ``missing:<field>`` for an empty required field, else as
+    ``bad_value:<field>`` for a value that doesn't fit. Spark's CSV reader isn't used, as it accepts an unclosed quote
+    and drops empty lines.
     """
     texts = with_column_once(lines, "_texts", layout.split(F.col("line")))
 
-    values, problems = {}, [layout.shape_problem(F.col("_texts"))]
+    values, missing, unfit = {}, [], []
     for index, field in enumerate(layout.fields):
         text = F.get("_texts", index)
         value = parse_value(empty_to_null(text), field.data_type, field.written_form)
         values[field.name] = value if field.width is None else F.when(F.length(text) <= field.width, value)
         if field.required:
-            problems.append(F.when(text == "", f"missing:{field.name}"))
+            missing.append(F.when(text == "", f"missing:{field.name}"))
         if field.data_type != "string" or field.width is not None or field.written_form:
-            problems.append(F.when((text != "") & F.col(field.name).isNull(), f"bad_value:{field.name}"))
+            unfit.append(F.when((text != "") & F.col(field.name).isNull(), f"bad_value:{field.name}"))
 
-    checked = with_column_once(texts.withColumns(values), "_problem", F.coalesce(*problems))
+    problem = F.coalesce(layout.shape_problem(F.col("_texts")), *missing, *unfit)
+    checked = with_column_once(texts.withColumns(values), "_problem", problem)
     others = [name for name in lines.columns if name != "line"]
     return checked.select(*others, *values, *reject_columns(F.col("_problem"), F.col("line"), F.col("file_path")))

@@ -8,26 +8,37 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.operators.rejects import reject_columns
+from starlathe.operators.ordering import constant_array
+from starlathe.operators.rejects import BLANK, reject_columns
 from starlathe.operators.rows import with_column_once
 from starlathe.schemas import Columns, ddl
+from starlathe.sources.lines import Files, Source
+
+JSON_FILES = ("*.json", "*.jsonl", "*.json.gz", "*.jsonl.gz")
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "starlathe end of line"
 _PATH_STEP = re.compile(r"\.(?P<key>[^.\[\]]+)|\[(['\"])(?P<quoted_key>.*?)\2\]|\[(?P<index>\d+)\]")
 
-# The most columns that Spark's CSV reader accepts by default.
-MAX_COLUMNS = 20_480
+# Spark reads any JSON value as text, after which 7 and "7" look alike. So where that matters, every string of the line
+# first gets this letter in front, which no other value starts with.
+_MARK = "s"
+_STRING_BODY = r'((?:[^"\\]++|\\.)*+")'
+_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 Steps = Sequence[str | int]
 
 
 @dataclass(frozen=True)
 class TextCleaning:
-    """What happens to text on load: blank values can become null, and long ones be cut to ``width`` code points."""
+    """What happens to text on load: blank values can become null, and long ones be cut to ``width`` code points.
+
+    A JSON value that is no string becomes its JSON text, or null with ``only_strings``.
+    """
 
     blanks_as_null: bool = False
     width: int | None = None
+    only_strings: bool = False
 
     def apply(self, text: Column) -> Column:
         cleaned = text
@@ -36,13 +47,14 @@ class TextCleaning:
         return F.when(F.trim(text) != "", cleaned) if self.blanks_as_null else cleaned
 
 
-def read_json(spark: SparkSession, path: str, columns: Columns | None = None) -> DataFrame:
+def read_json(spark: SparkSession, source: Source, columns: Columns | None = None) -> DataFrame:
     """Read all JSON files under a path with Spark's own reader, the fastest way for machine-written files.
 
     Keys must equal the column names, in case too. A value that doesn't fit is null, and so are all columns of an
     unreadable line. Without ``columns``, an extra pass over the files infers them.
     """
-    return spark.read.json(path, ddl(columns) if columns else None, recursiveFileLookup=True)
+    files = Files.of(source, JSON_FILES)
+    return spark.read.options(**files.options).json(files.path, ddl(columns) if columns else None)
 
 
 def parse_json_lines(
@@ -51,24 +63,37 @@ def parse_json_lines(
     paths: Mapping[str, str] | None = None,
     cleaning: TextCleaning = TextCleaning(),
 ) -> DataFrame:
-    """Turn raw lines into typed, screened rows that keep their ``file_path``, parsing each line once.
+    """Turn each ``line`` into typed, screened columns; the lines' other columns stay.
 
     A column comes from its entry in ``paths``, such as ``$.client.build`` or ``$['flags'][0]``, or else from the key
-    of its own name. A missing or unfitting value gives null. Empty lines are skipped, and lines that are not exactly
-    one JSON object are set aside.
+    of its own name. A missing or unfitting value gives null, 200.0 fits a whole number, and of a repeated key the last
+    value counts. Empty lines are skipped, and lines that are not exactly one JSON object are set aside.
     """
     steps = {name: _path_steps(paths[name]) if name in (paths or {}) else [name] for name in columns}
     members = _member_types([(steps[name], data_type) for name, data_type in columns.items()])
-    parsed = _with_record(lines.where(F.col("line") != ""), f"struct<{ddl({**members, _END_KEY: 'boolean'})}>")
-
-    def column(name: str) -> Column:
-        value = F.col("_record")
-        for step in steps[name]:
-            value = F.get(value, step) if isinstance(step, int) else value[step]
-        return (cleaning.apply(value) if columns[name] == "string" else value).alias(name)
-
-    reason = F.when(F.col("_record").isNull(), "bad_json")
-    return parsed.select("file_path", *map(column, columns), *reject_columns(reason, F.col("line"), F.col("file_path")))
+    parsed = _with_record(lines, F.col("line"), f"struct<{ddl({**members, _END_KEY: 'boolean'})}>")
+    values = {name: _follow(F.col("_record"), steps[name]) for name in columns}
+
+    doubtful = {
+        name: steps[name]
+        for name, data_type in columns.items()
+        if data_type in _WHOLE_TYPES or (data_type == "string" and cleaning.only_strings)
+    }
+    if doubtful:
+        parsed = with_column_once(parsed, "_marked", _second_reading(F.col("line"), doubtful, columns))
+    for name in doubtful:
+        marked = _follow(F.col("_marked"), _marked_steps(steps[name]))
+        exact = F.when(marked.startswith(_MARK), values[name]) if columns[name] == "string" else _whole_number(marked)
+        values[name] = F.when(F.col("_marked").isNull(), values[name]).otherwise(exact.try_cast(columns[name]))
+
+    is_object = F.col("_record").isNotNull()
+    typed = (
+        F.when(is_object, cleaning.apply(value) if columns[name] == "string" else value).alias(name)
+        for name, value in values.items()
+    )
+    reason = F.when(F.col("line") == "", BLANK).when(~is_object, "bad_json")
+    others = [name for name in lines.columns if name != "line"]
+    return parsed.select(*others, *typed, *reject_columns(reason, F.col("line"), F.col("file_path")))
 
 
 def is_json_object(line: Column) -> Column:
@@ -84,40 +109,41 @@ def describe_json_keys(lines: DataFrame) -> DataFrame:
     The type is long, double, boolean, array or struct if all non-null values agree on it, and otherwise string. It is
     a plain aggregation, so unlike Spark's schema inference it copes with any number of distinct keys.
     """
-    members = _objects(lines).select(F.explode("_record").alias("field_name", "value"))
-    kinds = members.groupBy("field_name", F.schema_of_variant("value").alias("kind")).count()
-    kind = F.col("kind")
-
-    def all_values(pattern: str) -> Column:
-        return F.every(F.when(kind != "VOID", kind.rlike(rf"\A(?:{pattern})")))
-
+    members = _objects(lines).select(F.explode("_record").alias("key", "value"))
+    value, kind = F.col("value"), F.col("kind")
+    kind_of_value = (
+        F.when(value.startswith(_MARK), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "struct")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.contains("."), "double")
+        .when(value.try_cast("bigint").isNotNull(), "long")
+        .when(value.isNotNull(), "double")
+    )
+    kinds = members.groupBy("key", kind_of_value.alias("kind")).count()
     inferred_type = (
-        F.when(all_values("BIGINT"), "long")
-        .when(all_values("BIGINT|DECIMAL|DOUBLE"), "double")
-        .when(all_values("BOOLEAN"), "boolean")
-        .when(all_values("ARRAY"), "array")
-        .when(all_values("OBJECT"), "struct")
+        F.when(F.min(kind) == F.max(kind), F.min(kind))
+        .when(F.every(kind.isin("long", "double")), "double")
         .otherwise("string")
     )
-    return kinds.groupBy("field_name").agg(
+    return kinds.groupBy(_unmarked(F.col("key")).alias("field_name")).agg(
         inferred_type.alias("inferred_type"),
         F.sum("count").alias("present"),
-        F.sum(F.when(kind == "VOID", F.col("count")).otherwise(0)).alias("null_values"),
+        F.sum(F.when(kind.isNull(), F.col("count")).otherwise(0)).alias("null_values"),
     )
 
 
-def flatten_json_lines(lines: DataFrame) -> DataFrame:
-    """One row per object and one text column per top-level key found in any of them, in key order.
+def flatten_json_lines(lines: DataFrame) -> tuple[list[str], DataFrame]:
+    """The top-level keys found in any object, in order, and each object as an array ``texts`` with a place per key.
 
-    Nested values stay JSON text, and whole numbers are plain digits. Names may differ only in case, so use the result
-    with ``spark.sql.caseSensitive``. Raises if there are more than ``MAX_COLUMNS`` keys.
+    Nested values stay JSON text, and whole numbers are plain digits. An array takes any number of keys in its stride,
+    even ones that differ only in case, which columns would not.
     """
     objects = _objects(lines)
-    found = objects.select(F.explode(F.map_keys("_record"))).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} distinct keys, too many for a flat table.")
+    keys = sorted(key for (key,) in objects.select(F.explode(F.map_keys("_record"))).distinct().collect())
     texts = with_column_once(objects, "_texts", F.transform_values("_record", lambda _, value: _as_text(value)))
-    return texts.select(*(F.col("_texts")[key].alias(key) for (key,) in sorted(found)))
+    in_order = F.transform(constant_array(keys, "string"), lambda key: F.col("_texts")[key])
+    return [key.removeprefix(_MARK) for key in keys], texts.select(in_order.alias("texts"))
 
 
 def _parse(line: Column, record_type: str) -> Column:
@@ -134,13 +160,51 @@ def _only_record(parsed: Column) -> Column:
     return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_KEY].isNotNull(), F.get(parsed, 0))
 
 
-def _with_record(lines: DataFrame, record_type: str) -> DataFrame:
-    parsed = with_column_once(lines, "_parsed", _parse(F.col("line"), record_type))
+def _with_record(lines: DataFrame, line: Column, record_type: str) -> DataFrame:
+    parsed = with_column_once(lines, "_parsed", _parse(line, record_type))
     return parsed.withColumn("_record", _only_record(F.col("_parsed")))
 
 
+def _marked(line: Column) -> Column:
+    return F.regexp_replace(line, f'"{_STRING_BODY}', f'"{_MARK}$1')
+
+
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(len(_MARK) + 1))
+
+
+def _marked_steps(steps: Steps) -> Steps:
+    return [_MARK + step if isinstance(step, str) else step for step in steps]
+
+
+def _second_reading(line: Column, paths: Mapping[str, Steps], columns: Columns) -> Column:
+    """The marked values at some paths, for the few lines on which the typed parse may be wrong; null for the rest.
+
+    Spark's typed parse refuses 200.0 as a whole number, and takes any value as text.
+    """
+    texts = [steps for name, steps in paths.items() if columns[name] == "string"]
+    numbers = [steps for name, steps in paths.items() if columns[name] != "string"]
+    signs = [_after_keys(own, start) for own, start in ((texts, '[^"n]'), (numbers, r"-?\d++[.eE]")) if own]
+    members = _member_types([(_marked_steps(steps), "string") for steps in paths.values()])
+    return F.when(line.rlike("|".join(signs)), F.from_json(_marked(line), ddl(members)))
+
+
+def _after_keys(paths: Sequence[Steps], value: str) -> str:
+    """A pattern that finds at least every line in which one of the paths leads to a value that starts in some way."""
+    keys = [steps[-1] for steps in paths]
+    if not all(isinstance(key, str) and key.isascii() and key.isidentifier() for key in keys):
+        return rf"[:,\[]\s*+{value}"
+    return rf'"(?:{"|".join(keys)})"\s*+:\s*+{value}|\\u00[3-7]'
+
+
+def _follow(value: Column, steps: Steps) -> Column:
+    for step in steps:
+        value = F.get(value, step) if isinstance(step, int) else value[step]
+    return value
+
+
 def _objects(lines: DataFrame) -> DataFrame:
-    """The lines that are objects, each as a map in ``_record``. Of a repeated key, the last value counts."""
+    """The lines that are objects, each as a marked map in ``_record``. Of a repeated key, the last value counts."""
     record = F.col("_record")
     keys = F.map_keys(record)
 
@@ -149,15 +213,24 @@ def _objects(lines: DataFrame) -> DataFrame:
 
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     unique = F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(record), is_last))).otherwise(record)
-    return _with_record(lines, "map<string,variant>").where(record.isNotNull()).select(unique.alias("_record"))
+    parsed = _with_record(lines, _marked(F.col("line")), "map<string,string>")
+    return parsed.where(record.isNotNull()).select(unique.alias("_record"))
+
+
+def _whole_number(value: Column) -> Column:
+    """A marked value as a whole number, however it is written; null if it is none."""
+    number = value.try_cast("double")
+    return F.when(number == F.rint(number), value.try_cast("decimal(38,0)"))
 
 
 def _as_text(value: Column) -> Column:
-    """Only a number that was written with an exponent is a double, and would not come out in plain digits."""
-    text, number = value.cast("string"), value.try_cast("double")
-    is_double = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE")
-    digits = F.when(is_double & (number == F.rint(number)), number.try_cast("decimal(38,0)").cast("string"))
-    return F.coalesce(digits, text)
+    is_nested = value.startswith("{") | value.startswith("[")
+    return (
+        F.when(value.startswith(_MARK), _unmarked(value))
+        .when(is_nested, F.regexp_replace(value, f'"{_MARK}{_STRING_BODY}', '"$1'))
+        .when(value.rlike("[.eE]"), F.coalesce(_whole_number(value).cast("string"), value))
+        .otherwise(value)
+    )
 
 
 def _path_steps(path: str) -> Steps:

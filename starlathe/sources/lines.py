@@ -1,15 +1,22 @@
 """Raw text files, plain or compressed, as rows of lines. A path may be a file, a folder tree or a wildcard."""
 
 import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlathe.folders import materialize, qualify
+from starlathe.folders import materialize, materialized, qualify
 from starlathe.operators.joins import join_balanced
-from starlathe.operators.sampling import with_true_size
+from starlathe.operators.rejects import REJECT_COLUMNS, is_reported
 from starlathe.session import shuffle_partitions
 
+# Where a line is from, and what a rejected line is stored with once that has been turned into a number.
+ORIGIN_COLUMNS = {"file_path": "string", "position": "struct<block: bigint, row: bigint>"}
+LOCATED_COLUMNS = {**REJECT_COLUMNS, "reject_line": "bigint", "reject_feed": "string"}
+
 # Hadoop reads a file with one of these endings from start to end, in a single task.
 _UNSPLITTABLE = r"\.(gz|deflate|zst|zstd|lz4|snappy)\z"
 _COMPRESSED = rf"{_UNSPLITTABLE}|\.bz2\z"
@@ -19,73 +26,128 @@ _LINE_END = r"\r\n|\r|\n"
 _TINY_FILE_BYTES = 64 << 10
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Files:
+    """The files at any depth under ``path`` whose whole name matches one of the ``patterns``, in case too.
+
+    Spark hides names that start with a dot or an underscore. Files are reported by their path below ``root``, the
+    landing folder, which is ``path`` itself unless given.
+    """
+
+    path: str
+    patterns: Sequence[str] = ("*",)
+    root: str | None = None
+
+    @classmethod
+    def of(cls, source: "str | Files", patterns: Sequence[str] = ("*",)) -> "Files":
+        """A plain path gets the given patterns."""
+        return source if isinstance(source, Files) else cls(source, patterns)
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The reader options that choose these files."""
+        return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(self.patterns)}}}"}
+
+    def extended(self, suffix: str) -> "Files":
+        return replace(self, path=self.path + suffix, root=self.root or self.path)
+
+    def relative(self, spark: SparkSession, uri: Column) -> Column:
+        return relative_path(spark, uri, self.root or self.path)
+
+
+# Every reader and load takes a path, or a path with file-name patterns.
+Source = str | Files
+
+
+def list_files(spark: SparkSession, source: Source) -> DataFrame:
     """One row per file with its ``file_path`` and stored ``size_bytes``. No file is opened."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files = _scan(spark, source, "binaryFile")
     return files.select(F.col("_metadata.file_path"), F.col("length").alias("size_bytes"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """One row per ``line``, with its ``file_path`` (a URI) and a ``position`` that orders the lines of a file."""
-    raw = spark.read.text(path, recursiveFileLookup=True)
-    block, row = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
-    return raw.select("_metadata.file_path", F.struct(block, row).alias("position"), F.col("value").alias("line"))
+    return _positioned(_scan(spark, source, "text"))
 
 
-def without_headers(stored: DataFrame) -> DataFrame:
+def without_headers(stored: DataFrame, scratch: str | None = None) -> DataFrame:
     """Drop each file's first line from the rows of :func:`read_lines`, parsed or not.
 
     They must have been materialized, since a second scan of the files may give other positions.
     """
     row = F.col("position.row")
     headers = stored.where(F.col("position.block") == 0).groupBy("file_path").agg(F.min(row).alias("header_row"))
-    return stored.join(with_true_size(headers.select("header_row")), row == F.col("header_row"), "left_anti")
+    return stored.join(materialize(headers.select("header_row"), scratch), row == F.col("header_row"), "left_anti")
 
 
-def read_lines_balanced(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` and ``line`` of :func:`read_lines`, for compressed files of any size.
+def read_lines_balanced(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of :func:`read_lines`, for compressed files of any size.
 
     One task has to unpack each gzip file. If a file holds over twice a core's share of the bytes, the lines are
     spread over the cluster straight after unpacking, so that parsing and writing them don't wait on that task.
     """
     size = F.col("size_bytes")
     unsplittable = F.when(F.col("file_path").rlike(_UNSPLITTABLE), size)
-    largest, total = list_files(spark, path).agg(F.max(unsplittable), F.sum(size)).first()
-    lines = read_lines(spark, path).drop("position")
+    largest, total = list_files(spark, source).agg(F.max(unsplittable), F.sum(size)).first()
+    lines = read_lines(spark, source)
     return lines.hint("rebalance") if largest and largest > 2 * total / spark.sparkContext.defaultParallelism else lines
 
 
-def read_tiny_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` and ``line`` of :func:`read_lines`, for trees in which most files hold a record or two.
+def read_tiny_files(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of :func:`read_lines`, for trees in which most files hold a record or two.
 
     Spark's text reader spends far longer setting up for such a file than reading it, and gives a task only a few
     dozen. So tiny files are read as bytes, by as many tasks as a shuffle has. Any others are read as usual.
     """
     size = F.col("_metadata.file_size")
     is_tiny = (size <= _TINY_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files = _scan(spark, source, "binaryFile")
 
     text = F.regexp_replace(F.col("content").cast("string"), rf"\A\uFEFF|(?:{_LINE_END})\z", "")
-    tiny = files.where(is_tiny & (size > 0)).select("_metadata.file_path", F.explode(F.split(text, _LINE_END)))
-    lines = tiny.coalesce(shuffle_partitions(spark))
+    tiny = files.where(is_tiny & (size > 0)).select("_metadata.file_path", F.posexplode(F.split(text, _LINE_END)))
+    position = F.struct(F.lit(0), "pos").cast(ORIGIN_COLUMNS["position"]).alias("position")
+    lines = tiny.select("file_path", position, F.col("col").alias("line")).coalesce(shuffle_partitions(spark))
     if not files.where(~is_tiny).isEmpty():
-        others = spark.read.text(path, recursiveFileLookup=True).where(~is_tiny)
-        lines = lines.union(others.select("_metadata.file_path", "value"))
-    return lines.toDF("file_path", "line")
+        lines = lines.union(_positioned(_scan(spark, source, "text").where(~is_tiny)))
+    return lines
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, source: Source) -> DataFrame:
     """One row per ``line``, with its ``file_path`` and its ``line_no`` from 1.
 
     Each block of a file is numbered by the task that reads it and then shifted by the lines of the blocks before it,
     so a large file never passes through one task.
     """
-    lines = materialize(read_lines(spark, path).select("file_path", "position.*", "line"))
-    blocks = lines.groupBy("file_path", "block").agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
+    lines = materialize(read_lines(spark, source))
+    return with_line_numbers(lines, materialize(block_shifts(lines))).select("file_path", "line_no", "line")
+
+
+def block_shifts(stored: DataFrame) -> DataFrame:
+    """For each block of each file, what turns a position into a line number. Takes all stored lines of one scan."""
+    blocks = stored.groupBy("file_path", F.col("position.block").alias("block")).agg(
+        F.max("position.row").alias("last_row"), F.count("*").alias("lines")
+    )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = materialize(blocks.select("file_path", "block", (last_line_no - F.col("last_row")).alias("shift")))
-    numbered = join_balanced(lines, shifts, ["file_path", "block"])
-    return numbered.select("file_path", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+    return blocks.select("file_path", "block", (last_line_no - F.col("last_row")).alias("shift"))
+
+
+def with_line_numbers(stored: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add ``line_no`` to all or some of the lines that the :func:`block_shifts` were found from."""
+    shifted = join_balanced(stored.withColumn("block", F.col("position.block")), shifts, ["file_path", "block"])
+    return shifted.select(*stored.columns, (F.col("position.row") + F.col("shift")).alias("line_no"))
+
+
+@contextmanager
+def locate_rejects(stored: DataFrame, files: Files) -> Iterator[DataFrame]:
+    """The rejects among all screened and stored lines of a load, each with its file's path, its number and its feed.
+
+    The accepted rows are only counted, so neither are the raw files read again nor the rows shuffled.
+    """
+    path = files.relative(stored.sparkSession, F.col("reject_file"))
+    with materialized(block_shifts(stored)) as shifts:
+        numbered = with_line_numbers(stored.where(is_reported()), shifts)
+        located = numbered.withColumns({"reject_file": path, "reject_line": "line_no", "reject_feed": feed_of(path)})
+        yield located.select(*LOCATED_COLUMNS)
 
 
 def plain_path(uri: Column) -> Column:
@@ -95,6 +157,21 @@ def plain_path(uri: Column) -> Column:
 
 
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
-    """The path of a file below ``folder``, from its URI."""
+    """The path of a file below ``folder``, from its URI. A file elsewhere keeps its whole path."""
     prefix = re.sub(_SCHEME_AND_HOST, "", qualify(spark, folder)).rstrip("/") + "/"
-    return F.substr(plain_path(uri), F.lit(len(prefix) + 1))
+    return F.regexp_replace(plain_path(uri), rf"\A{re.escape(prefix)}", "")
+
+
+def feed_of(relative: Column) -> Column:
+    """A landed file's feed: the top folder that it lies in."""
+    return F.substring_index(relative, "/", 1)
+
+
+def _scan(spark: SparkSession, source: Source, file_format: str) -> DataFrame:
+    files = Files.of(source)
+    return spark.read.load(files.path, file_format, **files.options)
+
+
+def _positioned(raw: DataFrame) -> DataFrame:
+    block, row = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    return raw.select("_metadata.file_path", F.struct(block, row).alias("position"), F.col("value").alias("line"))

@@ -1,38 +1,34 @@
 """Tables that only grow as event files arrive.
 
-Each batch owns the partition of its ``batch_id``. A batch that is run again replaces its own rows and no others.
+Each batch owns the partitions of its ``batch_id``. A batch that is run again replaces its own rows and no others. It
+lists and registers only the folders that it touches, so its cost doesn't grow with the table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlathe.folders import materialized
-from starlathe.functions.times import HOUR_MILLIS
-from starlathe.operators.merge import first_per_key
+from starlathe.functions.times import date_key, from_epoch_millis
 from starlathe.operators.rejects import accepted, rejected
 from starlathe.operators.rows import gather, stack
 from starlathe.plans.plays import refresh
-from starlathe.plans.plays.inputs import EVENT_PATHS, parse_events
+from starlathe.plans.plays.inputs import parse_events, screen_events
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.datasets import EVENT_COLUMNS
-from starlathe.sources.json_lines import parse_json_lines
 from starlathe.streaming.files import FileStream
 
 LIVE_SONGPLAYS = Table(
     "live_songplays", {**refresh.SONGPLAYS.columns, "batch_id": "bigint"}, partition_by=["batch_id"], screened=True
 )
+# Clean events are stored by the day of their time, as yyyyMMdd.
 CLEAN_EVENTS = Table(
     "clean_events",
-    {**EVENT_COLUMNS, "fingerprint": "binary", "period": "bigint", "batch_id": "bigint"},
-    partition_by=["period", "batch_id"],
+    {**EVENT_COLUMNS, "fingerprint": "binary", "day": "int", "batch_id": "bigint"},
+    partition_by=["day", "batch_id"],
     screened=True,
 )
-
-# Clean events are stored by the week of their time, counted from 1970. Events without a time go to week -1.
-_PERIOD_MILLIS = 7 * 24 * HOUR_MILLIS
-_UNTIMED_PERIOD = -1
-_MAX_LISTED_PERIODS = 1000
+_NO_DAY = 0
 
 
 def keep_songplays(events: FileStream, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -45,7 +41,8 @@ def keep_songplays(events: FileStream, catalog: DataFrame, warehouse: Warehouse)
         def append(batch: DataFrame, batch_id: int) -> None:
             with materialized(batch) as screened:
                 rows = stack([refresh.songplays(accepted(screened), records), rejected(screened)])
-                warehouse.replace_partitions(LIVE_SONGPLAYS, rows.withColumn("batch_id", F.lit(batch_id)))
+                numbered = rows.withColumn("batch_id", F.lit(batch_id))
+                warehouse.replace_partitions(LIVE_SONGPLAYS, numbered, [{"batch_id": batch_id}])
 
         parsed = parse_events(events.lines(warehouse.spark)).drop("file_path")
         return events.run(parsed, warehouse, LIVE_SONGPLAYS, append).drop("batch_id")
@@ -55,29 +52,21 @@ def keep_clean_events(events: FileStream, warehouse: Warehouse) -> DataFrame:
     """Keep a table with each distinct event once, however much later a copy arrives. Unreadable lines are set aside.
 
     Spark's own deduplication either holds every event in its state for ever or forgets it after a watermark. Here the
-    table is the memory: a copy has the time of its original, so a batch is compared only with the periods in which it
-    has events, and only by one narrow column, the SHA-256 of all fields.
+    table is the memory: a copy has the time of its original, so a batch is compared only with the days on which it has
+    events, and only by one narrow column, the SHA-256 of all fields.
     """
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as screened:
-            stored = warehouse.read(CLEAN_EVENTS).where(F.col("batch_id") < batch_id)
-            rows = stack([gather(_unseen(accepted(screened), stored), "period"), rejected(screened)])
-            warehouse.replace_partitions(CLEAN_EVENTS, rows.withColumn("batch_id", F.lit(batch_id)))
-
-    parsed = parse_json_lines(events.lines(warehouse.spark), EVENT_COLUMNS, EVENT_PATHS).drop("file_path")
+            days = [day for (day,) in accepted(screened).select("day").distinct().collect()]
+            stored = warehouse.read_partitions(CLEAN_EVENTS, ({"day": day} for day in days))
+            arrived = accepted(screened).distinct().withColumn("fingerprint", fingerprint)
+            unseen = arrived.join(stored.where(F.col("batch_id") < batch_id), "fingerprint", "left_anti")
+            rows = stack([gather(unseen, "day"), rejected(screened).withColumn("day", F.lit(_NO_DAY))])
+            partitions = [{"day": day, "batch_id": batch_id} for day in {*days, _NO_DAY}]
+            warehouse.replace_partitions(CLEAN_EVENTS, rows.withColumn("batch_id", F.lit(batch_id)), partitions)
+
+    day_of_event = F.coalesce(date_key(from_epoch_millis(F.col("ts"))), F.lit(_NO_DAY))
+    parsed = screen_events(events.lines(warehouse.spark)).drop("file_path").withColumn("day", day_of_event)
     return events.run(parsed, warehouse, CLEAN_EVENTS, append).select(*EVENT_COLUMNS)
-
-
-def _unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """One of each event that isn't stored yet, with its period and fingerprint."""
-    arrived = events.withColumns(
-        {
-            "period": F.coalesce(F.expr(f"ts div {_PERIOD_MILLIS}"), F.lit(_UNTIMED_PERIOD)),
-            "fingerprint": F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256)),
-        }
-    )
-    periods = [period for (period,) in arrived.select("period").distinct().take(_MAX_LISTED_PERIODS + 1)]
-    # A batch that touches too many periods to list is compared with the whole table.
-    comparable = stored.where(F.col("period").isin(periods)) if len(periods) <= _MAX_LISTED_PERIODS else stored
-    return first_per_key(arrived, ["fingerprint"]).join(comparable, "fingerprint", "left_anti")

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starlathe.operators.rejects import reject_columns
 from starlathe.schemas import Columns, ddl
 from starlathe.session import sql_settings
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.sources.delimited import CsvFormat
+from starlathe.sources.json_lines import JSON_FILES
+from starlathe.sources.lines import Files, Source
 
 
 @dataclass(frozen=True)
@@ -22,19 +25,25 @@ class FileStream:
     read what is there, which suits a scheduled run, unless it is told to ``poll_every`` interval, such as "1 minute".
     """
 
-    folder: str
+    folder: Source
     files_per_batch: int | None = None
     bytes_per_batch: int = 64 << 30
     poll_every: str | None = None
 
-    def json(self, spark: SparkSession, columns: Columns) -> DataFrame:
-        return self._reader(spark).json(self.folder, ddl(columns))
-
     def csv(self, spark: SparkSession, columns: Columns, csv_format: CsvFormat) -> DataFrame:
-        return self._reader(spark).options(**csv_format.options).csv(self.folder, ddl(columns))
+        """The screened rows of CSV files. One that doesn't fit is set aside, or it would stop every restart too."""
+        # A row that is cut short only shows as broken if all its fields are parsed.
+        screening = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unfit", "columnPruning": "false"}
+        options = csv_format.options | screening
+        files = Files.of(self.folder)
+        rows = self._reader(spark, files).options(**options).csv(files.path, ddl({**columns, "_unfit": "string"}))
+        reason = F.when(F.col("_unfit").isNotNull(), "bad_row")
+        return rows.select(*columns, *reject_columns(reason, F.col("_unfit"), F.col("_metadata.file_path")))
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        return self._reader(spark).text(self.folder).select("_metadata.file_path", F.col("value").alias("line"))
+        """The ``file_path`` and ``line`` of JSON files."""
+        files = Files.of(self.folder, JSON_FILES)
+        return self._reader(spark, files).text(files.path).select("_metadata.file_path", F.col("value").alias("line"))
 
     def run(
         self,
@@ -60,9 +69,9 @@ class FileStream:
             query.stop()
         return warehouse.read(table)
 
-    def _reader(self, spark: SparkSession) -> DataStreamReader:
+    def _reader(self, spark: SparkSession, files: Files) -> DataStreamReader:
         # By default, Spark ignores a new file whose time stamp is a week older than the newest that it has seen.
-        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = spark.readStream.options(**files.options, maxFileAge="36500d")
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.option("maxBytesPerTrigger", self.bytes_per_batch)

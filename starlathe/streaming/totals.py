@@ -1,23 +1,24 @@
 """Running totals per user, hour and station.
 
 There is no watermark, so a row counts however late it is, and how files are ordered or cut into batches doesn't
-matter. The state holds one row per key, and rows are reduced in each task before they are shuffled to it.
+matter. The state holds one row per key, and rows are reduced in each task before they are shuffled to it. Unreadable
+lines pass through the same aggregation as keys of their own, so that the files are parsed only once. They end up in
+``<table>_rejects``.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlathe.functions.times import HOUR_MILLIS, from_epoch_millis
-from starlathe.plans.plays.inputs import LOGGED_COLUMNS
-from starlathe.plans.plays.model import plays_of, with_numeric_user
+from starlathe.folders import materialized
+from starlathe.functions.times import HOUR_MILLIS, from_epoch_millis, is_epoch_millis
+from starlathe.operators.rejects import REJECT_COLUMNS, accepted, is_rejected, is_reported
+from starlathe.plans.plays.inputs import screen_events
+from starlathe.plans.plays.model import PLAY_PAGE, with_numeric_user
 from starlathe.plans.trips.jobs import TRIPS
-from starlathe.plans.trips.reports import departures_and_arrivals
+from starlathe.plans.trips.reports import traffic_counts, trip_ends
 from starlathe.session import stored_partitions
 from starlathe.sinks.table import Table
 from starlathe.sinks.warehouse import Warehouse
-from starlathe.sources.datasets import EVENT_COLUMNS
 from starlathe.sources.delimited import CsvFormat
 from starlathe.streaming.files import FileStream
 
@@ -36,7 +37,7 @@ STATION_TOTALS = Table(
 # A stream has as many state stores as this setting says when it first starts.
 _STATE_STORES = "spark.sql.shuffle.partitions"
 
-# State that grows with the number of users is kept on disk, not on the executors' heap.
+# State grows with the number of keys and of unreadable lines, so it is kept on disk, not on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,42 +46,59 @@ _STATE_ON_DISK = {
 }
 
 # Hours and stations are few. A state store per shuffle task would mostly write empty files, in every batch.
-_SMALL_STATE = {_STATE_STORES: "4"}
+_FEW_STORES = 4
 
 
 def keep_user_levels(events: FileStream, warehouse: Warehouse) -> DataFrame:
     """Keep each user's plays and the level of their latest play. A late old play counts but changes no level."""
-    plays = with_numeric_user(_timed_plays(events, warehouse)).dropna(subset="user_id")
+    plays = with_numeric_user(_timed_plays(events, warehouse)).where(F.col("user_id").isNotNull() | is_rejected())
     latest = F.max(F.struct("ts", "level"))
-    totals = plays.groupBy("user_id").agg(
-        latest["level"].alias("level"),
-        from_epoch_millis(latest["ts"]).alias("last_play_time"),
-        F.count("*").alias("plays"),
-    )
-    stores = {_STATE_STORES: str(stored_partitions(warehouse.spark))}
-    return _keep(totals, events, warehouse, USER_LEVELS, _STATE_ON_DISK | stores)
+    totals = latest["level"].alias("level"), from_epoch_millis(latest["ts"]).alias("last_play_time"), _plays()
+    return _keep(plays, totals, events, warehouse, USER_LEVELS, stored_partitions(warehouse.spark))
 
 
 def keep_hourly_plays(events: FileStream, warehouse: Warehouse) -> DataFrame:
     """Keep the plays of each clock hour, correcting past hours when their events arrive late."""
-    hour_start = from_epoch_millis(F.col("ts"), floor_to=HOUR_MILLIS).alias("hour_start")
-    counts = F.count("*").alias("plays"), F.count_if(F.col("level") == "paid").alias("paid_plays")
-    totals = _timed_plays(events, warehouse).groupBy(hour_start).agg(*counts)
-    return _keep(totals, events, warehouse, HOURLY_PLAYS, _SMALL_STATE)
+    plays = _timed_plays(events, warehouse).withColumn("hour_start", from_epoch_millis(F.col("ts"), HOUR_MILLIS))
+    totals = _plays(), F.count_if(F.col("level") == "paid").alias("paid_plays")
+    return _keep(plays, totals, events, warehouse, HOURLY_PLAYS, _FEW_STORES)
 
 
 def keep_station_totals(trips: FileStream, warehouse: Warehouse, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Keep each station's departures and arrivals, without counting earlier trip files again."""
-    totals = departures_and_arrivals(trips.csv(warehouse.spark, TRIPS.columns, csv_format))
-    return _keep(totals, trips, warehouse, STATION_TOTALS, _SMALL_STATE)
+    ends = trip_ends(trips.csv(warehouse.spark, TRIPS.columns, csv_format))
+    rejected_once = ends.where(~is_rejected() | F.col("is_departure"))
+    return _keep(rejected_once, traffic_counts(), trips, warehouse, STATION_TOTALS, _FEW_STORES)
+
+
+def rejects_of(table: Table) -> Table:
+    """The table of the lines that the stream of a total has set aside."""
+    return Table(f"{table.name}_rejects", {**REJECT_COLUMNS, "batch_id": "bigint"}, partition_by=["batch_id"])
 
 
 def _keep(
-    totals: DataFrame, files: FileStream, warehouse: Warehouse, table: Table, settings: Mapping[str, str]
+    screened: DataFrame, totals: tuple[Column, ...], files: FileStream, warehouse: Warehouse, table: Table, stores: int
 ) -> DataFrame:
     """Each batch yields the new totals of the keys that it touched, and writing a total twice is harmless."""
-    return files.run(totals, warehouse, table, lambda changed, _: warehouse.upsert(table, changed), settings)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as changed:
+            warehouse.upsert(table, accepted(changed))
+            if not (rejects := changed.where(is_rejected())).isEmpty():
+                copies = rejects.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+                numbered = copies.withColumn("batch_id", F.lit(batch_id))
+                warehouse.replace_partitions(rejects_of(table), numbered, [{"batch_id": batch_id}])
+
+    warehouse.create(rejects_of(table))
+    rows = screened.groupBy(*table.key, *REJECT_COLUMNS).agg(*totals, F.count("*").alias("copies"))
+    return files.run(rows, warehouse, table, store, {**_STATE_ON_DISK, _STATE_STORES: str(stores)})
 
 
 def _timed_plays(events: FileStream, warehouse: Warehouse) -> DataFrame:
-    return plays_of(events.json(warehouse.spark, LOGGED_COLUMNS).toDF(*EVENT_COLUMNS)).dropna(subset="ts")
+    """The plays that have a time, and the lines that are set aside."""
+    screened = screen_events(events.lines(warehouse.spark), names=["user_id", "ts", "page", "level"])
+    return screened.where(((F.col("page") == PLAY_PAGE) & is_epoch_millis(F.col("ts"))) | is_reported())
+
+
+def _plays() -> Column:
+    return F.count("*").alias("plays")

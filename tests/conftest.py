@@ -9,8 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starlathe.schemas import ddl
 from starlathe.session import build_session, sql_settings
 from starlathe.sinks.warehouse import Warehouse
+from starlathe.sources.datasets import SOURCE_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,3 +72,16 @@ def land(tmp_path: Path) -> Callable[[str, Mapping[str, Sequence[str]]], str]:
         return str(tmp_path / folder)
 
     return write
+
+
+@pytest.fixture
+def source_tables(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
+    """Write rows, given as dictionaries of their non-null values, as source tables, and return the folder."""
+
+    def write(**tables: Sequence[Mapping[str, object]]) -> str:
+        for name, rows in tables.items():
+            table = spark.createDataFrame(rows, ddl(SOURCE_TABLES[name]))
+            table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+
+    return write

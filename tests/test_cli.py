@@ -123,3 +123,24 @@ def test_payments_are_copied_to_the_given_address(spark, starlathe, data_dir):
     database = Database.embedded(spark, "command_line")
     starlathe(f"copy-payments --data <data> --url '{database.url}'")
     assert_rows(database.read_table("payments", "payment_id"), read_table(spark, data_dir, "film_payments"))
+
+
+def test_a_stored_warehouse_is_queried_by_its_location_alone(spark, starlathe, land):
+    land("landing", {"daily/2.csv": ["header", "Anvils,,,,1,,,,,,,,1,Ebb,,,7"], "daily/2.csv.bak": ["header", "cut"]})
+    for pattern in ("2.csv", "1.csv"):
+        starlathe(f"load-listen-tables --input <in>/daily --pattern {pattern} --warehouse <out>/w --database lookups")
+    for _ in range(2):
+        out = starlathe("lookup listens_by_user 7 1 --warehouse <out>/w --save <out>/found")
+        assert [row.song for row in spark.read.parquet(f"{out}/found").collect()] == ["Tide", "Ebb"]
+        starlathe("compact listens_by_user --warehouse <out>/w")
+    starlathe("sql 'SELECT count(*) AS n FROM listens_rejects' --warehouse <out>/w --save <out>/found")
+    assert_rows(spark.read.parquet(f"{out}/found"), [(0,)])
+
+
+def test_reports_give_the_same_rows_from_a_stored_star(spark, starlathe):
+    starlathe("build-rental-star --data <data> --warehouse <out>/star --database reported")
+    starlathe("query revenue_by_country --data <data> --save <out>/source")
+    starlathe("query revenue_by_country --star <out>/star --save <out>/stored")
+    out = starlathe("report-sales country --warehouse <out>/star --save <out>/asked")
+    for name in ("stored", "asked"):
+        assert_rows(spark.read.parquet(f"{out}/{name}").drop("sales"), spark.read.parquet(f"{out}/source"))

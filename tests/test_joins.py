@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.joins import Dimension, join_balanced, join_dimensions, lookup_first
 from starlathe.operators.rows import scatter
+from starlathe.operators.sampling import row_bound
 from starlathe.session import sql_settings
 from tests.comparison import assert_rows, largest_task_share, plan_of
 
@@ -48,6 +49,15 @@ def test_size_of_the_right_side_picks_the_method(spark, facts, names, threshold,
         assert_rows(joined, facts.join(names, "key", "left"))
 
 
+def test_a_broadcast_needs_few_rows_as_well_as_small_files(spark, facts, names, tmp_path):
+    spark.range(30_000_000).select(F.lit(7).cast("bigint").alias("key")).write.parquet(f"{tmp_path}/many")
+    names.write.parquet(f"{tmp_path}/few")
+    many, few = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("many", "few"))
+    assert "Broadcast" not in plan_of(join_balanced(facts, many, ["key"], "left"))
+    assert "Broadcast" in plan_of(join_balanced(facts, few, ["key"], "left"))
+    assert (row_bound(few.where("key > 9")), row_bound(few.select(F.explode(F.array("key", "name"))))) == (80, None)
+
+
 def test_even_and_empty_inputs_need_no_salt(facts, names, no_broadcast):
     assert "salt" not in plan_of(join_balanced(facts.withColumn("key", F.col("id")), names, ["key"]))
     assert join_balanced(facts.limit(0), names, ["key"]).isEmpty()
@@ -56,7 +66,7 @@ def test_even_and_empty_inputs_need_no_salt(facts, names, no_broadcast):
 def test_key_from_an_earlier_dimension_is_salted_too(spark, facts, names, no_broadcast):
     labels = spark.range(600).select(F.col("id").alias("name"), (-F.col("id")).alias("label"))
     joined = join_dimensions(facts, [Dimension(names, "key"), Dimension(labels, "name")])
-    assert_rows(joined, facts.join(names, "key").join(labels, "name"))
+    assert_rows(joined, facts.join(names, "key").join(labels, "name").select(*joined.columns))
     assert largest_task_share(joined) < 0.3
 
 

@@ -1,10 +1,14 @@
 """Loads and conversions of raw feeds. The broken lines here are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 from starlathe.plans.landing import event_csv, inventory, json_export, tickets
+from starlathe.plans.plays import inputs
 from starlathe.plans.reviews import jobs as review_jobs
 from starlathe.plans.weblogs.parsing import read_access_log
+from starlathe.session import sql_settings
+from starlathe.sources.lines import Files
 from tests.comparison import assert_rows
 
 EVENT_HEADER = ",".join(event_csv.EVENT_LINE.columns)
@@ -22,8 +26,8 @@ def test_consolidation_keeps_text_and_sets_broken_lines_aside(spark, land, tmp_p
 
     assert_rows(listens.select("song", "level", "user_id"), [(' The "Tide", Live', None, "10")] * 2)
     assert any('"Anvils","","","0"' in file.read_text() for file in (tmp_path / "out/listens").glob("*.csv"))
-    rejects = spark.read.csv(str(tmp_path / "out/rejects"), header=True)
-    assert_rows(rejects.drop("reject_file"), [("field_count", "cut,short"), ("field_count", None)])
+    rejects = spark.read.parquet(str(tmp_path / "out/rejects")).drop("reject_feed")
+    assert_rows(rejects, [("field_count", "1.csv", "cut,short", 5), ("field_count", "1.csv", "", 6)])
 
 
 def test_last_record_of_a_key_wins_in_each_query_table(land, warehouse):
@@ -115,3 +119,32 @@ def test_inventory_of_a_real_landing_folder(spark, land):
     ticket_files = inventory.manifest(lines).where("feed = 'tickets'").drop("feed")
     assert_rows(ticket_files, [("tickets/a.gz", 1, 3, 2), ("tickets/b.csv", 1, 9, 2)])
     assert_rows(inventory.stored_files(spark, folder).where("feed = 'notes'"), [("notes", "notes/any.txt", 10)])
+
+
+def test_json_export_takes_any_number_of_keys(spark, land, tmp_path):
+    lines = [json.dumps({f"key{number:05d}": number for number in range(start, 21_000, 100)}) for start in range(100)]
+    header = json_export.json_to_csv(spark, land("logs", {"1.json": lines}), str(tmp_path / "csv"))
+    exported = json_export.read_exported(spark, str(tmp_path / "csv"), header, ["key00099", "key20999"])
+    assert len(header) == 21_000
+    assert_rows(exported, [("99", "20999"), *[(None, None)] * 99])
+
+
+def test_only_files_with_a_wanted_name_are_indexed(spark, land):
+    names = ["a/x.json", "a/b/y.log", "a/x.json.bak", "a/X.JSON", "a/.hidden.json"]
+    folder = land("landing", {name: ["one\rtwo\r", ""] for name in names} | {"a/empty.json": []})
+    expected = [(name, number, "a", line) for name in names[:2] for number, line in enumerate(["one", "two", ""], 1)]
+    assert_rows(inventory.index_lines(spark, Files(folder, ["*.json", "*.log"])), expected)
+
+
+def test_rejects_are_located_across_blocks_and_replaced_by_a_rerun(spark, land, warehouse):
+    log = ["cut" if number % 70 == 0 else "" if number % 3 else "{}" for number in range(1, 300)]
+    bad_tickets = ["x;2;3;4;A;B;C;;", "x;2;3;4;A;B;C;;1"]
+    folder = land("landing", {"log data/a/1.json": log, "tickets/1.gz": ["1;2;3;4;A;B;C;;1", *bad_tickets]})
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        for _ in range(2):
+            inputs.stage_events(Files(f"{folder}/log data", root=folder), warehouse)
+    tickets.load_tickets(Files(f"{folder}/tickets/1", root=folder), warehouse)
+
+    expected = [("log data/a/1.json", number, "log data", "bad_json", "cut") for number in range(70, 300, 70)]
+    expected += zip(["tickets/1.gz"] * 2, [2, 3], ["tickets"] * 2, ["missing_value", "bad_value"], bad_tickets)
+    assert_rows(inventory.reject_report(map(warehouse.rejects, [inputs.STAGING_EVENTS, tickets.TICKETS])), expected)

@@ -20,6 +20,7 @@ def test_both_layouts_give_the_same_answers(spark, land, warehouse, tmp_path, no
         assert_rows(trade, [("South", "North", 1997, 97.0)])
         assert_rows(reports.daily_discounts(star), [(19971231, 300.0), (19971201, 400.0), (None, 300.0)])
 
+    assert_rows(queries.ssb_one_dim(spark, "nowhere", star=tuned_warehouse.root), [(300.0,)])
     assert "hashpartitioning(lo_partkey" in plan_of(reports.daily_discounts(plain))
     assert "hashpartitioning(lo_partkey" not in plan_of(reports.daily_discounts(tuned))
 

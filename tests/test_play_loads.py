@@ -2,14 +2,19 @@
 
 import hashlib
 import json
+import random
+import shutil
 import zipfile
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starlathe.operators.quality import EmptyTableError
-from starlathe.plans.plays import inputs, lake, merges, refresh, staged, upsert
+from starlathe.plans.plays import history, inputs, lake, merges, refresh, staged, upsert
 from starlathe.schemas import ddl
 from starlathe.sources.datasets import SOURCE_TABLES
 from starlathe.sources.json_lines import TextCleaning
@@ -17,6 +22,7 @@ from tests.comparison import assert_rows, plan_of
 from tests.samples import DAY, NOON, event, record
 
 SUNDAY = datetime(2018, 12, 30, 12, 0, 0, 250_000)
+STAR = ("songplays", "users", "songs", "artists", "time")
 
 
 @pytest.fixture
@@ -102,9 +108,41 @@ def test_refresh_matches_whole_seconds_and_keeps_unmatched_plays(events, songs,
     assert_rows(warehouse.read(refresh.TIME).select("weekday"), [(0,), (1,)])
 
 
-def test_refresh_fails_if_a_table_ends_up_empty(land, songs, warehouse):
+def test_an_empty_or_failing_load_leaves_the_previous_star(land, events, songs, warehouse, monkeypatch):
+    def star():
+        return {name: sorted(warehouse.spark.table(f"{warehouse.name}.{name}").collect(), key=str) for name in STAR}
+
+    refresh.load(events, songs, warehouse)
+    good = star()
     with pytest.raises(EmptyTableError, match="songplays, time, users"):
-        refresh.load(land("quiet", {"day.json": [event(page="Home")]}), songs, warehouse)
+        refresh.load(land("quiet", {"day.json": [event(page="Home")]}), land("few", {"1.json": [record()]}), warehouse)
+    monkeypatch.setattr(upsert, "time", lambda plays: plays.select("start_time"))
+    with pytest.raises(AnalysisException):
+        upsert.load(events, songs, warehouse)
+    assert star() == good
+
+
+def test_all_loads_accept_the_same_lines_and_keep_the_others(spark, land, songs, warehouse, tmp_path):
+    # Broken on purpose: trailing junk, two objects, an array and single quotes. One play is timed in nanoseconds.
+    broken = [event() + " junk", event() * 2, f"[{event()}]", event().replace('"', "'"), event() * 2]
+    events = land("log_data", {"a.json": [event(), event(ts=NOON * 10**6), "", *broken], "a.json.bak": [event()]})
+    times, rejects = [(SUNDAY,), (None,)], [("bad_json", line) for line in broken]
+
+    assert_rows(inputs.stage_events(events, warehouse).select("ts"), times)
+    assert_rows(upsert.load(events, songs, warehouse).select("start_time"), times)
+    assert_rows(warehouse.read(upsert.REJECTED_LINES).drop("reject_file"), rejects)
+    assert_rows(lake.load(spark, events, songs, f"{tmp_path}/lake").select("year"), [(2018,), (None,)] * 2)
+    assert_rows(spark.read.parquet(f"{tmp_path}/lake/rejects").drop("reject_file"), rejects)
+
+
+def test_zipped_and_plain_files_give_the_same_lake(spark, events, songs, tmp_path):
+    lake.load(spark, events, songs, f"{tmp_path}/plain")
+    Path(songs, ".DS_Store").write_bytes(b"\0\xff")
+    archives = (shutil.make_archive(f"{folder}_zipped/all", "zip", folder) for folder in (events, songs))
+    lake.load_archives(spark, *archives, f"{tmp_path}/zipped")
+    for name in (*STAR, "rejects"):
+        zipped, plain = (spark.read.parquet(f"{tmp_path}/{kind}/{name}") for kind in ("zipped", "plain"))
+        assert_rows(zipped.drop("reject_file"), plain.drop("reject_file"))
 
 
 def test_staging_cleans_types_and_follows_moved_keys(land, warehouse):
@@ -125,11 +163,14 @@ def test_every_line_of_a_song_file_is_staged(land, warehouse):
     assert_rows(staged_songs, [("A/B/two.json", "Tide", 0), ("A/B/two.json", "", None)])
 
 
-def test_zipped_catalog_skips_members_that_are_no_records(spark, tmp_path):
+def test_zipped_catalog_knows_a_record_by_its_content(spark, tmp_path):
+    records = {"A/B/é.json": record(), "A/.dot.json": record(), "pretty": json.dumps(json.loads(record()), indent=2)}
+    others = {"two.json": f"{{cut\n{record()}\n{record()}", ".DS_Store": b"\0\xff", "README": "hello"}
     with zipfile.ZipFile(tmp_path / "songs.zip", "w") as archive:
-        for name, content in {"A/B/é.json": record(), ".DS_Store": b"\0\xff", "README": "hello"}.items():
+        for name, content in (records | others).items():
             archive.writestr(name, content)
-    assert_rows(inputs.read_zipped_catalog(spark, str(tmp_path)).select("file_name", "song_id"), [("é.json", "S1")])
+    expected = [(name, "S1") for name in ("é.json", ".dot.json", "pretty", "two.json", "two.json")]
+    assert_rows(inputs.read_zipped_catalog(spark, str(tmp_path)).select("file_name", "song_id"), expected)
 
 
 @pytest.fixture
@@ -163,3 +204,34 @@ def test_stored_artists_never_change(spark, songs, warehouse):
     for batch in (catalog.where("song_id = 'S2'"), catalog, catalog):
         merges.insert_artists(batch, warehouse)
     assert_rows(warehouse.read(upsert.ARTISTS), [("A1", "Renamed", None, None, None)])
+
+
+def test_a_one_row_batch_writes_one_row(spark, plays, warehouse):
+    merges.merge_users(plays(*({"user_id": str(number), "ts": 1, "level": "free"} for number in range(500))), warehouse)
+    merges.merge_users(plays({"ts": 2, "level": "paid"}), warehouse)
+    assert spark.read.schema("user_id bigint").parquet(f"{warehouse.root}/current_users/v*").count() == 501
+    assert_rows(warehouse.read(merges.CURRENT_USERS).groupBy("level").count(), [("free", 499), ("paid", 1)])
+
+
+def test_late_plays_split_and_rejoin_periods(plays, warehouse):
+    """Plays lie 25 minutes apart, so runs cross hours. The last batch outranks every level of one user."""
+    draw, step = random.Random(5), 25 * 60_000
+    times = [step * draw.randrange(-9, 30) for _ in range(90)]
+    seen = [(draw.choice("778"), ts, draw.choice(["free", "free", "paid"])) for ts in times]
+    outranking = [(user, ts, "top") for user, ts, _ in seen if user == "8"]
+    batches = [seen[:40], [play for play in seen if play[1] > 20 * step], seen, outranking]
+    ignored = [("7", None, "x"), ("7", 2**62, "x"), ("7", 0, None), ("", 0, "x")]
+
+    levels = {}
+    for batch in batches:
+        events = plays(*(dict(zip(["user_id", "ts", "level"], play)) for play in batch + ignored))
+        history.merge_level_history(events, warehouse)
+        for user, ts, level in batch:
+            levels[user, ts] = max(level, levels.get((user, ts), ""))
+        expected = []
+        for user, own in groupby(sorted(levels), key=lambda key: key[0]):
+            starts = [(level, next(run)[1]) for level, run in groupby(own, levels.get)]
+            runs = [(level, datetime(1970, 1, 1) + timedelta(milliseconds=ts)) for level, ts in starts]
+            ends = [start for _, start in runs[1:]] + [None]
+            expected += [(int(user), version, *run, end) for version, (run, end) in enumerate(zip(runs, ends), 1)]
+        assert_rows(warehouse.read(history.LEVEL_HISTORY), expected)

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starlathe.plans import named_queries
+from starlathe.session import sql_settings
 from tests.comparison import plan_of
 
 
@@ -25,6 +27,8 @@ def operators(plan, name):
         ("olap_dice", ["In(rating", "In(city"]),
         ("user_activity", ["EqualTo(user_id"]),
         ("plays_by_hour", ["EqualTo(page", "ReadSchema: struct<ts:bigint,page:string>"]),
+        ("dim_time_refresh", ["EqualTo(page"]),
+        ("dim_users_refresh", ["EqualTo(page"]),
         ("top_hosts", ["EqualTo(feed", "ReadSchema: struct<feed:string,line:string>"]),
     ],
 )
@@ -59,3 +63,39 @@ def test_charts_are_cut_before_their_shuffle(plan):
 
 def test_all_rules_share_one_trip_to_python(plan):
     assert operators(plan("custom_event_columns"), "ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "sampled_inputs"),
+    [
+        ("olap_base", 3),
+        ("olap_slice", 3),
+        ("olap_dice", 3),
+        ("revenue_cube", 2),
+        ("ssb_one_dim", 1),
+        ("ssb_two_dim", 2),
+        ("ssb_drill", 4),
+        ("big_spenders", 4),
+        ("dim_time_refresh", 0),
+    ],
+)
+def test_planning_a_large_report_writes_nothing_and_samples_each_input_once(
+    spark, plan, no_broadcast, monkeypatch, name, sampled_inputs
+):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    spark.sparkContext.setJobGroup(f"planning {name}", "")
+    try:
+        plan(name)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"planning {name}")) <= sampled_inputs
+
+
+def test_a_filtered_dimension_thins_its_parent_before_the_large_shuffle(spark, data_dir):
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tree = named_queries()["olap_slice"](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    steps = [(re.match(r"[ :+-]*", line).end(), line) for line in tree.splitlines()]
+    (scan,) = (number for number, (_, line) in enumerate(steps) if "FileScan" in line and "rating" in line)
+    depths = [depth for depth, _ in steps]
+    above = [line for at, (depth, line) in enumerate(steps[:scan]) if depth < min(depths[at + 1 : scan + 1])]
+    assert any("Exchange hashpartitioning(rental_id" in line for line in above)

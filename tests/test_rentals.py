@@ -2,13 +2,15 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from starlathe.plans.rentals import jobs, model, reports
+from starlathe.operators.quality import orphans_by_parent
+from starlathe.plans.rentals import jobs, model, queries, reports
 from starlathe.schemas import ddl
 from starlathe.sources.datasets import SOURCE_TABLES
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 UNKNOWN = 99
 
@@ -78,3 +80,23 @@ def test_star_keeps_and_reports_sales_with_missing_keys(tables, warehouse):
     missing = [("dim_customer", UNKNOWN), ("dim_customer", 2), ("dim_movie", UNKNOWN)]
     missing += [("dim_store", 2), ("dim_store", UNKNOWN)]
     assert_rows(jobs.report_missing_keys(warehouse).drop("orphan_rows"), missing)
+    keys = {table.name: warehouse.read(table).select(*table.key) for table in model.DIMENSIONS}
+    assert plan_of(orphans_by_parent(star.facts, keys, "dimension")).count("/fact_sales/") == 1
+
+
+def test_any_request_is_answered_from_a_stored_star_alone(spark, tables, warehouse):
+    jobs.build_star(tables, warehouse)
+    ask = partial(queries.stored_star_report, spark.newSession(), "nowhere", star=warehouse.root)
+    assert_rows(ask(), [(2017, 1, None, "North", "North", 1, 1)])
+    by_rating = ask(["rating"], {"customer_city": ["Esk"]}, with_subtotals=True, limit=2)
+    assert by_rating.collect() == [(1, None, 3, 193), (0, None, 2, 192)]
+    assert_rows(queries.olap_slice(spark, "nowhere", "G", star=warehouse.root), [(1, 1, "G", "Esk", 1)])
+
+
+def test_payments_are_labelled_and_widened_only_where_their_partners_exist(tables):
+    paid = datetime(2017, 1, 1, 23, 59)
+    labelled = [(place, amount, "TIDE", amount, 1, "Esk", paid, 1) for place, amount in [(1, 1), (2, 64)]]
+    assert_rows(reports.earliest_payments(tables, 2), labelled)
+    wide = [(1, "Zan Mir", 1, (1, "TIDE", "G")), (16, None, 1, (1, "TIDE", "G")), (64, "Zan Mir", 2, (2, "TIDE", None))]
+    expected = [(amount, name, store, "Bo Lo", 2017, amount, item) for amount, name, store, item in wide]
+    assert_rows(reports.transactions(tables), expected)

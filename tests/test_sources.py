@@ -60,7 +60,7 @@ def test_header_is_dropped_by_position_in_files_of_many_blocks(spark, land):
 def test_tiny_files_give_the_lines_of_the_text_reader(spark, land):
     files = {"a/1": ["\ufeffmarked", "", "é\r", "x\ry", ""], "a/b/2": [""], "3": []}
     folder = land("input", files | {"4.gz": ["zipped"], "5": ["long"] * 20_000})
-    assert_rows(read_tiny_files(spark, folder), read_lines(spark, folder).drop("position"))
+    assert_rows(read_tiny_files(spark, folder).drop("position"), read_lines(spark, folder).drop("position"))
 
 
 def test_only_an_outsized_gzip_file_is_spread(spark, land):
@@ -84,6 +84,23 @@ def test_a_line_must_be_exactly_one_json_object(as_lines):
     assert {row.line for row in lines.where(~json_lines.is_json_object(F.col("line"))).collect()} == {*NO_OBJECTS, ""}
 
 
+def test_whole_numbers_and_wrongly_typed_text(as_lines):
+    lines = ['{"n":200.0,"s":"7"}', '{"n":2e2,"s":7}', '{"n":2.5,"s":{"x":"y"}}', '{"\\u006e":1.0,"s":1,"s":"last"}']
+    lines += ['{"n":9007199254740993,"s":true,"other":{"n":1.5}}', '{"n":"3.0","s":[]}']
+    columns, numbers = {"n": "bigint", "s": "string"}, [200, 200, None, 1, 9007199254740993, None]
+    lenient = json_lines.parse_json_lines(as_lines(lines), columns)
+    assert_rows(lenient.select(*columns), zip(numbers, ["7", "7", '{"x":"y"}', "last", "true", "[]"]))
+    strict = json_lines.parse_json_lines(as_lines(lines), columns, cleaning=json_lines.TextCleaning(only_strings=True))
+    assert_rows(strict.select(*columns), zip(numbers, ["7", None, None, "last", None, None]))
+
+
+def test_a_repeated_nested_key_loses_no_line(as_lines):
+    lines = as_lines(['{"userId":"1","client":{"x":1,"x":"s\\""}}'])
+    assert_rows(json_lines.describe_json_keys(lines), [("userId", "string", 1, 0), ("client", "struct", 1, 0)])
+    keys, flat = json_lines.flatten_json_lines(lines)
+    assert dict(zip(keys, flat.first().texts)) == {"userId": "1", "client": '{"x":1,"x":"s\\""}'}
+
+
 def test_json_paths_and_cleaning(as_lines):
     line = '{"client":{"build":7,"a.b":"  "},"flags":[{"name":"x"},{"name":" \\u00e9🎵long"}],"tab":"\\t"}'
     columns = {"build": "int", "dotted": "string", "second": "string", "ninth": "string", "tab": "string"}
@@ -145,17 +162,26 @@ def test_csv_header_lines_are_skipped_in_every_file(spark, land, header_lines):
 
 
 @pytest.mark.parametrize("bytes_per_task", [500, 1 << 20])
-def test_archives_are_read_whole_or_in_shares(spark, tmp_path, bytes_per_task):
+def test_archives_are_read_in_one_share_or_in_several(spark, tmp_path, bytes_per_task):
     members = {f"songs/é {number}.json": f"first {number}\nsecond" for number in range(20)}
     with zipfile.ZipFile(tmp_path / "songs 1.zip", "w", zipfile.ZIP_DEFLATED) as archive:
         archive.mkdir("songs")
-        for name, content in (members | {"songs/._hidden.json": "x", "notes.txt": b"\xff"}).items():
+        for name, content in (members | {"__MACOSX/songs/._fork.json": "x", "notes.txt": b"\xff"}).items():
             archive.writestr(name, content)
     (tmp_path / "other.txt").write_text("no archive")
     expected = [(name, line) for name, content in members.items() for line in content.splitlines()]
     assert_rows(read_zipped_lines(spark, str(tmp_path), "*.json", bytes_per_task), expected)
 
 
+def test_archives_can_lie_in_a_store_that_only_the_caller_can_open(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "songs.zip", "w") as archive:
+        archive.writestr("a.json", "line")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./in", tmp_path.as_uri())
+    local = str(tmp_path / "songs.zip")
+    lines = read_zipped_lines(spark, "viewfs://archives/in", open_file=lambda uri: open(local, "rb"))
+    assert_rows(lines, [("a.json", "line")])
+
+
 @pytest.fixture
 def store(spark):
     """Replace one table of an embedded database, and read it back."""

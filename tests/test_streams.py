@@ -5,6 +5,8 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -30,12 +32,12 @@ class CrashingStream(FileStream):
 @pytest.fixture
 def survive(spark, land, warehouse):
     def run(keep, first_file, late_file):
-        folder = land("arrivals", {"2018/first": first_file})
+        folder = land("arrivals", {"2018/first.json": first_file})
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             keep(CrashingStream(folder), warehouse=warehouse)
 
-        land("arrivals", {"2017/late": late_file})
-        os.utime(f"{folder}/2017/late", (DAY, 1))
+        land("arrivals", {"2017/late.json": late_file})
+        os.utime(f"{folder}/2017/late.json", (DAY, 1))
         warehouse.drop()
         restarted = Warehouse(spark, warehouse.name, warehouse.root)
         keep(FileStream(folder), warehouse=restarted)
@@ -70,17 +72,34 @@ def test_late_play_counts_but_keeps_the_level(survive):
     assert_rows(survive(totals.keep_user_levels, first, late), [(7, "paid", noon, 3), (8, None, noon, 2)])
 
 
-def test_late_plays_correct_past_hours(survive):
-    first = [event(), event(ts=NOON + 30 * DAY), event(page="Home")]
-    late = [event(level="paid", userId=""), event(ts=NOON - 250 + HOUR, level=None)]
+def test_late_plays_correct_past_hours_and_bad_lines_stop_nothing(survive, warehouse):
+    first = [event(), event(ts=NOON + 30 * DAY), event(page="Home"), event(ts=NOON * 10**6), "", *[event() * 2] * 2]
+    late = [event(level="paid", userId=""), event(ts=NOON - 250 + HOUR, level=None), event() * 2]
     expected = [(datetime(2018, 12, 30, 12), 2, 1), (datetime(2018, 12, 30, 13), 1, 0)]
     expected += [(datetime(2019, 1, 29, 12), 1, 0)]
     assert_rows(survive(totals.keep_hourly_plays, first, late), expected)
+    rejects = warehouse.spark.table(f"{warehouse.name}.hourly_plays_rejects")
+    assert_rows(rejects.select("reject_record"), [(event() * 2,)] * 3)
 
 
-def test_station_totals_count_each_trip_once(survive):
-    first, late = [TRIP_HEADER, trip(1), trip(1)], [TRIP_HEADER, trip(2, origin=3, to=3), trip(3, origin=2, to=3)]
+def test_station_totals_count_each_trip_once_and_set_a_cut_line_aside(survive, warehouse):
+    cut = trip(4).rsplit(",", 3)[0]
+    first, late = [TRIP_HEADER, trip(1), cut, trip(1)], [TRIP_HEADER, trip(2, origin=3, to=3), trip(3, origin=2, to=3)]
     assert_rows(survive(totals.keep_station_totals, first, late), [(1, 2, 0), (2, 1, 2), (3, 1, 2)])
+    assert_rows(warehouse.read(totals.rejects_of(totals.STATION_TOTALS)).select("reject_record"), [(cut,)])
+
+
+def test_a_batch_touches_only_its_own_days(spark, land, warehouse, monkeypatch):
+    folder = land("arrivals", {"old.json": [event(ts=NOON - DAY)]})
+    (old_file,) = appends.keep_clean_events(FileStream(folder), warehouse).inputFiles()
+    Path(urlsplit(old_file).path).write_text("made-up damage that fails any reader of this file")
+
+    listings = []
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", lambda _, name: listings.append(name))
+    land("arrivals", {f"{number}.json": [event(), event(sessionId=number)] for number in range(3)})
+    appends.keep_clean_events(FileStream(folder, files_per_batch=1), warehouse)
+    assert len(listings) == len(set(listings))
+    assert spark.table(f"{warehouse.name}.clean_events").where("day = 20181230").count() == 3
 
 
 def test_stream_without_files_gives_an_empty_table(land, warehouse):
@@ -88,7 +107,7 @@ def test_stream_without_files_gives_an_empty_table(land, warehouse):
 
 
 def test_polling_stream_runs_until_it_is_stopped(spark, land, warehouse):
-    folder = land("arrivals", {"first": [event()]})
+    folder = land("arrivals", {"first.json": [event()]})
     with ThreadPoolExecutor() as pool:
         kept = pool.submit(totals.keep_hourly_plays, FileStream(folder, poll_every="100 milliseconds"), warehouse)
         while not (kept.done() or spark.streams.active):
@@ -96,7 +115,7 @@ def test_polling_stream_runs_until_it_is_stopped(spark, land, warehouse):
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
-            os.rename(land("elsewhere", {"second": [event()]}) + "/second", f"{folder}/second")
+            os.rename(land("elsewhere", {"second": [event()]}) + "/second", f"{folder}/second.json")
             query.processAllAvailable()
         finally:
             query.stop()

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from starlathe import folders
@@ -63,6 +64,45 @@ def test_tables_are_found_again_without_the_catalog(spark, warehouse, rows_of):
     assert_rows(reopened.lookup(BUCKETED, id=7).union(reopened.lookup(BUCKETED, id=99)), [(7, "changed"), (99, "new")])
 
 
+def test_pending_changes_reach_sql_and_are_folded_in(warehouse, rows_of, monkeypatch):
+    monkeypatch.setattr("starlathe.sinks.warehouse.MAX_PENDING_CHANGES", 3)
+    warehouse.upsert(PLAIN, rows_of((1, "a"), (2, "b"), (3, "c")))
+    warehouse.upsert(PLAIN, rows_of((1, "first"), (4, "new")), deleted=rows_of((2, None)))
+    warehouse.upsert(PLAIN, rows_of((1, None)))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.upsert(PLAIN, rows_of((3, None)).withColumn("name", F.coalesce("name", F.raise_error("lost"))))
+    merged = [(1, None), (3, "c"), (4, "new")]
+    assert_rows(in_sql(warehouse, "plain"), merged)
+    assert_rows(Warehouse.open(warehouse.spark, warehouse.root).lookup(PLAIN, id=4), [(4, "new")])
+
+    warehouse.upsert(PLAIN, rows_of((2, "back")))
+    assert_rows(in_sql(warehouse, "plain"), [*merged, (2, "back")])
+    assert "Join" not in plan_of(in_sql(warehouse, "plain"))
+
+
+def test_expiry_removes_only_what_this_writer_wrote_and_replaced(spark, warehouse, rows_of):
+    of_another_run = warehouse.replace(PLAIN, rows_of((0, "other")))
+    writer = Warehouse(spark, warehouse.name, warehouse.root, expire=True)
+    *_, previous, current = (writer.replace(PLAIN, rows_of((number, "own"))) for number in range(1, 5))
+    assert [rows.first().id for rows in (of_another_run, previous, current)] == [0, 3, 4]
+    assert len(writer.superseded_folders(PLAIN)) == 2
+    assert len(folders.list_names(spark, f"{writer.root}/plain/_published")) == 3
+
+
+def test_a_stored_warehouse_answers_queries_and_refuses_changes(spark, warehouse, rows_of, tmp_path):
+    warehouse.replace_all({BUCKETED: rows_of((1, "{a}"), (2, None), (3, "b")), BY_ID: rows_of((1, "x"), (3, "y"))})
+    warehouse.drop()
+    files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*") if file.is_file()}
+
+    stored = Warehouse.open(spark.newSession(), warehouse.root)
+    query = "WITH own AS (SELECT * FROM Bucketed WHERE name <> '{x}') SELECT id, own.name FROM own JOIN by_id USING(id)"
+    assert stored.sql(f"{query} ORDER BY id DESC;").collect() == [(3, "b"), (1, "{a}")]
+    assert_rows(stored.sql("SELECT reject_reason FROM bucketed_rejects -- why"), [("missing:name",)])
+    with pytest.raises(ParseException):
+        stored.sql("INSERT INTO bucketed VALUES (9, 'z')")
+    assert files == {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*") if file.is_file()}
+
+
 def test_lookup_opens_only_one_bucket(spark, warehouse):
     stored = warehouse.replace(BUCKETED, spark.range(200).withColumn("name", F.lit("x")))
     (own_file,) = stored.where("id = 7").select(F.input_file_name()).first()
