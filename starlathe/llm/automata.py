@@ -31,7 +31,7 @@ _LANE_BYTES = 512
 
 @dataclass(frozen=True)
 class Automaton:
-    """``transitions[state, byte]`` is the next state, from state 0. Bit ``n`` of ``accepts[state]`` is pattern ``n``."""
+    """``transitions[state, byte]`` is the next state; 0 is the start. Bit n of ``accepts[state]`` is pattern n."""
 
     transitions: np.ndarray
     accepts: np.ndarray

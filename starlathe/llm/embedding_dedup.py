@@ -58,7 +58,8 @@ def link_embeddings(
     rows = embeddings.select(column(id_col).alias("id"), _usable(embeddings, vector_col).alias("vector"))
 
     with workspace(embeddings.sparkSession, "embeddings") as store:
-        merged = rows.dropna(subset="vector").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+        equal = rows.dropna(subset="vector").groupBy("vector")
+        merged = equal.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
         points = store(merged.withColumn("node", F.monotonically_increasing_id()))
         points = store(points.withColumn("clique", _clique(_dense_centres(points, min_cosine), min_cosine)))
         family = StableHash.tuned(points.count(), min_cosine, recall, seed)
@@ -111,7 +112,8 @@ def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
 
 def _dense_centres(points: DataFrame, min_cosine: float) -> dict[int, np.ndarray]:
     """By vector length, the mean direction of each dense spot in a bounded sample. They save work and lose no link."""
-    sample = bounded_sample(points, _CENTRE_SAMPLE, F.col("vector")).select("vector", F.xxhash64("vector").alias("draw"))
+    vector = F.col("vector")
+    sample = bounded_sample(points, _CENTRE_SAMPLE, vector).select(vector, F.xxhash64(vector).alias("draw"))
     centres = {}
     for _, units in _units_by_length(sample.toArrow().sort_by("draw")["vector"].combine_chunks()):
         close, free, means = units @ units.T >= min_cosine, np.ones(len(units), bool), []

@@ -10,7 +10,8 @@ from starlathe.llm.transducers import fold_homoglyphs
 _WORD = re.compile(r"\w++(?:[!$*@]{1,2}\w++)*")
 # Digits and signs that stand in for letters. Reading one as its letter costs no edit.
 _STAND_INS = dict(zip("013457!$@", "oieastisa"))
-_QUOTATION = re.compile(r"""(?<!\w)"(?=\S)[^"\n]*"|(?<!\w)'(?=\S)[^'\n]*'(?!\w)|“[^”\n]*”|„[^“\n]*“|‘[^’\n]*’|«[^»\n]*»""")
+_STRAIGHT_QUOTES = r"""(?<!\w)"(?=\S)[^"\n]*"|(?<!\w)'(?=\S)[^'\n]*'(?!\w)"""
+_QUOTATION = re.compile(rf"{_STRAIGHT_QUOTES}|“[^”\n]*”|„[^“\n]*“|‘[^’\n]*’|«[^»\n]*»")
 _MAX_STATES = 100_000
 
 # A state of the Levenshtein automaton on the trie: each node that is still in reach, with the edits spent to get there.

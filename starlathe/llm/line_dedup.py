@@ -121,7 +121,8 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
         return F.transform("numbers", lambda number: F.struct(number.alias("number"), parts[number].alias("line")))
 
     lines = texts.join(wanted, "doc").select("doc", F.inline(_of_lines(picked)))
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.struct("doc", "number").alias("place"), "line")
+    place = F.struct("doc", "number").alias("place")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), place, "line")
 
 
 def _near_repeats(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:

@@ -27,8 +27,10 @@ _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NATIONAL = re.compile(r"[+(]?[0-9][ ()0-9-]+[0-9]")
 
 
-def find_pii(docs: DataFrame, *, transducers: Sequence[Transducer] = DEOBFUSCATION, text_col: str = "text") -> DataFrame:
-    """Add ``pii_spans``: each identifier's ``kind``, ``start`` and ``end``, in the order of ``KINDS`` and then by start.
+def find_pii(
+    docs: DataFrame, *, transducers: Sequence[Transducer] = DEOBFUSCATION, text_col: str = "text"
+) -> DataFrame:
+    """Add ``pii_spans``: each identifier's ``kind``, ``start`` and ``end``, in the order of ``KINDS``, then by start.
 
     ``base`` is true for a span that needed no normalising. A disguised span covers its whole disguise, and may overlap
     a base span that is only part of it. A disguised phone number needs no country code, as hiding it says enough.

@@ -69,7 +69,9 @@ def find_secrets(docs: DataFrame, *, rules: Sequence[SecretRule] = DEFAULT_RULES
     return with_fields(docs, map_texts(whole_text(text_col), scan, f"secret_spans {SPANS_TYPE}"))
 
 
-def redact_secrets(docs: DataFrame, *, rules: Sequence[SecretRule] = DEFAULT_RULES, text_col: str = "text") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, *, rules: Sequence[SecretRule] = DEFAULT_RULES, text_col: str = "text"
+) -> DataFrame:
     """Replace what :func:`find_secrets` finds by its kind, like ``[ACCESS]``. A null text becomes empty."""
     scanner = compile_rules(rules)
 
@@ -85,7 +87,8 @@ def compile_rules(rules: Sequence[SecretRule]) -> "SecretScanner":
     combined = compile_patterns(patterns, anywhere=True, backward=True)
     if combined.accepts[0]:
         raise ValueError("No rule may match the empty text.")
-    return SecretScanner(rules, combined, [compile_patterns([rule.lead, whole]) for rule, whole in zip(rules, patterns)])
+    anchored = [compile_patterns([rule.lead, whole]) for rule, whole in zip(rules, patterns)]
+    return SecretScanner(rules, combined, anchored)
 
 
 @dataclass(frozen=True)

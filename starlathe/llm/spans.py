@@ -10,7 +10,7 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 
 class Finding(NamedTuple):
-    """Offsets count code points, and ``end`` is exclusive. ``base`` tells a scanner's plain rules from its further ones."""
+    """Offsets count code points, and ``end`` is exclusive. ``base`` tells a scanner's plain rules from the rest."""
 
     kind: str
     start: int

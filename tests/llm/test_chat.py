@@ -51,7 +51,8 @@ def digests_of(rows, ending: str = "") -> list[tuple]:
 def test_no_content_can_forge_a_turn(turns):
     text, spans = chat.render(turns, ["assistant"], learn_turn_end=False)
     assert chat.parse(text) == turns and text.count("<|") == 3 * len(turns)
-    assert [chat.unescape(text[start:end]) for start, end in spans] == [own for role, own in turns if role == "assistant"]
+    answers = [own for role, own in turns if role == "assistant"]
+    assert [chat.unescape(text[start:end]) for start, end in spans] == answers
 
 
 def test_a_token_is_learned_if_it_overlaps_a_span():
@@ -67,7 +68,8 @@ def test_awkward_turns_come_back_from_ids_and_mask(spark, tokenizer):
 
 
 def test_the_parts_of_an_oversized_conversation_equal_the_whole(spark, tokenizer):
-    rows = [(None if turn % 3 else turn, turn // 50, ("user", "assistant")[turn % 2], f" turn {turn}") for turn in range(600)]
+    roles = ("user", "assistant")
+    rows = [(None if turn % 3 else turn, turn // 50, roles[turn % 2], f" turn {turn}") for turn in range(600)]
     turns = spark.createDataFrame(rows, SCHEMA)
     (whole,) = chat.format_conversations(turns, tokenizer).where("conv_id IS NULL").collect()
     cut = chat.format_conversations(turns, tokenizer, part_chars=1000)

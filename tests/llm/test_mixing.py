@@ -11,7 +11,11 @@ from tests.comparison import plan_of
 from tests.llm.conftest import AWKWARD_ROWS, assert_extras_survive
 
 # Made-up domains that share some of their words.
-WORDS = {"sea": "wave salt ship the of".split(), "law": "court oath writ the of".split(), "art": "oil hue the of".split()}
+WORDS = {
+    "sea": "wave salt ship the of".split(),
+    "law": "court oath writ the of".split(),
+    "art": "oil hue the of".split(),
+}
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +23,8 @@ def corpus(spark):
     """Mostly one domain, with many documents so short that their domain is uncertain."""
     random = np.random.default_rng(0)
     domains = random.choice(list(WORDS), 900, p=[0.7, 0.2, 0.1]).tolist()
-    rows = [(number, " ".join(random.choice(WORDS[own], random.integers(1, 9))), own) for number, own in enumerate(domains)]
+    texts = [" ".join(random.choice(WORDS[own], random.integers(1, 9))) for own in domains]
+    rows = list(zip(range(len(texts)), texts, domains))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, topic string")
     return docs, fit_domain_classifier(docs, "topic", max_examples=500)
 
@@ -29,14 +34,16 @@ def test_expected_tokens_match_the_targets(corpus):
     mixture = mix_to_weights(docs, classifier, {"sea": 1, "law": 1, "art": 2, "unknown": 5}, token_share=1.5)
     rows = mixture.documents.collect()
     assert any(0.1 < row.posteriors["sea"] < 0.9 for row in rows)
-    assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 and row.n_tokens == len(row.text.split()) for row in rows)
+    assert all(row.rate >= 0 and abs(row.copies - row.rate) < 1 for row in rows)
+    assert all(row.n_tokens == len(row.text.split()) for row in rows)
 
     total = 1.5 * sum(row.n_tokens for row in rows)
     for domain, share in {"sea": 0.25, "law": 0.25, "art": 0.5}.items():
         expected = sum(row.rate * row.n_tokens * row.posteriors[domain] for row in rows)
         assert expected == pytest.approx(mixture.expected_tokens[domain])
         assert expected == pytest.approx(share * total, rel=0.01)
-    assert Counter(row.doc_id for row in mixture.sample.collect()) == {row.doc_id: row.copies for row in rows if row.copies}
+    copies = {row.doc_id: row.copies for row in rows if row.copies}
+    assert Counter(row.doc_id for row in mixture.sample.collect()) == copies
     assert mixture.sample.columns == docs.columns
     assert not re.search("EvalPython|InArrow|InPandas", plan_of(mixture.sample))
 

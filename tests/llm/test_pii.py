@@ -64,7 +64,8 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
 )
 def test_a_disguise_maps_back_to_exactly_its_characters(kind, disguise):
     text = f"🙂 Ｓeven​ two three wörds: {disguise}; and more"
-    assert [(span.kind, text[span.start : span.end], span.base) for span in pii_spans(text)] == [(kind, disguise, False)]
+    found = [(span.kind, text[span.start : span.end], span.base) for span in pii_spans(text)]
+    assert found == [(kind, disguise, False)]
 
 
 @pytest.mark.parametrize("text", ["we met at noon. at example.org", "one or two dot the i", "plus one for 2025550143"])

@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_awkward_rows(spark, folder, awkward, name):
     language = F.when(F.col("doc_id") > 2, "en")
-    docs = awkward.withColumns({"lang": language, "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
+    unknown = F.lit(None)
+    docs = awkward.withColumns({"lang": language, "source": unknown.cast("string"), "n_chars": unknown.cast("bigint")})
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
     assert result.collect()
     assert name == "packing" or result.columns == corpus_pipeline.DOCUMENT_COLUMNS

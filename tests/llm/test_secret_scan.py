@@ -16,7 +16,8 @@ from starlathe.llm.secret_scan import DEFAULT_RULES, SecretRule, compile_rules,
 from tests.llm.conftest import AWKWARD_ROWS, assert_extras_survive
 
 SCANNER = compile_rules(DEFAULT_RULES)
-FRAGMENTS = [*"=: \"'é🙂\nZ", "PassWord", "token", "api_key", "apikey", "ſecret", "AKIA", "ABCDEFG", "0123abcd", "f" * 600]
+KEYWORDS = ["PassWord", "token", "api_key", "apikey", "ſecret", "AKIA"]
+FRAGMENTS = [*"=: \"'é🙂\nZ", *KEYWORDS, "ABCDEFG", "0123abcd", "f" * 600]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:

@@ -17,12 +17,13 @@ ORDINARY = "the a dance river went over under green stone ounce house and then w
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("abc", min_size=1, max_size=11), max_size=12), st.lists(st.text("abcé", max_size=12), max_size=8))
+@given(st.lists(st.text("abc", min_size=1, max_size=11), max_size=12), st.lists(st.text("abcé", max_size=12)))
 def test_the_automaton_finds_the_nearest_term(terms, others):
     lexicon = FuzzyLexicon(terms)
     for word in [*others, *(term[1:] + "a" for term in terms), *(term[:3] + term[4:] for term in terms)]:
         distances = ((edit_distance(word, term), term) for term in terms)
-        assert lexicon.nearest(word) == min((near for near in distances if near[0] <= allowed_edits(near[1])), default=None)
+        allowed = (near for near in distances if near[0] <= allowed_edits(near[1]))
+        assert lexicon.nearest(word) == min(allowed, default=None)
 
 
 @pytest.mark.parametrize(
@@ -60,7 +61,8 @@ def test_a_learned_lexicon_catches_misspellings_but_not_neighbors_or_quotations(
 
 
 def test_awkward_rows(spark, awkward, documents):
-    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (3, None), (None, 1), (5, 0), (99, 1)], "doc_id long, toxic int")
+    marks = [(1, 1), (1, 0), (2, 1), (3, None), (None, 1), (5, 0), (99, 1)]
+    labels = spark.createDataFrame(marks, "doc_id bigint, toxic int")
     scored = score_toxicity(awkward, fit_toxicity(awkward, labels))
     assert [0 <= row.toxicity <= 1 for row in scored.collect()] == [True] * len(AWKWARD_ROWS)
     assert_extras_survive(scored, "toxicity")
