@@ -38,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of near duplicates. All texts without a word are one group."""
+    """Keep the document with the smallest id in each group of near duplicates. Texts without words are one group."""
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
