@@ -26,9 +26,11 @@ def reject_columns(reason: Column, record: Column, file: Column | None = None) -
 
 
 def screen_required(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Set aside the rows with a null in a required column, each kept whole as JSON."""
+    """Set aside the rows with a null in a required column, each kept whole as JSON, with its ``file_path`` if any."""
     reason = F.coalesce(*(F.when(F.col(name).isNull(), f"missing:{name}") for name in required))
-    return rows.select("*", *reject_columns(reason, F.to_json(F.struct("*"))))
+    record = F.to_json(F.struct(*rows.drop("file_path").columns))
+    file = F.col("file_path") if "file_path" in rows.columns else None
+    return rows.select("*", *reject_columns(reason, record, file))
 
 
 def is_rejected() -> Column:

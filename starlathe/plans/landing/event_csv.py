@@ -103,8 +103,8 @@ def _parsed(spark: SparkSession, source: Source) -> Iterator[tuple[DataFrame, Da
     """The records and the broken lines of the daily files, parsed once for the several outputs that they feed."""
     with temporary_folder(spark, "load") as scratch:
         stored = materialize(parse_records(read_lines(spark, source), EVENT_LINE).drop(*_REQUEST_FIELDS), scratch)
-        with locate_rejects(stored, Files.of(source)) as rejects:
-            yield accepted(without_headers(stored, scratch)), rejects.where(F.col("reject_line") > 1)
+        below_headers = locate_rejects(stored, Files.of(source)).where(F.col("reject_line") > 1)
+        yield accepted(without_headers(stored, scratch)), below_headers
 
 
 def _typed_listens(records: DataFrame) -> DataFrame:

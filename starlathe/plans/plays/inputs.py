@@ -112,10 +112,11 @@ def stage_songs(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def stage_inputs(
     events_folder: Source, songs_folder: Source, warehouse: Warehouse, cleaning: TextCleaning
-) -> list[DataFrame]:
-    """Stage events and songs side by side, and return both tables."""
-    return run_together(
+) -> tuple[DataFrame, DataFrame]:
+    """Stage events and songs side by side, and return both tables. The events come with their ``file_path``."""
+    _, songs = run_together(
         warehouse.spark,
         lambda: stage_events(events_folder, warehouse, cleaning=cleaning),
         lambda: stage_songs(songs_folder, warehouse),
     )
+    return warehouse.read_with_files(STAGING_EVENTS), songs

@@ -61,9 +61,10 @@ def songplays(events: DataFrame, catalog: DataFrame, scratch: str | None = None)
     """
     match = ["song", "artist"]
     plays = model.plays_of(events).dropna(subset="user_id").withColumnRenamed("ts", "start_time")
-    plays = plays.select("start_time", *model.PLAY_DETAILS, *match)
-    records = model.as_played(catalog).select(*match, "song_id", "artist_id").dropna()
     is_complete = F.col("start_time").isNotNull() & F.col("session_id").isNotNull()
+    file_of_reject = F.when(~is_complete, F.col("file_path")).alias("file_path")
+    plays = plays.select("start_time", *model.PLAY_DETAILS, *match, file_of_reject)
+    records = model.as_played(catalog).select(*match, "song_id", "artist_id").dropna()
     pairs = join_balanced(plays, records, match, many_to_many=True).drop(*match)
     return with_dense_key(pairs, "songplay_id", start=0, scratch=scratch, only=is_complete)
 

@@ -70,10 +70,10 @@ class Table:
         """SQL for the stored rows with sets of changes applied. The set whose folder sorts last wins."""
         key, columns = _names(self.key), _names(list(self.columns))
         values = _names([DELETED, *(name for name in self.columns if name not in self.key)])
-        changes = f"parquet.{quoted(changes_glob)}"
-        latest = f"SELECT {key}, max_by(struct({values}), _metadata.file_path) AS _row FROM {changes} GROUP BY {key}"
+        latest = f"SELECT {key}, max_by(struct({values}), _file) AS _row FROM changes GROUP BY {key}"
         return (
-            f"SELECT {columns} FROM parquet.{quoted(rows_folder)} ANTI JOIN {changes} USING ({key}) UNION ALL "
+            f"WITH changes AS (SELECT *, _metadata.file_path AS _file FROM parquet.{quoted(changes_glob)}) "
+            f"SELECT {columns} FROM parquet.{quoted(rows_folder)} ANTI JOIN changes USING ({key}) UNION ALL "
             f"SELECT {columns} FROM (SELECT {key}, _row.* FROM ({latest})) WHERE NOT {DELETED}"
         )
 
@@ -89,10 +89,11 @@ class Table:
             rows = conform(rows, {**ORIGIN_COLUMNS, **self.columns, **REJECT_COLUMNS})
         elif self.screened:
             rows = conform(rows.where(~is_rejected() | is_reported()), {**self.columns, **REJECT_COLUMNS})
+        elif self.required:
+            origin = {"file_path": "string"} if "file_path" in rows.columns else {}
+            rows = screen_required(conform(rows, {**self.columns, **origin}), self.required)
         else:
             rows = conform(rows, self.columns)
-        if self.required:
-            rows = screen_required(rows, self.required)
         subfolders = list(self.partition_by)
         if self.keeps_rejects:
             rows = rows.withColumn("verdict", F.when(is_rejected(), "rejected").otherwise("accepted"))

@@ -114,8 +114,7 @@ class Warehouse:
             writer.mode("append").save(folder)
         if table.from_lines and folders.exists(self.spark, f"{folder}/{REJECTED}"):
             written = self.spark.read.schema(ddl(ORIGIN_COLUMNS | REJECT_COLUMNS)).parquet(folder)
-            with locate_rejects(written, source) as rejects:
-                rejects.write.parquet(f"{folder}/{LOCATED}")
+            locate_rejects(written, source).write.parquet(f"{folder}/{LOCATED}")
         return self._complete(table, version)
 
     def preview(self, draft: Draft) -> DataFrame:
@@ -212,6 +211,11 @@ class Warehouse:
             self._register(table)
         return self._read(table)
 
+    def read_with_files(self, table: Table) -> DataFrame:
+        """The rows of a table that was loaded ``from_lines``, each with the ``file_path`` that it came from."""
+        folder = self._rows_folder(table, self._existing(table)[0])
+        return self.spark.read.schema(ddl({**table.columns, "file_path": "string"})).parquet(folder)
+
     def read_partitions(self, table: Table, partitions: Iterable[Partition]) -> DataFrame:
         """The rows under some values of the leading partition columns. No other folder is listed."""
         folder = self._rows_folder(table, self._existing(table)[0])

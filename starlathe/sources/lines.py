@@ -1,14 +1,13 @@
 """Raw text files, plain or compressed, as rows of lines. A path may be a file, a folder tree or a wildcard."""
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlathe.folders import materialize, materialized, qualify
+from starlathe.folders import materialize, qualify
 from starlathe.operators.joins import join_balanced
 from starlathe.operators.rejects import REJECT_COLUMNS, is_reported
 from starlathe.session import shuffle_partitions
@@ -137,17 +136,15 @@ def with_line_numbers(stored: DataFrame, shifts: DataFrame) -> DataFrame:
     return shifted.select(*stored.columns, (F.col("position.row") + F.col("shift")).alias("line_no"))
 
 
-@contextmanager
-def locate_rejects(stored: DataFrame, files: Files) -> Iterator[DataFrame]:
+def locate_rejects(stored: DataFrame, files: Files) -> DataFrame:
     """The rejects among all screened and stored lines of a load, each with its file's path, its number and its feed.
 
     The accepted rows are only counted, so neither are the raw files read again nor the rows shuffled.
     """
     path = files.relative(stored.sparkSession, F.col("reject_file"))
-    with materialized(block_shifts(stored)) as shifts:
-        numbered = with_line_numbers(stored.where(is_reported()), shifts)
-        located = numbered.withColumns({"reject_file": path, "reject_line": "line_no", "reject_feed": feed_of(path)})
-        yield located.select(*LOCATED_COLUMNS)
+    numbered = with_line_numbers(stored.where(is_reported()), block_shifts(stored))
+    located = numbered.withColumns({"reject_file": path, "reject_line": "line_no", "reject_feed": feed_of(path)})
+    return located.select(*LOCATED_COLUMNS)
 
 
 def plain_path(uri: Column) -> Column:

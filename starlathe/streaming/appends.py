@@ -44,7 +44,7 @@ def keep_songplays(events: FileStream, catalog: DataFrame, warehouse: Warehouse)
                 numbered = rows.withColumn("batch_id", F.lit(batch_id))
                 warehouse.replace_partitions(LIVE_SONGPLAYS, numbered, [{"batch_id": batch_id}])
 
-        parsed = parse_events(events.lines(warehouse.spark)).drop("file_path")
+        parsed = parse_events(events.lines(warehouse.spark))
         return events.run(parsed, warehouse, LIVE_SONGPLAYS, append).drop("batch_id")
 
 

@@ -68,7 +68,8 @@ def test_staged_load_multiplies_matches_and_joins_without_a_shuffle(events, song
     fact = staged.load(events, songs, warehouse)
     assert_rows(fact.select("songplay_id"), [(number,) for number in range(9)])
     assert_rows(fact.groupBy("session_id", "song_id").count(), [(1, "S1", 4), (1, "S0", 2), (2, "S1", 2), (2, "S0", 1)])
-    assert_rows(warehouse.rejects(staged.SONGPLAYS).select("reject_reason"), [("missing:start_time",)] * 3)
+    rejects = warehouse.rejects(staged.SONGPLAYS).selectExpr("reject_reason", "right(reject_file, 7)")
+    assert_rows(rejects, [("missing:start_time", "31.json")] * 3)
     assert_rows(warehouse.read(staged.USERS).select("user_id"), [(7,), (7,), (8,), (9,)])
     assert_rows(warehouse.read(staged.SONGS).select("song_id", "duration"), [("S1", 200), ("S0", 201), ("S2", 200)])
     assert_rows(warehouse.read(staged.TIME).select("weekday"), [(0,), (0,), (0,), (1,)])
@@ -103,6 +104,7 @@ def test_refresh_matches_whole_seconds_and_keeps_unmatched_plays(events, songs,
     rejects = warehouse.rejects(refresh.SONGPLAYS).collect()
     set_aside = [(row.reject_reason, json.loads(row.reject_record)["session_id"]) for row in rejects]
     assert_rows(set_aside, [("missing:user_id", 4), ("missing:ts", 5)])
+    assert all(row.reject_file.endswith("2018/12/31.json") for row in rejects)
     assert_rows(warehouse.read(refresh.USERS).select("user_id"), [(7,), (7,), (8,)])
     assert_rows(warehouse.read(refresh.ARTISTS).select("latitude"), [(Decimal(11),), (None,), (None,)])
     assert_rows(warehouse.read(refresh.TIME).select("weekday"), [(0,), (1,)])
