@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starlathe.llm import queries
+from starlathe.llm.__main__ import main
 from starlathe.llm.recipe import read_corpus_table
 from starlathe.llm.repetition import RepetitionRules, measure_repetition
 from tests.llm.conftest import assert_extras_survive
@@ -74,10 +74,11 @@ def test_awkward_rows(awkward):
     assert measure_repetition(awkward.limit(0)).collect() == []
 
 
-def test_verdicts_on_the_corpus(spark, data_root):
+def test_verdicts_on_the_corpus_from_the_command_line(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     texts = dict(read_corpus_table(spark, folder, "documents").select("doc_id", "text").collect())
-    verdicts = queries.repetition_verdicts(spark, folder).collect()
+    main(["repetition_verdicts", folder, f"{tmp_path}/verdicts"])
+    verdicts = spark.read.parquet(f"{tmp_path}/verdicts").collect()
     assert len(verdicts) == len(texts)
     for row in verdicts:
         assert_measured(row, texts[row.doc_id])
