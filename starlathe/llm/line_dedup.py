@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from starlathe.folders import materialize
 from starlathe.llm.frames import Store, column, restore, row_key, stow, workspace
-from starlathe.operators.rows import stack
+from starlathe.operators.rows import stack, with_column_once
 
 # The blocks that a surviving block is cut into: few while many lines take part, then more.
 _FIRST_FAN_OUTS = (4, 16)
 _LATER_FAN_OUT = 64
+_BISECTION_STEPS = [2**power for power in range(30, 5, -1)]
 
 
 def dedup_lines(
@@ -54,7 +55,10 @@ def dedup_lines(
         removals = materialize(
             stack(repeats)
             .groupBy(F.col("place.doc").alias("doc"))
-            .agg(F.collect_list("place.number").alias("numbers"), F.count_if("exact").alias("n_exact"))
+            .agg(
+                F.collect_set("place.number").alias("numbers"),
+                F.size(F.collect_set(F.when(F.col("exact"), F.col("place.number")))).cast("bigint").alias("n_exact"),
+            )
         )
 
     def remaining(parts: Column) -> Column:
@@ -136,10 +140,28 @@ def _near_repeats(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
         .distinct()
     )
     earlier = lines.select(F.col("line_id").alias("earlier_id"), F.col("line").alias("earlier_line"))
-    compared = pairs.join(lines, "line_id").join(earlier, "earlier_id")
+    compared = _without_common_ends(pairs.join(lines, "line_id").join(earlier, "earlier_id"), "line", "earlier_line")
     return compared.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place").distinct()
 
 
+def _without_common_ends(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Cut off most of what two texts begin and end with alike, which leaves their edit distance as it is.
+
+    Spark's edit distance takes quadratic time even with a bound. The common parts are found by bisection.
+    """
+    for end, rest in ((F.left, F.right), (F.right, F.left)):
+        pairs = with_column_once(pairs, "common", _common_chars(one, other, end))
+        pairs = pairs.withColumns({name: rest(name, F.length(name) - F.col("common")) for name in (one, other)})
+    return pairs
+
+
+def _common_chars(one: str, other: str, end: Callable[[str, Column], Column]) -> Column:
+    def extend(known: Column, step: Column) -> Column:
+        return F.when(end(one, known + step) == end(other, known + step), known + step).otherwise(known)
+
+    return F.aggregate(F.lit(_BISECTION_STEPS), F.lit(0), extend)
+
+
 def _shared_variants(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The ``line_id`` and ``key`` of every deletion variant that two lines have in common.
 

@@ -44,13 +44,19 @@ def test_edited_lines_match_comparing_all(documents, no_broadcast, max_edits, mi
 
 
 def test_very_long_lines_and_a_crowded_template(documents):
-    long = " ".join(map(str, range(3000)))
-    edited = [long, "!" + long, long[:7001] + long[7002:], long[:-1] + "!", f"{long[:5000]}!!{long[5002:]}"]
+    long = " ".join(map(str, range(150_000)))
+    edited = [long, "!" + long, long[:470_001] + long[470_002:], long[:-1] + "!", f"{long[:5000]}!!{long[5002:]}"]
     template = [f"Posted in category {chr(0x4E00 + number)}" for number in range(2000)]
     cleaned = dedup_lines(documents([*edited, "\n".join(template), "\n".join(template)])).orderBy("doc_id")
     assert [row.text for row in cleaned.collect()] == [long, "", "", "", edited[-1], template[0], ""]
 
 
+def test_a_repeated_row_is_one_document(spark):
+    text = "a line of text\na line of text\na line of test"
+    docs = spark.createDataFrame([(1, text)] * 3, "doc_id bigint, text string")
+    assert_rows(dedup_lines(docs), [(1, "a line of text", 1, 1)] * 3)
+
+
 def test_awkward_rows(awkward):
     cleaned = dedup_lines(awkward)
     expected = [(None, "", 1) if text and doc_id is None else (doc_id, text, 0) for doc_id, text in AWKWARD_ROWS]
