@@ -65,12 +65,14 @@ def fit_toxicity(
 
     The lexicon holds the ``max_terms`` most telling words and the ``seed_terms``, single words known to be abusive.
     Labels with a null value or id, or without a document, are skipped. An id is toxic if any of its labels is not 0,
-    and so is a text; copies of a text count once. Without examples of both kinds, only the seed terms count.
+    and so is a text. Copies of a text count once, and of texts that share an id, the last in order. Without examples
+    of both kinds, only the seed terms count.
     """
     seeds = sorted({normal_form(term) for term in seed_terms})
     marks = labels.select(column(id_col).alias("id"), (column(label_col).cast("double") != 0).alias("toxic")).dropna()
     chosen = bounded_sample(marks, max_examples, F.col("id"))
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    labelled = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    texts = labelled.groupBy("id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
 
     with workspace(docs.sparkSession, "toxicity") as store:
         examples = store(texts.groupBy(whole_text("text").alias("text")).agg(F.max("toxic").alias("toxic")))

@@ -14,7 +14,9 @@ def folder(data_root) -> str:
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root):
     folder = str(data_root / "sf0.01")
     corpus = read_corpus_table(spark, folder, "documents")
-    labelled = corpus.join(read_corpus_table(spark, folder, "labels"), "doc_id").where("lang = 'en'").collect()
+    # Some junk documents are labelled toxic although no insult is left in them.
+    labels = read_corpus_table(spark, folder, "labels").where("quality = 1")
+    labelled = corpus.join(labels, "doc_id").where("lang = 'en'").collect()
     toxic, clean = ({row.doc_id for row in labelled if row.toxic == label} for label in (1, 0))
 
     # Made up for the test: a text, a copy, a copy that only SimHash can see, and a text that shares one line.
