@@ -85,7 +85,8 @@ def join_balanced(
     method = _choose_method(right)
     if not method.shuffles:
         return _join(left, right, on, how, method)
-    (hot_on_left,), (hot_on_right,) = _hot_keys(left, [on]), _hot_keys(right, [on]) if many_to_many else [{}]
+    hot_on_left = _hot_keys(left, [on])[0]
+    hot_on_right = _hot_keys(right, [on])[0] if many_to_many else {}
     if hot_on_right and how == "left":
         # A copied left row would come out unmatched from every salt that holds no partner for it.
         unmatched = _join(left, right.select(*on).distinct(), on, "left_anti", method, hot_on_left)

@@ -4,6 +4,8 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ _PATH_STEP = re.compile(r"\.(?P<key>[^.\[\]]+)|\[(['\"])(?P<quoted_key>.*?)\2\]|
 _MARK = "s"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+")'
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+_NO_STRING, _NO_PLAIN_INTEGER = '[^"n]', r"(?!null|-?\d++[^.eE])"
 
 Steps = Sequence[str | int]
 
@@ -184,17 +187,19 @@ def _second_reading(line: Column, paths: Mapping[str, Steps], columns: Columns)
     """
     texts = [steps for name, steps in paths.items() if columns[name] == "string"]
     numbers = [steps for name, steps in paths.items() if columns[name] != "string"]
-    signs = [_after_keys(own, start) for own, start in ((texts, '[^"n]'), (numbers, r"-?\d++[.eE]")) if own]
+    signs = [_after_keys(own, start) for own, start in ((texts, _NO_STRING), (numbers, _NO_PLAIN_INTEGER)) if own]
+    may_hide_a_key = line.contains("\\u00") & line.rlike(r"\\u00[3-7]")
     members = _member_types([(_marked_steps(steps), "string") for steps in paths.values()])
-    return F.when(line.rlike("|".join(signs)), F.from_json(_marked(line), ddl(members)))
+    return F.when(reduce(or_, map(line.rlike, signs), may_hide_a_key), F.from_json(_marked(line), ddl(members)))
 
 
 def _after_keys(paths: Sequence[Steps], value: str) -> str:
-    """A pattern that finds at least every line in which one of the paths leads to a value that starts in some way."""
+    """A pattern that finds at least the lines in which a path, unescaped, leads to a value that starts in some way."""
     keys = [steps[-1] for steps in paths]
     if not all(isinstance(key, str) and key.isascii() and key.isidentifier() for key in keys):
         return rf"[:,\[]\s*+{value}"
-    return rf'"(?:{"|".join(keys)})"\s*+:\s*+{value}|\\u00[3-7]'
+    # Looking back for the key only where such a value starts is several times faster than looking for every key.
+    return rf'"(?=\s*+:\s*+{value})(?<="(?:{"|".join(keys)})")'
 
 
 def _follow(value: Column, steps: Steps) -> Column:

@@ -86,7 +86,7 @@ def test_a_line_must_be_exactly_one_json_object(as_lines):
 
 def test_whole_numbers_and_wrongly_typed_text(as_lines):
     lines = ['{"n":200.0,"s":"7"}', '{"n":2e2,"s":7}', '{"n":2.5,"s":{"x":"y"}}', '{"\\u006e":1.0,"s":1,"s":"last"}']
-    lines += ['{"n":9007199254740993,"s":true,"other":{"n":1.5}}', '{"n":"3.0","s":[]}']
+    lines += ['{"n":9007199254740993,"s":true,"other":{"n":1.5}}', '{"n":1,"n" : "3.0","s":[]}']
     columns, numbers = {"n": "bigint", "s": "string"}, [200, 200, None, 1, 9007199254740993, None]
     lenient = json_lines.parse_json_lines(as_lines(lines), columns)
     assert_rows(lenient.select(*columns), zip(numbers, ["7", "7", '{"x":"y"}', "last", "true", "[]"]))
