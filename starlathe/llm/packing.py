@@ -17,7 +17,7 @@ from starlathe.folders import materialize
 from starlathe.llm.batches import text_slices
 from starlathe.llm.frames import column, restore, stow, whole_text
 from starlathe.llm.patterns import Layout, plan_sequences
-from starlathe.llm.tokens import TOKEN_ID, TextEncoder, read_tokenizer
+from starlathe.llm.tokens import TOKEN_ID, TextEncoder, once_per_worker
 from starlathe.operators.keys import with_sequence_key
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
@@ -41,17 +41,15 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError(f"A sequence must hold at least one token, not {capacity}.")
-    definition = read_tokenizer(tokenizer_file)
+    encoder = once_per_worker(docs.sparkSession, tokenizer_file, TextEncoder)
     texts = docs.select(column(id_col).alias("id"), whole_text(text_col).alias("text"))
     fields = StructType.fromDDL(_PIECE)
     layout, end, width = to_arrow_schema(fields), np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for some in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            encoder = encoder or TextEncoder(definition)
             owners, pieces = [], []
-            for owner, ids in enumerate(encoded + end for encoded in encoder.encode(some["text"])):
+            for owner, ids in enumerate(encoded + end for encoded in encoder().encode(some["text"])):
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     own = ids[start * width : (start + capacity) * width]
                     owners.append(owner)
@@ -62,7 +60,11 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, *, capacity: int = 4096, key_cols: Sequence[str] = ("doc_id", "piece"), length_col: str = "length"
+    pieces: DataFrame,
+    *,
+    capacity: int = 4096,
+    key_cols: Sequence[str] = ("doc_id", "piece"),
+    length_col: str = "length",
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Offsets run from 0 without gaps.
 

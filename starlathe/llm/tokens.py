@@ -1,15 +1,21 @@
 """Loading a tokenizer for use in tasks, and encoding each distinct word only once."""
 
 import os
-from itertools import pairwise
+from collections.abc import Callable
+from itertools import islice, pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from starlathe.llm.batches import split_words
 
+Built = TypeVar("Built")
+
 TOKEN_ID = np.dtype("<u4")
 
 _CACHED_WORDS = 1_000_000
@@ -25,10 +31,25 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def read_tokenizer(path: str) -> str:
-    """The definition in a tokenizer's JSON file. It travels with the tasks, so executors need no copy of the file."""
+    """The definition in a tokenizer's JSON file."""
     return Path(path).read_text(encoding="utf-8")
 
 
+def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], Built]) -> Callable[[], Built]:
+    """A function for tasks that gives what ``build`` makes of a tokenizer file, of which executors need no copy.
+
+    A worker process keeps a broadcast value between tasks, so what is built there and what it learns are kept too.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["definition"])
+        return shared.value["built"]
+
+    return built
+
+
 def load_tokenizer(definition: str) -> Tokenizer:
     """A tokenizer for one task: on a single thread, and with no truncation or padding whatever its file says."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -59,15 +80,20 @@ class TextEncoder:
             return [np.array(self._ids(text), TOKEN_ID).tobytes() for text in texts.to_pylist()]
         words, owners = split_words(texts)
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        in_order = np.array([self._known[word] for word in distinct], object)[words.indices.to_numpy()].tolist()
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
-        return [b"".join(in_order[start:end]) for start, end in pairwise(bounds)]
+        in_order = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        by_text = pa.LargeListArray.from_arrays(bounds, in_order)
+        return pc.binary_join(by_text, pa.scalar(b"", in_order.type)).to_pylist()
 
-    def _learn(self, words: list[str]) -> None:
+    def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
+            # The words that were met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
+        found = list(map(self._known.get, words))
+        self._learn([word for word, ids in zip(words, found) if ids is None])
+        return [ids or self._known[word] for word, ids in zip(words, found)]
+
+    def _learn(self, unknown: list[str]) -> None:
         word_end = self._tokenizer.token_to_id("\n")
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             some = unknown[start : start + _WORDS_PER_CALL]
