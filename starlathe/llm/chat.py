@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from starlathe.folders import materialize
 from starlathe.llm.frames import column, whole_text
-from starlathe.llm.tokens import load_tokenizer, read_tokenizer
+from starlathe.llm.tokens import load_tokenizer, once_per_worker
 from starlathe.operators.running import running_sum_rows
 
 TURN_START, ROLE_END, TURN_END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
@@ -95,7 +95,7 @@ def format_conversations(
     Turns are ordered by number, null last, and ties by role and text. Repeated rows are repeated turns. A null role or
     text is empty, and the rows without an id are one conversation.
     """
-    definition = read_tokenizer(tokenizer_file)
+    tokenizer = once_per_worker(turns.sparkSession, tokenizer_file, _with_markers)
     rows = turns.select(
         column(id_col).alias("id"),
         column(turn_col).isNull().alias("unnumbered"),
@@ -109,12 +109,12 @@ def format_conversations(
     layout = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokenizer, some in _few_at_a_time(batches, definition):
+        for some in _few_at_a_time(batches):
             formatted = []
             for conversation in some.to_pylist():
                 said = [(turn["role"], turn["text"]) for turn in conversation.pop("turns")]
                 text, spans = render(said, loss_roles, learn_turn_end)
-                tokens = tokenizer.encode(text, add_special_tokens=False)
+                tokens = tokenizer().encode(text, add_special_tokens=False)
                 mask = loss_mask(tokens.offsets, spans)
                 formatted.append(conversation | {"text": text, "input_ids": np.int32(tokens.ids), "loss_mask": mask})
             yield pa.RecordBatch.from_pylist(formatted, layout)
@@ -129,20 +129,20 @@ def audit_conversations(formatted: DataFrame, tokenizer_file: str, *, id_col: st
     text under the mask, unescaped. Parts are decoded wherever they are. Only the hashing, which cannot be split, takes
     a conversation's parts through one task, one at a time.
     """
-    definition = read_tokenizer(tokenizer_file)
+    tokenizer = once_per_worker(formatted.sparkSession, tokenizer_file, _with_markers)
     parts = formatted.select(column(id_col).alias("id"), "part", "input_ids", "loss_mask")
     decoded = StructType([*parts.schema[:2], *StructType.fromDDL("text string, learned string")])
     digests = StructType([parts.schema["id"], *StructType.fromDDL(_DIGESTS)])
     layout = to_arrow_schema(digests)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokenizer, some in _few_at_a_time(batches, definition):
+        for some in _few_at_a_time(batches):
             pairs = zip(*(some[name].to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask")))
-            texts = map(pa.array, zip(*(_decode(tokenizer, ids, mask) for ids, mask in pairs)))
+            texts = map(pa.array, zip(*(_decode(tokenizer(), ids, mask) for ids, mask in pairs)))
             yield pa.record_batch([some["id"], some["part"], *texts], names=decoded.names)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (row for batch in batches for some in _slices(batch) for row in some.to_pylist())
+        pieces = (row for some in _few_at_a_time(batches) for row in some.to_pylist())
         done = []
         for conversation, own in groupby(pieces, key=lambda row: row["id"]):
             done.append({"id": conversation} | _digest(own))
@@ -164,26 +164,23 @@ def _with_part(rows: DataFrame, part_chars: int) -> DataFrame:
     if oversized.isEmpty():
         return whole
     listed = F.struct("id") == F.col("oversized")
-    long_ones = materialize(rows.join(oversized, listed, "left_semi").withColumn("row", F.monotonically_increasing_id()))
+    long_ones = rows.join(oversized, listed, "left_semi")
+    long_ones = materialize(long_ones.withColumn("row", F.monotonically_increasing_id()))
     summed = running_sum_rows(long_ones, "through", size, [*_TURN_ORDER, "row"], ["id"])
     cut = summed.select(*rows.columns, F.floor((F.col("through") - size) / part_chars).alias("part"))
     return whole.join(oversized, listed, "left_anti").union(cut)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, batch.num_rows, _ROWS_AT_ONCE))
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def _few_at_a_time(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[Tokenizer, pa.RecordBatch]]:
-    """Small slices of a task's rows, with a tokenizer that knows the markers. An empty task loads none."""
-    tokenizer = None
-    for batch in batches:
-        if tokenizer is None:
-            tokenizer = load_tokenizer(definition)
-            tokenizer.add_special_tokens(list(MARKERS))
-            # A post-processor may trim white space from the offsets.
-            tokenizer.post_processor = None
-        yield from ((tokenizer, some) for some in _slices(batch))
+def _with_markers(definition: str) -> Tokenizer:
+    tokenizer = load_tokenizer(definition)
+    tokenizer.add_special_tokens(list(MARKERS))
+    # A post-processor may trim white space from the offsets.
+    tokenizer.post_processor = None
+    return tokenizer
 
 
 def _decode(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str]:
