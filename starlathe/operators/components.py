@@ -6,6 +6,7 @@ links between the merged nodes. The graph shrinks by a steady factor or faster,
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from starlathe.folders import materialize, materialized
 from starlathe.operators.joins import join_balanced
 
-LINKS_IN_MEMORY = 2_000_000
+LINKS_IN_MEMORY = 500_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
@@ -40,8 +41,9 @@ def component_leaders(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY)
     with ExitStack() as passes:
         merges = []
         remaining = passes.enter_context(materialized(_distinct_links(links)))
-        while not remaining.isEmpty():
-            merges.append(passes.enter_context(materialized(_choose_leaders(remaining, len(merges), links_in_memory))))
+        while count := remaining.count():
+            shares = remaining.coalesce(math.ceil(count / links_in_memory))
+            merges.append(passes.enter_context(materialized(_choose_leaders(shares, len(merges), links_in_memory))))
             remaining = passes.enter_context(materialized(_contract(remaining, merges[-1])))
 
         members = merges.pop() if merges else remaining.toDF("node", "leader")
@@ -67,14 +69,10 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _choose_leaders(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame:
     """Give every linked ``node`` one ``leader`` in its component.
 
-    Any subset of the links yields valid leaders, so Spark is free to split a hub's links over many tasks. They are
-    sorted so that a task that is run again cuts the same chunks and gives the same answer.
+    Any subset of the links yields valid leaders, and a node takes the best one that any task offers, which is at least
+    its best neighbor. So each task works on whatever share it reads, and a hub's links never have to meet.
     """
-    forward = F.struct("node", "neighbor")
-    backward = F.struct(F.col("neighbor").alias("node"), F.col("node").alias("neighbor"))
-    by_node = links.select(F.inline(F.array(forward, backward))).hint("rebalance", "node")
-    in_order = by_node.sortWithinPartitions("node", "neighbor")
-    ranked = in_order.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbor")})
+    ranked = links.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbor")})
 
     def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, links_in_memory):
@@ -111,7 +109,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _local_leaders(links: pa.Table) -> pa.RecordBatch:
-    """For each ``node`` of these links, the node with the lowest priority that they connect it to."""
+    """For each end of these links, the node with the lowest priority that they connect it to."""
     ends = pa.concat_arrays([*links["node"].chunks, *links["neighbor"].chunks]).dictionary_encode()
     codes = ends.indices.to_numpy()
     priority = np.empty(len(ends.dictionary), np.int64)
@@ -122,7 +120,6 @@ def _local_leaders(links: pa.Table) -> pa.RecordBatch:
     nodes, neighbors = np.split(np.argsort(code_of_rank)[codes], 2)
     roots = merge_trees(np.arange(len(priority)), nodes, neighbors)
 
-    own = np.unique(nodes)
-    leaders = code_of_rank[roots[own]]
-    columns = [ends.dictionary.take(code_of_rank[own]), ends.dictionary.take(leaders), pa.array(priority[leaders])]
+    leaders = code_of_rank[roots]
+    columns = [ends.dictionary.take(code_of_rank), ends.dictionary.take(leaders), pa.array(priority[leaders])]
     return pa.record_batch(columns, names=["node", "leader", "priority"])
