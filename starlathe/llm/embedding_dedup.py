@@ -9,7 +9,7 @@ crowded bucket is cut into tiles of bounded size for separate tasks, leaving out
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlathe.folders import materialize
+from starlathe.folders import materialize, materialized
 from starlathe.llm.batches import whole_groups
 from starlathe.llm.frames import Store, bounded_sample, column, workspace
 from starlathe.llm.graph import with_smallest_reachable
@@ -39,7 +39,7 @@ def link_embeddings(
     min_cosine: float = 0.9,
     recall: float = 0.999,
     block_rows: int = 1024,
-    tables_per_pass: int = 16,
+    tables_per_pass: int = 4,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -60,14 +60,16 @@ def link_embeddings(
     with workspace(embeddings.sparkSession, "embeddings") as store:
         equal = rows.dropna(subset="vector").groupBy("vector")
         merged = equal.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-        points = store(merged.withColumn("node", F.monotonically_increasing_id()))
-        points = store(points.withColumn("clique", _clique(_dense_centres(points, min_cosine), min_cosine)))
+        with materialized(merged.withColumn("node", F.monotonically_increasing_id())) as distinct:
+            points = store(distinct.withColumn("clique", _clique(_dense_centres(distinct, min_cosine), min_cosine)))
         family = StableHash.tuned(points.count(), min_cosine, recall, seed)
+        tables = range(family.tables)
+        crowded = store(_crowded_buckets(_entries(points, family, tables), block_rows))
 
         compare = partial(_compare_tiles, family=family, min_cosine=min_cosine)
         found = [_clique_links(points, store)]
-        for first in range(0, family.tables, tables_per_pass):
-            tiles = _tiles(points, family, range(family.tables)[first : first + tables_per_pass], block_rows, store)
+        for first in tables[::tables_per_pass]:
+            tiles = _tiles(_entries(points, family, tables[first : first + tables_per_pass]), crowded, block_rows)
             in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "node")
             found.append(store(in_order.mapInArrow(compare, "node bigint, neighbor bigint, links bigint")))
 
@@ -149,12 +151,8 @@ def _clique_links(points: DataFrame, store: Store) -> DataFrame:
     return members.join(cliques, "clique").select("node", "neighbor", (F.col("size") - F.col("copies")).alias("links"))
 
 
-def _tiles(points: DataFrame, family: StableHash, tables: Sequence[int], block_rows: int, store: Store) -> DataFrame:
-    """Each vector in each tile that needs it. Tile (``low``, ``high``) compares two blocks of a bucket.
-
-    Most buckets are one block and one tile. In a crowded one, the largest clique's members fill blocks of their own,
-    numbered last, which meet all other blocks but not each other.
-    """
+def _entries(points: DataFrame, family: StableHash, tables: range) -> DataFrame:
+    """Each point with its ``bucket`` in each ``table`` of a range."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
@@ -164,6 +162,11 @@ def _tiles(points: DataFrame, family: StableHash, tables: Sequence[int], block_r
         return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(tables)), keys.ravel())
 
     entries = points.select("*", F.posexplode(buckets("vector")).alias("table", "bucket"))
+    return entries.withColumn("table", F.col("table") + tables.start)
+
+
+def _crowded_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
+    """The buckets that exceed a block or hold a sizeable clique, with their ``size`` and largest clique ``core``."""
     in_clique = F.when(F.col("clique") != _NO_CLIQUE, F.col("count"))
     sizes = (
         entries.groupBy("bucket", "clique")
@@ -175,8 +178,15 @@ def _tiles(points: DataFrame, family: StableHash, tables: Sequence[int], block_r
             F.max_by("clique", in_clique).alias("core"),
         )
     )
-    crowded = store(sizes.where((F.col("size") > block_rows) | (F.col("core_size") > math.isqrt(block_rows))))
+    return sizes.where((F.col("size") > block_rows) | (F.col("core_size") > math.isqrt(block_rows)))
 
+
+def _tiles(entries: DataFrame, crowded: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector in each tile that needs it. Tile (``low``, ``high``) compares two blocks of a bucket.
+
+    Most buckets are one block and one tile. In a crowded one, the core's members fill blocks of their own, numbered
+    last, which meet all other blocks but not each other.
+    """
     rest_blocks = F.coalesce(F.ceil((F.col("size") - F.col("core_size")) / block_rows), F.lit(1))
     core_blocks = F.coalesce(F.ceil(F.col("core_size") / block_rows), F.lit(0))
     in_core, draw = F.col("clique").eqNullSafe(F.col("core")), F.xxhash64("node")
@@ -185,11 +195,10 @@ def _tiles(points: DataFrame, family: StableHash, tables: Sequence[int], block_r
     placed = entries.join(crowded, "bucket", "left").withColumn("block", block)
     paired = placed.withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
     return paired.select(
-        (F.col("table") + tables[0]).alias("table"),
         F.size("vector").alias("dimensions"),
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
-        *("bucket", "block", "node", "copies", "clique", "vector"),
+        *("table", "bucket", "block", "node", "copies", "clique", "vector"),
     )
 
 
