@@ -1,4 +1,4 @@
-"""Formatting conversations for fine-tuning, with a loss mask that is aligned by character offsets.
+"""Formatting conversations for fine-tuning, with a loss mask that is aligned by offsets.
 
 A conversation is rendered whole and encoded once, so its tokens are those that a model would see. The spans to learn
 from are recorded while rendering, and binary search intersects them with the sorted spans of the tokens.
@@ -11,6 +11,7 @@ already. No content can thus pose as a marker, and taking one backslash out agai
 import hashlib
 import re
 from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -19,17 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from starlathe.folders import materialize
 from starlathe.llm.frames import column, whole_text
-from starlathe.llm.tokens import load_tokenizer, once_per_worker
+from starlathe.llm.tokens import BYTE_BPE_SPLIT, OffsetEncoder, once_per_worker
 from starlathe.operators.running import running_sum_rows
 
 TURN_START, ROLE_END, TURN_END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
 _TURN = re.compile("(.*?)".join(map(re.escape, MARKERS)), re.DOTALL)
-_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+# Sampled sort keys become part of a plan, so they must stay short however long a text is.
+_TURN_ORDER = ("unnumbered", "turn", "role_key", "text_key", "content_hash")
+_SORT_KEY_CHARS = 64
 _FORMATTED = "part bigint, text string, input_ids array<int>, loss_mask array<boolean>"
 _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _ROWS_AT_ONCE = 32
@@ -46,14 +48,15 @@ def unescape(text: str) -> str:
 def render(
     turns: Sequence[tuple[str, str]], loss_roles: Collection[str], learn_turn_end: bool
 ) -> tuple[str, list[tuple[int, int]]]:
-    """The text of (role, text) turns, and its spans to learn from."""
+    """The text of (role, text) turns, and the spans of its UTF-8 bytes to learn from."""
     parts, spans, size = [], [], 0
     for role, text in turns:
         header, body = f"{TURN_START}{escape(role)}{ROLE_END}", escape(text)
         parts += header, body, TURN_END
-        start, size = size + len(header), size + len(header) + len(body) + len(TURN_END)
+        start = size + len(header.encode())
+        size = start + len(body.encode()) + len(TURN_END)
         if role in loss_roles:
-            spans.append((start, size if learn_turn_end else start + len(body)))
+            spans.append((start, size if learn_turn_end else size - len(TURN_END)))
     return "".join(parts), spans
 
 
@@ -62,9 +65,9 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def loss_mask(token_spans: Sequence[tuple[int, int]], loss_spans: Sequence[tuple[int, int]]) -> np.ndarray:
-    """Whether each token overlaps a span to learn from. Both lists are sorted."""
-    starts, ends = np.array(token_spans, np.int64).reshape(-1, 2).T
+def loss_mask(token_spans: np.ndarray, loss_spans: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Whether each token overlaps a span to learn from. Both are sorted."""
+    starts, ends = token_spans.T
     mask = np.zeros(len(starts), bool)
     for start, end in loss_spans:
         if start < end:
@@ -79,6 +82,7 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     learn_turn_end: bool = True,
     part_chars: int = 1 << 19,
+    split_pattern: str = BYTE_BPE_SPLIT,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -86,16 +90,17 @@ def format_conversations(
 ) -> DataFrame:
     """One row per conversation: its id, ``part``, the formatted ``text``, its ``input_ids`` and their ``loss_mask``.
 
-    The mask covers the texts of the ``loss_roles`` and, if ``learn_turn_end``, the marker that ends each. The markers
-    get the ids after the tokenizer's own, unless it has them.
+    The mask covers the texts of the ``loss_roles`` and, if ``learn_turn_end``, the marker that ends each. The
+    tokenizer is a file of byte-level BPE ranks, and the markers get the ids after its own.
 
     ``part`` is 0 unless a conversation exceeds ``part_chars``. It is then cut between turns into rising parts of about
     that size, which separate tasks format. Joined in order, they equal the whole in text, ids and mask.
 
-    Turns are ordered by number, null last, and ties by role and text. Repeated rows are repeated turns. A null role or
-    text is empty, and the rows without an id are one conversation.
+    Turns are ordered by number, null last. Ties go by how role and text begin, and then by a hash of both. Repeated
+    rows are repeated turns. A null role or text is empty, and the rows without an id are one conversation.
     """
-    tokenizer = once_per_worker(turns.sparkSession, tokenizer_file, _with_markers)
+    with_markers = partial(OffsetEncoder, markers=MARKERS, split_pattern=split_pattern)
+    tokenizer = once_per_worker(turns.sparkSession, tokenizer_file, with_markers)
     rows = turns.select(
         column(id_col).alias("id"),
         column(turn_col).isNull().alias("unnumbered"),
@@ -103,7 +108,9 @@ def format_conversations(
         whole_text(role_col).alias("role"),
         whole_text(text_col).alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    sort_keys = {f"{name}_key": F.left(name, F.lit(_SORT_KEY_CHARS)) for name in ("role", "text")}
+    rows = rows.withColumns(sort_keys | {"content_hash": F.xxhash64("role", "text")})
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "role", "text"))).alias("turns")
     conversations = _with_part(rows, part_chars).groupBy("id", "part").agg(in_order)
     schema = StructType([rows.schema["id"], *StructType.fromDDL(_FORMATTED)])
     layout = to_arrow_schema(schema)
@@ -114,9 +121,9 @@ def format_conversations(
             for conversation in some.to_pylist():
                 said = [(turn["role"], turn["text"]) for turn in conversation.pop("turns")]
                 text, spans = render(said, loss_roles, learn_turn_end)
-                tokens = tokenizer().encode(text, add_special_tokens=False)
-                mask = loss_mask(tokens.offsets, spans)
-                formatted.append(conversation | {"text": text, "input_ids": np.int32(tokens.ids), "loss_mask": mask})
+                ids, offsets = tokenizer().encode(text)
+                mask = loss_mask(offsets, spans)
+                formatted.append(conversation | {"text": text, "input_ids": ids, "loss_mask": mask})
             yield pa.RecordBatch.from_pylist(formatted, layout)
 
     return conversations.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
@@ -129,7 +136,7 @@ def audit_conversations(formatted: DataFrame, tokenizer_file: str, *, id_col: st
     text under the mask, unescaped. Parts are decoded wherever they are. Only the hashing, which cannot be split, takes
     a conversation's parts through one task, one at a time.
     """
-    tokenizer = once_per_worker(formatted.sparkSession, tokenizer_file, _with_markers)
+    tokenizer = once_per_worker(formatted.sparkSession, tokenizer_file, partial(OffsetEncoder, markers=MARKERS))
     parts = formatted.select(column(id_col).alias("id"), "part", "input_ids", "loss_mask")
     decoded = StructType([*parts.schema[:2], *StructType.fromDDL("text string, learned string")])
     digests = StructType([parts.schema["id"], *StructType.fromDDL(_DIGESTS)])
@@ -175,20 +182,10 @@ def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def _with_markers(definition: str) -> Tokenizer:
-    tokenizer = load_tokenizer(definition)
-    tokenizer.add_special_tokens(list(MARKERS))
-    # A post-processor may trim white space from the offsets.
-    tokenizer.post_processor = None
-    return tokenizer
-
-
-def _decode(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str]:
+def _decode(tokenizer: OffsetEncoder, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str]:
     """The formatted text, and the text under the mask. Each run is unescaped alone, as each was escaped alone."""
     runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-    wanted = [ids.tolist(), *(ids[start:end].tolist() for start, end in runs)]
-    text, *learned = tokenizer.decode_batch(wanted, skip_special_tokens=False)
-    return text, "".join(map(unescape, learned))
+    return tokenizer.decode(ids), "".join(unescape(tokenizer.decode(ids[start:end])) for start, end in runs)
 
 
 def _digest(parts: Iterator[dict]) -> dict:

@@ -1,7 +1,8 @@
-"""Loading a tokenizer for use in tasks, and encoding each distinct word only once."""
+"""Tokenizers for use in tasks: one that encodes each distinct word only once, and one that gives offsets."""
 
 import os
-from collections.abc import Callable
+from base64 import b64decode
+from collections.abc import Callable, Sequence
 from itertools import islice, pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -9,6 +10,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -18,6 +20,9 @@ Built = TypeVar("Built")
 
 TOKEN_ID = np.dtype("<u4")
 
+# The usual split rule of byte-level BPE. Its look-ahead would overflow on a million spaces, so such a run is cut.
+BYTE_BPE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"
+
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " It's  a\tprobe:\n12 naïve WORDS ,\r\nend. "
@@ -31,7 +36,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def read_tokenizer(path: str) -> str:
-    """The definition in a tokenizer's JSON file."""
+    """The definition in a tokenizer's file."""
     return Path(path).read_text(encoding="utf-8")
 
 
@@ -50,24 +55,42 @@ def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], Built
     return built
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer for one task: on a single thread, and with no truncation or padding whatever its file says."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+class OffsetEncoder:
+    """Byte-level BPE from a file of ranks, which restores any text exactly.
+
+    Each of the ``markers`` is one token. They are numbered after the ranks, leaving one id free for the end of a text.
+    """
+
+    def __init__(self, definition: str, markers: Sequence[str] = (), split_pattern: str = BYTE_BPE_SPLIT):
+        ranks = {b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
+        special = {marker: number for number, marker in enumerate(markers, max(ranks.values()) + 2)}
+        self._encoding = tiktoken.Encoding("own", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens=special)
+        self._bytes = np.zeros(self._encoding.n_vocab, np.int64)
+        self._bytes[[*ranks.values(), *special.values()]] = [*map(len, ranks), *(len(own.encode()) for own in special)]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and for each the start and end of its bytes in the text's UTF-8."""
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        ends = np.cumsum(self._bytes[ids])
+        return ids, np.column_stack([ends - self._bytes[ids], ends])
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self._encoding.decode(ids.tolist())
 
 
 class TextEncoder:
-    """Turns texts into token ids, without special tokens, packed as ``TOKEN_ID``.
+    """Turns texts into the ids of a tokenizer's JSON definition, without special tokens, packed as ``TOKEN_ID``.
 
     If the tokenizer proves to drop white space, a text's ids are those of its words in turn. Words repeat so often
     that remembering their ids makes encoding several times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
+        # A task has one core, and whatever the file says, no text may be cut or padded.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
         self._drops_spacing = by_word == self._ids(_SPACING_PROBE)
         self._known: dict[str, bytes] = {}

@@ -3,12 +3,14 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from starlathe.llm import chat, queries, recipe
-from starlathe.llm.tokens import tokenizer_path
+from starlathe.llm.tokens import OffsetEncoder, read_tokenizer, tokenizer_path
 from tests.comparison import assert_rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -25,7 +27,7 @@ AWKWARD_TURNS = [
     (2, 5, None, None),
     (3, 0, "assistant", None),
     (None, 0, "<|im_sep|>", "no id"),
-    (4, 0, "assistant", "long " * 30_000),
+    (4, 0, "assistant", "long " * 30_000 + " " * 1_100_000 + "end"),
 ]
 
 
@@ -52,14 +54,23 @@ def test_no_content_can_forge_a_turn(turns):
     text, spans = chat.render(turns, ["assistant"], learn_turn_end=False)
     assert chat.parse(text) == turns and text.count("<|") == 3 * len(turns)
     answers = [own for role, own in turns if role == "assistant"]
-    assert [chat.unescape(text[start:end]) for start, end in spans] == answers
+    assert [chat.unescape(text.encode()[start:end].decode()) for start, end in spans] == answers
 
 
 def test_a_token_is_learned_if_it_overlaps_a_span():
-    tokens = [(0, 2), (2, 5), (5, 6), (5, 6), (6, 9), (9, 12)]
+    tokens = np.array([(0, 2), (2, 5), (5, 6), (5, 6), (6, 9), (9, 12)])
     assert chat.loss_mask(tokens, [(1, 1), (4, 6), (9, 10)]).tolist() == [False, True, True, True, False, True]
 
 
+def test_ids_are_those_of_the_published_tokenizer_and_offsets_tile_the_text(tokenizer):
+    text, _ = chat.render([(role or "", (text or "")[:99]) for *_, role, text in AWKWARD_TURNS], [], False)
+    published = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    published.add_special_tokens(list(chat.MARKERS))
+    ids, offsets = OffsetEncoder(read_tokenizer(tokenizer), chat.MARKERS).encode(text)
+    assert ids.tolist() == published.encode(text).ids
+    assert [*offsets[:, 0], len(text.encode())] == [0, *offsets[:, 1]]
+
+
 def test_awkward_turns_come_back_from_ids_and_mask(spark, tokenizer):
     turns = spark.createDataFrame(AWKWARD_TURNS, SCHEMA).selectExpr("*", "'x' AS id", "'x' AS part", "'x' AS turns")
     formatted = chat.format_conversations(turns, tokenizer, learn_turn_end=False)

@@ -43,7 +43,7 @@ def filled_sequences(rows, capacity: int) -> dict[int, int]:
     return filled
 
 
-@pytest.mark.parametrize("name", [recipe.PACKING_TOKENIZER, recipe.CHAT_TOKENIZER])
+@pytest.mark.parametrize("name", [recipe.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_whole_text(name):
     tokenizer, encoder = Tokenizer.from_file(tokenizer_path(name)), TextEncoder(read_tokenizer(tokenizer_path(name)))
 
