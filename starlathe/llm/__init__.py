@@ -4,7 +4,8 @@ Nothing else in the library depends on this package. All operators share these r
 
 - A null text is an empty text, and bytes that are no valid UTF-8 become U+FFFD. Texts are always processed whole.
 - A null id is an id like any other and sorts last. Rows that share an id but not their content are told apart.
-- Other columns pass through untouched, whatever their names. One that has the name of a result column is replaced.
+- Other columns never disturb, whatever their names. Where an operator returns its input rows, they pass through, except
+  that one with the name of a result column is replaced.
 - An empty table gives an empty result with the usual columns.
 
 Steps that several jobs read are stored in the shared checkpoint folder, so the loss of an executor loses no work.
