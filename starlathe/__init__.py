@@ -1,4 +1,4 @@
-"""Build, load and query dimensional warehouses with PySpark."""
+"""Build, load and query dimensional warehouses, and prepare training corpora, with PySpark."""
 
 import sys
 
