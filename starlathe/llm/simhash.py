@@ -93,11 +93,12 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance, crowded_above, id_col, text_col)
     keepers = grouped.where(F.col("doc") == F.col("smallest"))
-    stowed = stow(docs, doc=row_key(id_col, text_col))
+    # With exactly the stored key's type, one shuffle of the texts serves both the window and the join.
+    stowed = stow(docs, doc=row_key(id_col, text_col).cast(keepers.schema["doc"].dataType))
     others = [slot for slot, name in zip(stowed.columns, docs.columns) if name != text_col]
     repeats = Window.partitionBy("doc").orderBy(F.xxhash64(F.struct(*others).cast("string")))
     once = stowed.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
-    return restore(once.join(keepers.select("doc").distinct(), "doc", "left_semi"), docs.columns, {})
+    return restore(once.join(keepers.select("doc").distinct(), "doc"), docs.columns, {})
 
 
 def link_fingerprints(nodes: DataFrame, radius: int, crowded_above: int, store: Store) -> DataFrame:

@@ -9,7 +9,8 @@ from starlathe.llm import queries
 from starlathe.llm.frames import workspace
 from starlathe.llm.recipe import read_corpus_table
 from starlathe.llm.simhash import covering_masks, drop_near_duplicates, link_fingerprints, simhash_groups
-from tests.comparison import assert_rows
+from starlathe.session import sql_settings
+from tests.comparison import assert_rows, plan_of
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.conftest import AWKWARD_ROWS, assert_extras_survive
 
@@ -64,6 +65,13 @@ def test_awkward_rows(awkward):
     assert drop_near_duplicates(awkward.limit(0)).collect() == []
 
 
+def test_dropping_shuffles_the_texts_once(spark, data_dir):
+    kept = drop_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(kept))
+    assert sum("_1#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_groups_of_the_corpus(spark, data_dir):
     ids, texts = zip(*read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     prints = list(map(plain_simhash, texts))
