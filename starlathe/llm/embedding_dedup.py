@@ -185,10 +185,12 @@ def _tiles(entries: DataFrame, crowded: DataFrame, block_rows: int) -> DataFrame
     """Each vector in each tile that needs it. Tile (``low``, ``high``) compares two blocks of a bucket.
 
     Most buckets are one block and one tile. In a crowded one, the core's members fill blocks of their own, numbered
-    last, which meet all other blocks but not each other.
+    last, which meet all other blocks but not each other. They are about as large as those, so tiles are square.
     """
-    rest_blocks = F.coalesce(F.ceil((F.col("size") - F.col("core_size")) / block_rows), F.lit(1))
-    core_blocks = F.coalesce(F.ceil(F.col("core_size") / block_rows), F.lit(0))
+    rest = F.col("size") - F.col("core_size")
+    core_block_rows = F.least(F.greatest(rest, F.lit(block_rows / 8)), F.lit(block_rows))
+    rest_blocks = F.coalesce(F.ceil(rest / block_rows), F.lit(1))
+    core_blocks = F.coalesce(F.ceil(F.col("core_size") / core_block_rows), F.lit(0))
     in_core, draw = F.col("clique").eqNullSafe(F.col("core")), F.xxhash64("node")
     block = F.when(in_core, rest_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rest_blocks))
     partners = F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks)
