@@ -25,6 +25,8 @@ _SMOOTHING = 0.5
 _INDEPENDENT_WORDS = 8
 _POSTERIOR_DIGITS = 3
 _STEPS_PER_CHECKPOINT = 10
+# A domain's last tokens lie in documents that mostly belong to others, so a mix that shrinks leaves them out.
+_USABLE_SUPPLY = 0.98
 
 _log = logging.getLogger(__name__)
 
@@ -55,23 +57,26 @@ class Mixture:
 def fit_domain_classifier(
     labelled: DataFrame, domain_col: str, *, max_examples: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DomainClassifier:
-    """Learn the domains from at most ``max_examples`` rows, chosen by a hash of their id. Null domains are skipped."""
+    """Learn the domains from at most ``max_examples`` rows, chosen by a hash of their id and text.
+
+    Rows without a domain are skipped. Rows that lack an id, or share one, are examples like any other.
+    """
     known = labelled.where(column(domain_col).isNotNull())
-    examples = bounded_sample(known, max_examples, column(id_col)).select(
-        column(domain_col).cast("string").alias("domain"), _words(text_col).alias("words")
-    )
-    sizes = dict(examples.groupBy("domain").count().collect())
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"{domain_col} has {len(sizes)} values; group them into at most {MAX_DOMAINS} domains.")
-    domains = sorted(sizes)
     every_bucket = labelled.sparkSession.range(WORD_BUCKETS).toDF("bucket")
-    if not domains:
-        return DomainClassifier([], [], every_bucket)
 
-    names = _domain_columns(domains)
-    words = examples.select("domain", F.explode("words").alias("word")).where(F.col("word") != "")
-    uses = [F.count_if(F.col("domain") == domain).alias(name) for domain, name in zip(domains, names)]
     with workspace(labelled.sparkSession, "domains") as store:
+        chosen = bounded_sample(known, max_examples, row_key(id_col, text_col))
+        examples = chosen.select(column(domain_col).cast("string").alias("domain"), _words(text_col).alias("words"))
+        sizes = dict(examples.groupBy("domain").count().collect())
+        if len(sizes) > MAX_DOMAINS:
+            raise ValueError(f"{domain_col} has {len(sizes)} values; group them into at most {MAX_DOMAINS} domains.")
+        domains = sorted(sizes)
+        if not domains:
+            return DomainClassifier([], [], every_bucket)
+
+        names = _domain_columns(domains)
+        words = examples.select("domain", F.explode("words").alias("word")).where(F.col("word") != "")
+        uses = [F.count_if(F.col("domain") == domain).alias(name) for domain, name in zip(domains, names)]
         counts = store(words.groupBy(_bucket(F.col("word")).alias("bucket")).agg(*uses))
         totals = counts.agg(*map(F.sum, names)).first()
         likelihoods = (
@@ -88,6 +93,7 @@ def mix_to_weights(
     weights: Mapping[str, float],
     *,
     token_share: float = 1.0,
+    min_token_share: float | None = None,
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
@@ -100,13 +106,17 @@ def mix_to_weights(
     ``documents`` is the input with ``n_tokens``, the ``posteriors`` by domain, the ``rate`` and ``copies``: the rate
     rounded up or down by a hash of the row and ``seed``. ``sample`` is the input with each row ``copies`` times.
 
+    If a domain cannot supply its part even at ``max_rate``, the whole mix shrinks until it can, so that the weights
+    still hold. It shrinks no further than to ``min_token_share``, and by default not at all.
+
     Weights count only for domains that the classifier knows, and are scaled to sum to 1; its other domains get the
     target 0. If none is left, every rate is 1. Fitting ends when a step moves no total by ``tolerance`` of itself.
     Targets out of reach give the least-squares compromise and a warning. A text without words has no tokens and the
     prior as its posterior. Repeated rows each count, and get the same result.
     """
-    if min([token_share, max_rate, *weights.values()]) < 0:
-        raise ValueError("Weights, the token share and the largest rate cannot be negative.")
+    least_share = token_share if min_token_share is None else min_token_share
+    if min([token_share, least_share, max_rate, *weights.values()]) < 0:
+        raise ValueError("Weights, token shares and the largest rate cannot be negative.")
     domains = classifier.domains
     shares = [weights.get(domain, 0.0) for domain in domains]
 
@@ -116,8 +126,9 @@ def mix_to_weights(
         profiles = store(members.groupBy("posterior").agg(F.sum("all_tokens").alias("tokens")))
         available = targets = expected = _domain_tokens(rates := profiles.withColumn("rate", F.lit(1.0)), len(domains))
         if sum(shares) and sum(available):
-            targets = [token_share * sum(available) * share / sum(shares) for share in shares]
-            start = profiles.withColumn("rate", F.lit(float(min(token_share, max_rate))))
+            kept_share = min(token_share, max(least_share, _share_in_reach(available, shares, max_rate)))
+            targets = [kept_share * sum(available) * share / sum(shares) for share in shares]
+            start = profiles.withColumn("rate", F.lit(float(min(kept_share, max_rate))))
             rates, expected = _descend(start, available, targets, max_rate, tolerance, max_steps, store)
         rated = materialize(members.drop("all_tokens").join(rates.drop("tokens"), "posterior"))
 
@@ -184,6 +195,12 @@ def _domain_tokens(rates: DataFrame, domains: int) -> list[float]:
     return [total or 0.0 for total in rates.agg(*totals).first()] if totals else []
 
 
+def _share_in_reach(available: Sequence[float], shares: Sequence[float], max_rate: float) -> float:
+    """The largest share of the corpus's tokens for which the scarcest domain can supply its part."""
+    supply = min(tokens * sum(shares) / share for tokens, share in zip(available, shares) if share)
+    return _USABLE_SUPPLY * max_rate * supply / sum(available) if supply else 0.0
+
+
 def _descend(
     rates: DataFrame,
     available: Sequence[float],

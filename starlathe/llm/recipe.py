@@ -19,10 +19,11 @@ TOXIC_FROM = 0.5
 FOLDS = 5
 
 # The mix is steered by language, which a classifier can read from a text. No document is repeated, so the mix keeps
-# only as much of the corpus as the scarcest language can supply.
+# less than TOKEN_SHARE where the scarcest language cannot supply its part, but at least MIN_TOKEN_SHARE.
 DOMAIN_COLUMN = "lang"
 DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.19, "fr": 0.19, "es": 0.12}
 TOKEN_SHARE = 0.7
+MIN_TOKEN_SHARE = 0.4
 MAX_RATE = 1.0
 
 SEQUENCE_TOKENS = 4096
@@ -51,7 +52,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def language_mixture(docs: DataFrame) -> Mixture:
     """Learn the languages from a sample of the documents that name theirs, and mix all to ``DOMAIN_WEIGHTS``."""
     classifier = fit_domain_classifier(docs, DOMAIN_COLUMN)
-    return mix_to_weights(docs, classifier, DOMAIN_WEIGHTS, token_share=TOKEN_SHARE, max_rate=MAX_RATE)
+    return mix_to_weights(
+        docs, classifier, DOMAIN_WEIGHTS, token_share=TOKEN_SHARE, min_token_share=MIN_TOKEN_SHARE, max_rate=MAX_RATE
+    )
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

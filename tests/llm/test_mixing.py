@@ -54,6 +54,28 @@ def test_targets_out_of_reach_end_at_the_bounds(corpus, caplog):
     assert "misses its targets" in caplog.text
 
 
+def test_a_scarce_domain_shrinks_the_mix_and_the_weights_hold(corpus, caplog):
+    mixture = mix_to_weights(*corpus, {"sea": 2, "law": 1, "art": 1}, min_token_share=0.05, max_rate=1)
+    total = sum(mixture.expected_tokens.values())
+    (corpus_tokens,) = mixture.documents.agg(F.sum("n_tokens")).first()
+    assert 0.2 < total / corpus_tokens < 0.5
+    reached = {domain: tokens / total for domain, tokens in mixture.expected_tokens.items()}
+    assert reached == pytest.approx({"sea": 0.5, "law": 0.25, "art": 0.25}, abs=0.01)
+    assert "misses its targets" not in caplog.text
+
+
+def test_a_mix_shrinks_no_further_than_allowed(corpus, caplog):
+    mixture = mix_to_weights(*corpus, {"sea": 1, "art": 1}, min_token_share=0.8, max_rate=1, tolerance=0.01)
+    (corpus_tokens,) = mixture.documents.agg(F.sum("n_tokens")).first()
+    assert sum(mixture.target_tokens.values()) == pytest.approx(0.8 * corpus_tokens, rel=0.01)
+    assert "misses its targets" in caplog.text
+
+
+def test_examples_without_ids_still_teach_every_domain(corpus):
+    unnamed = corpus[0].withColumn("doc_id", F.lit(None).cast("bigint"))
+    assert fit_domain_classifier(unnamed, "topic", max_examples=200).domains == sorted(WORDS)
+
+
 def test_awkward_rows(corpus, awkward):
     _, classifier = corpus
     rated = mix_to_weights(awkward, classifier, {"sea": 1, "art": 1}, max_steps=3).documents

@@ -11,7 +11,7 @@ def folder(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root, caplog):
     folder = str(data_root / "sf0.01")
     corpus = read_corpus_table(spark, folder, "documents")
     # Some junk documents are labelled toxic although no insult is left in them.
@@ -34,6 +34,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root):
     assert kept["line_dedup"].keys() - kept["simhash_near_dedup"].keys() >= {10_002}
     assert 10_000 in kept["simhash_near_dedup"]
     assert kept["packing"].keys() == kept["mixing"].keys() < kept["simhash_near_dedup"].keys()
+    assert "misses its targets" not in caplog.text
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
