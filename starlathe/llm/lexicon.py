@@ -12,15 +12,17 @@ _WORD = re.compile(r"\w++(?:[!$*@]{1,2}\w++)*")
 _STAND_INS = dict(zip("013457!$@", "oieastisa"))
 _STRAIGHT_QUOTES = r"""(?<!\w)"(?=\S)[^"\n]*"|(?<!\w)'(?=\S)[^'\n]*'(?!\w)"""
 _QUOTATION = re.compile(rf"{_STRAIGHT_QUOTES}|“[^”\n]*”|„[^“\n]*“|‘[^’\n]*’|«[^»\n]*»")
+_STRETCHED = re.compile(r"(\w)\1\1+")
 _MAX_STATES = 100_000
 
-# A state of the Levenshtein automaton on the trie: each node that is still in reach, with the edits spent to get there.
-Positions = frozenset[tuple[int, int]]
+# A state of the Levenshtein automaton on the trie: each node that is still in reach, with the edits spent to get there
+# and, halfway through a swap of two letters, the letter that must come next.
+Positions = frozenset[tuple[int, int, str]]
 
 
 def normal_form(text: str) -> str:
-    """The text in lower case, with look-alike characters made plain."""
-    return fold_homoglyphs(text).text.lower()
+    """The text in lower case, with look-alike characters made plain and stretched letters cut back to two."""
+    return _STRETCHED.sub(r"\1\1", fold_homoglyphs(text).text.lower())
 
 
 def words_of(normal_text: str) -> list[str]:
@@ -33,7 +35,7 @@ def allowed_edits(term: str) -> int:
 
 
 class FuzzyLexicon:
-    """The intersection of a trie of terms with Levenshtein automata.
+    """The intersection of a trie of terms with Levenshtein automata. Swapping two adjacent letters is one edit.
 
     Reading a word follows all paths of the trie that its letters can be edited into, and stops as soon as none is left.
     The sets of positions that arise are numbered and their transitions kept, which builds a deterministic automaton on
@@ -84,7 +86,7 @@ class FuzzyLexicon:
 
     def _number(self, positions: Positions) -> int:
         if self._numbers.setdefault(positions, len(self._states)) == len(self._states):
-            ends = ((edits, self._term_at[node]) for node, edits in positions if node in self._term_at)
+            ends = ((edits, self._term_at[node]) for node, edits, due in positions if node in self._term_at and not due)
             self._matches.append(min((end for end in ends if end[0] <= allowed_edits(end[1])), default=None))
             self._states.append(positions)
             self._transitions.append({})
@@ -92,11 +94,23 @@ class FuzzyLexicon:
 
     def _step(self, positions: Positions, letter: str) -> Positions:
         """The letter is extra, or it takes an edge of the trie: freely if it is that edge's, else as a substitute."""
-        readings = letter, _STAND_INS.get(letter)
-        reached = [(node, edits + 1) for node, edits in positions]
-        for node, edits in positions:
+        readings = {letter, _STAND_INS.get(letter, letter)}
+        settled = [(node, edits) for node, edits, due in positions if not due]
+        reached = [(node, edits) for node, edits, due in positions if due in readings]
+        for node, edits in settled:
+            reached.append((node, edits + 1))
             reached += ((child, edits + (label not in readings)) for label, child in self._children[node].items())
-        return self._with_omissions(reached)
+        return self._with_omissions(reached) | self._begun_swaps(settled, readings)
+
+    def _begun_swaps(self, settled: list[tuple[int, int]], readings: Set[str]) -> Positions:
+        """The letter takes the second of two edges, and that of the first is still due."""
+        return frozenset(
+            (ahead, edits + 1, skipped)
+            for node, edits in settled
+            for skipped, child in self._children[node].items()
+            for label, ahead in self._children[child].items()
+            if label in readings and edits < self._budget[ahead]
+        )
 
     def _with_omissions(self, pending: list[tuple[int, int]]) -> Positions:
         fewest: dict[int, int] = {}
@@ -105,7 +119,7 @@ class FuzzyLexicon:
             if edits < fewest.get(node, self._budget[node] + 1):
                 fewest[node] = edits
                 pending += ((child, edits + 1) for child in self._children[node].values())
-        return frozenset(fewest.items())
+        return frozenset((node, edits, "") for node, edits in fewest.items())
 
 
 @dataclass(frozen=True)

@@ -20,3 +20,15 @@ def smallest_reachable(ids: Sequence[int], linked: np.ndarray) -> list[int]:
     while not np.array_equal(labels, lower := np.minimum(labels, np.where(linked, labels, labels.max()).min(axis=1))):
         labels = lower
     return labels.tolist()
+
+
+def edit_distance_with_swaps(one: str, other: str) -> int:
+    """Like :func:`edit_distance`, but two adjacent letters that are otherwise untouched may swap in one edit."""
+    table = [[row + place for place in range(len(other) + 1)] for row in range(len(one) + 1)]
+    for row, letter in enumerate(one, 1):
+        for place, theirs in enumerate(other, 1):
+            ways = [table[row - 1][place], table[row][place - 1], table[row - 1][place - 1] - (letter == theirs)]
+            if min(row, place) > 1 and (one[row - 2], letter) == (theirs, other[place - 2]):
+                ways.append(table[row - 2][place - 2])
+            table[row][place] = 1 + min(ways)
+    return table[-1][-1]

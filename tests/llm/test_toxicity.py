@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starlathe.llm import queries, recipe
 from starlathe.llm.lexicon import ContextRules, FuzzyLexicon, allowed_edits
 from starlathe.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.brute_force import edit_distance
+from tests.llm.brute_force import edit_distance_with_swaps
 from tests.llm.conftest import AWKWARD_ROWS, assert_extras_survive
 
 INSULTS = ["nitwit", "blockhead", "dunce", "nincompoop"]
@@ -20,8 +20,9 @@ ORDINARY = "the a dance river went over under green stone ounce house and then w
 @given(st.lists(st.text("abc", min_size=1, max_size=11), max_size=12), st.lists(st.text("abcé", max_size=12)))
 def test_the_automaton_finds_the_nearest_term(terms, others):
     lexicon = FuzzyLexicon(terms)
-    for word in [*others, *(term[1:] + "a" for term in terms), *(term[:3] + term[4:] for term in terms)]:
-        distances = ((edit_distance(word, term), term) for term in terms)
+    swapped = [term[:at] + term[at : at + 2][::-1] + term[at + 2 :] for term in terms for at in (0, 3)]
+    for word in [*others, *swapped, *(term[1:] + "a" for term in terms), *(term[:3] + term[4:] for term in terms)]:
+        distances = ((edit_distance_with_swaps(word, term), term) for term in terms)
         allowed = (near for near in distances if near[0] <= allowed_edits(near[1]))
         assert lexicon.nearest(word) == min(allowed, default=None)
 
@@ -53,6 +54,7 @@ def test_a_learned_lexicon_catches_misspellings_but_not_neighbors_or_quotations(
     verdicts = {
         "you N1TW!T and blokhed": ["blockhead", "nitwit"],
         "such a nincompup, such a nіtwitt": ["nincompoop", "nitwit"],
+        "you nitiwt, you blockheeeeeead": ["blockhead", "nitwit"],
         "we dance and dance for an ounce": None,
         'the words "nitwit" and "dunce" are insults': None,
     }
