@@ -1,7 +1,7 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, also where they are disguised.
 
-Transducers normalise homoglyphs, spelled digits and "at" and "dot" disguises. The detectors run on the text as it is
-and on its normal form, and the spans found in the latter are mapped back to the characters of the source. Every
+Transducers normalise escapes, homoglyphs, spelled digits and "at" and "dot" disguises. The detectors run on the text as
+it is and on its normal form, and the spans found in the latter are mapped back to the characters of the source. Every
 detector takes linear time. The job is one pass over the texts, without a shuffle.
 """
 

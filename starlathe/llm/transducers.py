@@ -1,10 +1,12 @@
 """Transducers that undo the disguises of a text and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 Span = tuple[int, int]
 
@@ -17,7 +19,8 @@ _LOOK_ALIKES = {
     **dict.fromkeys("‐‑‒–−", "-"),
     **dict.fromkeys("·∙⋅", "."),
 }
-_DIGIT_NAMES = "zero one two three four five six seven eight nine".split()
+_DIGIT_NAMES = dict(zip("oh zero one two three four five six seven eight nine".split(), "00123456789"))
+_REPEATS = {"double": 2, "triple": 3}
 
 
 def plain_character(character: str) -> str:
@@ -91,16 +94,32 @@ def fold_homoglyphs(text: str) -> Rewriting:
 
 
 _FLAGS = re.ASCII | re.IGNORECASE
-_NAME = f"(?:{'|'.join(_DIGIT_NAMES)})"
-_SPELLED = re.compile(rf"\b(?:(?P<name>{_NAME})\b(?:[ ,-]{{1,2}}(?={_NAME}\b))?|plus ?(?=\d|{_NAME}\b))", _FLAGS)
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp);|%(?:40|2b|2e)", _FLAGS)
+
+
+def read_escapes(text: str) -> Rewriting:
+    """Turn the character references of web pages, like "&#64;", and a link's "%40" into their characters."""
+    if "&" not in text and "%" not in text:
+        return Rewriting(text)
+    return rewrite(text, _ESCAPE, lambda match: html.unescape(unquote(match[0])))
+
+
+_NAME, _TIMES = (f"(?:{'|'.join(words)})" for words in (_DIGIT_NAMES, _REPEATS))
+_NEXT_DIGIT = rf"(?:{_TIMES}[ -])?{_NAME}\b"
+_SPELLED_DIGIT = rf"(?:(?P<times>{_TIMES})[ -])?(?P<name>{_NAME})\b(?:[ ,-]{{1,2}}(?={_NEXT_DIGIT}))?"
+_SPELLED = re.compile(rf"\b(?:{_SPELLED_DIGIT}|plus ?(?=\d|{_NEXT_DIGIT}))", _FLAGS)
 
 
 def read_spelled_digits(text: str) -> Rewriting:
-    """Turn "plus four-four two" into "+442"."""
+    """Turn "plus four-four two oh double one" into "+442011"."""
     lowered = text.lower()
     if not any(word in lowered for word in ("plus", *_DIGIT_NAMES)):
         return Rewriting(text)
-    return rewrite(text, _SPELLED, lambda m: str(_DIGIT_NAMES.index(m["name"].lower())) if m["name"] else "+")
+    return rewrite(text, _SPELLED, lambda match: _as_digits(match) if match["name"] else "+")
+
+
+def _as_digits(spelled: re.Match) -> str:
+    return _DIGIT_NAMES[spelled["name"].lower()] * (_REPEATS[spelled["times"].lower()] if spelled["times"] else 1)
 
 
 def _bracketed(content: str) -> str:
@@ -123,4 +142,4 @@ def read_separators(text: str) -> Rewriting:
     return rewrite(text, _SEPARATOR, lambda match: "." if match["dot"] else "@")
 
 
-DEOBFUSCATION: tuple[Transducer, ...] = (fold_homoglyphs, read_spelled_digits, read_separators)
+DEOBFUSCATION: tuple[Transducer, ...] = (read_escapes, fold_homoglyphs, read_spelled_digits, read_separators)

@@ -53,11 +53,14 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("email", "seven at example dot org"),
         ("email", "аdа＠ехаmple．org"),
         ("email", "ada​@exam­ple.org"),
+        ("email", "&#97;da&#x40;example&period;org"),
+        ("email", "ada%40example.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "four one one one 1111 1111 1111"),
         ("card", "４１１１１１１１１１１１１１１１"),
         ("phone", "plus one two-zero-two, five five five zero one four three"),
+        ("phone", "plus one two oh two, triple five oh one double four"),
         ("phone", "(202) five five five-zero one four three"),
         ("phone", "+١ (202) 555–0143"),
     ],
@@ -73,11 +76,16 @@ def test_everyday_words_are_left_alone(text):
     assert pii_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1", " at x", "one "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1", " at x", "one ", "&#49;", "double "])
 def test_long_runs_take_linear_time(unit):
     assert all(span.kind == "ip" for span in pii_spans(unit * 100_000 + " dot"))
 
 
+@pytest.mark.parametrize("text", ["oh, a double one at 40%", "salt &amp; pepper&#0;&#9999999; 100%2"])
+def test_harmless_escapes_and_exclamations_are_left_alone(text):
+    assert pii_spans(text) == []
+
+
 def test_redaction_replaces_overlapping_spans_once(documents):
     docs = documents(["write to ada dot b@example.org or 192.0.2.1.", None])
     assert [row.text for row in redact_pii(docs).collect()] == ["write to [EMAIL] or [IP].", ""]
