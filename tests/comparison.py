@@ -11,18 +11,14 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlathe.sources.datasets import SOURCE_TABLES
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each source table in a folder."""
+    """A DuckDB connection with a view for each table in a folder."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
