@@ -107,9 +107,10 @@ class FuzzyLexicon:
         return frozenset(
             (ahead, edits + 1, skipped)
             for node, edits in settled
+            if edits < self._budget[node]
             for skipped, child in self._children[node].items()
-            for label, ahead in self._children[child].items()
-            if label in readings and edits < self._budget[ahead]
+            for label in readings
+            if (ahead := self._children[child].get(label)) and edits < self._budget[ahead]
         )
 
     def _with_omissions(self, pending: list[tuple[int, int]]) -> Positions:
