@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines within one edit of an earlier line, and the documents that this leaves without a word."""
-    cleaned = dedup_lines(docs.select(DOCUMENT_COLUMNS), max_edits=1)
+    """Remove the lines within one character or word of an earlier line, and the documents left without a word."""
+    cleaned = dedup_lines(docs.select(DOCUMENT_COLUMNS), max_edits=1, max_word_edits=1)
     changed = F.col("n_exact_lines") + F.col("n_near_lines") > 0
     recounted = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
     return recounted.where(~changed | F.col("text").rlike(r"\S")).select(DOCUMENT_COLUMNS)

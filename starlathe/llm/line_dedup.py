@@ -9,9 +9,12 @@ to each other, and each need only be compared with the earliest, however many th
 A line has as many variants as characters, and nearly all match nothing. They are therefore emitted from coarse to
 fine: first with half of the line deleted, then with ever smaller blocks, down to one character. If no other line is
 equal outside a block, none is equal outside a character of it, so dropping that block loses no match.
+
+All of this holds for words as it does for characters, so the same steps find lines that differ in whole words.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
@@ -27,31 +30,117 @@ _LATER_FAN_OUT = 64
 _BISECTION_STEPS = [2**power for power in range(30, 5, -1)]
 
 
+@dataclass(frozen=True)
+class _Characters:
+    """Lines as sequences of characters. Two of at least ``min_size`` are near if ``max_edits`` make them equal."""
+
+    max_edits: int
+    min_size: int
+    half_step = 4
+
+    def normalize(self, line: Column) -> Column:
+        return line
+
+    def size(self, text: Column) -> Column:
+        return F.length(text)
+
+    def left(self, text: Column, count: Column) -> Column:
+        return F.left(text, count)
+
+    def right(self, text: Column, count: Column) -> Column:
+        return F.right(text, count)
+
+    def middle(self, text: Column, skipped: Column, count: Column) -> Column:
+        return F.substr(text, skipped + 1, count)
+
+    def join(self, *texts: Column) -> Column:
+        return F.concat(*texts)
+
+    def are_near(self, one: Column, other: Column) -> Column:
+        return F.levenshtein(one, other, self.max_edits) >= 0
+
+
+@dataclass(frozen=True)
+class _Words:
+    """Like :class:`_Characters`, for words. They are kept as one text, with a single space between two."""
+
+    max_edits: int
+    min_size: int
+    half_step = 2
+
+    def normalize(self, line: Column) -> Column:
+        return F.trim(F.regexp_replace(line, r"\s(?:\s+|(?<! ))", " "))
+
+    def size(self, text: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return spaces + (text != "").cast("int")
+
+    def left(self, text: Column, count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(" "), F.greatest(count, F.lit(0)))
+
+    def right(self, text: Column, count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(" "), -F.greatest(count, F.lit(0)))
+
+    def middle(self, text: Column, skipped: Column, count: Column) -> Column:
+        return self.right(self.left(text, skipped + count), count)
+
+    def join(self, *texts: Column) -> Column:
+        return F.trim(F.concat_ws(" ", *texts))
+
+    def are_near(self, one: Column, other: Column) -> Column:
+        """Spark's edit distance counts characters, so each distinct word of the pair becomes one, from U+10000 on."""
+        ours, theirs = (F.array_remove(F.split(text, " "), "") for text in (one, other))
+
+        def distance(vocabulary: Column) -> Column:
+            def letter(word: Column) -> Column:
+                return F.decode(F.unhex(F.lpad(F.hex(F.array_position(vocabulary, word) + 0xFFFF), 8, "0")), "UTF-32")
+
+            spelled = (F.array_join(F.transform(words, letter), "") for words in (ours, theirs))
+            return F.levenshtein(*spelled, self.max_edits)
+
+        return F.transform(F.array(F.array_union(ours, theirs)), distance)[0] >= 0
+
+
+_Unit = _Characters | _Words
+
+
 def dedup_lines(
-    docs: DataFrame, *, max_edits: int = 1, min_fuzzy_chars: int = 10, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    max_edits: int = 1,
+    min_fuzzy_chars: int = 10,
+    max_word_edits: int = 0,
+    min_fuzzy_words: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """Remove each line that is within ``max_edits`` character edits of any earlier line, and add how many went.
+    """Remove each line that equals or is near any earlier line, and add how many went.
+
+    Two lines are near if they are within ``max_edits`` replaced, added or dropped characters and both have at least
+    ``min_fuzzy_chars``, or within ``max_word_edits`` such words and both have at least ``min_fuzzy_words``. So "Step 1"
+    matches only exactly. Any run of ASCII white space separates words, and a bound of 0 turns its comparison off.
 
     Lines end at LF. They are ordered by their document's id and then by position, and an earlier line counts even if
-    it is removed itself. Lines of under ``min_fuzzy_chars`` characters, like "Step 1", match only exactly. The counts
-    are ``n_exact_lines`` and ``n_near_lines``. Each edit beyond the first multiplies the work by the length of the
-    lines, so larger bounds suit short lines only.
+    it is removed itself. The counts are ``n_exact_lines`` and ``n_near_lines``. Each edit beyond the first multiplies
+    the work by the length of the lines, so larger bounds suit short lines only.
 
     Every row stays, possibly with an empty text. Blank lines and null texts are left as they are. Rows that are equal
     in id and text are one document, and all get its result.
     """
-    if max_edits < 0:
-        raise ValueError(f"The edit bound cannot be negative: {max_edits}")
+    if (lowest := min(max_edits, max_word_edits)) < 0:
+        raise ValueError(f"The edit bound cannot be negative: {lowest}")
+    both = (_Characters(max_edits, min_fuzzy_chars), _Words(max_word_edits, min_fuzzy_words))
+    units = [unit for unit in both if unit.max_edits]
     stowed = stow(docs, doc=row_key(id_col, text_col), text=column(text_col).cast("string"))
     texts = stowed.select("doc", "text")
 
     with workspace(docs.sparkSession, "lines") as store:
-        lines = store(_hashed_lines(texts, min_fuzzy_chars))
+        lines = store(_hashed_lines(texts, units))
         firsts = store(_first_occurrences(lines))
         repeats = [_exact_repeats(lines, firsts).withColumn("exact", F.lit(True))]
-        if max_edits:
-            suspects = store(_fetch_lines(texts, _suspects(firsts, max_edits, store)))
-            repeats.append(_near_repeats(suspects, max_edits, store).withColumn("exact", F.lit(False)))
+        if units:
+            suspects = store(_fetch_lines(texts, _suspects(firsts, max(max_edits, max_word_edits), store)))
+            repeats += [_near_repeats(suspects, unit, store).withColumn("exact", F.lit(False)) for unit in units]
         removals = materialize(
             stack(repeats)
             .groupBy(F.col("place.doc").alias("doc"))
@@ -78,25 +167,36 @@ def _of_lines(function: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(F.split("text", "\n")), function)[0]
 
 
-def _hashed_lines(texts: DataFrame, min_fuzzy_chars: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame, units: Sequence[_Unit]) -> DataFrame:
     """The ``place`` and a 128-bit hash of each line that is not blank, and its keys with either half deleted."""
-    line, size = F.col("line"), F.col("size")
-
-    def halves(longer: Column) -> Column:
-        # Rounding down lets a line mostly use the same keys as the longer and as the shorter of a pair.
-        half = F.shiftright(longer, 3) * 4
-        return F.array(F.xxhash64(F.lit(0), F.left(line, half)), F.xxhash64(F.lit(1), F.right(line, half)))
-
-    both_roles = F.when(size % 8 == 7, F.concat(halves(size), halves(size + 1))).otherwise(halves(size))
+    line, normal, size = F.col("line"), F.col("normal"), F.col("size")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(line.rlike(r"\S"))
-    return lines.withColumn("size", F.length(line)).select(
+    lines = lines.withColumn("halves", F.array().cast("array<bigint>"))
+    for unit in units:
+        measured = lines.withColumn("normal", unit.normalize(line)).withColumn("size", unit.size(normal))
+        lines = measured.withColumn("halves", F.concat("halves", _half_keys(normal, size, unit)))
+    return lines.select(
         F.struct("doc", "number").alias("place"),
         F.xxhash64(line).alias("low"),
-        F.xxhash64(size, line).alias("high"),
-        F.when(size >= min_fuzzy_chars, both_roles).alias("halves"),
+        F.xxhash64(F.octet_length(line), line).alias("high"),
+        "halves",
     )
 
 
+def _half_keys(line: Column, size: Column, unit: _Unit) -> Column:
+    period = 2 * unit.half_step
+
+    def halves(longer: Column) -> Column:
+        # Rounding down lets a line mostly use the same keys as the longer and as the shorter of a pair.
+        half = (longer / period).cast("int") * unit.half_step
+        # The period tells the units apart, or a line whose halves end at a space would share a key with itself.
+        ends = enumerate((unit.left, unit.right))
+        return F.array(*(F.xxhash64(F.lit(period), F.lit(side), end(line, half)) for side, end in ends))
+
+    both_roles = F.when((size + 1) % period == 0, F.concat(halves(size), halves(size + 1))).otherwise(halves(size))
+    return F.when(size >= unit.min_size, both_roles).otherwise(F.array())
+
+
 def _first_occurrences(lines: DataFrame) -> DataFrame:
     return lines.groupBy("low", "high").agg(
         F.min("place").alias("first"), F.count("*").alias("occurrences"), F.first("halves").alias("halves")
@@ -111,7 +211,7 @@ def _exact_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
 def _suspects(firsts: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The distinct lines that may have a neighbor. One edit leaves a half intact, which hashes alone can show."""
     if max_edits > 1:
-        return firsts.where(F.col("halves").isNotNull()).select("first.*")
+        return firsts.where(F.size("halves") > 0).select("first.*")
     halves = firsts.select("first", F.explode("halves").alias("key"))
     shared = store(halves.groupBy("key").count().where(F.col("count") > 1).select("key"))
     return halves.join(shared, "key", "left_semi").select("first.*")
@@ -129,9 +229,11 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("line_id"), place, "line")
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
+def _near_repeats(lines: DataFrame, unit: _Unit, store: Store) -> DataFrame:
     """The places of the lines that share a variant with an earlier line and prove to be close to it."""
-    variants = _shared_variants(lines, max_edits, store).join(lines.select("line_id", "place"), "line_id")
+    line = F.col("line")
+    lines = store(lines.withColumn("line", unit.normalize(line)).where(unit.size(line) >= unit.min_size))
+    variants = _shared_variants(lines, unit, store).join(lines.select("line_id", "place"), "line_id")
     earliest = store(variants.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("earliest")))
     pairs = (
         variants.join(earliest, "key")
@@ -140,43 +242,45 @@ def _near_repeats(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
         .distinct()
     )
     earlier = lines.select(F.col("line_id").alias("earlier_id"), F.col("line").alias("earlier_line"))
-    compared = _without_common_ends(pairs.join(lines, "line_id").join(earlier, "earlier_id"), "line", "earlier_line")
-    return compared.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place").distinct()
+    paired = pairs.join(lines, "line_id").join(earlier, "earlier_id")
+    compared = _without_common_ends(paired, "line", "earlier_line", unit)
+    return compared.where(unit.are_near(line, F.col("earlier_line"))).select("place").distinct()
 
 
-def _without_common_ends(pairs: DataFrame, one: str, other: str) -> DataFrame:
+def _without_common_ends(pairs: DataFrame, one: str, other: str, unit: _Unit) -> DataFrame:
     """Cut off most of what two texts begin and end with alike, which leaves their edit distance as it is.
 
     Spark's edit distance takes quadratic time even with a bound. The common parts are found by bisection.
     """
-    for end, rest in ((F.left, F.right), (F.right, F.left)):
-        pairs = with_column_once(pairs, "common", _common_chars(one, other, end))
-        pairs = pairs.withColumns({name: rest(name, F.length(name) - F.col("common")) for name in (one, other)})
+    texts = {name: F.col(name) for name in (one, other)}
+    for end, rest in ((unit.left, unit.right), (unit.right, unit.left)):
+        pairs = with_column_once(pairs, "common", _common_size(texts[one], texts[other], end))
+        pairs = pairs.withColumns({name: rest(text, unit.size(text) - F.col("common")) for name, text in texts.items()})
     return pairs
 
 
-def _common_chars(one: str, other: str, end: Callable[[str, Column], Column]) -> Column:
+def _common_size(one: Column, other: Column, end: Callable[[Column, Column], Column]) -> Column:
     def extend(known: Column, step: Column) -> Column:
         return F.when(end(one, known + step) == end(other, known + step), known + step).otherwise(known)
 
     return F.aggregate(F.lit(_BISECTION_STEPS), F.lit(0), extend)
 
 
-def _shared_variants(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
+def _shared_variants(lines: DataFrame, unit: _Unit, store: Store) -> DataFrame:
     """The ``line_id`` and ``key`` of every deletion variant that two lines have in common.
 
     A row stands for all variants whose last gap lies in ``block``; its key hashes everything outside. ``span`` is the
-    block's length in the longer line of a pair, and ``short`` is 1 if this line lacks the character in the gap.
+    block's length in the longer line of a pair, and ``short`` is 1 if this line has nothing in the gap.
     """
     gapped = lines.select("line_id", "line")
-    for _ in range(max_edits - 1):
-        gapped = _with_one_more_gap(gapped)
+    for _ in range(unit.max_edits - 1):
+        gapped = _with_one_more_gap(gapped, unit)
     blocks = gapped.select("line_id", F.col("line").alias("block"), F.explode(F.lit([0, 1])).alias("short"))
-    blocks = blocks.withColumn("span", F.length("block") + F.col("short")).withColumn("key", F.xxhash64("span"))
+    blocks = blocks.withColumn("span", unit.size(F.col("block")) + F.col("short")).withColumn("key", F.xxhash64("span"))
 
     finest = []
     for fan_out in chain(_FIRST_FAN_OUTS, repeat(_LATER_FAN_OUT)):
-        smaller = _cut_blocks(blocks, fan_out)
+        smaller = _cut_blocks(blocks, fan_out, unit)
         matches = (F.min("line_id") < F.max("line_id")) & (F.min("short") == 0)
         shared = store(smaller.groupBy("key").agg(matches.alias("matches")).where("matches").select("key"))
         survivors = store(smaller.join(shared, "key", "left_semi"))
@@ -186,21 +290,23 @@ def _shared_variants(lines: DataFrame, max_edits: int, store: Store) -> DataFram
             return stack(finest)
 
 
-def _with_one_more_gap(lines: DataFrame) -> DataFrame:
-    """Every way to mark a gap that swallows one character or none. LF is the mark, since no line holds one."""
-    gaps = lines.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("line"))))
+def _with_one_more_gap(lines: DataFrame, unit: _Unit) -> DataFrame:
+    """Every way to mark a gap that swallows one unit or none. LF is the mark, since no line holds one."""
+    line, at = F.col("line"), F.col("at")
+    gaps = lines.withColumn("at", F.explode(F.sequence(F.lit(0), unit.size(line))))
     gaps = gaps.withColumn("deleted", F.explode(F.lit([0, 1])))
-    marked = F.concat(F.left("line", "at"), F.lit("\n"), F.substr("line", F.col("at") + F.col("deleted") + 1))
+    marked = unit.join(unit.left(line, at), F.lit("\n"), unit.right(line, unit.size(line) - at - F.col("deleted")))
     return gaps.select("line_id", marked.alias("line")).distinct()
 
 
-def _cut_blocks(blocks: DataFrame, fan_out: int) -> DataFrame:
+def _cut_blocks(blocks: DataFrame, fan_out: int, unit: _Unit) -> DataFrame:
+    block = F.col("block")
     span, part, parts = F.col("span"), F.col("part").cast("bigint"), F.least(F.col("span"), F.lit(fan_out))
     start, end = (F.floor(boundary * span / parts).cast("int") for boundary in (part, part + 1))
     return blocks.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
         "line_id",
         "short",
-        F.xxhash64("key", start, F.left("block", start), F.right("block", span - end)).alias("key"),
-        F.substr("block", start + 1, end - start - F.col("short")).alias("block"),
+        F.xxhash64("key", start, unit.left(block, start), unit.right(block, span - end)).alias("key"),
+        unit.middle(block, start, end - start - F.col("short")).alias("block"),
         (end - start).alias("span"),
     )

@@ -51,9 +51,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return recipe.packing_manifest(_documents(spark, data_dir), tokenizer_dir)
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = 1, max_word_edits: int = 1) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, and how many went as exact or near repeats."""
-    return dedup_lines(_documents(spark, data_dir), max_edits=max_edits)
+    return dedup_lines(_documents(spark, data_dir), max_edits=max_edits, max_word_edits=max_word_edits)
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

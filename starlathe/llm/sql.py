@@ -3,7 +3,8 @@
 They compare texts directly where the operators use hashes, so they suit small tables only.
 """
 
-# Different texts are taken to have different ids. One edit leaves the first or the last four of ten characters intact.
+# Different texts are taken to have different ids. One edit leaves the first or the last four of ten characters intact,
+# and the first or the last two of five words.
 DEDUPLICATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
@@ -19,9 +20,20 @@ WITH lines AS (
            unnest(range(longer)) AS gap
     FROM ends later JOIN ends earlier USING (intact)
     WHERE earlier.first < later.first AND abs(later.size - earlier.size) <= 1
+), word_ends AS (
+    SELECT *, len(words) AS size, unnest([words[:2], words[-2:]]) AS intact
+    FROM (SELECT first, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words FROM firsts) WHERE size >= 5
+), word_gaps AS (
+    SELECT later.words, earlier.words AS other, later.first, greatest(later.size, earlier.size) AS longer,
+           unnest(range(longer)) AS gap
+    FROM word_ends later JOIN word_ends earlier USING (intact)
+    WHERE earlier.first < later.first AND abs(later.size - earlier.size) <= 1
 ), edited AS (
     SELECT first FROM gaps
     WHERE left(line, gap) = left(other, gap) AND right(line, longer - gap - 1) = right(other, longer - gap - 1)
+    UNION ALL
+    SELECT first FROM word_gaps
+    WHERE words[:gap] = other[:gap] AND words[len(words) - longer + gap + 2:] = other[len(other) - longer + gap + 2:]
 ), judged AS (
     SELECT *, coalesce(place > first, false) AS exact, place IN (FROM edited) AS near
     FROM placed LEFT JOIN firsts USING (line)

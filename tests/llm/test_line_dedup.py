@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starlathe.llm import queries
 from starlathe.llm.line_dedup import dedup_lines
 from starlathe.llm.recipe import read_corpus_table
@@ -51,6 +52,46 @@ def test_very_long_lines_and_a_crowded_template(documents):
     assert [row.text for row in cleaned.collect()] == [long, "", "", "", edited[-1], template[0], ""]
 
 
+@pytest.mark.parametrize(("max_edits", "max_word_edits", "min_words"), [(1, 1, 5), (0, 2, 1)])
+def test_reworded_lines_match_comparing_all(documents, max_edits, max_word_edits, min_words):
+    """Lines are made up and corrupted on purpose, each by random word edits of an earlier one and in its spacing."""
+    random = np.random.default_rng(max_word_edits)
+    vocabulary = ["a", "the", "that", "café", "🙂", "no\xa0break"]
+    worded = [list(random.choice(vocabulary, size)) for size in (1, 4, 5, 7, 8, 11, 12, 17)]
+    for _ in range(110):
+        words = list(worded[random.integers(len(worded))])
+        for place in random.integers(len(words) + 1, size=random.integers(3 * max_word_edits + 1)):
+            words[place : place + random.integers(2)] = random.choice(vocabulary, random.integers(2))
+        worded.append(words)
+    spaced = (random.choice(["", "\t"]) + random.choice([" ", "  ", "\t"]).join(words) for words in worded if words)
+    lines = random.permutation(sorted(set(spaced))).tolist()
+
+    def near(one: str, other: str) -> bool:
+        ways = [(one.encode().split(), other.encode().split(), min_words, max_word_edits), (one, other, 10, max_edits)]
+        return any(
+            min(len(ours), len(theirs)) >= least and edit_distance(ours, theirs) <= edits
+            for ours, theirs, least, edits in ways
+            if abs(len(ours) - len(theirs)) <= edits
+        )
+
+    gone = [any(near(line, other) for other in lines[:number]) for number, line in enumerate(lines)]
+    bounds = {"max_edits": max_edits, "max_word_edits": max_word_edits, "min_fuzzy_words": min_words}
+    expected = [(number, "" if gone[number] else line, 0, int(gone[number])) for number, line in enumerate(lines)]
+    assert_rows(dedup_lines(documents(lines), **bounds), expected)
+
+
+def test_query_and_stage_remove_a_passage_that_differs_in_one_word(spark, tmp_path):
+    # Made up for the test: a long passage, then with a word replaced, dropped or added, respaced, and with two changed.
+    head, tail = (" ".join(f"w{number}" for number in range(start, start + 9000)) for start in (0, 9000))
+    texts = [f"{head} {middle} {tail}" for middle in ("the", "that", "", "the very", "\tthe", "quite another")]
+    rows = [(number, text, "en", "test", len(text)) for number, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, corpus_pipeline.DOCUMENT_COLUMNS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = queries.deduplicated_lines(spark, str(tmp_path))
+    assert_rows(cleaned.select("doc_id", "n_near_lines"), list(enumerate([0, 1, 1, 1, 1, 0])))
+    assert_rows(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)), [rows[0], rows[-1]])
+
+
 def test_a_repeated_row_is_one_document(spark):
     text = "a line of text\na line of text\na line of test"
     docs = spark.createDataFrame([(1, text)] * 3, "doc_id bigint, text string")
