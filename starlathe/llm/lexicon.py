@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
+from itertools import product
 
 from starlathe.llm.transducers import fold_homoglyphs
 
@@ -10,10 +11,12 @@ from starlathe.llm.transducers import fold_homoglyphs
 _WORD = re.compile(r"\w++(?:[!$*@]{1,2}\w++)*")
 # Digits and signs that stand in for letters. Reading one as its letter costs no edit.
 _STAND_INS = dict(zip("013457!$@", "oieastisa"))
+_AS_LETTERS = str.maketrans(_STAND_INS)
 _STRAIGHT_QUOTES = r"""(?<!\w)"(?=\S)[^"\n]*"|(?<!\w)'(?=\S)[^'\n]*'(?!\w)"""
 _QUOTATION = re.compile(rf"{_STRAIGHT_QUOTES}|“[^”\n]*”|„[^“\n]*“|‘[^’\n]*’|«[^»\n]*»")
 _STRETCHED = re.compile(r"(\w)\1\1+")
 _MAX_STATES = 100_000
+_SHORT_TERM_CHARS = 4
 
 # A state of the Levenshtein automaton on the trie: each node that is still in reach, with the edits spent to get there
 # and, halfway through a swap of two letters, the letter that must come next.
@@ -30,8 +33,14 @@ def words_of(normal_text: str) -> list[str]:
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms are one edit away from too many other words."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    """Terms of under four letters are one edit away from too many other words."""
+    return 0 if len(term) < 4 else 1 if len(term) < 9 else 2
+
+
+def _disguises(term: str) -> Iterator[str]:
+    """The normal form of each spelling in which any of the term's letters are repeated or masked by an asterisk."""
+    spellings = product(*((letter, letter * 2, "*") for letter in term))
+    return (_STRETCHED.sub(r"\1\1", "".join(spelling)) for spelling in spellings)
 
 
 class FuzzyLexicon:
@@ -49,8 +58,14 @@ class FuzzyLexicon:
         self._term_at: dict[int, str] = {}
         for term in terms:
             self._insert(term)
+        short = sorted((term for term in self._term_at.values() if len(term) <= _SHORT_TERM_CHARS), reverse=True)
+        self._disguised = {spelling: (1, term) for term in short for spelling in _disguises(term)}
         self._forget()
 
+    def match(self, word: str) -> tuple[int, str] | None:
+        """Like :meth:`nearest`, but failing that, all masked and repeated letters of a short term count as one edit."""
+        return self.nearest(word) or self._disguised.get(word) or self._disguised.get(word.translate(_AS_LETTERS))
+
     def nearest(self, word: str) -> tuple[int, str] | None:
         """The fewest edits to a term that allows so many, and that term; of equally near ones, the first in order."""
         if len(self._states) > _MAX_STATES:

@@ -115,7 +115,7 @@ class _Matcher:
         words = words_of(text := normal_form(text))
         weights, terms = {}, set()
         for word in set(words) - self._harmless:
-            if match := self._lexicon.nearest(word):
+            if match := self._lexicon.match(word):
                 weights[word] = self._weight(word, *match, own_vote)
                 terms.update([match[1]] if weights[word] >= 0.5 else [])
             else:
@@ -188,7 +188,7 @@ def _with_neighbors(
     lexicon = FuzzyLexicon(log_odds)
 
     def nearest_terms(words: pa.Array) -> list[str | None]:
-        return [match and match[1] for match in map(lexicon.nearest, words.to_pylist())]
+        return [match and match[1] for match in map(lexicon.match, words.to_pylist())]
 
     near = vocabulary.withColumn("term", F.explode(F.array(map_texts(F.col("word"), nearest_terms, "string"))))
     ranked = near.where(F.col("term") != F.col("word")).orderBy(F.abs("votes").desc(), "word")

@@ -62,6 +62,23 @@ def test_a_learned_lexicon_catches_misspellings_but_not_neighbors_or_quotations(
         assert (row.toxic_terms if row.toxicity >= 0.5 else None) == verdicts[row.text]
 
 
+def test_short_terms_are_caught_in_disguise_but_their_ordinary_neighbors_are_not(spark, documents):
+    random = np.random.default_rng(0)
+    toxic = [number % 5 == 0 for number in range(300)]
+    ordinary, insults = [*ORDINARY, "scam"], ["scum", "oaf"]
+    words = ([*random.choice(ordinary, 30), *random.choice(insults, 2 * is_toxic)] for is_toxic in toxic)
+    labels = spark.createDataFrame(list(enumerate(map(int, toxic))), "doc_id bigint, toxic int")
+    model = fit_toxicity(documents([" ".join(random.permutation(own)) for own in words]), labels)
+
+    # Made up for the test: insults that are misspelled on purpose, and harmless words beside them.
+    verdicts = {
+        **dict.fromkeys(["sc*m", "skum", "scumm", "scuuum", "sucm", "s**m", "5cuuummm"], ["scum"]),
+        **dict.fromkeys(["o*f", "oaaaaf", "0aaafff"], ["oaf"]),
+        **dict.fromkeys(["scam", "oak", "of", "loaf"], []),
+    }
+    assert {row.text: row.toxic_terms for row in score_toxicity(documents(list(verdicts)), model).collect()} == verdicts
+
+
 def test_awkward_rows(spark, awkward, documents):
     marks = [(1, 1), (1, 0), (2, 1), (3, None), (None, 1), (5, 0), (99, 1)]
     labels = spark.createDataFrame(marks, "doc_id bigint, toxic int")
