@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starlathe.folders import materialized
 from starlathe.functions.times import date_key, from_epoch_millis
+from starlathe.operators.copies import unseen_rows
 from starlathe.operators.rejects import accepted, rejected
-from starlathe.operators.rows import gather, stack
+from starlathe.operators.rows import stack
 from starlathe.plans.plays import refresh
 from starlathe.plans.plays.inputs import parse_events, screen_events
 from starlathe.sinks.table import Table
@@ -29,6 +30,8 @@ CLEAN_EVENTS = Table(
     screened=True,
 )
 _NO_DAY = 0
+# The fingerprint alone tells events apart. The columns before it keep each day's and each user's events together.
+_EVENT_KEY = ("day", "user_id", "ts", "fingerprint")
 
 
 def keep_songplays(events: FileStream, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -53,17 +56,20 @@ def keep_clean_events(events: FileStream, warehouse: Warehouse) -> DataFrame:
 
     Spark's own deduplication either holds every event in its state for ever or forgets it after a watermark. Here the
     table is the memory: a copy has the time of its original, so a batch is compared only with the days on which it has
-    events, and only by one narrow column, the SHA-256 of all fields.
+    events, and only by a narrow key that ends in the SHA-256 of all fields. One shuffle drops the copies within the
+    batch, drops the events that are stored, and gathers the rest by day.
     """
+    # Adding zero turns -0.0 into 0.0, which is the same number but another text.
+    plain_zeros = {name: F.col(name) + 0.0 for name, data_type in EVENT_COLUMNS.items() if data_type == "double"}
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as screened:
             days = [day for (day,) in accepted(screened).select("day").distinct().collect()]
             stored = warehouse.read_partitions(CLEAN_EVENTS, ({"day": day} for day in days))
-            arrived = accepted(screened).distinct().withColumn("fingerprint", fingerprint)
-            unseen = arrived.join(stored.where(F.col("batch_id") < batch_id), "fingerprint", "left_anti")
-            rows = stack([gather(unseen, "day"), rejected(screened).withColumn("day", F.lit(_NO_DAY))])
+            arrived = accepted(screened).withColumns(plain_zeros).withColumn("fingerprint", fingerprint)
+            unseen = unseen_rows(arrived, stored.where(F.col("batch_id") < batch_id), _EVENT_KEY)
+            rows = stack([unseen, rejected(screened).withColumn("day", F.lit(_NO_DAY))])
             partitions = [{"day": day, "batch_id": batch_id} for day in {*days, _NO_DAY}]
             warehouse.replace_partitions(CLEAN_EVENTS, rows.withColumn("batch_id", F.lit(batch_id)), partitions)
 

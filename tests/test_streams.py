@@ -1,6 +1,7 @@
 """Each stream is stopped after a batch was stored but not recorded, restarted, and then given late files."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -16,7 +17,7 @@ from starlathe.plans.plays.inputs import read_catalog
 from starlathe.sinks.warehouse import Warehouse
 from starlathe.streaming import appends, totals
 from starlathe.streaming.files import FileStream
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.samples import DAY, HOUR, NOON, TRIP_HEADER, event, record, trip
 
 
@@ -65,6 +66,26 @@ def test_no_copy_gets_through_and_no_event_is_lost(survive):
     assert_rows(survive(appends.keep_clean_events, first, late).select("ts", "song", "location"), expected)
 
 
+def test_a_batch_of_events_is_shuffled_once(land, warehouse, no_broadcast, monkeypatch):
+    plans, replace_partitions = [], warehouse.replace_partitions
+
+    def record_plan(table, rows, partitions):
+        plans.append(plan_of(rows))
+        replace_partitions(table, rows, partitions)
+
+    monkeypatch.setattr(warehouse, "replace_partitions", record_plan)
+    folder = land("arrivals", {f"{number}.json": [event(), event(), event(sessionId=number)] for number in (2, 3)})
+    kept = appends.keep_clean_events(FileStream(folder, files_per_batch=1), warehouse)
+    assert_rows(kept.select("session_id"), [(1,), (2,), (3,)])
+    assert [len(re.findall(r"\(\d+\) Exchange", plan)) for plan in plans] == [1, 1]
+
+
+def test_copies_may_lack_a_user_or_differ_in_the_sign_of_zero(survive):
+    first = [event(length=-0.0), event(length=0.0), event(userId=None, registration=0.0)]
+    late = [event(length=-0.0), event(userId=None, registration=-0.0)]
+    assert_rows(survive(appends.keep_clean_events, first, late).select("user_id"), [("7",), (None,)])
+
+
 def test_late_play_counts_but_keeps_the_level(survive):
     first = [event(level="free"), event(level="paid"), event(userId="8", level="paid", ts=NOON - 1), event(userId="")]
     late = [event(level="trial", ts=NOON - DAY), event(userId="8", level=None), event(ts=None)]
