@@ -17,6 +17,13 @@ from starlathe.operators.rows import stack
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 200_000
 
 
+def distinct_rows(rows: DataFrame, near: Sequence[str]) -> DataFrame:
+    """The same rows as ``rows.distinct()``. Those that agree in ``near`` share a task, unless they are too many."""
+    count = rows.count()
+    hashed = _without_floods(rows, rows.columns, count).withColumn("_hash", F.hash(*rows.columns))
+    return _in_ranges(hashed, [*near, "_hash"], count).distinct().drop("_hash")
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each ``key`` that ``seen`` lacks, in key order. Null equals null. Of ``seen``, only keys are read."""
     count = rows.count()

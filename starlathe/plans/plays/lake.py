@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starlathe.folders import materialize, temporary_folder
 from starlathe.functions.times import SECOND_MILLIS, Weekdays, calendar_fields, from_epoch_millis
+from starlathe.operators.copies import distinct_rows
 from starlathe.operators.joins import join_balanced
-from starlathe.operators.rejects import REJECT_COLUMNS, accepted, is_rejected, is_reported
+from starlathe.operators.rejects import REJECT_COLUMNS, accepted, is_rejected, rejected
 from starlathe.operators.rows import stack
 from starlathe.plans.plays import model
 from starlathe.plans.plays.inputs import event_lines, screen_events, song_lines
@@ -28,7 +29,7 @@ def distinct_records(catalog: DataFrame) -> DataFrame:
 
 def distinct_plays(events: DataFrame) -> DataFrame:
     """The columns that the star needs of each distinct play. The user id stays text, and times are whole seconds."""
-    return _star_columns(model.plays_of(events).select(*EVENT_COLUMNS).distinct())
+    return _star_columns(distinct_rows(model.plays_of(events).select(*EVENT_COLUMNS), near=["user_id"]))
 
 
 def songplays(plays: DataFrame, records: DataFrame) -> DataFrame:
@@ -73,13 +74,16 @@ def _load_lines(events: DataFrame, songs: DataFrame, output_folder: str) -> Data
     catalog = parse_json_lines(songs, RECORD_COLUMNS, cleaning=_AS_TYPED)
     with temporary_folder(spark, "load") as scratch:
         # Each input feeds four outputs, so it is parsed and deduplicated once.
-        counted = run_together(
+        parsed = run_together(
             spark,
-            lambda: materialize(wanted.groupBy(*EVENT_COLUMNS, *REJECT_COLUMNS).count(), scratch),
-            lambda: materialize(catalog.groupBy(*RECORD_COLUMNS, *REJECT_COLUMNS).count(), scratch),
+            lambda: materialize(wanted.select(*EVENT_COLUMNS, *REJECT_COLUMNS), scratch),
+            lambda: materialize(catalog.select(*RECORD_COLUMNS, *REJECT_COLUMNS), scratch),
+        )
+        plays, records = run_together(
+            spark,
+            lambda: materialize(distinct_plays(accepted(parsed[0])), scratch),
+            lambda: materialize(distinct_records(accepted(parsed[1])), scratch),
         )
-        plays, records = _star_columns(accepted(counted[0])), accepted(counted[1])
-        rejects = stack(counted).where(is_reported()).withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         fact, *_ = run_together(
             spark,
             lambda: write_parquet(songplays(plays, records), f"{output_folder}/songplays", _BY_MONTH),
@@ -87,7 +91,7 @@ def _load_lines(events: DataFrame, songs: DataFrame, output_folder: str) -> Data
             lambda: write_parquet(model.artist_rows(records), f"{output_folder}/artists"),
             lambda: write_parquet(model.user_rows(plays), f"{output_folder}/users"),
             lambda: write_parquet(time(plays), f"{output_folder}/time", _BY_MONTH),
-            lambda: write_parquet(rejects.select(*REJECT_COLUMNS), f"{output_folder}/rejects"),
+            lambda: write_parquet(stack(map(rejected, parsed)), f"{output_folder}/rejects"),
         )
     return fact
 

@@ -33,3 +33,16 @@ def test_unseen_rows_come_once_and_overload_no_task(flooded, task_shares):
     unseen = copies.unseen_rows(flooded, flooded.where("number < 10"), ["user", "number"])
     assert_rows(unseen, [(None, number) for number in (None, *range(10, 1000))])
     assert max(task_shares) < 0.1
+
+
+def test_distinct_rows_come_once_and_overload_no_task(flooded, task_shares):
+    assert_rows(copies.distinct_rows(flooded, near=["user"]), [(None, number) for number in (None, *range(1000))])
+    assert max(task_shares) < 0.1
+
+
+def test_distinct_rows_compare_values_and_not_their_hashes(spark, monkeypatch):
+    """A null adds nothing to a hash, so the first two rows hash alike."""
+    monkeypatch.setattr(copies, "MAX_ROWS_PER_TASK", 1)
+    expected = [("a", None, 1.0), (None, "a", 1.0), ("a", "", 1.0), ("A", "", 0.0)]
+    rows = spark.createDataFrame([*expected, ("A", "", -0.0)], "song string, artist string, length double")
+    assert_rows(copies.distinct_rows(rows, near=[]), expected)

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import re
 import shutil
 import zipfile
 from datetime import datetime, timedelta
@@ -87,6 +88,20 @@ def test_lake_load_drops_exact_repeats(spark, events, songs, tmp_path):
     assert_rows(stored["time"].select("weekday"), [(1,), (1,), (1,), (2,), (None,)])
 
 
+def test_lake_load_holds_no_plays_in_memory_before_their_shuffle(spark, events, songs, tmp_path, monkeypatch):
+    plans, materialize = [], lake.materialize
+
+    def record_plan(rows, scratch):
+        if "user_agent" in rows.columns:
+            plans.append(plan_of(rows))
+        return materialize(rows, scratch)
+
+    monkeypatch.setattr(lake, "materialize", record_plan)
+    assert lake.load(spark, events, songs, str(tmp_path / "lake")).count() == 8
+    steps = re.findall(r"^\(\d+\) \w*(Exchange|Aggregate|Sort)\b", "".join(plans), re.MULTILINE)
+    assert steps == ["Exchange", "Aggregate", "Aggregate"]
+
+
 def test_lake_songs_can_have_a_folder_per_artist(spark, songs, tmp_path):
     records = lake.distinct_records(inputs.read_catalog(spark, songs))
     stored = lake.write_songs(records, str(tmp_path / "songs"), folder_per_artist=True)
