@@ -26,9 +26,9 @@ def map_texts(texts: Column, measure: Callable[[pa.Array], Sequence | pa.Array],
     return measure_texts(texts)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts, so that a slice holds at most ``SLICE_BYTES`` and one more text."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts, so that a slice holds at most ``size`` bytes and one more text."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
 

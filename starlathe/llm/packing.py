@@ -20,6 +20,8 @@ from starlathe.llm.patterns import Layout, plan_sequences
 from starlathe.llm.tokens import TOKEN_ID, TextEncoder, once_per_worker
 from starlathe.operators.keys import with_sequence_key
 
+# A word is looked up once per slice, so a large slice saves lookups.
+_SLICE_BYTES = 8 << 20
 _PIECE = "piece int, start bigint, length bigint, ids binary"
 _SLOT_COLUMNS = ("length", "first_position", "end_position", "first_sequence", "first_offset", "per_sequence")
 
@@ -47,7 +49,7 @@ def cut_pieces(
     layout, end, width = to_arrow_schema(fields), np.array([end_id], TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        for some in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
             owners, pieces = [], []
             for owner, ids in enumerate(encoded + end for encoded in encoder().encode(some["text"])):
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):

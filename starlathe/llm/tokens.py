@@ -1,9 +1,9 @@
 """Tokenizers for use in tasks: one that encodes each distinct word only once, and one that gives offsets."""
 
+import json
 import os
 from base64 import b64decode
 from collections.abc import Callable, Sequence
-from itertools import islice, pairwise
 from pathlib import Path
 from typing import TypeVar
 
@@ -12,21 +12,51 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from starlathe.llm.batches import split_words
 
 Built = TypeVar("Built")
+# Gives the ids of some words in turn, and for each word how many ids there are up to its end.
+_EncodeWords = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 TOKEN_ID = np.dtype("<u4")
 
 # The usual split rule of byte-level BPE. Its look-ahead would overflow on a million spaces, so such a run is cut.
 BYTE_BPE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"
 
-_CACHED_WORDS = 1_000_000
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 500
+_NO_IDS = pa.scalar(b"", pa.large_binary())
 _SPACING_PROBE = " It's  a\tprobe:\n12 naïve WORDS ,\r\nend. "
 
+# A stem is a word's leading Latin, Greek or Cyrillic letters, if only the end or an ASCII digit or sign follows them.
+# NFC leaves any run of these letters alone, and each has a single letter as its lower case, which İ has not.
+_STEM_AND_REST = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+)(?P<rest>(?:[[:punct:][:digit:]].*)?)$"
+# Under these rules a stem reaches the model in lower case, whole, and apart from the rest of its word.
+_STEM_RULES = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -82,7 +112,8 @@ class TextEncoder:
     """Turns texts into the ids of a tokenizer's JSON definition, without special tokens, packed as ``TOKEN_ID``.
 
     If the tokenizer proves to drop white space, a text's ids are those of its words in turn. Words repeat so often
-    that remembering their ids makes encoding several times faster. Any other tokenizer is given whole texts.
+    that remembering their ids makes encoding several times faster. If its rules also fold case and set letters apart
+    from signs, "Word," and "word" share that work. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -91,38 +122,99 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._drops_spacing = by_word == self._ids(_SPACING_PROBE)
-        self._known: dict[str, bytes] = {}
-        if self._drops_spacing:
-            # No word holds a line break, so it can mark where one word ends within a single call for many.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        by_word = [token for word in _SPACING_PROBE.split() for token in _ids(self._tokenizer, word)]
+        drops_spacing = np.array_equal(by_word, _ids(self._tokenizer, _SPACING_PROBE))
+        self._words = _IdCache(_word_encoder(self._tokenizer)) if drops_spacing else None
+        self._stems = _IdCache(_stem_encoder(self._tokenizer)) if _isolates_stems(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._drops_spacing:
-            return [np.array(self._ids(text), TOKEN_ID).tobytes() for text in texts.to_pylist()]
+        if self._words is None:
+            return [_ids(self._tokenizer, text).tobytes() for text in texts.to_pylist()]
         words, owners = split_words(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        in_order = pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices)
+        in_order = self._look_up(words.dictionary.cast(pa.large_string())).take(words.indices)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         by_text = pa.LargeListArray.from_arrays(bounds, in_order)
-        return pc.binary_join(by_text, pa.scalar(b"", in_order.type)).to_pylist()
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
+        return pc.binary_join(by_text, _NO_IDS).to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._stems is None:
+            return self._words.look_up(words)
+        stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
+        stem_ids = self._stems.look_up(pc.utf8_lower(stems))
+        rest_ids = self._words.look_up(pc.coalesce(rests, words))
+        return pc.binary_join_element_wise(stem_ids.fill_null(_NO_IDS), rest_ids, _NO_IDS)
+
+
+class _IdCache:
+    """Remembers up to ``_CACHE_BYTES`` of words and their packed ids, in Arrow arrays that are searched in bulk."""
+
+    def __init__(self, encode: _EncodeWords):
+        self._encode = encode
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, or null for a null. Only words that aren't remembered are encoded, each once."""
+        coded = words.dictionary_encode()
+        # Arrow builds its hash table from the second argument, and a batch has fewer words than a full cache.
+        places = pc.index_in(self._words, coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(coded.dictionary.take(unknown))
+        found = self._ids.take(rows).take(coded.indices)
+        self._trim()
+        return found
+
+    def _learn(self, unknown: pa.Array) -> None:
+        words, learned = unknown.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            ids, ends = self._encode(words[start : start + _WORDS_PER_CALL])
+            offsets = np.append(0, ends).astype(np.int64) * TOKEN_ID.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+            learned.append(pa.Array.from_buffers(pa.large_binary(), len(ends), buffers))
+        self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, *learned])
+
+    def _trim(self) -> None:
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # The words that were met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
-        found = list(map(self._known.get, words))
-        self._learn([word for word, ids in zip(words, found) if ids is None])
-        return [ids or self._known[word] for word, ids in zip(words, found)]
-
-    def _learn(self, unknown: list[str]) -> None:
-        word_end = self._tokenizer.token_to_id("\n")
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            ids = np.array(self._ids("\n".join(["", *some, ""])), TOKEN_ID)
-            packed, marks = ids.tobytes(), (np.flatnonzero(ids == word_end) * TOKEN_ID.itemsize).tolist()
-            self._known.update(zip(some, (packed[mark + TOKEN_ID.itemsize : end] for mark, end in pairwise(marks))))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+
+
+def _word_encoder(tokenizer: Tokenizer) -> _EncodeWords:
+    """Encodes any words. None holds a line break, so that is added to the tokenizer to mark where each one ends."""
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+    mark = tokenizer.token_to_id("\n")
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = _ids(tokenizer, "\n".join(["", *words, ""]))
+        marks = np.flatnonzero(ids == mark)
+        return np.delete(ids, marks), np.cumsum(np.diff(marks) - 1)
+
+    return encode
+
+
+def _stem_encoder(tokenizer: Tokenizer) -> _EncodeWords:
+    """Encodes lower-case stems with the tokenizer's model, sparing the rules that would leave them as they are."""
+    tokenize, as_bytes = tokenizer.model.tokenize, normalizers.ByteLevel().normalize_str
+
+    def encode(stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = [], []
+        for stem in as_bytes(" ".join(stems)).split(as_bytes(" ")):
+            ids += [token.id for token in tokenize(stem)]
+            ends.append(len(ids))
+        return np.array(ids, TOKEN_ID), np.array(ends)
+
+    return encode
+
+
+def _isolates_stems(definition: dict) -> bool:
+    """Whether a stem's ids depend on its letters alone. No added token may start in it or care that it came before."""
+    added = definition.get("added_tokens", [])
+    apart = all(token["content"].startswith("<") and not token["single_word"] for token in added)
+    return apart and all(definition.get(step) == rules for step, rules in _STEM_RULES.items())
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)

@@ -1,3 +1,5 @@
+import json
+import string
 import zlib
 from collections import defaultdict
 
@@ -7,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
-from starlathe.llm import queries, recipe
+from starlathe.llm import queries, recipe, tokens
 from starlathe.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starlathe.llm.patterns import best_fit, plan_sequences
 from starlathe.llm.tokens import TOKEN_ID, TextEncoder, read_tokenizer, tokenizer_path
@@ -33,6 +35,11 @@ def plain_pieces(rows, capacity: int) -> list[tuple]:
     return pieces
 
 
+def assert_same_ids(encoder: TextEncoder, definition: str, texts: list[str]) -> None:
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts)) == [np.array(own.ids, TOKEN_ID).tobytes() for own in expected]
+
+
 def filled_sequences(rows, capacity: int) -> dict[int, int]:
     """The tokens in each sequence, after checking that its pieces leave no gap and fit."""
     filled = defaultdict(int)
@@ -43,6 +50,11 @@ def filled_sequences(rows, capacity: int) -> dict[int, int]:
     return filled
 
 
+@pytest.fixture
+def definition() -> str:
+    return read_tokenizer(tokenizer_path(recipe.PACKING_TOKENIZER))
+
+
 @pytest.mark.parametrize("name", [recipe.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_whole_text(name):
     tokenizer, encoder = Tokenizer.from_file(tokenizer_path(name)), TextEncoder(read_tokenizer(tokenizer_path(name)))
@@ -56,6 +68,53 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(name):
     check()
 
 
+def test_a_known_word_is_not_encoded_again_for_its_case_or_punctuation(definition, monkeypatch):
+    calls = []
+
+    def recorded(method):
+        return lambda self, text, **options: calls.append(text) or method(self, text, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", recorded(Tokenizer.encode_batch_fast))
+    monkeypatch.setattr(models.Model, "tokenize", recorded(models.Model.tokenize))
+    encoder = TextEncoder(definition)
+    encoder.encode(pa.array(["harbour größe москва , !!"]))
+    calls.clear()
+    assert_same_ids(encoder, definition, ["Harbour, HARBOUR!! Größe größe, МОСКВА!!"])
+    assert calls == []
+
+
+def test_every_letter_and_sign_keeps_its_ids_beside_others(definition):
+    shapes = ["{0}", "a{0}", "{0}a", "A{0}{0}", "{0}'S", "'{0}t.", "{0}\u030c", "a{0}\u0338", "{0}<|endoftext|>"]
+    texts = [" ".join(shapes).format(chr(code)) for code in range(0x530)]
+    assert_same_ids(TextEncoder(definition), definition, texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda rules: rules["normalizer"]["normalizers"].pop(),
+        lambda rules: rules.update(pre_tokenizer={"type": "WhitespaceSplit"}),
+        lambda rules: rules["added_tokens"][0].update(content="bour,"),
+        lambda rules: rules["added_tokens"][1].update(single_word=True),
+    ],
+    ids=["keeps case", "keeps signs in words", "added token within a word", "added token only as a word"],
+)
+def test_words_stay_whole_under_other_rules(definition, change):
+    rules = json.loads(definition)
+    change(rules)
+    changed = json.dumps(rules)
+    assert_same_ids(TextEncoder(changed), changed, ["Harbour, harbour HARBOUR!! harbour<|endoftext|>"])
+
+
+def test_the_encoder_forgets_words_beyond_its_memory(definition, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 500)
+    encoder = TextEncoder(definition)
+    for first in "aba":
+        words = [f"{first}{letter} ({first}{letter})" for letter in string.ascii_letters]
+        assert_same_ids(encoder, definition, [" ".join(words), first * 2000, ""])
+        assert all(0 < own._words.nbytes + own._ids.nbytes <= 500 for own in (encoder._words, encoder._stems))
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**12]), min_size=1, max_size=40))
 def test_a_plan_holds_exactly_the_histogram(counts):
